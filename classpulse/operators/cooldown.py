@@ -7,7 +7,6 @@ every alert with which a day could open, and then, once those are chained, from
 """
 
 import sys
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -117,15 +116,15 @@ def with_held_before(
     if by_day:
         seed = ddl({**LAST_SENT, "day": "bigint"})
         opener = f"{seed}, last_place bigint, last_at bigint, last_critical boolean"
-        openers = candidates.groupBy(*GROUP, "day").applyInArrow(partial(_openers, wait), opener)
+        openers = candidates.groupBy(*GROUP, "day").applyInArrow(lambda rows: _openers(wait, rows), opener)
         groups = openers.groupBy(*GROUP).cogroup(last_sent.groupBy(*GROUP))
-        seeds = groups.applyInArrow(partial(_chain, wait), seed)
+        seeds = groups.applyInArrow(lambda rows, earlier: _chain(wait, rows, earlier), seed)
     else:
         seeds = last_sent.withColumn("day", day)
     sent = (
         union(candidates.selectExpr("*", "true AS undecided"), seeds)
         .groupBy(*GROUP, "day")
-        .applyInArrow(partial(_walk, wait), f"{ddl(GROUP)}, place bigint, held_before bigint")
+        .applyInArrow(lambda rows: _walk(wait, rows), f"{ddl(GROUP)}, place bigint, held_before bigint")
     )
     return join_on(alerts, sent, [*GROUP, "place"], "left")
 

@@ -107,6 +107,19 @@ def department_windows(tallies: DataFrame) -> DataFrame:
     )
 
 
+def deduplicated_department_windows(events: DataFrame, rules: FocusRules = FOCUS) -> DataFrame:
+    """Department windows in which the answers that share a seq count once.
+
+    Copies share a window too, so a stream remembers an answer exactly as long as its window is
+    open. They are merged by an aggregate, which unlike dropDuplicates works before the shuffle.
+    """
+    return department_windows(
+        window_tallies(events, rules)
+        .groupBy("window", "seq", "department")
+        .agg(F.expr("max(events) AS events"), F.expr("max(correct) AS correct"))
+    )
+
+
 def _resumed(
     windows: DataFrame, keys: Sequence[str], earlier: DataFrame | None, *measures: str
 ) -> DataFrame:

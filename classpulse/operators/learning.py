@@ -4,12 +4,14 @@ All of it is built from aggregates that Spark combines before the shuffle, and e
 recommendations it runs unchanged on a watermarked stream.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classpulse import schemas
 from classpulse.functions import scores
-from classpulse.functions.times import WINDOW_BOUNDS, event_window
+from classpulse.functions.times import WINDOW_BOUNDS, event_window, seconds
 from classpulse.operators.frames import union
 from classpulse.operators.insights import newest
 from classpulse.operators.results import as_results
@@ -97,6 +99,21 @@ def low_engagement_alerts(events: DataFrame, rules: LearningRules = LEARNING) ->
     )
 
 
+def silences(events: DataFrame, length: int = 120, until: datetime | None = None) -> DataFrame:
+    """One row for every time that a learner does nothing for more than `length` seconds.
+
+    A silence is the end of a session window, which on a stream the clock closes without the
+    learner's help. For a recording, pass its end as `until`: nothing is known from then on.
+    """
+    alerts = (
+        events.where("user_id IS NOT NULL")
+        .groupBy("user_id", F.session_window("ts", f"{length} seconds"))
+        .agg(F.expr("max(ts) AS last_seen"))
+        .select("user_id", "last_seen", (F.col("last_seen") + seconds(length)).alias("alert_at"))
+    )
+    return alerts.where(F.col("alert_at") < until) if until else alerts
+
+
 def learning_insights(events: DataFrame, rules: LearningRules = LEARNING) -> DataFrame:
     """Summaries and low-engagement alerts in one DataFrame, told apart by `type`."""
     return union(

@@ -10,8 +10,15 @@ independent definition that the tests hold the query to.
 import re
 from importlib import resources
 
+_SQL = resources.files(__name__) / "sql"
+
+
+def has_plain_sql(name: str) -> bool:
+    """Whether there is SQL that states the result of this name."""
+    return (_SQL / f"{name}.sql").is_file()
+
 
 def plain_sql(name: str) -> str:
     """The SQL that states a result. In a file, {{other}} stands for the result of other.sql."""
-    text = resources.files(__name__).joinpath(f"sql/{name}.sql").read_text(encoding="utf-8")
+    text = (_SQL / f"{name}.sql").read_text(encoding="utf-8")
     return re.sub(r"\{\{(\w+)\}\}", lambda match: f"(\n{plain_sql(match[1])})", text)

@@ -5,11 +5,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from classpulse.plans import focus, insights, jobs, learning, messages, streams
+from classpulse.plans import focus, insights, jobs, learning, messages, models, streams
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: query
-    for module in (focus, learning, insights, messages, jobs, streams)
+    for module in (focus, learning, insights, messages, jobs, streams, models)
     for name, query in vars(module).items()
     if inspect.isfunction(query) and query.__module__ == module.__name__ and name[0] != "_"
 }

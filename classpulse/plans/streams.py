@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classpulse import schemas
+from classpulse.operators.focus import (
+    deduplicated_department_windows,
+    student_windows,
+    window_tallies,
+)
 from classpulse.operators.frames import latest_time
+from classpulse.operators.learning import low_engagement_alerts, silences, summaries
 from classpulse.operators.results import decode, flattened
 from classpulse.plans.columns import FOCUS_RESULT, LEARNING_RESULT
 from classpulse.session import scratch_folder
@@ -16,7 +22,7 @@ from classpulse.sources.insight_table import InsightTable
 from classpulse.sources.tables import Table
 from classpulse.sources.topics import JsonLinesTopic
 from classpulse.streaming import alerts, focus, learning, replay, store, views
-from classpulse.streaming.job import StreamJob, StreamSettings, run_until
+from classpulse.streaming.job import StreamJob, StreamSettings, run_until, window_job
 
 
 def _patient(folder: str) -> StreamSettings:
@@ -39,6 +45,12 @@ def _appended(
     return Table(spark, f"{folder}/output").read()
 
 
+def _windowed(
+    spark: SparkSession, source: Dataset, operator: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    return _appended(spark, window_job, source, operator=operator)
+
+
 def _maintained(spark: SparkSession, kind: type[views.View], source: Dataset) -> DataFrame:
     folder = scratch_folder(spark, kind.__name__)
     view = kind(spark, f"{folder}/view")
@@ -114,22 +126,44 @@ def stream_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return _maintained(spark, views.LiveRecommendations, dataset(data_dir, "activity_events"))
 
 
+def stream_focus_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every student's accuracy, score and status per closed window, from a stream of answers."""
+    source = dataset(data_dir, "focus_events")
+    return _windowed(spark, source, lambda events: student_windows(window_tallies(events)))
+
+
+def stream_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every student's closed windows with trend and risk flag, from a stream of answers."""
+    return _appended(spark, focus.student_trend_job, dataset(data_dir, "focus_events"))
+
+
 def stream_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moments at which students become at risk and recover, from a stream of answers."""
-    return _appended(spark, focus.risk_change_job, dataset(data_dir, "focus_events"))
+    source = dataset(data_dir, "focus_events")
+    return _appended(spark, focus.student_trend_job, source, changes_only=True)
 
 
 def stream_deduplicated_focus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Department focus from a stream of answers in which a redelivered one counts once."""
     source = dataset(data_dir, "focus_events")
-    return _appended(spark, focus.deduplicated_focus_job, source).drop("window_end")
+    return _windowed(spark, source, deduplicated_department_windows).drop("window_end")
+
+
+def stream_learning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every learner's summary per closed 5-minute window, from a stream of typed activity."""
+    return _windowed(spark, dataset(data_dir, "activity_events"), summaries)
+
+
+def stream_low_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Low-engagement alerts for closed sliding windows, from a stream of typed activity."""
+    return _windowed(spark, dataset(data_dir, "activity_events"), low_engagement_alerts)
 
 
 def stream_silent_learners(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every time that a learner falls silent for two minutes."""
     source = dataset(data_dir, "activity_events")
     end = latest_time(source.read(spark), "ts")
-    return _appended(spark, learning.silent_learner_job, source, until=end)
+    return _windowed(spark, source, lambda events: silences(events, until=end))
 
 
 def stream_alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,3 +61,7 @@ class Folder:
             raise FileExistsError(f"{self.path}/{new_name} was written by another job.")
         if not self._files.rename(self._at(name), self._at(new_name)):
             raise OSError(f"Could not rename {name} to {new_name} in {self.path}.")
+
+    def remove(self, name: str) -> None:
+        """Remove a subfolder. Callers pass only names that they made up and wrote in this run."""
+        self._files.delete(self._at(name), True)

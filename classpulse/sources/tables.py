@@ -1,11 +1,12 @@
 """Parquet tables whose changes appear all at once and can be retried.
 
 Every write goes to a new folder, and a small numbered JSON file then lists the folders that make
-up the table. Nothing is overwritten or deleted. So a job can read the table that it is changing,
-a failed write leaves no trace for readers, and a replayed micro-batch is recognised and skipped.
+up the table. Nothing is overwritten. So a job can read the table that it is changing, a failed
+write leaves no trace for readers, and a replayed micro-batch is recognised and skipped.
 """
 
 import json
+import time
 import uuid
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
@@ -14,10 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from classpulse.operators.frames import empty_frame, join_on, last_per_key, shaped
 from classpulse.schemas import Columns, ddl
+from classpulse.session import default_settings
 from classpulse.sources.files import Folder
 
 _WRITE = "write_id"
 
+# Opening a file costs more than filling a small one, so even few rows are worth many tasks.
+_MANY_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+
+
+def _version_file(version: int) -> str:
+    return f"{version:010}.json"
+
 
 class Batch(NamedTuple):
     """Names one micro-batch of one streaming query, the same way after a restart."""
@@ -34,8 +43,13 @@ class Table:
 
     Without `columns`, it has those of the rows that were first written to it. Changes that name
     their `batch` are applied once, however often they are tried.
+
+    A long-running job tidies up after itself: folders that this object wrote are removed once they
+    have been out of use for `keep_seconds`. Folders from other runs are never removed.
     """
 
+    keep_seconds: float = 3600
+
     def __init__(
         self,
         spark: SparkSession,
@@ -48,10 +62,12 @@ class Table:
         self.columns = columns
         self.partition_by = list(partition_by)
         self._versions = Folder(spark, f"{self.path}/_versions")
+        self._version = 0
+        self._last_in_use: dict[str, float] = {}
 
     def exists(self) -> bool:
         """Whether the table has been created or written to."""
-        return self._versions.last_match("*.json") is not None
+        return self._newest_version() > 0
 
     def create(self) -> None:
         """Record the columns of a new table, so that readers find it empty instead of missing."""
@@ -74,16 +90,22 @@ class Table:
         """Rewrite the table as a single folder, so that reads list and open fewer files."""
         self.replace(self.read())
 
+    def _newest_version(self) -> int:
+        if not self._version:
+            self._version = int((self._versions.last_match("*.json") or "0").partition(".")[0])
+        while self._versions.has(_version_file(self._version + 1)):
+            self._version += 1
+        return self._version
+
     def _current(self) -> dict:
-        name = self._versions.last_match("*.json")
-        if name is None:
-            return {"version": 0, "columns": self.columns, "writes": [], "batches": {}}
-        return json.loads(self._versions.read_text(name))
+        if version := self._newest_version():
+            return json.loads(self._versions.read_text(_version_file(version)))
+        return {"version": 0, "columns": self.columns, "writes": [], "batches": {}}
 
     def _commit(self, state: dict) -> None:
         """Store the next version. This fails if another writer has stored it in the meantime."""
         version = state["version"] + 1
-        self._versions.write_text(f"{version:010}.json", json.dumps({**state, "version": version}))
+        self._versions.write_text(_version_file(version), json.dumps({**state, "version": version}))
 
     def _scan(self, state: dict) -> DataFrame:
         if state["columns"] is None:
@@ -114,9 +136,23 @@ class Table:
             # Merges the rows of a small folder into one file, and splits a big one among tasks.
             rows = rows.hint("rebalance", *self.partition_by)
         write = {"id": f"{state['version'] + 1:010}-{uuid.uuid4().hex[:8]}", "replaces": replaces}
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{_WRITE}={write['id']}")
-        state["writes"] = [write] if replaces == "true" else [*state["writes"], write]
+        with default_settings(self.spark, _MANY_FOLDERS if self.partition_by else {}):
+            rows.write.parquet(f"{self.path}/{_WRITE}={write['id']}", partitionBy=self.partition_by)
+        earlier = state["writes"]
+        state["writes"] = [write] if replaces == "true" else [*earlier, write]
         self._commit(state)
+        self._last_in_use[write["id"]] = time.monotonic()
+        self._tidy([*earlier, write])
+
+    def _tidy(self, used_until_now: list[dict]) -> None:
+        now = time.monotonic()
+        used = {write["id"] for write in used_until_now}
+        for write_id, last_used in list(self._last_in_use.items()):
+            if write_id in used:
+                self._last_in_use[write_id] = now
+            elif now - last_used >= self.keep_seconds:
+                Folder(self.spark, self.path).remove(f"{_WRITE}={write_id}")
+                del self._last_in_use[write_id]
 
 
 class KeyedTable(Table):

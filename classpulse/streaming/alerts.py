@@ -17,6 +17,18 @@ from classpulse.session import cached
 from classpulse.sources.tables import Batch, KeyedTable, Table
 from classpulse.streaming.job import Source, StreamJob, StreamSettings
 
+_ALERT = schemas.pick(
+    schemas.INSIGHT, "insight_id", "created_at", "mentor_id", "section", "severity", "message"
+)
+_MATCH = {
+    "alert_id": "bigint",
+    "user_id": "string",
+    "mentor_id": "string",
+    "section": "string",
+    "risk_rows": "bigint",
+    "lowest_score": "int",
+}
+
 
 def alert_cooldown_job(
     spark: SparkSession,
@@ -28,21 +40,20 @@ def alert_cooldown_job(
     """Append to an outbox one alert per mentor, section and wait, and any that turns critical."""
     job = StreamJob(spark, settings)
     last_sent = KeyedTable(spark, job.state_path("last_sent"), cooldown.LAST_SENT, cooldown.GROUP)
-    columns = ("insight_id", "created_at", "mentor_id", "section", "severity", "message")
+    outbox = job.output_table(output, {**_ALERT, "held_before": "bigint"})
 
     def send(alerts: DataFrame, batch: Batch) -> None:
         before = last_sent.read(only=alerts)
         with cached(cooldown.in_order(alerts)) as ordered:
             decided = cooldown.with_held_before(ordered, before, wait_seconds)
             with cached(decided):
-                sent = decided.where("held_before IS NOT NULL").selectExpr(*columns, "held_before")
                 # The outbox goes first: a replay must decide from the groups' old state.
-                Table(spark, output).append(sent, batch)
+                outbox.append(decided.where("held_before IS NOT NULL"), batch)
                 last_sent.upsert(cooldown.last_sent_after(decided, before), batch)
 
     insights = job.watermarked(job.read(source), "created_at")
     alerts = of_type(insights, schemas.MENTOR_ALERT, "mentor_id")
-    job.each_batch("outbox", alerts.groupBy(*columns).count().drop("count"), send)
+    job.each_batch("outbox", alerts.groupBy(*_ALERT).count().drop("count"), send)
     return job
 
 
@@ -55,6 +66,7 @@ def alert_students_job(
 ) -> StreamJob:
     """Append, for each mentor alert, the section's students who were at risk just before it."""
     job = StreamJob(spark, settings)
+    matches = job.output_table(output, _MATCH)
     released = alerts_and_risks(job.watermarked(job.read(source), "created_at"))
     recent_risks = Table(spark, job.state_path("recent_risks"), dict(released.dtypes))
 
@@ -62,7 +74,7 @@ def alert_students_job(
         in_reach = F.col("created_at") + seconds(lookback) >= latest_time(rows, "created_at")
         rows = union(rows, recent_risks.read())
         # The matches go first: a replay must find the risks of the batches before.
-        Table(spark, output).append(students_behind_alerts(rows, lookback), batch)
+        matches.append(students_behind_alerts(rows, lookback), batch)
         recent_risks.replace(rows.where(F.isnull("alert_id") & in_reach), batch)
 
     job.each_batch("matches", released, attach)

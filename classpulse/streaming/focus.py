@@ -6,7 +6,6 @@ each student's and section's last window.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from classpulse import schemas
 from classpulse.operators import focus, messages
@@ -14,10 +13,21 @@ from classpulse.operators.frames import last_per_key
 from classpulse.operators.results import as_insights, encode
 from classpulse.rules import FOCUS, FocusRules
 from classpulse.session import cached
-from classpulse.sources.tables import Batch, KeyedTable, Table
+from classpulse.sources.tables import Batch, KeyedTable
 from classpulse.sources.topics import Topic
 from classpulse.streaming.job import Source, StreamJob, StreamSettings
 
+_STUDENT_TREND = schemas.pick(
+    schemas.STORED_INSIGHT, "user_id", *schemas.WINDOW, *schemas.RESULT_SHAPES[schemas.STUDENT]
+)
+_RISK_CHANGE = {
+    "user_id": "string",
+    "window_end": "timestamp",
+    "action": "string",
+    "accuracy": "double",
+    "low_windows": "bigint",
+}
+
 
 class _LastWindows(KeyedTable):
     """Each key's last closed window.
@@ -72,46 +82,29 @@ def focus_job(
     return job
 
 
-def risk_change_job(
+def student_trend_job(
     spark: SparkSession,
     source: Source,
     output: str,
     settings: StreamSettings,
     rules: FocusRules = FOCUS,
+    changes_only: bool = False,
 ) -> StreamJob:
-    """Typed answers in; a row for the table at `output` whenever a student's risk flag changes."""
+    """Typed answers in; student windows with trend and risk flag out, to the table at `output`.
+
+    With `changes_only`, there is a row only when a student becomes at risk or recovers.
+    """
     job = StreamJob(spark, settings)
     last_students = _last_student_windows(job)
+    table = job.output_table(output, _RISK_CHANGE if changes_only else _STUDENT_TREND)
 
-    def report(totals: DataFrame, batch: Batch) -> None:
+    def append(totals: DataFrame, batch: Batch) -> None:
         windows = focus.scored_students(totals, rules)
         students = focus.with_student_trend(windows, rules, last_students.read(only=totals))
         with cached(students):
-            Table(spark, output).append(focus.risk_changes(students, rules), batch)
+            table.append(focus.risk_changes(students, rules) if changes_only else students, batch)
             last_students.advance(students, batch)
 
     answers = focus.window_tallies(job.watermarked(job.read(source)), rules)
-    job.each_batch("changes", focus.add_up(answers, "user_id", "window").drop("last_event"), report)
-    return job
-
-
-def deduplicated_focus_job(
-    spark: SparkSession,
-    source: Source,
-    output: str,
-    settings: StreamSettings,
-    rules: FocusRules = FOCUS,
-) -> StreamJob:
-    """Typed answers in; department focus out, counting the rows that share a seq once.
-
-    Copies share a window too, so an answer is remembered exactly as long as its window is open.
-    They are merged by an aggregate, which unlike dropDuplicates works before the shuffle.
-    """
-    job = StreamJob(spark, settings)
-    answers = (
-        focus.window_tallies(job.watermarked(job.read(source)), rules)
-        .groupBy("window", "seq", "department")
-        .agg(F.expr("max(events) AS events"), F.expr("max(correct) AS correct"))
-    )
-    job.append_to("departments", focus.department_windows(answers), output)
+    job.each_batch("trends", focus.add_up(answers, "user_id", "window").drop("last_event"), append)
     return job

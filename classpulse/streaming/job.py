@@ -17,6 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from classpulse.functions.times import DAY_SECONDS, MICROS
 from classpulse.operators.frames import empty_frame, union
+from classpulse.schemas import Columns
 from classpulse.session import cached, default_settings
 from classpulse.sources.datasets import Dataset
 from classpulse.sources.files import Folder
@@ -122,11 +123,15 @@ class StreamJob:
 
         self._writers[name] = rows.writeStream.foreachBatch(deliver)
 
-    def append_to(self, name: str, rows: DataFrame, path: str) -> None:
-        """Add a query that appends the rows to the `Table` at `path`, exactly once."""
-        table = Table(self.spark, path, dict(rows.dtypes))
+    def output_table(self, path: str, columns: Columns) -> Table:
+        """A table to write to, which readers find empty until the first rows arrive."""
+        table = Table(self.spark, path, columns)
         table.create()
-        self.each_batch(name, rows, table.append)
+        return table
+
+    def append_to(self, name: str, rows: DataFrame, path: str) -> None:
+        """Add a query that appends the rows to the table at `path`, exactly once."""
+        self.each_batch(name, rows, self.output_table(path, dict(rows.dtypes)).append)
 
     @contextmanager
     def live(self) -> Iterator[dict[str, StreamingQuery]]:
@@ -168,6 +173,19 @@ class StreamJob:
                 query.stop()
 
 
+def window_job(
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    settings: StreamSettings,
+    operator: Callable[[DataFrame], DataFrame],
+) -> StreamJob:
+    """Run a windowed operator on typed events, appending closed windows to the table `output`."""
+    job = StreamJob(spark, settings)
+    job.append_to("windows", operator(job.watermarked(job.read(source))), output)
+    return job
+
+
 def _has_reached(query: StreamingQuery, moment: datetime) -> bool:
     """Whether a query has closed the windows up to a moment, or has none and is up to date."""
     if error := query.exception():

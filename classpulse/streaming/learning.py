@@ -1,12 +1,8 @@
-"""Streaming jobs on learning activity."""
-
-from datetime import datetime
+"""The streaming job on raw learning activity."""
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from classpulse import schemas
-from classpulse.functions.times import seconds
 from classpulse.operators import learning, messages
 from classpulse.operators.results import as_insights, encode
 from classpulse.rules import LEARNING, LearningRules
@@ -30,43 +26,3 @@ def learning_job(
     job.each_batch("results", encoded, lambda rows, batch: sink.publish(rows, str(batch)))
     job.append_to("quarantine", messages.rejected(messages.screen_activity(raw)), quarantine)
     return job
-
-
-def activity_count_job(
-    spark: SparkSession,
-    source: Source,
-    output: str,
-    settings: StreamSettings,
-    rules: LearningRules = LEARNING,
-) -> StreamJob:
-    """Typed activity in; each learner's events per summary window out, once the window closes."""
-    job = StreamJob(spark, settings)
-    counts = learning.activity_counts(job.watermarked(job.read(source)), rules.summary_seconds)
-    job.append_to("counts", counts, output)
-    return job
-
-
-def silent_learner_job(
-    spark: SparkSession,
-    source: Source,
-    output: str,
-    settings: StreamSettings,
-    silence_seconds: int = 120,
-    until: datetime | None = None,
-) -> StreamJob:
-    """Typed activity in; one alert out whenever a learner has done nothing for a while.
-
-    An alert is the end of a session window, which the clock closes without the learner's help.
-    For a recording, pass its end as `until`: nobody is known to be silent from then on.
-    """
-    job = StreamJob(spark, settings)
-    alerts = (
-        job.watermarked(job.read(source))
-        .where("user_id IS NOT NULL")
-        .groupBy("user_id", F.session_window("ts", f"{silence_seconds} seconds"))
-        .agg(F.expr("max(ts) AS last_seen"))
-        .select("user_id", "last_seen")
-        .withColumn("alert_at", F.col("last_seen") + seconds(silence_seconds))
-    )
-    job.append_to("alerts", alerts.where(F.col("alert_at") < until) if until else alerts, output)
-    return job

@@ -1,18 +1,19 @@
 """Replaying an archive in the order of its arrival, to see what a strict watermark loses."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classpulse.operators.frames import union
+from classpulse.operators.learning import activity_counts
 from classpulse.rules import LEARNING, LearningRules
 from classpulse.session import scratch_folder
 from classpulse.sources.datasets import Dataset
 from classpulse.sources.files import Folder
 from classpulse.sources.tables import Table, stored
-from classpulse.streaming.job import StreamSettings
-from classpulse.streaming.learning import activity_count_job
+from classpulse.streaming.job import StreamSettings, window_job
 
 log = logging.getLogger(__name__)
 
@@ -48,13 +49,14 @@ def count_in_arrival_order(
     waiting = _stage(events.select("seq", "ts", "user_id"), inbox, deliveries)
     source = Dataset(f"{inbox.path}/arrived-*", {"ts": "timestamp", "user_id": "string"})
     settings = StreamSettings(f"{work}/checkpoint", lateness_seconds, trigger_seconds=0)
-    job = activity_count_job(spark, source, output, settings, rules)
+    count = partial(activity_counts, length=rules.summary_seconds)
+    job = window_job(spark, source, output, settings, count)
     with job.live() as queries:
         for number, folder in enumerate(waiting):
             inbox.rename(folder, f"arrived-{number}")
-            queries["counts"].processAllAvailable()
+            queries["windows"].processAllAvailable()
         job.end_input()
-        queries["counts"].processAllAvailable()
+        queries["windows"].processAllAvailable()
 
     losses = union(events.select("user_id"), Table(spark, output).read().select("events")).selectExpr(
         "count(user_id) AS received",
