@@ -11,14 +11,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_TEXTS = "'map<string,string>'"
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 # Spark stops reading after the first JSON value. To notice text after it, a message is parsed as
 # the first element of an array whose second is this mark, which no sender can know.
 _MARK = uuid.uuid4().hex
 
-# Group 1 runs, over whole strings, up to the next number in JSON text; group 2 is that number.
-_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)([\d-][\d.eE+-]*+)'
+# The tokens of valid JSON text. In each pattern, group 1 is all that comes before the token.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"[\d-][\d.eE+-]*+"
+_NEXT_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++)*+)({_NUMBER})'
+_NEXT_VALUE = rf'\G((?:{_STRING}\s*+:|[^"\d-]++)*+)(?:({_STRING})|({_NUMBER}))'
+
 _NUMERIC = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
 _NON_ZERO_INTEGER = r"\A-?[1-9]\d*\z"
 _MAYBE_RESPELLED = r"\A(0|-?\d+\.\d+(E-?\d+)?)\z"
@@ -50,12 +55,16 @@ def malformed_reason() -> Column:
 
 def without_members(*names: str) -> Column:
     """The object in `value` without the named top-level members. Numbers keep their spelling."""
-    marked = f"""regexp_replace(value, r'{_NEXT_NUMBER}', '$1"{_MARK}$2"')"""
     unwanted = ", ".join(f"'{name}'" for name in names)
-    kept = f"map_filter(from_json({marked}, 'map<string,variant>'), (k, v) -> k NOT IN ({unwanted}))"
+    # Spark hands over a nested value as JSON text, so strings and numbers are boxed meanwhile.
+    boxed = f"""regexp_replace(value, r'{_NEXT_VALUE}', '$1{{"{_MARK}$3":[$2]}}')"""
+    box = rf'\{{"{_MARK}([^"]*)":\[({_STRING})?\]\}}'
+    kept = f"filter(map_entries(from_json({boxed}, {_TEXTS})), m -> m.key NOT IN ({unwanted}))"
+    member = "concat(btrim(to_json(array(m.key)), '[]'), ':', coalesce(m.value, 'null'))"
+    rebuilt = f"concat('{{', array_join(transform({kept}, m -> {member}), ','), '}}')"
     return F.expr(
         f"""IF(arrays_overlap(map_keys(members), array({unwanted})),
-               regexp_replace(to_json({kept}), '"{_MARK}([^"]*)"', '$1'),
+               regexp_replace({rebuilt}, r'{box}', '$1$2'),
                value)"""
     )
 
@@ -109,7 +118,7 @@ class Member:
     def written(self) -> str:
         """Like `raw`, but a number is spelled exactly as its sender wrote it."""
         quoted = f"""regexp_replace(value, r'{_NEXT_NUMBER}', '$1"$2"')"""
-        exact = f"from_json({quoted}, 'map<string,string>')['{self.name}']"
+        exact = f"from_json({quoted}, {_TEXTS})['{self.name}']"
         return f"IF({self.raw} RLIKE r'{_MAYBE_RESPELLED}', {exact}, {self.raw})"
 
     def number(self, data_type: str) -> str:

@@ -27,8 +27,6 @@ GROUP = {"mentor_id": "string", "section": "string"}
 # A group's last sent alert. Its place is minus the number of alerts held since.
 LAST_SENT = {**GROUP, "place": "bigint", "at": "bigint", "critical": "boolean"}
 
-_DAY = DAY_SECONDS * MICROS
-
 
 def _arrays(alerts: pa.Table, *names: str) -> list[np.ndarray]:
     return [alerts[name].to_numpy() for name in names]
@@ -62,7 +60,7 @@ def _openers(wait: int, alerts: pa.Table) -> pa.Table:
     last = np.where(successors < len(at), successors, np.arange(len(at)))
     while not np.array_equal(last, last[last]):
         last = last[last]
-    count = np.searchsorted(at, at[0] // _DAY * _DAY + wait) + 1
+    count = np.searchsorted(at, at[0] + wait) + 1
     openers, closers = alerts.select([*LAST_SENT, "day"])[:count], alerts.take(last[:count])
     for name in ("place", "at", "critical"):
         openers = openers.append_column(f"last_{name}", closers[name])

@@ -125,20 +125,22 @@ def conform_insights(messages: DataFrame) -> DataFrame:
     return accepted(screen_results(messages)).selectExpr(*schemas.STORED_INSIGHT)
 
 
+def _routed(name: str) -> str:
+    """SQL for a routed result's member. Measures keep their fractions, and flags aren't text."""
+    member, data_type = Member(name), schemas.RESULT[name]
+    if data_type == "string":
+        return f"IF({member.is_boolean}, NULL, {_cast(member, data_type)}) AS {name}"
+    return f"{_cast(member, 'double' if data_type == 'int' else data_type)} AS {name}"
+
+
 def focus_results(messages: DataFrame) -> DataFrame:
     """The messages of the four focus types, typed. A member that doesn't fit reads as null."""
-    names = dict.fromkeys(
-        name for result_type in ROUTES.values() for name in schemas.RESULT_SHAPES[result_type]
-    )
-    for name in names:
-        member, data_type = Member(name), schemas.RESULT[name]
-        value = _cast(member, data_type)
-        names[name] = f"IF({member.is_boolean}, NULL, {value})" if data_type == "string" else value
+    names = {name for kind in schemas.FOCUS_TYPES for name in schemas.RESULT_SHAPES[kind]}
     return (
         with_members(messages)
         .withColumn("type", F.expr(Member("type").raw))
-        .where(F.col("type").isin(*ROUTES.values()))
-        .selectExpr("seq", "ts", "type", *(f"{value} AS {name}" for name, value in names.items()))
+        .where(F.col("type").isin(*schemas.FOCUS_TYPES))
+        .selectExpr("seq", "ts", "type", *map(_routed, sorted(names)))
     )
 
 

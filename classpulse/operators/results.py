@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from classpulse.schemas import RESULT, RESULT_SHAPES, WINDOW, ddl
+from classpulse.operators.frames import shaped
+from classpulse.schemas import RESULT, RESULT_SHAPES, STORED_INSIGHT, WINDOW, ddl
 
 # These columns tell any two computed results apart.
 _IDENTITY = ("type", "user_id", "section_id", "department", "section", "window_start")
@@ -34,9 +35,15 @@ def as_results(windows: DataFrame, result_type: str) -> DataFrame:
 
 
 def as_insights(results: DataFrame) -> DataFrame:
-    """Give computed results an id and a creation time that are the same in every run."""
-    identity = ", ".join(name for name in _IDENTITY if name in results.columns)
-    return results.selectExpr(f"xxhash64({identity}) AS insight_id", "window_end AS created_at", "*")
+    """Computed results as they are stored, with an id and a time that are the same in every run."""
+    return shaped(results, STORED_INSIGHT).withColumns(
+        {
+            "insight_id": F.expr(f"xxhash64({', '.join(_IDENTITY)})"),
+            "created_at": F.expr("window_end"),
+            "is_at_risk": F.expr("coalesce(is_at_risk, false)"),
+            "reasons": F.expr("coalesce(reasons, array())"),
+        }
+    )
 
 
 def encode(insights: DataFrame, types: Sequence[str] = tuple(RESULT_SHAPES)) -> DataFrame:

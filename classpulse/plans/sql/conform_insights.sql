@@ -25,7 +25,8 @@ SELECT seq AS insight_id, ts AS created_at, v ->> 'type' AS type, v ->> 'user_id
        try_cast(v ->> '$.distribution.high' AS BIGINT) AS high,
        try_cast(v ->> '$.distribution.medium' AS BIGINT) AS medium,
        try_cast(v ->> '$.distribution.low' AS BIGINT) AS low,
-       v ->> 'section' AS section, try_cast(v ->> 'time_spent' AS BIGINT) AS time_spent,
-       try_cast(v ->> 'engagement_score' AS BIGINT) AS engagement_score,
+       v ->> 'section' AS section,
+       trunc(try_cast(v ->> 'time_spent' AS DOUBLE))::BIGINT AS time_spent,
+       trunc(try_cast(v ->> 'engagement_score' AS DOUBLE))::BIGINT AS engagement_score,
        v ->> 'weak_topic' AS weak_topic, v ->> 'alert' AS alert
 FROM accepted

@@ -10,6 +10,6 @@ WITH names AS (
 SELECT seq, name, coalesce(json_type(part), 'NULL') AS kind, (part ->> '$') AS raw,
        if(kind IN ('OBJECT', 'ARRAY'), '', coalesce(raw, 'null')) AS text,
        if(regexp_full_match(raw, '-?\d+(\.\d+)?'), raw, NULL)::DOUBLE AS number,
-       coalesce(trunc(number)::BIGINT, if(kind = 'BOOLEAN' AND raw = 'true', 1, 0)) AS whole,
+       coalesce(try_cast(trunc(number) AS BIGINT), if(part::VARCHAR = 'true', 1, 0)) AS whole,
        text = 'true' OR (kind IN ('BIGINT', 'UBIGINT') AND whole != 0) AS flag
 FROM parts

@@ -24,9 +24,13 @@ class Dataset:
         reader = spark.readStream.schema(ddl(self.columns))
         if self.batch_limit:
             reader = reader.option("maxFilesPerTrigger", self.batch_limit)
-        # A file stream takes a single file only if it is named by a pattern.
-        parent, slash, name = self.path.rstrip("/").rpartition("/")
-        return reader.parquet(f"{parent}{slash}{{{name}}}")
+        return reader.parquet(as_pattern(self.path))
+
+
+def as_pattern(path: str) -> str:
+    """A glob that matches just this path. A stream can read a single file only by a pattern."""
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return f"{parent}{slash}{{{name}}}"
 
 
 def dataset(data_dir: str, name: str) -> Dataset:

@@ -18,9 +18,14 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def exists(self) -> bool:
+        """Whether there is anything at its path."""
+        return self.has("")
+
     def create(self) -> None:
         """Make the folder, unless it is there."""
-        self._files.mkdirs(self._at(""))
+        if not self.exists():
+            self._files.mkdirs(self._at(""))
 
     def has(self, name: str) -> bool:
         """Whether it holds a file or subfolder of this name."""

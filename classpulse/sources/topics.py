@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from classpulse.operators.frames import empty_frame, shaped
 from classpulse.schemas import MESSAGE, ddl
+from classpulse.sources.datasets import as_pattern
 from classpulse.sources.files import Folder
 
 _MAX_KAFKA_PARTITIONS = 100_000
@@ -32,7 +33,7 @@ class FolderTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages published so far."""
-        if not Folder(spark, self.path).has(""):
+        if not Folder(spark, self.path).exists():
             return empty_frame(spark, MESSAGE)
         return self._load(spark.read.option("recursiveFileLookup", True))
 
@@ -53,7 +54,7 @@ class FolderTopic:
                 self._save(messages, draft)
 
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        return reader.schema(ddl(MESSAGE)).parquet(self.path)
+        return reader.schema(ddl(MESSAGE)).parquet(as_pattern(self.path))
 
     def _save(self, messages: DataFrame, path: str) -> None:
         shaped(messages, MESSAGE).write.parquet(path)
@@ -67,7 +68,7 @@ class JsonLinesTopic(FolderTopic):
     """
 
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        return reader.text(self.path).selectExpr(
+        return reader.text(as_pattern(self.path)).selectExpr(
             "xxhash64(_metadata.file_name, value) AS seq",
             "_metadata.file_modification_time AS ts",
             "value",
