@@ -78,8 +78,8 @@ _OPTIONS = {
     "first": {"help": "first date to replace", "type": date.fromisoformat, "default": None},
     "last": {"help": "last date to replace", "type": date.fromisoformat, "default": None},
     "as-of": {"help": "ISO time; default: the newest insight's", "type": _moment, "default": None},
-    "since": {"help": "ISO time, in UTC unless it says otherwise", "type": _moment, "default": None},
-    "until": {"help": "ISO time, in UTC unless it says otherwise", "type": _moment, "default": None},
+    "since": {"help": "ISO time, by default in UTC", "type": _moment, "default": None},
+    "until": {"help": "ISO time, by default in UTC", "type": _moment, "default": None},
     "equal": {"metavar": "FIELD=VALUE", "nargs": "+", "type": _field_value, "default": ()},
 }
 _STREAM = ("source", "checkpoint", "mode", "batch-limit", "trigger-seconds")

@@ -1,18 +1,19 @@
 """Strict validation and lenient reading of the JSON text in a `value` column, all in the JVM.
 
-A message is parsed once, into a map named `members` from member name to text. The text alone
-settles nearly every question. Where it can't, as between 2 and "2" or between 1.5 and 1.50,
-that one message is parsed again for the member in doubt.
+A message is parsed once, into a struct named `members` with the text of each wanted member. The
+text alone settles nearly every question. Where it can't, as between 2 and "2", 1.5 and 1.50, or
+null and nothing, that one message is parsed again for the member in doubt.
 """
 
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _TEXTS = "'map<string,string>'"
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_STRICT = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
 
 # Spark stops reading after the first JSON value. To notice text after it, a message is parsed as
 # the first element of an array whose second is this mark, which no sender can know.
@@ -29,22 +30,35 @@ _NON_ZERO_INTEGER = r"\A-?[1-9]\d*\z"
 _MAYBE_RESPELLED = r"\A(0|-?\d+\.\d+(E-?\d+)?)\z"
 
 
-def with_members(messages: DataFrame, member_type: str = "string") -> DataFrame:
-    """Add `members`, which is null unless `value` is exactly one valid JSON object."""
-    framed = f"""concat('[', value, ',{{"{_MARK}":0}}]')"""
-    parsed = f"from_json({framed}, 'array<map<string,{member_type}>>', {_STRICT})"
-    whole = f"size(parsed) = 2 AND map_contains_key(get(parsed, 1), '{_MARK}')"
+def _with_object(messages: DataFrame, data_type: str) -> DataFrame:
+    framed = f"""concat('{{"{_MARK}":[', value, ',{{"{_MARK}":0}}]}}')"""
+    # Spark reads on after some syntax errors, and admits them only in a corrupt-record column.
+    options = f"map({_STRICT}, 'columnNameOfCorruptRecord', 'corrupt')"
+    parsed = f"from_json({framed}, '`{_MARK}` array<{data_type}>, corrupt string', {options})"
+    items = f"parsed.`{_MARK}`"
+    whole = f"parsed.corrupt IS NULL AND get({items}, 1)['{_MARK}'] IS NOT NULL"
     # Filters aren't pushed through a generator, so they can't make Spark parse a message twice.
     return (
         messages.selectExpr("*", f"explode(array({parsed})) AS parsed")
-        .selectExpr("*", f"IF({whole}, get(parsed, 0), NULL) AS members")
+        .selectExpr("*", f"IF({whole}, get({items}, 0), NULL) AS members")
         .drop("parsed")
     )
 
 
+def with_members(messages: DataFrame, names: Iterable[str] = ()) -> DataFrame:
+    """Add the named `members`. They are null unless `value` is exactly one valid JSON object."""
+    fields = ", ".join(f"`{name}`: string" for name in (*names, _MARK))
+    return _with_object(messages, f"struct<{fields}>")
+
+
+def with_all_members(messages: DataFrame) -> DataFrame:
+    """Like `with_members`, but as a map from every top-level name to a variant."""
+    return _with_object(messages, "map<string,variant>")
+
+
 def malformed_reason() -> Column:
     """Why a message has no members: empty, invalid_json or not_object. Null if it has them."""
-    parsed = f"""from_json(concat('[', value, ',"{_MARK}"]'), 'array<string>', {_STRICT})"""
+    parsed = f"""from_json(concat('[', value, ',"{_MARK}"]'), 'array<string>', map({_STRICT}))"""
     return F.expr(
         rf"""CASE WHEN members IS NOT NULL THEN NULL
                   WHEN value IS NULL OR value RLIKE r'\A[ \t\r\n]*+\z' THEN 'empty'
@@ -62,11 +76,8 @@ def without_members(*names: str) -> Column:
     kept = f"filter(map_entries(from_json({boxed}, {_TEXTS})), m -> m.key NOT IN ({unwanted}))"
     member = "concat(btrim(to_json(array(m.key)), '[]'), ':', coalesce(m.value, 'null'))"
     rebuilt = f"concat('{{', array_join(transform({kept}, m -> {member}), ','), '}}')"
-    return F.expr(
-        f"""IF(arrays_overlap(map_keys(members), array({unwanted})),
-               regexp_replace({rebuilt}, r'{box}', '$1$2'),
-               value)"""
-    )
+    found = " OR ".join(Member(name).present for name in names)
+    return F.expr(f"IF({found}, regexp_replace({rebuilt}, r'{box}', '$1$2'), value)")
 
 
 def json_type(variant: str) -> str:
@@ -80,34 +91,41 @@ def json_type(variant: str) -> str:
 
 @dataclass(frozen=True)
 class Member:
-    """SQL expressions about one top-level member, for a DataFrame made by `with_members`."""
+    """SQL expressions about one top-level member, for a DataFrame made by `with_members`.
+
+    Every second parse stands in a branch of IF. Behind a mere AND, Spark would take one that
+    occurs twice for a common subexpression and run it for all rows.
+    """
 
     name: str
 
     @property
     def raw(self) -> str:
         """The member's text as Spark read it; null if it is absent or JSON null."""
-        return f"members['{self.name}']"
+        return f"members.`{self.name}`"
 
     @property
     def present(self) -> str:
         """True also for a member that holds JSON null."""
-        return f"({self.raw} IS NOT NULL OR map_contains_key(members, '{self.name}'))"
+        listed = f"array_contains(json_object_keys(value), '{self.name}')"
+        in_doubt = f"{self.raw} IS NULL AND contains(value, 'null')"
+        return f"IF({in_doubt}, {listed}, {self.raw} IS NOT NULL)"
 
-    @property
-    def _unquoted(self) -> str:
+    def _unquoted(self, condition: str) -> str:
+        """Whether its text meets a condition, and it isn't a string."""
         variant = f"from_json(value, '`{self.name}` variant').`{self.name}`"
-        return f"(schema_of_variant({variant}) IS DISTINCT FROM 'STRING')"
+        no_string = f"schema_of_variant({variant}) IS DISTINCT FROM 'STRING'"
+        return f"IF({condition}, {no_string}, false)"
 
     @property
     def is_nested(self) -> str:
         """Whether it holds an object or an array."""
-        return f"(left({self.raw}, 1) IN ('{{', '[') AND {self._unquoted})"
+        return self._unquoted(f"startswith({self.raw}, '{{') OR startswith({self.raw}, '[')")
 
     @property
     def is_boolean(self) -> str:
         """Whether it holds true or false, without quotes."""
-        return f"({self.raw} IN ('true', 'false') AND {self._unquoted})"
+        return self._unquoted(f"{self.raw} IN ('true', 'false')")
 
     @property
     def is_numeric(self) -> str:
@@ -125,7 +143,7 @@ class Member:
         """A number or numeric string as the given type, truncated if need be; else null."""
         double = f"IF({self.is_numeric}, CAST({self.raw} AS double), NULL)"
         if data_type == "double":
-            return f"nullif(nullif({double}, double('inf')), double('-inf'))"
+            return f"IF(abs({double}) < double('inf'), {double}, NULL)"
         return f"""IF({self.raw} RLIKE r'{_NON_ZERO_INTEGER}',
                       try_cast({self.raw} AS {data_type}),
                       try_cast({double} AS {data_type}))"""
@@ -140,9 +158,9 @@ class Member:
         if data_type == "string":
             value = f"IF({self.is_nested}, '', coalesce({self.written}, 'null'))"
         elif data_type == "boolean":
-            integer = f"{self.raw} RLIKE r'{_NON_ZERO_INTEGER}' AND {self._unquoted}"
-            value = f"coalesce({self.raw} = 'true' OR ({integer}), false)"
+            integer = self._unquoted(f"{self.raw} RLIKE r'{_NON_ZERO_INTEGER}'")
+            value = f"({self.raw} <=> 'true' OR {integer})"
         else:
-            flag = f"IF({self.raw} = 'true' AND {self._unquoted}, 1, 0)"
+            flag = f"IF({self.is_boolean} AND {self.raw} = 'true', 1, 0)"
             value = f"coalesce({self.number(data_type)}, {flag})"
         return f"IF({self.present}, {value}, NULL)"

@@ -43,17 +43,17 @@ def answers_to_dashboard(
 
     settings = StreamSettings(f"{folder}/checkpoints/store")
     quarantine = f"{folder}/rejected_results"
-    insight_store_job(spark, results, table.path, quarantine, settings, date_by_window=True).catch_up()
+    store = insight_store_job(spark, results, table.path, quarantine, settings, date_by_window=True)
+    store.catch_up()
 
     insights = table.read()
     counts = ", ".join(f"count_if(type = '{kind}') AS {name}" for name, kind in _ROW_COUNTS.items())
+    figures = ("total_active", "global_focus_index", "at_risk_count", "top_department")
     return (
         global_kpis(insights)
         .withColumn("counts", insights.agg(F.expr(f"struct({counts})")).scalar())
         .withColumn("top_department", top_department(insights).select("department").scalar())
-        .selectExpr(
-            "as_of", "counts.*", "total_active", "global_focus_index", "at_risk_count", "top_department"
-        )
+        .selectExpr("as_of", "counts.*", *figures)
     )
 
 

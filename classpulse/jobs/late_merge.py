@@ -45,10 +45,10 @@ class StudentResults(KeyedTable):
         """
         late = late.fillna(schemas.pick(schemas.FOCUS_DEFAULTS, "user_id"))
         stale = late.select("user_id", event_window(self.rules.window_seconds)).distinct()
-        tallies = focus.window_tallies(archive, self.rules).join(stale, stale.columns, "semi")
-        recounted = focus.student_windows(tallies, self.rules)
+        totals = focus.add_up(focus.window_tallies(archive, self.rules), *stale.columns)
+        recounted = focus.scored_students(totals.join(stale, stale.columns, "semi"), self.rules)
 
-        before = self.read(only=late).withColumnsRenamed({name: f"old_{name}" for name in _MEASURES})
+        before = self.lookup(late).withColumnsRenamed({name: f"old_{name}" for name in _MEASURES})
         windows = before.join(recounted, _KEY, "full").withColumns(
             {name: F.coalesce(name, f"old_{name}") for name in _OWN}
         )

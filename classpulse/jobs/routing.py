@@ -19,9 +19,9 @@ def split_messages(screened: Mapping[str, DataFrame], path: str) -> DataFrame:
     every message is parsed once and ends up in exactly one folder. Gives the stored rows.
     """
     verdict = "IF(reason IS NULL, 'accepted', 'quarantined') AS verdict"
-    rows = labelled_union(screened, "source").selectExpr("source", *schemas.REJECTED_MESSAGE, verdict)
+    rows = labelled_union(screened, "source")
     table = Table(rows.sparkSession, path, partition_by=["verdict", "source", "reason"])
-    table.replace(rows)
+    table.replace(rows.selectExpr("source", *schemas.REJECTED_MESSAGE, verdict))
     return table.read()
 
 

@@ -153,7 +153,8 @@ def _newton_step(cells: DataFrame, moving: DataFrame, fixed: DataFrame, sign: in
 
 
 def _rate_by_joins(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
-    learners, topics = (cells.selectExpr(key, "0D AS rating").distinct() for key in ("user_id", "topic"))
+    learners = cells.selectExpr("user_id", "0D AS rating").distinct()
+    topics = cells.selectExpr("topic", "0D AS rating").distinct()
     while True:
         learners = _newton_step(cells, learners, topics, 1)
         topics = _newton_step(cells, topics, learners, -1)

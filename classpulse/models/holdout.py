@@ -1,4 +1,4 @@
-"""Judging models on the archive's last week, which none of them is trained on."""
+"""Evaluating models on the archive's last week, which none of them is trained on."""
 
 from collections.abc import Sequence
 from datetime import date, timedelta

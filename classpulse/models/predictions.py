@@ -1,4 +1,4 @@
-"""Predictions about students, quizzes and sections, each judged on the archive's last week.
+"""Predictions about students, quizzes and sections, each tested on the archive's last week.
 
 Features come from daily totals of earlier days. That keeps a prediction from seeing its own
 outcome, and it bounds the rows of any one student or topic by the calendar.
@@ -114,7 +114,8 @@ def dropouts(events: DataFrame) -> Evaluated:
             "ln(1 + (last_age - 1) * habit) AS missed_days",
         )
     )
-    model = fit_classifier(rows.where("days_early > 0"), ["absence", "habit", "missed_days"], "dropped")
+    features = ["absence", "habit", "missed_days"]
+    model = fit_classifier(rows.where("days_early > 0"), features, "dropped")
     return evaluate(model, rows.where("days_early = 0"), "dropped", "user_id", "active_days")
 
 

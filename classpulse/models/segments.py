@@ -32,10 +32,11 @@ def student_segments(
         .drop("answers")
     )
     spreads = students.selectExpr(*(f"stddev_pop({name}) AS {name}" for name in _MEASURES)).first()
-    scaled = [F.col(name) / spreads[name] for name in _MEASURES if (spreads[name] or 0) > _NO_SPREAD]
-    if not scaled:
+    varying = [name for name in _MEASURES if (spreads[name] or 0) > _NO_SPREAD]
+    if not varying:
         return students.withColumn("segment", F.lit(0))
-    points = students.withColumn("features", array_to_vector(F.array(*scaled)))
+    scaled = F.array(*(F.col(name) / spreads[name] for name in varying))
+    points = students.withColumn("features", array_to_vector(scaled))
     model = KMeans(k=count, predictionCol="segment", maxIter=100, tol=0.01, seed=1).fit(points)
     return model.transform(points).drop("features")
 

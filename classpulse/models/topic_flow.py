@@ -24,7 +24,8 @@ def _arrivals(events: DataFrame, gap_seconds: int) -> DataFrame:
     """How often each topic was reached from each `origin`; a null origin stands for no move."""
     steps = events.dropna(subset=["user_id", "topic"]).select("user_id", "ts", "seq", "topic")
     paths = Sequences(steps, ["user_id"], ["ts", "seq"], merge_copies=True)
-    moved = F.expr("previous.topic != topic") & (F.col("ts") <= F.col("previous.ts") + seconds(gap_seconds))
+    soon = F.col("ts") <= F.col("previous.ts") + seconds(gap_seconds)
+    moved = soon & F.expr("previous.topic != topic")
     return (
         paths.fold_earlier("max", previous=F.expr("struct(ts, seq, topic)"))
         .groupBy(F.when(moved, F.col("previous.topic")).alias("origin"), "topic")
@@ -34,7 +35,8 @@ def _arrivals(events: DataFrame, gap_seconds: int) -> DataFrame:
 
 def _weights_in_memory(topics: DataFrame, links: DataFrame) -> DataFrame:
     names, links = topics.select("topic").toArrow(), links.toArrow()
-    origin, target = (pc.index_in(links[end], names["topic"]).to_numpy() for end in ("origin", "topic"))
+    origin = pc.index_in(links["origin"], names["topic"]).to_numpy()
+    target = pc.index_in(links["topic"], names["topic"]).to_numpy()
     pull = links["pull"].to_numpy()
     previous, weights = np.zeros(len(names)), np.ones(len(names))
     while np.any(weights - previous > _TOLERANCE):
@@ -83,4 +85,4 @@ def topic_flow(
     else:
         weights = _weights_by_joins(topics, checkpointed(links))
     score = F.col("weight") / weights.agg(F.sum("weight")).scalar()
-    return topics.join(weights, "topic").select("topic", "moves_in", "moves_out", score.alias("score"))
+    return topics.join(weights, "topic").select(*topics.columns, score.alias("score"))

@@ -27,6 +27,10 @@ GROUP = {"mentor_id": "string", "section": "string"}
 # A group's last sent alert. Its place is minus the number of alerts held since.
 LAST_SENT = {**GROUP, "place": "bigint", "at": "bigint", "critical": "boolean"}
 
+_SEED = {**LAST_SENT, "day": "bigint"}
+_OPENER = {**_SEED, "last_place": "bigint", "last_at": "bigint", "last_critical": "boolean"}
+_SENT = {**GROUP, "place": "bigint", "held_before": "bigint"}
+
 
 def _arrays(alerts: pa.Table, *names: str) -> list[np.ndarray]:
     return [alerts[name].to_numpy() for name in names]
@@ -49,7 +53,7 @@ def _walk(wait: int, alerts: pa.Table) -> pa.Table:
     sent = alerts.take(path)
     held = np.diff(sent["place"].to_numpy(), prepend=0) - 1
     sent = sent.append_column("held_before", pa.array(held)).filter(sent["undecided"])
-    return sent.select([*GROUP, "place", "held_before"])
+    return sent.select(list(_SENT))
 
 
 def _openers(wait: int, alerts: pa.Table) -> pa.Table:
@@ -61,7 +65,7 @@ def _openers(wait: int, alerts: pa.Table) -> pa.Table:
     while not np.array_equal(last, last[last]):
         last = last[last]
     count = np.searchsorted(at, at[0] + wait) + 1
-    openers, closers = alerts.select([*LAST_SENT, "day"])[:count], alerts.take(last[:count])
+    openers, closers = alerts.select(list(_SEED))[:count], alerts.take(last[:count])
     for name in ("place", "at", "critical"):
         openers = openers.append_column(f"last_{name}", closers[name])
     return openers
@@ -81,7 +85,7 @@ def _chain(wait: int, openers: pa.Table, earlier: pa.Table) -> pa.Table:
         if len(due):
             opener = openers.slice(due[0], 1).to_pylist()[0]
             last = {name: opener.get(f"last_{name}", opener[name]) for name in LAST_SENT}
-    return pa.Table.from_pylist(seeds, openers.select([*LAST_SENT, "day"]).schema)
+    return pa.Table.from_pylist(seeds, openers.select(list(_SEED)).schema)
 
 
 def in_order(alerts: DataFrame) -> DataFrame:
@@ -112,17 +116,16 @@ def with_held_before(
         .agg(F.expr("min(place) AS place"))
     )
     if by_day:
-        seed = ddl({**LAST_SENT, "day": "bigint"})
-        opener = f"{seed}, last_place bigint, last_at bigint, last_critical boolean"
-        openers = candidates.groupBy(*GROUP, "day").applyInArrow(lambda rows: _openers(wait, rows), opener)
+        days = candidates.groupBy(*GROUP, "day")
+        openers = days.applyInArrow(lambda rows: _openers(wait, rows), ddl(_OPENER))
         groups = openers.groupBy(*GROUP).cogroup(last_sent.groupBy(*GROUP))
-        seeds = groups.applyInArrow(lambda rows, earlier: _chain(wait, rows, earlier), seed)
+        seeds = groups.applyInArrow(lambda rows, earlier: _chain(wait, rows, earlier), ddl(_SEED))
     else:
         seeds = last_sent.withColumn("day", day)
     sent = (
         union(candidates.selectExpr("*", "true AS undecided"), seeds)
         .groupBy(*GROUP, "day")
-        .applyInArrow(lambda rows: _walk(wait, rows), f"{ddl(GROUP)}, place bigint, held_before bigint")
+        .applyInArrow(lambda rows: _walk(wait, rows), ddl(_SENT))
     )
     return join_on(alerts, sent, [*GROUP, "place"], "left")
 

@@ -169,7 +169,9 @@ def smoothed_focus(events: DataFrame, weight: float = 0.2, rules: FocusRules = F
     """Each student's score per window, and its moving average in which the newest has `weight`."""
     windows = student_windows(window_tallies(events, rules), rules)
     scored = windows.select("user_id", "window_start", "focus_score")
-    averaged = with_moving_average(scored, ["user_id"], "window_start", weight, smoothed="focus_score")
+    averaged = with_moving_average(
+        scored, ["user_id"], "window_start", weight, smoothed="focus_score"
+    )
     # Floating-point error could otherwise take a run of top or bottom scores out of range.
     in_range = f"least({rules.max_score}, greatest({rules.min_score}, smoothed))"
     return averaged.withColumn("smoothed", F.expr(in_range))

@@ -98,7 +98,7 @@ def kpi_history(insights: DataFrame) -> DataFrame:
     rows = kpi_inputs(insights).selectExpr(
         "*", f"pmod(-unix_micros(created_at), {60 * MICROS}) AS micros_left"
     )
-    rows = rows.withColumn("as_of", F.expr("timestamp_micros(unix_micros(created_at) + micros_left)"))
+    rows = rows.selectExpr("*", "timestamp_micros(unix_micros(created_at) + micros_left) AS as_of")
     minutes = rows.groupBy("as_of").agg(
         F.expr("count(*) AS stored"),
         F.expr("sum(department_index) AS index_sum"),
@@ -121,11 +121,11 @@ def kpi_history(insights: DataFrame) -> DataFrame:
     totals = Sequences(changes.where("stored > 0"), [], ["as_of"]).fold_earlier(
         "sum", **{f"earlier_{name}": F.col(name) for name in running}
     )
+    mean_index = "try_divide(earlier_index_sum + index_sum, earlier_index_count + index_count)"
     return totals.selectExpr(
         "as_of",
         "earlier_students + students AS total_active",
-        """coalesce(try_divide(earlier_index_sum + index_sum, earlier_index_count + index_count), 0D)
-           AS global_focus_index""",
+        f"coalesce({mean_index}, 0D) AS global_focus_index",
         "at_risk_count",
     )
 
@@ -151,7 +151,8 @@ def without_redeliveries(insights: DataFrame, gap_seconds: int = 5) -> DataFrame
         )
     )
     in_order = Window.partitionBy(*alike).orderBy("period")
-    continues = F.col("first_row.created_at") < F.lag("last_at").over(in_order) + seconds(gap_seconds)
+    chain_ends = F.lag("last_at").over(in_order) + seconds(gap_seconds)
+    continues = F.col("first_row.created_at") < chain_ends
     return (
         bursts.withColumn("opens", F.when(continues, 0).otherwise(1))
         .withColumn("chain", F.sum("opens").over(in_order))

@@ -55,7 +55,7 @@ def topic_weeks(events: DataFrame, rules: LearningRules = LEARNING) -> DataFrame
             *(F.expr(f"sum({name} * copies) AS {name}") for name in COUNTS),
         )
         .withColumn("accuracy", scores.quiz_accuracy())
-        .selectExpr("topic", "week_start", "events", "learners", "quizzes", "accuracy", "time_spent")
+        .select("topic", "week_start", "events", "learners", "quizzes", "accuracy", "time_spent")
     )
 
 
@@ -109,10 +109,11 @@ def retention(events: DataFrame) -> DataFrame:
         active.groupBy("cohort_week")
         .agg(F.expr("map_from_entries(collect_list(struct(week, count))) AS by_week"))
         .withColumn("last_week", active.agg(F.max("week")).scalar())
-        .selectExpr("*", "posexplode(sequence(cohort_week, last_week, INTERVAL 7 DAY)) AS (n, week)")
+        .withColumn("weeks", F.expr("sequence(cohort_week, last_week, INTERVAL 7 DAY)"))
+        .selectExpr("*", "posexplode(weeks) AS (weeks_later, week)")
         .selectExpr(
             "cohort_week",
-            "n AS weeks_later",
+            "weeks_later",
             "by_week[cohort_week] AS cohort_size",
             "coalesce(by_week[week], 0) AS active",
         )

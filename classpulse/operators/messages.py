@@ -4,6 +4,8 @@ The `screen_*` functions keep every message and say in `reason` why it can't be
 job can quarantine it and go on.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from classpulse.functions.members import (
     Member,
     json_type,
     malformed_reason,
+    with_all_members,
     with_members,
     without_members,
 )
@@ -30,16 +33,19 @@ ROUTES = {
 _TRUE_WORDS = ("true", "yes", "1")
 _FALSE_WORDS = ("false", "no", "0")
 
+# The members of posted activity that the server fills in.
+_STAMPED = ("user_id", "timestamp")
+
 
-def screen(messages: DataFrame) -> DataFrame:
-    """Add `members`, and a `reason` for the messages that aren't JSON objects."""
-    return with_members(messages).withColumn("reason", malformed_reason())
+def screen(messages: DataFrame, names: Iterable[str] = ()) -> DataFrame:
+    """Add the named `members`, and a `reason` for the messages that aren't JSON objects."""
+    return with_members(messages, names).withColumn("reason", malformed_reason())
 
 
 def screen_activity(messages: DataFrame) -> DataFrame:
     """Like `screen`, but activity must also say whose it is."""
-    anonymous = f"IF({Member('user_id').present}, NULL, 'missing_user_id')"
-    return screen(messages).withColumn("reason", F.expr(f"coalesce(reason, {anonymous})"))
+    reason = f"coalesce(reason, IF({Member('user_id').present}, NULL, 'missing_user_id'))"
+    return screen(messages, ["user_id"]).withColumn("reason", F.expr(reason))
 
 
 def accepted(screened: DataFrame) -> DataFrame:
@@ -52,25 +58,22 @@ def rejected(screened: DataFrame) -> DataFrame:
     return screened.where("reason IS NOT NULL").selectExpr(*schemas.REJECTED_MESSAGE)
 
 
-def _coerced(objects: DataFrame, columns: schemas.Columns) -> DataFrame:
-    return objects.selectExpr(
-        *(
-            name if name in schemas.MESSAGE else f"{Member(name).coerced(data_type)} AS {name}"
-            for name, data_type in columns.items()
-        )
-    )
+def _events(messages: DataFrame, columns: schemas.Columns, usable: str = "true") -> DataFrame:
+    names = [name for name in columns if name not in schemas.MESSAGE]
+    coerced = (f"{Member(name).coerced(columns[name])} AS {name}" for name in names)
+    objects = with_members(messages, names).where(f"members IS NOT NULL AND {usable}")
+    return objects.selectExpr("seq", "ts", *coerced)
 
 
 def parse_focus_events(messages: DataFrame) -> DataFrame:
     """The answer in every JSON object. Absent members take defaults, and the rest are coerced."""
-    objects = with_members(messages).where("members IS NOT NULL")
-    return _coerced(objects, schemas.FOCUS_EVENT).fillna(schemas.FOCUS_DEFAULTS)
+    return _events(messages, schemas.FOCUS_EVENT).fillna(schemas.FOCUS_DEFAULTS)
 
 
 def parse_activity_events(messages: DataFrame) -> DataFrame:
     """The action in every JSON object with a user_id. Its time is the record's, not its own."""
-    objects = with_members(messages).where(Member("user_id").present)
-    return _coerced(objects, schemas.ACTIVITY_EVENT).fillna({"event_type": "", "is_correct": False})
+    events = _events(messages, schemas.ACTIVITY_EVENT, Member("user_id").present)
+    return events.fillna({"event_type": "", "is_correct": False})
 
 
 def _cast(member: Member, data_type: str) -> str:
@@ -85,7 +88,8 @@ def _cast(member: Member, data_type: str) -> str:
         single = f"array_compact(array({member.raw}))"
         return f"coalesce(from_json({member.raw}, '{data_type}'), {single})"
     if data_type.startswith("struct"):
-        return f"from_json({member.raw}, '{data_type}')"
+        texts = f"from_json({member.raw}, '{data_type.replace('bigint', 'string')}')"
+        return f"try_cast({texts} AS {data_type})"
     return member.number(data_type)
 
 
@@ -111,7 +115,7 @@ def screen_results(messages: DataFrame) -> DataFrame:
         f"WHEN {_misfit(Member(name), data_type)} THEN 'bad_{name}'"
         for name, data_type in columns.items()
     )
-    return screen(messages).selectExpr(
+    return screen(messages, columns).selectExpr(
         *schemas.MESSAGE,
         f"CASE WHEN members IS NULL THEN reason {misfits} END AS reason",
         "seq AS insight_id",
@@ -135,12 +139,12 @@ def _routed(name: str) -> str:
 
 def focus_results(messages: DataFrame) -> DataFrame:
     """The messages of the four focus types, typed. A member that doesn't fit reads as null."""
-    names = {name for kind in schemas.FOCUS_TYPES for name in schemas.RESULT_SHAPES[kind]}
+    names = sorted({name for kind in schemas.FOCUS_TYPES for name in schemas.RESULT_SHAPES[kind]})
     return (
-        with_members(messages)
+        with_members(messages, ["type", *names])
         .withColumn("type", F.expr(Member("type").raw))
         .where(F.col("type").isin(*schemas.FOCUS_TYPES))
-        .selectExpr("seq", "ts", "type", *map(_routed, sorted(names)))
+        .selectExpr("seq", "ts", "type", *map(_routed, names))
     )
 
 
@@ -151,7 +155,7 @@ def stamp_requests(requests: DataFrame) -> DataFrame:
     to either are taken out, and a missing body counts as an empty object.
     """
     bodies = requests.withColumn("value", F.expr("coalesce(nullif(body, ''), '{}')"))
-    unclaimed = F.when(F.isnotnull("members"), without_members("user_id", "timestamp"))
+    unclaimed = F.when(F.isnotnull("members"), without_members(*_STAMPED))
     stamp = F.struct(
         F.col("auth_user_id").alias("user_id"), iso_millis("received_at").alias("timestamp")
     )
@@ -163,10 +167,11 @@ def stamp_requests(requests: DataFrame) -> DataFrame:
                       IF(contains(own, '"'), ',', ''),
                       substring(own, instr(own, '{') + 1))"""
     return (
-        with_members(bodies)
+        with_members(bodies, _STAMPED)
         .withColumns({"own": unclaimed, "stamp": F.to_json(stamp)})
         .withColumn("outcome", F.expr(outcome))
-        .selectExpr(*requests.columns, "outcome", f"IF(outcome = 'published', {event}, NULL) AS value")
+        .withColumn("value", F.expr(f"IF(outcome = 'published', {event}, NULL)"))
+        .selectExpr(*requests.columns, "outcome", "value")
     )
 
 
@@ -177,7 +182,7 @@ def payload_profile(messages: DataFrame) -> DataFrame:
     messages are parsed only once.
     """
     counts = (
-        with_members(messages, "variant")
+        with_all_members(messages)
         .where("members IS NOT NULL")
         .selectExpr("source", "ts", "explode(array_append(map_entries(members), NULL)) AS entry")
         .groupBy(

@@ -29,6 +29,10 @@ _FOLDS = {
 }
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys that would overfill a shuffle partition, at most one per partition; None if none.
 
@@ -36,7 +40,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     processed, and results are the same whichever keys are picked.
     """
     spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = _shuffle_partitions(rows)
     min_rows = max(1, int(spark.conf.get(MIN_HOT_ROWS, str(_DEFAULT_MIN_HOT_ROWS))))
     fraction = min(1.0, _SIGHTINGS / min_rows)
     seen = rows.select(*keys).sample(fraction, seed=0)
@@ -47,6 +51,31 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return F.broadcast(spark.createDataFrame(largest).drop("count")) if largest.num_rows else None
 
 
+def _split(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame | None, DataFrame | None]:
+    """The rows of ordinary keys and those of hot keys; None where there can't be any."""
+    if not keys:
+        return None, rows.withColumn(_WHOLE, F.lit(True))
+    hot = hot_keys(rows, keys)
+    if hot is None:
+        return rows, None
+    return join_on(rows, hot, keys, "anti"), join_on(rows, hot, keys, "semi")
+
+
+def _merged(rows: DataFrame) -> DataFrame:
+    alike = [name for name in rows.columns if name != "copies"]
+    return rows.groupBy(*alike).agg(F.expr("sum(copies) AS copies"))
+
+
+def _one_task_per_slice(
+    light: DataFrame | None, heavy: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """Send slice n to task n, as hashing would pile up some. Ordinary keys join any one slice."""
+    tasks = _shuffle_partitions(heavy)
+    if light is not None:
+        heavy = union(light.withColumn(_SLICE, F.pmod(F.hash(*keys), F.lit(tasks))), heavy)
+    return heavy.repartitionById(tasks, _SLICE)
+
+
 class Sequences:
     """The rows of each key in a given order. Without keys, all rows form one sequence.
 
@@ -61,31 +90,23 @@ class Sequences:
         self, rows: DataFrame, keys: Sequence[str], order: Order, merge_copies: bool = False
     ):
         self._keys = list(keys) or [_WHOLE]
-        if not keys:
-            light, heavy = None, rows.withColumn(_WHOLE, F.lit(True))
-        elif (hot := hot_keys(rows, keys)) is None:
-            light, heavy = rows, None
+        if merge_copies:
+            rows = rows.withColumn("copies", F.lit(1))
+        light, heavy = _split(rows, keys)
+        if heavy is None:
+            self.slices = self._keys
+            rows = light.repartition(*keys)
         else:
-            light, heavy = join_on(rows, hot, keys, "anti"), join_on(rows, hot, keys, "semi")
-
-        if light is not None and merge_copies:
-            light = light.withColumn("copies", F.lit(1))
-        if heavy is not None:
-            if merge_copies:
-                heavy = heavy.groupBy(*heavy.columns).agg(F.expr("count(*) AS copies"))
-            heavy = heavy.repartitionByRange(*keys, *order)
+            heavy = _merged(heavy) if merge_copies else heavy
+            heavy = heavy.repartitionByRange(_shuffle_partitions(rows), *keys, *order)
             # The slices are read twice, and the cuts between them must be the same both times.
             heavy = checkpointed(heavy.withColumn(_SLICE, F.spark_partition_id()))
-
+            self.slices = [*self._keys, _SLICE]
+            rows = _one_task_per_slice(light, heavy, keys)
         self._heavy = heavy
-        self.slices = self._keys if heavy is None else [*self._keys, _SLICE]
         self.window = Window.partitionBy(*self.slices).orderBy(*order)
-        self.rows = union(*(part for part in (light, heavy) if part is not None))
-        if light is not None and merge_copies:
-            # Partitioned this way, the merge and the window share one shuffle.
-            alike = [name for name in self.rows.columns if name != "copies"]
-            together = self.rows.repartition(*self.slices).groupBy(*alike)
-            self.rows = together.agg(F.expr("sum(copies) AS copies"))
+        # The rows are partitioned for the window already, so this merge needs no shuffle.
+        self.rows = _merged(rows) if merge_copies and light is not None else rows
 
     def fold_earlier(self, how: str, **values: Column) -> DataFrame:
         """Add, under each name, the sum, min or max of its value over the key's earlier rows.

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # The factor by which a value fades over one block: far below what a double can resolve in a sum,
@@ -36,13 +36,16 @@ def with_moving_average(
     )
     scale = F.expr(f"IF(_place = 0, 1D, {weight}D) / _fade")
     fade, ends_block = F.col("_fade"), F.expr(f"_place % {size} = {size - 1}")
-    within = {name: F.sum(F.col(value) * scale).over(block) * fade for name, value in averages.items()}
-    inherited = {
-        name: F.last(F.when(ends_block, F.col(name)), ignorenulls=True).over(earlier)
-        for name in averages
+    within_block = {
+        name: F.sum(F.col(value) * scale).over(block) * fade for name, value in averages.items()
     }
+
+    def continued(average: Column) -> Column:
+        inherited = F.last(F.when(ends_block, average), ignorenulls=True).over(earlier)
+        return average + fade * F.zeroifnull(inherited)
+
     return (
-        placed.withColumns(within)
-        .withColumns({name: F.col(name) + fade * F.zeroifnull(inherited[name]) for name in averages})
+        placed.withColumns(within_block)
+        .withColumns({name: continued(F.col(name)) for name in averages})
         .drop("_place", "_block", "_fade")
     )

@@ -13,11 +13,11 @@ WITH arrivals AS (
 ), choices AS (
     SELECT source, unnest([0, 5, 30, 300, 3600, 86400]) AS allowed_seconds
     FROM (SELECT unnest(['focus_events', 'activity_events']) AS source)
-), judged AS (
+), marked AS (
     SELECT *, reached >= window_end + to_seconds(allowed_seconds) AS late
     FROM choices LEFT JOIN clocked USING (source)
 )
 SELECT source, allowed_seconds, count(seq) AS events, count(*) FILTER (late) AS late_events,
        count(DISTINCT (user_id, window_end)) FILTER (late) AS late_windows
-FROM judged
+FROM marked
 GROUP BY ALL

@@ -97,7 +97,8 @@ def insight_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream raw results into an insight table; gives the stored rows."""
     folder = scratch_folder(spark, "insight-store")
     source, table = dataset(data_dir, "result_messages"), f"{folder}/insights"
-    store.insight_store_job(spark, source, table, f"{folder}/quarantine", _patient(folder)).catch_up()
+    job = store.insight_store_job(spark, source, table, f"{folder}/quarantine", _patient(folder))
+    job.catch_up()
     insights = InsightTable(spark, table).read().selectExpr(*schemas.INSIGHT)
     return flattened(insights.withColumnRenamed("insight_id", "seq"))
 

@@ -12,6 +12,8 @@ _SHARED_FOLDER = "spark.checkpoint.dir"
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Lets Spark drop the checkpoints of DataFrames that a long-running job no longer holds.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -36,13 +38,18 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on one machine rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without naming one."""
     context = spark.sparkContext
     folder = spark.conf.get(_SHARED_FOLDER, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise ValueError(f"Set {_SHARED_FOLDER} to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="classpulse-"))
     return context.getCheckpointDir()

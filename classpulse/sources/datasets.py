@@ -5,6 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from classpulse.schemas import DATASETS, Columns, ddl
+from classpulse.sources.files import Folder
+
+# Parsing JSON costs far more than reading it, so these columns are worth a task on every core.
+_JSON_COLUMNS = {"value", "body"}
 
 
 @dataclass(frozen=True)
@@ -17,20 +21,25 @@ class Dataset:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows."""
-        return spark.read.schema(ddl(self.columns)).parquet(self.path)
+        return self._spread(self._scan(spark))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """All rows, and those of files that are added later."""
         reader = spark.readStream.schema(ddl(self.columns))
         if self.batch_limit:
             reader = reader.option("maxFilesPerTrigger", self.batch_limit)
-        return reader.parquet(as_pattern(self.path))
+        return self._spread(reader.parquet(Folder(spark, self.path).readable_path()))
 
+    def _scan(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(ddl(self.columns)).parquet(self.path)
 
-def as_pattern(path: str) -> str:
-    """A glob that matches just this path. A stream can read a single file only by a pattern."""
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    return f"{parent}{slash}{{{name}}}"
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        """Deal out raw JSON that comes in fewer splits than there are cores. Large inputs stay."""
+        if _JSON_COLUMNS.isdisjoint(self.columns):
+            return rows
+        spark = rows.sparkSession
+        cores = spark.sparkContext.defaultParallelism
+        return rows.repartition(cores) if self._scan(spark).rdd.getNumPartitions() < cores else rows
 
 
 def dataset(data_dir: str, name: str) -> Dataset:

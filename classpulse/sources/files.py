@@ -22,6 +22,13 @@ class Folder:
         """Whether there is anything at its path."""
         return self.has("")
 
+    def readable_path(self) -> str:
+        """The path in a form that a stream accepts: a single file must be named by a pattern."""
+        if not self._files.isFile(self._at("")):
+            return self.path
+        parent, slash, name = self.path.rpartition("/")
+        return f"{parent}{slash}[{name[0]}]{name[1:]}"
+
     def create(self) -> None:
         """Make the folder, unless it is there."""
         if not self.exists():
@@ -62,10 +69,11 @@ class Folder:
 
     def rename(self, name: str, new_name: str) -> None:
         """Rename an entry. An entry that already has the new name is never replaced."""
+        if not self.has(new_name) and self._files.rename(self._at(name), self._at(new_name)):
+            return
         if self.has(new_name):
             raise FileExistsError(f"{self.path}/{new_name} was written by another job.")
-        if not self._files.rename(self._at(name), self._at(new_name)):
-            raise OSError(f"Could not rename {name} to {new_name} in {self.path}.")
+        raise OSError(f"Could not rename {name} to {new_name} in {self.path}.")
 
     def remove(self, name: str) -> None:
         """Remove a subfolder. Callers pass only names that they made up and wrote in this run."""

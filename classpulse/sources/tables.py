@@ -9,23 +9,18 @@ import json
 import time
 import uuid
 from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from classpulse.operators.frames import empty_frame, join_on, last_per_key, shaped
 from classpulse.schemas import Columns, ddl
-from classpulse.session import default_settings
 from classpulse.sources.files import Folder
 
 _WRITE = "write_id"
-
-# Opening a file costs more than filling a small one, so even few rows are worth many tasks.
-_MANY_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
-
-
-def _version_file(version: int) -> str:
-    return f"{version:010}.json"
+_ALL_ROWS = "true"
 
 
 class Batch(NamedTuple):
@@ -38,11 +33,38 @@ class Batch(NamedTuple):
         return f"{self.query}-{self.number:010}"
 
 
+@dataclass
+class _Version:
+    """A table at one moment.
+
+    `writes` gives for each folder the SQL conditions of its rows that were since replaced, and
+    `batches` the last micro-batch of each streaming query.
+    """
+
+    columns: Columns | None
+    number: int = 0
+    replacements: int = 0
+    writes: dict[str, list[str]] = field(default_factory=dict)
+    batches: dict[str, int] = field(default_factory=dict)
+
+    def strike(self, condition: str, seen: "_Version") -> None:
+        """Take out the rows that meet a condition, but not those appended since `seen`."""
+        if self.replacements != seen.replacements:
+            raise RuntimeError("Another job replaced rows of this table in the meantime.")
+        self.replacements += 1
+        for write_id in seen.writes:
+            if condition == _ALL_ROWS:
+                del self.writes[write_id]
+            else:
+                self.writes[write_id].append(condition)
+
+
 class Table:
     """A table at `path`, laid out in folders by the columns in `partition_by`.
 
     Without `columns`, it has those of the rows that were first written to it. Changes that name
-    their `batch` are applied once, however often they are tried.
+    their `batch` are applied once, however often they are tried. Jobs may append at any time,
+    but of two that replace rows at the same time, the later fails.
 
     A long-running job tidies up after itself: folders that this object wrote are removed once they
     have been out of use for `keep_seconds`. Folders from other runs are never removed.
@@ -62,101 +84,104 @@ class Table:
         self.columns = columns
         self.partition_by = list(partition_by)
         self._versions = Folder(spark, f"{self.path}/_versions")
-        self._version = 0
-        self._last_in_use: dict[str, float] = {}
+        self._newest = 0
+        self._own_writes_last_used: dict[str, float] = {}
 
     def exists(self) -> bool:
         """Whether the table has been created or written to."""
-        return self._newest_version() > 0
+        return self._current().number > 0
 
     def create(self) -> None:
         """Record the columns of a new table, so that readers find it empty instead of missing."""
         if not self.exists():
-            self._commit(self._current())
+            self._try_commit(_Version(self.columns))
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later changes don't affect the returned DataFrame."""
-        return self._scan(self._current()).drop(_WRITE)
+        return self._rows(self._current())
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows."""
-        self._write(rows, None, batch)
+        self._change(self._current(), rows, None, batch)
 
-    def replace(self, rows: DataFrame, batch: Batch | None = None, where: str = "true") -> None:
+    def replace(self, rows: DataFrame, batch: Batch | None = None, where: str = _ALL_ROWS) -> None:
         """Put rows in the place of the stored ones that meet a SQL condition; by default, all."""
-        self._write(rows, where, batch)
+        self._change(self._current(), rows, where, batch)
 
     def compact(self) -> None:
         """Rewrite the table as a single folder, so that reads list and open fewer files."""
-        self.replace(self.read())
-
-    def _newest_version(self) -> int:
-        if not self._version:
-            self._version = int((self._versions.last_match("*.json") or "0").partition(".")[0])
-        while self._versions.has(_version_file(self._version + 1)):
-            self._version += 1
-        return self._version
-
-    def _current(self) -> dict:
-        if version := self._newest_version():
-            return json.loads(self._versions.read_text(_version_file(version)))
-        return {"version": 0, "columns": self.columns, "writes": [], "batches": {}}
-
-    def _commit(self, state: dict) -> None:
-        """Store the next version. This fails if another writer has stored it in the meantime."""
-        version = state["version"] + 1
-        self._versions.write_text(_version_file(version), json.dumps({**state, "version": version}))
-
-    def _scan(self, state: dict) -> DataFrame:
-        if state["columns"] is None:
+        version = self._current()
+        self._change(version, self._rows(version), _ALL_ROWS, None)
+
+    def _current(self) -> _Version:
+        if not self._newest:
+            self._newest = int((self._versions.last_match("*.json") or "0").partition(".")[0])
+        while self._versions.has(f"{self._newest + 1:010}.json"):
+            self._newest += 1
+        if not self._newest:
+            return _Version(self.columns)
+        return _Version(**json.loads(self._versions.read_text(f"{self._newest:010}.json")))
+
+    def _try_commit(self, version: _Version) -> bool:
+        """Store a version under the next number, unless another job has taken that number."""
+        version.number += 1
+        try:
+            self._versions.write_text(f"{version.number:010}.json", json.dumps(asdict(version)))
+        except FileExistsError:
+            return False
+        return True
+
+    def _scan(self, version: _Version) -> DataFrame:
+        if version.columns is None:
             raise FileNotFoundError(f"There is no table at {self.path}.")
-        columns, writes = {**state["columns"], _WRITE: "string"}, state["writes"]
-        if not writes:
+        columns = {**version.columns, _WRITE: "string"}
+        if not version.writes:
             return empty_frame(self.spark, columns)
         reader = self.spark.read.schema(ddl(columns)).option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/{_WRITE}={write['id']}" for write in writes))
-        for write in writes[1:]:
-            if write["replaces"]:
-                rows = rows.where(f"{_WRITE} >= '{write['id']}' OR ({write['replaces']}) IS NOT TRUE")
+        rows = reader.parquet(*(f"{self.path}/{_WRITE}={write_id}" for write_id in version.writes))
+        for condition in sorted(set().union(*version.writes.values())):
+            struck = [write for write, replaced in version.writes.items() if condition in replaced]
+            rows = rows.where(~F.col(_WRITE).isin(struck) | F.expr(f"({condition}) IS NOT TRUE"))
         return rows.selectExpr(*columns)
 
-    def _completed(self, rows: DataFrame) -> DataFrame:
-        """The rows with any columns that the table derives itself."""
-        return rows
-
-    def _write(self, rows: DataFrame, replaces: str | None, batch: Batch | None) -> None:
-        state = self._current()
-        if batch:
-            if state["batches"].get(batch.query, -1) >= batch.number:
-                return
-            state["batches"][batch.query] = batch.number
-        state["columns"] = state["columns"] or dict(rows.dtypes)
-        rows = shaped(self._completed(rows), state["columns"])
-        if self.partition_by:
-            # Merges the rows of a small folder into one file, and splits a big one among tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
-        write = {"id": f"{state['version'] + 1:010}-{uuid.uuid4().hex[:8]}", "replaces": replaces}
-        with default_settings(self.spark, _MANY_FOLDERS if self.partition_by else {}):
-            rows.write.parquet(f"{self.path}/{_WRITE}={write['id']}", partitionBy=self.partition_by)
-        earlier = state["writes"]
-        state["writes"] = [write] if replaces == "true" else [*earlier, write]
-        self._commit(state)
-        self._last_in_use[write["id"]] = time.monotonic()
-        self._tidy([*earlier, write])
-
-    def _tidy(self, used_until_now: list[dict]) -> None:
+    def _rows(self, version: _Version) -> DataFrame:
+        return self._scan(version).drop(_WRITE)
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(folder, partitionBy=self.partition_by)
+
+    def _change(
+        self, seen: _Version, rows: DataFrame, replaces: str | None, batch: Batch | None
+    ) -> None:
+        if batch and seen.batches.get(batch.query, -1) >= batch.number:
+            return
+        columns = seen.columns or dict(rows.dtypes)
+        write_id = f"{seen.number + 1:010}-{uuid.uuid4().hex[:8]}"
+        self._save(shaped(rows, columns), f"{self.path}/{_WRITE}={write_id}")
+        self._own_writes_last_used[write_id] = time.monotonic()
+        while True:
+            version = self._current()
+            if replaces:
+                version.strike(replaces, seen)
+            if batch:
+                version.batches[batch.query] = batch.number
+            version.columns, version.writes[write_id] = columns, []
+            if self._try_commit(version):
+                break
+        self._tidy({*seen.writes, write_id})
+
+    def _tidy(self, used_until_now: set[str]) -> None:
         now = time.monotonic()
-        used = {write["id"] for write in used_until_now}
-        for write_id, last_used in list(self._last_in_use.items()):
-            if write_id in used:
-                self._last_in_use[write_id] = now
+        for write_id, last_used in list(self._own_writes_last_used.items()):
+            if write_id in used_until_now:
+                self._own_writes_last_used[write_id] = now
             elif now - last_used >= self.keep_seconds:
                 Folder(self.spark, self.path).remove(f"{_WRITE}={write_id}")
-                del self._last_in_use[write_id]
+                del self._own_writes_last_used[write_id]
 
 
 class KeyedTable(Table):
-    """A table with one row per key, in which an upsert writes only the changed rows.
+    """A table with one row per key and one writer, in which an upsert writes only changed rows.
 
     Among the rows of a key, the greatest by `newest_by` wins, and then the one written last.
     The table compacts itself after `max_writes` upserts.
@@ -176,23 +201,25 @@ class KeyedTable(Table):
         self.newest_by = list(newest_by)
         self.max_writes = max_writes
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current row of every key, or of those that match a row of `only` in its key columns."""
-        state = self._current()
-        rows, writes = self._scan(state), state["writes"]
-        if writes and only is not None:
-            keys = [key for key in self.keys if key in only.columns]
-            rows = join_on(rows, only.select(*keys).distinct(), keys, "semi")
-        if len(writes) > 1:
-            rows = last_per_key(rows, self.keys, [*self.newest_by, _WRITE])
-        return rows.selectExpr(*self.columns)
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The rows that agree with a row of `wanted` in those key columns that it has."""
+        return self._rows(self._current(), wanted)
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Insert or update rows, of which there must be at most one per key."""
         self.append(rows, batch)
-        if len(self._current()["writes"]) > self.max_writes:
+        if len(self._current().writes) > self.max_writes:
             self.compact()
 
+    def _rows(self, version: _Version, wanted: DataFrame | None = None) -> DataFrame:
+        rows = self._scan(version)
+        if version.writes and wanted is not None:
+            keys = [key for key in self.keys if key in wanted.columns]
+            rows = join_on(rows, wanted.select(*keys).distinct(), keys, "semi")
+        if len(version.writes) > 1:
+            rows = last_per_key(rows, self.keys, [*self.newest_by, _WRITE])
+        return rows.selectExpr(*self.columns)
+
 
 class Snapshots:
     """Sets of tables that are published together. Readers see only the newest complete set."""

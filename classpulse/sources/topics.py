@@ -15,7 +15,6 @@ from pyspark.sql.streaming import DataStreamReader
 
 from classpulse.operators.frames import empty_frame, shaped
 from classpulse.schemas import MESSAGE, ddl
-from classpulse.sources.datasets import as_pattern
 from classpulse.sources.files import Folder
 
 _MAX_KAFKA_PARTITIONS = 100_000
@@ -35,26 +34,27 @@ class FolderTopic:
         """All messages published so far."""
         if not Folder(spark, self.path).exists():
             return empty_frame(spark, MESSAGE)
-        return self._load(spark.read.option("recursiveFileLookup", True))
+        return self._load(spark.read.option("recursiveFileLookup", True), self.path)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """All messages, from the oldest on."""
-        Folder(spark, self.path).create()
+        folder = Folder(spark, self.path)
+        folder.create()
         reader = spark.readStream.option("recursiveFileLookup", True)
         if self.batch_limit:
             reader = reader.option("maxFilesPerTrigger", self.batch_limit)
-        return self._load(reader)
+        return self._load(reader, folder.readable_path())
 
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
-        """Add messages all at once. A named delivery is made only once, however often it's tried."""
+        """Add messages all at once. A named delivery is made once, however often it is tried."""
         folder = Folder(messages.sparkSession, self.path)
         delivery = delivery or uuid.uuid4().hex
         if not folder.has(delivery):
             with folder.adding(delivery) as draft:
                 self._save(messages, draft)
 
-    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        return reader.schema(ddl(MESSAGE)).parquet(as_pattern(self.path))
+    def _load(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+        return reader.schema(ddl(MESSAGE)).parquet(path)
 
     def _save(self, messages: DataFrame, path: str) -> None:
         shaped(messages, MESSAGE).write.parquet(path)
@@ -67,8 +67,8 @@ class JsonLinesTopic(FolderTopic):
     seq is a hash that stays the same from one reading to the next.
     """
 
-    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        return reader.text(as_pattern(self.path)).selectExpr(
+    def _load(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+        return reader.text(path).selectExpr(
             "xxhash64(_metadata.file_name, value) AS seq",
             "_metadata.file_modification_time AS ts",
             "value",

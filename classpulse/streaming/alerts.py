@@ -43,7 +43,7 @@ def alert_cooldown_job(
     outbox = job.output_table(output, {**_ALERT, "held_before": "bigint"})
 
     def send(alerts: DataFrame, batch: Batch) -> None:
-        before = last_sent.read(only=alerts)
+        before = last_sent.lookup(alerts)
         with cached(cooldown.in_order(alerts)) as ordered:
             decided = cooldown.with_held_before(ordered, before, wait_seconds)
             with cached(decided):

@@ -64,11 +64,12 @@ def focus_job(
 
     def publish(tallies: DataFrame, batch: Batch) -> None:
         students = focus.student_windows(tallies, rules)
-        students = focus.with_student_trend(students, rules, last_students.read(only=tallies))
+        students = focus.with_student_trend(students, rules, last_students.lookup(tallies))
         sections = focus.section_windows(tallies)
-        sections = focus.with_section_trend(sections, rules, last_sections.read(only=tallies))
+        sections = focus.with_section_trend(sections, rules, last_sections.lookup(tallies))
+        departments = focus.department_windows(tallies)
         with cached(students), cached(sections):
-            results = focus.focus_results(students, sections, focus.department_windows(tallies), rules)
+            results = focus.focus_results(students, sections, departments, rules)
             sink.publish(encode(as_insights(results), schemas.FOCUS_TYPES), str(batch))
             last_students.advance(students, batch)
             last_sections.advance(sections, batch)
@@ -100,7 +101,7 @@ def student_trend_job(
 
     def append(totals: DataFrame, batch: Batch) -> None:
         windows = focus.scored_students(totals, rules)
-        students = focus.with_student_trend(windows, rules, last_students.read(only=totals))
+        students = focus.with_student_trend(windows, rules, last_students.lookup(totals))
         with cached(students):
             table.append(focus.risk_changes(students, rules) if changes_only else students, batch)
             last_students.advance(students, batch)

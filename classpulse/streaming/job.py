@@ -18,7 +18,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from classpulse.functions.times import DAY_SECONDS, MICROS
 from classpulse.operators.frames import empty_frame, union
 from classpulse.schemas import Columns
-from classpulse.session import cached, default_settings
+from classpulse.session import cached, default_settings, is_local
 from classpulse.sources.datasets import Dataset
 from classpulse.sources.files import Folder
 from classpulse.sources.tables import Batch, Table
@@ -30,16 +30,31 @@ Handler = Callable[[DataFrame, Batch], None]
 _FOREVER_SECONDS = 10_000 * 366 * DAY_SECONDS
 _END_OF_INPUT = "end-of-input"
 _POLL_SECONDS = 0.1
-
-# State lives on disk rather than in the heap, and only its changes are uploaded per batch.
-# Sessions are merged before the shuffle, so that one busy key doesn't flood a task.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
+
+def _stream_defaults(spark: SparkSession) -> dict[str, str]:
+    settings = {
+        # State lives on disk rather than in the heap, and each batch uploads only its changes.
+        "spark.sql.streaming.stateStore.providerClass": (
+            f"{_STREAMING}.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # Keeping count of the stored rows would cost a read for every write.
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+        # Sessions are merged before the shuffle, so that one busy key doesn't flood a task.
+        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    }
+    if is_local(spark):
+        # One machine needs no more state stores than cores, and its files have checksums already.
+        settings |= {
+            "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+            "spark.sql.streaming.checkpointFileManagerClass": (
+                f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+            ),
+        }
+    return settings
 
 
 @dataclass(frozen=True)
@@ -88,7 +103,7 @@ class StreamJob:
         ticks = self.spark.readStream.text(self._clock.path)
         ticks = ticks.selectExpr("timestamp_micros(CAST(value AS bigint)) AS tick")
         if self.settings.wall_clock:
-            beats = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+            beats = self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
             ticks = union(ticks, beats.selectExpr("current_timestamp() AS tick"))
         lateness = self.settings.lateness_seconds
         return (
@@ -111,17 +126,21 @@ class StreamJob:
 
         def deliver(micro_batch: DataFrame, number: int) -> None:
             batch = Batch(f"{name}-{self._id}", number)
+            unpacked = micro_batch.select("packed.*")
             # A stateful query's own session has adaptive execution, and with it the handling of
             # skewed joins, turned off. The union moves the rows into the job's session.
-            micro_batch = union(empty_frame(self.spark, columns), micro_batch)
+            arrived = union(empty_frame(self.spark, columns), unpacked)
             if not cache:
-                handle(micro_batch, batch)
+                handle(arrived, batch)
                 return
-            with cached(micro_batch):
-                if micro_batch.count():
-                    handle(micro_batch, batch)
+            with cached(unpacked):
+                if unpacked.count():
+                    handle(arrived, batch)
 
-        self._writers[name] = rows.writeStream.foreachBatch(deliver)
+        # Packing hides the state store's partitioning. Spark would otherwise miss the cache
+        # whenever a plan uses the batch twice, and run the stateful operators again.
+        packed = rows.selectExpr("struct(*) AS packed")
+        self._writers[name] = packed.writeStream.foreachBatch(deliver)
 
     def output_table(self, path: str, columns: Columns) -> Table:
         """A table to write to, which readers find empty until the first rows arrive."""
@@ -163,7 +182,7 @@ class StreamJob:
     def _running(self, **trigger: str | bool) -> Iterator[dict[str, StreamingQuery]]:
         queries = {}
         try:
-            with default_settings(self.spark, _STATE_SETTINGS):
+            with default_settings(self.spark, _stream_defaults(self.spark)):
                 for name, writer in self._writers.items():
                     writer = writer.option("checkpointLocation", self.state_path(name))
                     queries[name] = writer.trigger(**trigger).start()

@@ -21,7 +21,8 @@ def learning_job(
     """Raw activity in; learning summaries and low-engagement alerts out, as JSON."""
     job = StreamJob(spark, settings)
     raw = job.read(source)
-    results = learning.learning_insights(job.watermarked(messages.parse_activity_events(raw)), rules)
+    events = job.watermarked(messages.parse_activity_events(raw))
+    results = learning.learning_insights(events, rules)
     encoded = encode(as_insights(results), schemas.LEARNING_TYPES)
     job.each_batch("results", encoded, lambda rows, batch: sink.publish(rows, str(batch)))
     job.append_to("quarantine", messages.rejected(messages.screen_activity(raw)), quarantine)

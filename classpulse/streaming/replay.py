@@ -19,7 +19,7 @@ log = logging.getLogger(__name__)
 
 
 def _stage(events: DataFrame, inbox: Folder, deliveries: int) -> list[str]:
-    """Write the events as consecutive ranges of seq, hidden from the stream. Gives their folders."""
+    """Write the events as consecutive ranges of seq, hidden from the stream. Gives the folders."""
     shares = [step / deliveries for step in range(1, deliveries)]
     cuts = events.approxQuantile("seq", shares, 0.01)
     delivery = sum(((F.col("seq") > int(cut)).cast("int") for cut in cuts), F.lit(0))
@@ -35,7 +35,7 @@ def count_in_arrival_order(
     output: str,
     report: str,
     lateness_seconds: int = 5,
-    deliveries: int = 4,
+    deliveries: int = 3,
     rules: LearningRules = LEARNING,
 ) -> None:
     """Count activity per learner and window on a stream that receives the archive bit by bit.
@@ -58,7 +58,8 @@ def count_in_arrival_order(
         job.end_input()
         queries["windows"].processAllAvailable()
 
-    losses = union(events.select("user_id"), Table(spark, output).read().select("events")).selectExpr(
+    counted = Table(spark, output).read().select("events")
+    losses = union(events.select("user_id"), counted).selectExpr(
         "count(user_id) AS received",
         "coalesce(sum(events), 0) AS counted",
         "count(user_id) - coalesce(sum(events), 0) AS dropped_as_late",

@@ -66,7 +66,8 @@ class LiveViews(View):
     def read(self) -> DataFrame:
         """The insights in all four views, with the `entity_id` that each is about."""
         views = {view.keys[0]: view for view in self.latest.values()} | {"section": self.alerts}
-        return union(*(view.read().withColumn("entity_id", F.col(key)) for key, view in views.items()))
+        entries = (view.read().withColumn("entity_id", F.col(key)) for key, view in views.items())
+        return union(*entries)
 
     def update(self, rows: DataFrame, batch: Batch) -> None:
         with cached(conform_insights(rows)) as insights:
@@ -131,7 +132,7 @@ class LiveKpis(View):
             .agg(F.expr("sum(at_risk_count) AS at_risk_count"))
         )
         students = rows.where("student IS NOT NULL").select("student").distinct()
-        newcomers = students.join(self._students.read(only=students), "student", "anti")
+        newcomers = students.join(self._students.lookup(students), "student", "anti")
         with cached(newcomers):
             parts = union(counted, recent_risk, newcomers.selectExpr("1L AS total_active"))
             # The totals go first: a replay must work them out from the other tables' old rows.
@@ -146,7 +147,7 @@ def _merge_newest_window(
     """Keep each user's tally of their newest window: add to it, or replace it by a newer one."""
     arrived = last_per_key(totals, ["user_id"], ["window.start"])
     if stored.exists():
-        both = add_up(union(arrived, stored.read(only=arrived)), "user_id", "window")
+        both = add_up(union(arrived, stored.lookup(arrived)), "user_id", "window")
         arrived = last_per_key(both, ["user_id"], ["window.start"])
     stored.upsert(arrived, batch)
 

@@ -29,7 +29,8 @@ def test_answers_reach_the_dashboard(spark, tmp_path, run):
     stream = "--source {out}/results --mode catch-up"
     run("store", stream, "--table {out}/insights --quarantine {out}/bad --checkpoint {out}/c2")
     run("live-views", stream, "--output {out}/views --checkpoint {out}/c3")
-    run("dashboard --table {out}/insights --departments {data}/departments.parquet --output {out}/d")
+    listed = "--departments {data}/departments.parquet"
+    run("dashboard --table {out}/insights", listed, "--output {out}/d")
 
     insights = read_insights(spark, f"{tmp_path}/insights")
     assert {end - start for start, end in tuples(insights, "window_start", "window_end")} == {60}

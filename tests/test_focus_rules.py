@@ -37,7 +37,7 @@ def insights(spark, answers):
 
 def windows_with(spark, *shares):
     """One student's answers: a window for each pair of (correct, all) counts."""
-    verdicts = [(10 * w, n < right) for w, (right, total) in enumerate(shares) for n in range(total)]
+    verdicts = [(10 * w, n < right) for w, (right, size) in enumerate(shares) for n in range(size)]
     rows = [answer(seq, second, "IT_1_A_1", 0, ok) for seq, (second, ok) in enumerate(verdicts)]
     return frame(spark, "focus_events", rows)
 
@@ -83,7 +83,8 @@ def test_mentors_hear_of_low_and_of_falling_focus(answers):
 def test_halves_go_up_before_limits_are_applied(spark):
     events = windows_with(spark, (1, 8), (79, 200), (23, 40))
     students = focus.student_trends(events)
-    assert tuples(students, "accuracy", "is_at_risk") == [(0.13, False), (0.4, False), (0.58, False)]
+    assert tuples(students, "accuracy") == [(0.13,), (0.4,), (0.58,)]
+    assert students.where("is_at_risk").isEmpty()
 
 
 def test_percentages_are_truncated_doubles(spark):

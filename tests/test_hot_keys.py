@@ -20,7 +20,8 @@ from tests.rows import DAY, dicts, frame, insight, tuples
 def skewed(spark, count):
     """A third of the rows have one key and a third have none."""
     key = "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN string(id % 500) END AS key"
-    return spark.range(count).selectExpr("id", key, "IF(id % 7 < 2, NULL, hash(id) % 100) AS amount")
+    amount = "IF(id % 7 < 2, NULL, hash(id) % 100) AS amount"
+    return spark.range(count).selectExpr("id", key, amount)
 
 
 def test_only_keys_that_would_overfill_a_task_are_hot(spark):
@@ -36,6 +37,8 @@ def test_no_slice_holds_a_whole_hot_key(spark, keys):
     sizes = Counter(tuples(sequences.rows, *sequences.slices))
     assert sizes.total() == 6_000
     assert max(sizes.values()) < 1_900
+    tasks = sequences.rows.groupBy(F.spark_partition_id()).count().collect()
+    assert max(task["count"] for task in tasks) < 1_900
 
 
 @pytest.mark.usefixtures("slicing")

@@ -19,7 +19,7 @@ from classpulse.sources.insight_table import InsightTable
 from classpulse.sources.tables import Table
 from classpulse.sources.topics import FolderTopic
 from tests.compare import assert_same, expected
-from tests.rows import DAY, action, answer, at, dicts, frame, insight, tuples
+from tests.rows import DAY, action, answer, at, frame, insight, tuples
 
 
 @pytest.fixture
@@ -62,8 +62,8 @@ def test_learning_backfill_repairs_an_incomplete_load(spark, tmp_path, awkward,
 
 def test_learning_backfill_keeps_what_its_archive_says_nothing_about(spark, table):
     table.append(frame(spark, "insights", [insight(1, 300, "STUDENT", user_id="u1")]))
-    backfill_learning(frame(spark, "activity_events", [action(1, 0, "u1"), action(2, 0, "u2")]), table)
-    backfill_learning(frame(spark, "activity_events", [action(1, 0, "u1"), action(3, 1, "u1")]), table)
+    for other in (action(2, 0, "u2"), action(3, 1, "u1")):
+        backfill_learning(frame(spark, "activity_events", [action(1, 0, "u1"), other]), table)
     assert tuples(table.read(), "user_id", "type", "engagement_score") == [
         ("u1", "STUDENT", None),
         ("u1", "analytics", 20),

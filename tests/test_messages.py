@@ -101,6 +101,7 @@ def test_extreme_messages_do_not_stop_parsing(spark):
 def test_validation_agrees_with_a_strict_parser(spark):
     values = [None, "", " \t\r\n", " ", "{} x", "{}{}", "{},{}", "{}]", "1,2", "[1", '{"a":1,}']
     values += ["{'a':1}", '{"a":NaN}', '{"a":01}', '{"a":"\t"}', "{a:1}", "{}//", '""', "﻿{}"]
+    values += ['{"a":"\n}', '{"a":"\\]}', '{}],"x":[{}']
     rng = random.Random(1)
     seeds = ['{"a":[1,-2.5e3,{"b":null}],"c":"x\\"y","d":true}', '[{"a":1},2]', '"text"', " 17 "]
     for _ in range(5000):
@@ -109,7 +110,7 @@ def test_validation_agrees_with_a_strict_parser(spark):
             place = rng.randrange(len(text) + 1)
             text[place : place + rng.randint(0, 2)] = rng.choice(["", *'{}[],:"\\ \n0.e-x\''])
         values.append("".join(text))
-    reasons = dict(tuples(messages.screen(raw(spark, values)), "value", "reason"))
+    reasons = dict(tuples(messages.screen(raw(spark, values), ["a", "c"]), "value", "reason"))
     assert reasons == {value: reason_by_python(value) for value in values}
 
 
@@ -138,6 +139,12 @@ def test_results_are_cast_or_rejected(spark):
     ]
 
 
+def test_a_distribution_keeps_the_counts_that_fit(spark):
+    values = ['{"distribution":{"high":"3","medium":"some","low":2,"other":1}}']
+    insights = flattened(messages.conform_insights(raw(spark, values)))
+    assert tuples(insights, "high", "medium", "low") == [(3, None, 2)]
+
+
 def test_routing_tolerates_members_that_do_not_fit(spark, tmp_path):
     values = [
         '{"type":"STUDENT","user_id":1.50,"focus_score":"57.5","status":{}}',

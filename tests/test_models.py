@@ -25,7 +25,7 @@ def data_dir(request):
 
 
 def named(events):
-    return [e for e in in_event_order(events) if e["user_id"] is not None and e["topic"] is not None]
+    return [e for e in in_event_order(events) if None not in (e["user_id"], e["topic"])]
 
 
 def quizzes(events):
@@ -62,7 +62,8 @@ def check_mastery(result, events):
 
 
 def test_mastery(spark, data_dir):
-    check_mastery(QUERIES["topic_mastery"](spark, data_dir), read_input(data_dir, "activity_events"))
+    result = QUERIES["topic_mastery"](spark, data_dir)
+    check_mastery(result, read_input(data_dir, "activity_events"))
 
 
 @pytest.mark.usefixtures("slicing")
@@ -128,7 +129,8 @@ def test_ratings_with_too_many_topics_to_share(spark, awkward_dir):
 
 
 def test_ratings_of_flawless_hopeless_and_isolated_learners(spark):
-    answers = [("ace", "easy", True)] * 3000 + [("lost", "easy", False), ("lost", "hard", False)] * 50
+    answers = [("ace", "easy", True)] * 3000
+    answers += [("lost", "easy", False), ("lost", "hard", False)] * 50
     answers += [("alone", "niche", number % 4 > 0) for number in range(20_000)]
     events = [
         action(seq, 0, user, "quiz_result", topic=topic, is_correct=right)
@@ -194,7 +196,7 @@ def test_section_forecast(spark, data_dir, sample_dir):
     events = read_input(data_dir, "focus_events")
     start = last_week_start(events)
     days = grouped(events, lambda e: (e["department"], e["year"], e["section"], e["ts"].date()))
-    verdicts = {k: [bool(row["correct"]) for row in rows] for k, rows in days.items() if None not in k}
+    verdicts = {k: [bool(e["correct"]) for e in day] for k, day in days.items() if None not in k}
     sections = {key[:3] for key in verdicts if key[3] < start}
     overall = np.mean([right for key, day in verdicts.items() if key[3] < start for right in day])
     rows = tuples(QUERIES["forecast_section_focus"](spark, data_dir))

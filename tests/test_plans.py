@@ -63,9 +63,11 @@ def test_only_the_needed_columns_are_read(spark, tiny_dir, plan):
     assert "ReadSchema: struct<ts:timestamp,department:string,correct:boolean>" in text
 
 
-@pytest.mark.parametrize("name", ["parse_focus_events", "parse_activity_events", "conform_insights"])
+@pytest.mark.parametrize(
+    "name", ["parse_focus_events", "parse_activity_events", "conform_insights"]
+)
 def test_whole_messages_are_parsed_once(spark, tiny_dir, plan, name):
-    assert plan(QUERIES[name](spark, tiny_dir)).count("from_json(ArrayType(MapType") == 1
+    assert plan(QUERIES[name](spark, tiny_dir)).count("columnNameOfCorruptRecord") == 1
 
 
 def test_one_mentors_alerts_are_filtered_at_the_scan_and_trimmed_before_the_shuffle(
@@ -74,7 +76,7 @@ def test_one_mentors_alerts_are_filtered_at_the_scan_and_trimmed_before_the_shuf
     history = dashboard.mentor_alert_history(load(spark, tiny_dir, "insights"))
     text = plan(history.where("mentor_id = 'm1'"))
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .* Partial", text)
-    assert re.search(r"PushedFilters: .*EqualTo\(type,MENTOR_ALERT\).*EqualTo\(mentor_id,m1\)", text)
+    assert re.search(r"PushedFilters.*EqualTo\(type,MENTOR_ALERT\).*EqualTo\(mentor_id,m1\)", text)
 
 
 def test_a_scan_of_the_insight_table_skips_folders(spark, tmp_path, awkward_dir, plan):

@@ -42,7 +42,7 @@ def test_active_students(spark, data_dir):
 
 def test_a_sketch_of_many_students_stays_small(spark):
     insights = spark.range(1_000_000).selectExpr(
-        "'STUDENT' AS type", "concat('IT_1_A_', id) AS user_id", "timestamp_seconds(0) AS created_at"
+        "'STUDENT' AS type", "concat('IT_', id) AS user_id", "timestamp_seconds(0) AS created_at"
     )
     stored = sketches.student_sketches(insights)
     assert len(stored.first().sketch) < 17_000
@@ -54,7 +54,8 @@ def test_rolling_learners(spark, data_dir):
     visits = {(e["user_id"], e["ts"].date()) for e in events if e["user_id"] is not None}
     first, last = min(day for _, day in visits), max(day for _, day in visits)
     rows = tuples(QUERIES["approx_rolling_learners"](spark, data_dir))
-    assert [row[0] for row in rows] == [first + timedelta(n) for n in range((last - first).days + 1)]
+    calendar = [first + timedelta(days) for days in range((last - first).days + 1)]
+    assert [row[0] for row in rows] == calendar
     for today, *estimates in rows:
         for estimate, span in zip(estimates, (1, 7, 28), strict=True):
             exact = {user for user, day in visits if 0 <= (today - day).days < span}

@@ -36,6 +36,24 @@ def test_a_table_can_be_replaced_by_rows_made_from_itself(spark, tmp_path):
     assert tuples(before) == [(0,), (1,), (2,), (3,)]
 
 
+def test_a_replacement_yields_to_other_writers(spark, tmp_path):
+    class Overtaken(Table):
+        def _save(self, rows, folder):
+            super()._save(rows, folder)
+            other_job(spark.range(10, 11))
+
+    table = Table(spark, str(tmp_path))
+    table.append(spark.range(2))
+    other_job = table.append
+    Overtaken(spark, str(tmp_path)).compact()
+    assert tuples(table.read()) == [(0,), (1,), (10,)]
+
+    other_job = table.replace
+    with pytest.raises(RuntimeError, match="Another job"):
+        Overtaken(spark, str(tmp_path)).compact()
+    assert tuples(table.read()) == [(10,)]
+
+
 def test_a_missing_table_is_an_error_unless_its_columns_are_given(spark, tmp_path):
     assert Table(spark, str(tmp_path), {"id": "int"}).read().collect() == []
     with pytest.raises(FileNotFoundError):
@@ -48,7 +66,7 @@ def test_upserts_keep_the_newest_row_through_compaction(spark, tmp_path):
     for key, version in [("'a'", 2), ("NULL", 1), ("'a'", 1), ("NULL", 3), ("'a'", 0)]:
         table.upsert(spark.sql(f"SELECT {key} AS key, {version} AS version"))
     assert tuples(table.read()) == [(None, 3), ("a", 2)]
-    assert tuples(table.read(only=spark.sql("SELECT NULL AS key"))) == [(None, 3)]
+    assert tuples(table.lookup(spark.sql("SELECT NULL AS key"))) == [(None, 3)]
 
 
 def test_a_job_removes_only_unused_folders_of_its_own(spark, tmp_path):
@@ -109,7 +127,7 @@ def test_topic_addresses():
     }
     rewound = KafkaTopic("one.example:9092", "answers", options={"startingOffsets": "earliest"})
     assert rewound.stream_options()["startingOffsets"] == "earliest"
-    assert topic_at("hdfs://cluster/results.jsonl/") == JsonLinesTopic("hdfs://cluster/results.jsonl/")
+    assert topic_at("hdfs:///results.jsonl/") == JsonLinesTopic("hdfs:///results.jsonl/")
     assert topic_at("/data/results") == FolderTopic("/data/results")
 
 

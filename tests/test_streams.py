@@ -8,6 +8,7 @@ from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from classpulse import FocusRules
 from classpulse.operators import focus, learning, messages
@@ -23,7 +24,7 @@ from classpulse.sources.topics import FolderTopic, JsonLinesTopic
 from classpulse.streaming import views
 from classpulse.streaming.alerts import alert_cooldown_job, alert_students_job
 from classpulse.streaming.focus import focus_job, student_trend_job
-from classpulse.streaming.job import StreamSettings, run_until, window_job
+from classpulse.streaming.job import StreamJob, StreamSettings, run_until, window_job
 from classpulse.streaming.learning import learning_job
 from classpulse.streaming.replay import count_in_arrival_order
 from classpulse.streaming.store import insight_store_job
@@ -97,7 +98,7 @@ def appended(spark, tmp_path, feed):
 
     def run(job, name, deliveries, lateness):
         output = str(tmp_path / "output")
-        feed(lambda source, settings: job(spark, source, output, settings), name, deliveries, lateness)
+        feed(lambda source, s: job(spark, source, output, s), name, deliveries, lateness)
         return Table(spark, output).read()
 
     return run
@@ -117,7 +118,8 @@ def test_focus_job(spark, tmp_path, feed, awkward, awkward_dir):
 def test_learning_job(spark, tmp_path, feed, awkward, awkward_dir):
     sink, quarantine = FolderTopic(str(tmp_path / "out")), str(tmp_path / "quarantine")
     name = "activity_messages"
-    feed(lambda src, s: learning_job(spark, src, sink, quarantine, s), name, in_time(awkward[name]), 5)
+    deliveries = in_time(awkward[name])
+    feed(lambda src, s: learning_job(spark, src, sink, quarantine, s), name, deliveries, 5)
 
     wanted = expected(awkward_dir, "learning_job_stream")
     assert_same(decode(sink.read(spark)).select(wanted.column_names), wanted)
@@ -193,7 +195,9 @@ def test_alert_students(appended, awkward, awkward_dir):
         (views.LiveRecommendations, "activity_events", "stream_recommendations"),
     ],
 )
-def test_views_take_rows_in_any_order(spark, tmp_path, feed, awkward, awkward_dir, kind, name, query):
+def test_views_take_rows_in_any_order(
+    spark, tmp_path, feed, awkward, awkward_dir, kind, name, query
+):
     path = str(tmp_path / "view")
     feed(lambda *args: kind(spark, path).job(*args), name, in_no_order(awkward[name]), 5)
     assert_same(kind(spark, path).read(), expected(awkward_dir, query))
@@ -206,13 +210,25 @@ def test_a_late_result_never_replaces_a_newer_one(spark, tmp_path, feed, awkward
     assert_same(live.read().selectExpr("insight_id AS seq", "type", "entity_id"), wanted)
 
 
+def test_a_batch_that_is_used_twice_is_computed_once(spark, tmp_path, tiny_dir):
+    job = StreamJob(spark, StreamSettings(str(tmp_path)))
+    events = job.watermarked(job.read(dataset(tiny_dir, "activity_events")))
+    computed, used = spark.sparkContext.accumulator(0), []
+    probe = F.udf(lambda _: computed.add(1), "int")
+    counts = learning.window_totals(events).withColumn("probe", probe("events"))
+    job.each_batch("twice", counts, lambda rows, _: used.append(len(rows.union(rows).collect())))
+    job.finish()
+    assert sum(used) == 2 * computed.value > 0
+
+
 def test_the_end_of_input_does_not_overtake_waiting_files(spark, tmp_path):
     for seq in range(4):
         write_inputs(tmp_path, activity_events=[action(seq, -seq, "u1")])
     whole = dataset(str(tmp_path), "activity_events")
     source, output = Dataset(whole.path, whole.columns, batch_limit=1), str(tmp_path / "output")
     settings = StreamSettings(str(tmp_path / "checkpoint"), lateness_seconds=None)
-    window_job(spark, source, output, settings, partial(learning.activity_counts, length=300)).finish()
+    counts = partial(learning.activity_counts, length=300)
+    window_job(spark, source, output, settings, counts).finish()
     assert tuples(Table(spark, output).read()) == [("u1", -300, 0, 3), ("u1", 0, 300, 1)]
 
 
@@ -221,7 +237,8 @@ def test_a_strict_watermark_drops_late_rows_and_says_so(spark, tmp_path):
     output, report = str(tmp_path / "output"), str(tmp_path / "report")
     count_in_arrival_order(frame(spark, "activity_events", events), output, report, deliveries=3)
     assert tuples(Table(spark, output).read()) == [("u1", 0, 300, 2), ("u1", 300, 600, 3)]
-    assert dicts(Table(spark, report).read()) == [{"received": 6, "counted": 5, "dropped_as_late": 1}]
+    losses = dicts(Table(spark, report).read())
+    assert losses == [{"received": 6, "counted": 5, "dropped_as_late": 1}]
 
 
 def test_a_strict_watermark_counts_every_punctual_row(spark, sample_dir):
