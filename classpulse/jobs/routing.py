@@ -1,6 +1,7 @@
 """Sorting raw messages into tables: by whether they are usable, and by their type."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from classpulse import schemas
 from classpulse.operators import messages
 from classpulse.operators.frames import labelled_union
-from classpulse.session import cached
+from classpulse.session import cached, side_by_side
 from classpulse.sources.tables import Table, stored
 
 
@@ -27,13 +28,15 @@ def split_messages(screened: Mapping[str, DataFrame], path: str) -> DataFrame:
 
 def route_results(results: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Store raw results in one typed table per focus shape. Gives the stored rows by route."""
-    with cached(messages.focus_results(results)) as typed:
-        return {
-            route: stored(
-                typed.where(F.col("type") == result_type).selectExpr(
-                    "seq", "ts", *schemas.RESULT_SHAPES[result_type]
-                ),
-                f"{folder}/{route}",
-            )
-            for route, result_type in messages.ROUTES.items()
-        }
+    typed = messages.focus_results(results)
+
+    def store(route: str) -> DataFrame:
+        result_type = messages.ROUTES[route]
+        rows = typed.where(F.col("type") == result_type)
+        shape = schemas.RESULT_SHAPES[result_type]
+        return stored(rows.selectExpr("seq", "ts", *shape), f"{folder}/{route}")
+
+    with cached(typed):
+        typed.count()
+        writes = (partial(store, route) for route in messages.ROUTES)
+        return dict(zip(messages.ROUTES, side_by_side(typed.sparkSession, *writes)))

@@ -16,6 +16,7 @@ from classpulse.session import checkpointed
 # A session setting: keys with fewer rows than this are never worth slicing.
 MIN_HOT_ROWS = "spark.classpulse.minHotKeyRows"
 _DEFAULT_MIN_HOT_ROWS = 10_000
+# How often a key of that size is expected to turn up in the sample.
 _SIGHTINGS = 100
 
 _SLICE = "_slice"
@@ -40,15 +41,15 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     processed, and results are the same whichever keys are picked.
     """
     spark = rows.sparkSession
-    partitions = _shuffle_partitions(rows)
     min_rows = max(1, int(spark.conf.get(MIN_HOT_ROWS, str(_DEFAULT_MIN_HOT_ROWS))))
     fraction = min(1.0, _SIGHTINGS / min_rows)
     seen = rows.select(*keys).sample(fraction, seed=0)
-    sizes = seen.groupBy(*keys).count().where(F.col("count") >= min_rows * fraction)
-    largest = sizes.orderBy(F.desc("count")).limit(partitions).toArrow()
-    if largest.num_rows:
-        largest = largest.filter(largest["count"].to_numpy() > seen.count() / partitions)
-    return F.broadcast(spark.createDataFrame(largest).drop("count")) if largest.num_rows else None
+    total = seen.count()
+    limit = max(min_rows * fraction, total / _shuffle_partitions(rows))
+    if total <= limit:
+        return None
+    hot = seen.groupBy(*keys).count().where(F.col("count") > limit).drop("count").toArrow()
+    return F.broadcast(spark.createDataFrame(hot)) if hot.num_rows else None
 
 
 def _split(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame | None, DataFrame | None]:

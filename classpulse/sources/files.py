@@ -76,5 +76,5 @@ class Folder:
         raise OSError(f"Could not rename {name} to {new_name} in {self.path}.")
 
     def remove(self, name: str) -> None:
-        """Remove a subfolder. Callers pass only names that they made up and wrote in this run."""
+        """Remove an entry. Callers pass only names that they made up and wrote in this run."""
         self._files.delete(self._at(name), True)

@@ -10,6 +10,7 @@ import time
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +18,11 @@ from pyspark.sql import functions as F
 
 from classpulse.operators.frames import empty_frame, join_on, last_per_key, shaped
 from classpulse.schemas import Columns, ddl
+from classpulse.session import side_by_side
 from classpulse.sources.files import Folder
 
 _WRITE = "write_id"
+_VERSIONS = "_versions"
 _ALL_ROWS = "true"
 
 
@@ -47,6 +50,18 @@ class _Version:
     writes: dict[str, list[str]] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
 
+    @property
+    def file(self) -> str:
+        return f"{self.number:010}.json"
+
+    @property
+    def paths(self) -> list[str]:
+        """What this version needs, relative to the table."""
+        return [*(f"{_WRITE}={write_id}" for write_id in self.writes), f"{_VERSIONS}/{self.file}"]
+
+    def includes(self, batch: Batch | None) -> bool:
+        return batch is not None and self.batches.get(batch.query, -1) >= batch.number
+
     def strike(self, condition: str, seen: "_Version") -> None:
         """Take out the rows that meet a condition, but not those appended since `seen`."""
         if self.replacements != seen.replacements:
@@ -66,8 +81,8 @@ class Table:
     their `batch` are applied once, however often they are tried. Jobs may append at any time,
     but of two that replace rows at the same time, the later fails.
 
-    A long-running job tidies up after itself: folders that this object wrote are removed once they
-    have been out of use for `keep_seconds`. Folders from other runs are never removed.
+    A long-running job tidies up after itself: what this object wrote is removed once it has been
+    out of use for `keep_seconds`. Nothing from other runs is ever removed.
     """
 
     keep_seconds: float = 3600
@@ -83,14 +98,17 @@ class Table:
         self.path = path.rstrip("/")
         self.columns = columns
         self.partition_by = list(partition_by)
-        self._versions = Folder(spark, f"{self.path}/_versions")
-        self._newest = 0
-        self._own_writes_last_used: dict[str, float] = {}
+        self._versions = Folder(spark, f"{self.path}/{_VERSIONS}")
+        self._own_last_used: dict[str, float] = {}
 
     def exists(self) -> bool:
         """Whether the table has been created or written to."""
         return self._current().number > 0
 
+    def includes(self, batch: Batch) -> bool:
+        """Whether a micro-batch has been applied."""
+        return self._current().includes(batch)
+
     def create(self) -> None:
         """Record the columns of a new table, so that readers find it empty instead of missing."""
         if not self.exists():
@@ -114,19 +132,16 @@ class Table:
         self._change(version, self._rows(version), _ALL_ROWS, None)
 
     def _current(self) -> _Version:
-        if not self._newest:
-            self._newest = int((self._versions.last_match("*.json") or "0").partition(".")[0])
-        while self._versions.has(f"{self._newest + 1:010}.json"):
-            self._newest += 1
-        if not self._newest:
+        newest = self._versions.last_match("*.json")
+        if newest is None:
             return _Version(self.columns)
-        return _Version(**json.loads(self._versions.read_text(f"{self._newest:010}.json")))
+        return _Version(**json.loads(self._versions.read_text(newest)))
 
     def _try_commit(self, version: _Version) -> bool:
         """Store a version under the next number, unless another job has taken that number."""
         version.number += 1
         try:
-            self._versions.write_text(f"{version.number:010}.json", json.dumps(asdict(version)))
+            self._versions.write_text(version.file, json.dumps(asdict(version)))
         except FileExistsError:
             return False
         return True
@@ -153,14 +168,15 @@ class Table:
     def _change(
         self, seen: _Version, rows: DataFrame, replaces: str | None, batch: Batch | None
     ) -> None:
-        if batch and seen.batches.get(batch.query, -1) >= batch.number:
+        if seen.includes(batch):
             return
         columns = seen.columns or dict(rows.dtypes)
         write_id = f"{seen.number + 1:010}-{uuid.uuid4().hex[:8]}"
-        self._save(shaped(rows, columns), f"{self.path}/{_WRITE}={write_id}")
-        self._own_writes_last_used[write_id] = time.monotonic()
+        folder = f"{_WRITE}={write_id}"
+        self._save(shaped(rows, columns), f"{self.path}/{folder}")
         while True:
             version = self._current()
+            before = version.paths
             if replaces:
                 version.strike(replaces, seen)
             if batch:
@@ -168,16 +184,14 @@ class Table:
             version.columns, version.writes[write_id] = columns, []
             if self._try_commit(version):
                 break
-        self._tidy({*seen.writes, write_id})
+        self._tidy(made=[folder, f"{_VERSIONS}/{version.file}"], used_until_now=before)
 
-    def _tidy(self, used_until_now: set[str]) -> None:
-        now = time.monotonic()
-        for write_id, last_used in list(self._own_writes_last_used.items()):
-            if write_id in used_until_now:
-                self._own_writes_last_used[write_id] = now
-            elif now - last_used >= self.keep_seconds:
-                Folder(self.spark, self.path).remove(f"{_WRITE}={write_id}")
-                del self._own_writes_last_used[write_id]
+    def _tidy(self, made: list[str], used_until_now: list[str]) -> None:
+        now, own = time.monotonic(), self._own_last_used
+        own.update(dict.fromkeys([*made, *own.keys() & used_until_now], now))
+        for path in [path for path, used in own.items() if now - used > self.keep_seconds]:
+            Folder(self.spark, self.path).remove(path)
+            del own[path]
 
 
 class KeyedTable(Table):
@@ -233,8 +247,8 @@ class Snapshots:
         newest = self._folder.last_match("snapshot-*")
         number = int(newest.removeprefix("snapshot-")) + 1 if newest else 1
         with self._folder.adding(f"snapshot-{number:010}") as draft:
-            for name, rows in tables.items():
-                rows.write.parquet(f"{draft}/{name}")
+            writes = (partial(df.write.parquet, f"{draft}/{name}") for name, df in tables.items())
+            side_by_side(self.spark, *writes)
 
     def current(self) -> str:
         """The folder of the current snapshot. Its tables never change."""

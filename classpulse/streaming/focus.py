@@ -12,7 +12,7 @@ from classpulse.operators import focus, messages
 from classpulse.operators.frames import last_per_key
 from classpulse.operators.results import as_insights, encode
 from classpulse.rules import FOCUS, FocusRules
-from classpulse.session import cached
+from classpulse.session import cached, side_by_side
 from classpulse.sources.tables import Batch, KeyedTable
 from classpulse.sources.topics import Topic
 from classpulse.streaming.job import Source, StreamJob, StreamSettings
@@ -69,10 +69,15 @@ def focus_job(
         sections = focus.with_section_trend(sections, rules, last_sections.lookup(tallies))
         departments = focus.department_windows(tallies)
         with cached(students), cached(sections):
-            results = focus.focus_results(students, sections, departments, rules)
-            sink.publish(encode(as_insights(results), schemas.FOCUS_TYPES), str(batch))
-            last_students.advance(students, batch)
-            last_sections.advance(sections, batch)
+            # A broker can't tell that it has had a batch, but an advanced table proves it.
+            if not (last_students.includes(batch) or last_sections.includes(batch)):
+                results = focus.focus_results(students, sections, departments, rules)
+                sink.publish(encode(as_insights(results), schemas.FOCUS_TYPES), str(batch))
+            side_by_side(
+                spark,
+                lambda: last_students.advance(students, batch),
+                lambda: last_sections.advance(sections, batch),
+            )
 
     raw = job.read(source)
     answers = focus.window_tallies(job.watermarked(messages.parse_focus_events(raw)), rules)

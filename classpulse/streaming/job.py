@@ -63,7 +63,8 @@ class StreamSettings:
 
     lateness_seconds: how long a window stays open after its end; later rows are dropped. None
         keeps all windows open until the end of the input, so that every row counts.
-    wall_clock: let the time of day close windows too, even while no input arrives.
+    wall_clock: let the time of day close windows too, even while no input arrives. A backlog is
+        then late unless it is read in one batch, so the source should have no batch limit.
     trigger_seconds: the pause between micro-batches of a job that runs live.
     """
 

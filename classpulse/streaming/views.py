@@ -7,6 +7,7 @@ depend on order, so rows count however late they are. Every view has `job` to ma
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from classpulse.operators.frames import last_per_key, latest_time, top_per_key,
 from classpulse.operators.insights import RISK_LOOKBACK_SECONDS, STORED_ORDER, kpi_inputs, of_type
 from classpulse.operators.messages import conform_insights
 from classpulse.rules import FOCUS, LEARNING, FocusRules, LearningRules
-from classpulse.session import cached
+from classpulse.session import cached, side_by_side
 from classpulse.sources.tables import Batch, KeyedTable, Table
 from classpulse.streaming.job import Source, StreamJob, StreamSettings
 
@@ -70,13 +71,22 @@ class LiveViews(View):
         return union(*entries)
 
     def update(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(conform_insights(rows)) as insights:
-            for result_type, view in self.latest.items():
-                results = of_type(insights, result_type, *view.keys)
-                view.upsert(last_per_key(results, view.keys, STORED_ORDER), batch)
+        insights = conform_insights(rows)
+
+        def update_latest(result_type: str) -> None:
+            view = self.latest[result_type]
+            results = of_type(insights, result_type, *view.keys)
+            view.upsert(last_per_key(results, view.keys, STORED_ORDER), batch)
+
+        def update_feed() -> None:
             feed = dashboard.recent_alerts(union(self.alerts.read(), insights), self.feed_length)
             self.alerts.replace(feed, batch)
 
+        with cached(insights):
+            if insights.count():
+                updates = (partial(update_latest, result_type) for result_type in self.latest)
+                side_by_side(self.spark, update_feed, *updates)
+
 
 class LiveKpis(View):
     """From insights: the headline figures, kept as running totals instead of being recomputed."""

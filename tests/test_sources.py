@@ -76,7 +76,7 @@ def test_a_job_removes_only_unused_folders_of_its_own(spark, tmp_path):
     for _ in range(3):
         table.replace(spark.range(2))
     versions = sorted(int(path.name[9:19]) for path in tmp_path.glob("write_id=*"))
-    assert versions == [1, 3, 4]
+    assert versions == sorted(int(path.stem) for path in tmp_path.glob("*/*.json")) == [1, 3, 4]
     assert table.read().count() == 2
 
 

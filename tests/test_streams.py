@@ -115,6 +115,20 @@ def test_focus_job(spark, tmp_path, feed, awkward, awkward_dir):
     assert_same(Table(spark, quarantine).read(), messages.rejected(messages.screen(raw)))
 
 
+def test_a_sink_without_memory_gets_only_true_results(spark, tmp_path, feed):
+    class Broker:
+        def publish(self, results, delivery):
+            sent.update(tuples(decode(results).where("type = 'STUDENT'"), "window_start", "trend"))
+
+    def build(source, settings):
+        return focus_job(spark, source, Broker(), str(tmp_path / "quarantine"), settings)
+
+    sent = set()
+    rows = [as_message(answer(n, 20 * n, "IT_1_A_1", 9, n % 2 == 0)) for n in range(4)]
+    feed(build, "focus_messages", [rows[:2], rows[2:3], rows[3:]], 5)
+    assert sent == {(0, "STABLE"), (20, "DECLINING"), (40, "IMPROVING"), (60, "DECLINING")}
+
+
 def test_learning_job(spark, tmp_path, feed, awkward, awkward_dir):
     sink, quarantine = FolderTopic(str(tmp_path / "out")), str(tmp_path / "quarantine")
     name = "activity_messages"
@@ -304,6 +318,15 @@ def test_the_wall_clock_closes_a_window_while_input_is_idle(spark, tmp_path):
     ]
 
 
+def test_a_job_on_the_wall_clock_resumes_and_drops_what_came_too_late(spark, tmp_path):
+    output, counts = str(tmp_path / "output"), partial(learning.activity_counts, length=300)
+    settings = StreamSettings(str(tmp_path / "checkpoint"), wall_clock=True)
+    for user in ("punctual", "late"):
+        data_dir = write_inputs(tmp_path, activity_events=[action(1, 0, user)])
+        window_job(spark, dataset(data_dir, "activity_events"), output, settings, counts).catch_up()
+    assert tuples(Table(spark, output).read()) == [("punctual", 0, 300, 1)]
+
+
 def test_both_jobs_on_the_wall_clock_close_all_past_windows(spark, tiny_dir):
     results = QUERIES["live_clock_jobs"](spark, tiny_dir)
     for query, types in (("focus_job_stream", "NOT IN"), ("learning_job_stream", "IN")):
