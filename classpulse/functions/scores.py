@@ -63,6 +63,11 @@ def focus_status(rules: FocusRules) -> Column:
     )
 
 
+def status_label() -> Column:
+    """The status as people read it: HIGH FOCUS."""
+    return F.translate("status", "_", " ")
+
+
 def trend(current: str, previous: str) -> Column:
     """The direction of a measure; STABLE when there is no previous value."""
     return F.expr(

@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from classpulse.functions.scores import status_label
 from classpulse.operators import dashboard
 from classpulse.operators.frames import latest_time
 from classpulse.operators.insights import scan, without_redeliveries
@@ -19,12 +20,13 @@ def refresh_dashboard(
     """Publish all of the dashboard's views as one snapshot, by default as of the newest insight."""
     as_of = as_of or latest_time(insights, "created_at")
     known = scan(insights, until=as_of)
+    rosters = dashboard.section_rosters(known)
     snapshots = Snapshots(insights.sparkSession, output)
     snapshots.publish(
         {
             "front_page": dashboard.front_page(insights, departments, as_of),
             "section_heatmaps": dashboard.section_heatmap(known),
-            "section_rosters": dashboard.section_rosters(known),
+            "section_rosters": rosters.withColumn("status_label", status_label()),
             "mentor_alert_histories": dashboard.mentor_alert_history(known),
         }
     )

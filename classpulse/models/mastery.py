@@ -48,7 +48,11 @@ def topic_mastery(events: DataFrame, model: TracingModel = TracingModel()) -> Da
     keys = ["user_id", "topic"]
     attempts = quizzes(events).where("topic IS NOT NULL")
     histories = Sequences(attempts, keys, ["ts", "seq"], merge_copies=True)
-    pieces = histories.rows.withColumn("place", F.row_number().over(histories.window)).selectExpr(
+    in_order = histories.window
+    numbered = histories.rows.withColumns(
+        {"place": F.row_number().over(in_order), "last_seq": F.lag("seq").over(in_order)}
+    )
+    pieces = numbered.where("seq IS DISTINCT FROM last_seq").selectExpr(
         *histories.slices,
         f"place div {_BLOCK_QUIZZES} AS block",
         "struct(ts, seq) AS first_quiz",
@@ -56,8 +60,9 @@ def topic_mastery(events: DataFrame, model: TracingModel = TracingModel()) -> Da
         "1L AS quizzes",
         f"IF(is_correct, {model.step(True)}, {model.step(False)}) AS step",
     )
-    for group in ([*histories.slices, "block"], histories.slices, keys):
-        pieces = pieces.groupBy(*group).agg(
+    levels = [*histories.slices, "block"]
+    for depth in range(len(levels), len(keys) - 1, -1):
+        pieces = pieces.groupBy(*levels[:depth]).agg(
             F.expr("min(first_quiz) AS first_quiz"),
             F.expr("max(last_quiz_at) AS last_quiz_at"),
             F.expr("sum(quizzes) AS quizzes"),

@@ -77,17 +77,21 @@ def recent_alerts(insights: DataFrame, count: int = 10) -> DataFrame:
     return top(of_type(insights, schemas.MENTOR_ALERT), _newest_first("section"), count)
 
 
-def section_rosters(insights: DataFrame, section_id: str | None = None) -> DataFrame:
+def section_rosters(
+    insights: DataFrame, section_id: str | None = None, anywhere: bool = False
+) -> DataFrame:
     """Every section's students with their newest results, ranked by focus score.
 
-    With `section_id`, this is the lookup of one section by id prefix, which reads only the
-    matching rows and also finds the students of sections whose ids merely start the same way.
+    With `section_id`, this is the lookup of one section: it reads only the students whose ids
+    start with the section's, or hold it `anywhere`. So AERO-2-A also finds those of AERO-2-AB.
     """
+    user_id = F.col("user_id")
     if section_id is None:
-        wanted, section = F.col("user_id").contains("_"), ids.student_section()
+        wanted, section = user_id.contains("_"), ids.student_section()
     else:
         section = F.lit(section_id)
-        wanted = F.col("user_id").startswith(ids.section_prefix(section))
+        prefix = ids.section_prefix(section)
+        wanted = user_id.contains(prefix) if anywhere else user_id.startswith(prefix)
     students = latest_students(insights.where(wanted)).withColumn("section_id", section)
     ranked = Sequences(students, ["section_id"], best_first()).numbered("rank", "int")
     return ranked.selectExpr(

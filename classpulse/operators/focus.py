@@ -136,31 +136,31 @@ def with_student_trend(
     """Add trend, is_at_risk, low_streak and previous_streak to student windows.
 
     A window is compared with the student's previous one, however old; gaps reset nothing.
-    `earlier` holds each student's last row of an earlier call, to continue from.
+    `earlier` holds each student's last row of an earlier call, to continue from. Trend and flag
+    take one pass, and Spark skips the further passes for the streaks unless they are selected.
     """
     history = Window.partitionBy("user_id").orderBy("window_start")
     so_far = history.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    good_place = F.expr(f"IF(accuracy < {rules.low_accuracy}D, NULL, place)")
+    place = F.row_number().over(history)
+    low = F.expr(f"accuracy < {rules.low_accuracy}D")
     inherited = F.expr("coalesce(earlier_low_streak, 0L)")
+    at_risk = low
+    for back in range(1, rules.risk_streak):
+        at_risk &= F.coalesce(F.lag(low, back).over(history), inherited + place > back)
+    last_good = F.coalesce(F.max(F.when(~low, F.col("place"))).over(so_far), -inherited)
     return (
         _resumed(students, ["user_id"], earlier, "accuracy", "low_streak")
         .withColumns(
             {
-                "place": F.row_number().over(history),
+                "place": place,
                 "previous": F.coalesce(F.lag("accuracy").over(history), "earlier_accuracy"),
+                "is_at_risk": at_risk,
             }
         )
-        .withColumn(
-            "low_streak", F.col("place") - F.coalesce(F.max(good_place).over(so_far), -inherited)
-        )
-        .withColumns(
-            {
-                "trend": scores.trend("accuracy", "previous"),
-                "is_at_risk": F.expr(f"low_streak >= {rules.risk_streak}"),
-                "previous_streak": F.coalesce(F.lag("low_streak").over(history), inherited),
-            }
-        )
-        .drop("place", "previous", "earlier_accuracy", "earlier_low_streak")
+        .withColumn("trend", scores.trend("accuracy", "previous"))
+        .withColumn("low_streak", F.col("place") - last_good)
+        .withColumn("previous_streak", F.coalesce(F.lag("low_streak").over(history), inherited))
+        .selectExpr(*students.columns, "trend", "is_at_risk", "low_streak", "previous_streak")
     )
 
 

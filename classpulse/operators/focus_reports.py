@@ -21,6 +21,7 @@ from classpulse.operators.focus import (
 )
 from classpulse.operators.smoothing import with_moving_average
 from classpulse.rules import FOCUS, FocusRules
+from classpulse.session import checkpointed
 
 
 def daily_rollup(events: DataFrame, rules: FocusRules = FOCUS) -> DataFrame:
@@ -72,7 +73,8 @@ def weekly_standing(events: DataFrame, rules: FocusRules = FOCUS) -> DataFrame:
     Places come from a count of students per score, so a huge section is never sorted.
     """
     tallies = answer_tallies(events.where("contains(user_id, '_')"))
-    weeks = add_up(tallies, "user_id", utc_week("ts").alias("week_start")).withColumns(
+    totals = add_up(tallies, "user_id", utc_week("ts").alias("week_start")).drop("last_event")
+    weeks = checkpointed(totals).withColumns(
         {"section_id": ids.student_section(), "focus_score": scores.focus_score(rules)}
     )
     same_score = ["section_id", "week_start", "focus_score"]

@@ -47,19 +47,17 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) ->
     return left.join(right.withColumnsRenamed(renamed), F.expr(same), how).drop(*renamed.values())
 
 
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's greatest row by `order`, where null is least. Reduced before the shuffle."""
-    others = ", ".join(name for name in rows.columns if name not in keys)
-    last = F.expr(f"max_by(struct({others}), struct({', '.join(order)})) AS last_row")
-    return rows.groupBy(*keys).agg(last).selectExpr(*keys, "last_row.*")
-
-
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Order, count: int) -> DataFrame:
     """Each key's first `count` rows, numbered in `rank`. Spark trims them before the shuffle."""
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("rank", rank).where(f"rank <= {count}")
 
 
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's greatest row by the columns in `order`, in which null is least."""
+    return top_per_key(rows, keys, [F.desc(name) for name in order], 1).drop("rank")
+
+
 def top(rows: DataFrame, order: Order, count: int) -> DataFrame:
     """The first `count` rows, numbered in `rank`. Only those rows reach the window."""
     first = rows.orderBy(*order).limit(count)

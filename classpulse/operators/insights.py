@@ -143,7 +143,7 @@ def without_redeliveries(insights: DataFrame, gap_seconds: int = 5) -> DataFrame
     bursts = (
         insights.selectExpr(*STORED_ORDER, f"struct({', '.join(content)}) AS content")
         .withColumn("fingerprint", F.xxhash64("content"))
-        .groupBy(*alike, period_number("created_at", gap_seconds).alias("period"))
+        .groupBy("fingerprint", period_number("created_at", gap_seconds).alias("period"), "content")
         .agg(
             F.expr("min(struct(created_at, insight_id)) AS first_row"),
             F.expr("max(created_at) AS last_at"),

@@ -62,11 +62,6 @@ def _split(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame | None, Data
     return join_on(rows, hot, keys, "anti"), join_on(rows, hot, keys, "semi")
 
 
-def _merged(rows: DataFrame) -> DataFrame:
-    alike = [name for name in rows.columns if name != "copies"]
-    return rows.groupBy(*alike).agg(F.expr("sum(copies) AS copies"))
-
-
 def _one_task_per_slice(
     light: DataFrame | None, heavy: DataFrame, keys: Sequence[str]
 ) -> DataFrame:
@@ -80,8 +75,9 @@ def _one_task_per_slice(
 class Sequences:
     """The rows of each key in a given order. Without keys, all rows form one sequence.
 
-    `order` must tell apart the rows of a key. If identical rows occur, ask for `merge_copies`:
-    they become one row, with their number in `copies`.
+    `order` must tell apart the rows of a key, unless they are identical. No cut can separate
+    identical rows, so where they occur ask for `merge_copies`: every row then gets a weight in
+    `copies`, and the identical rows of hot keys, or all if there are no keys, become one.
 
     `rows` holds the prepared rows, `slices` names the columns that identify a slice, and
     `window` runs over one slice in order.
@@ -91,23 +87,22 @@ class Sequences:
         self, rows: DataFrame, keys: Sequence[str], order: Order, merge_copies: bool = False
     ):
         self._keys = list(keys) or [_WHOLE]
-        if merge_copies:
-            rows = rows.withColumn("copies", F.lit(1))
         light, heavy = _split(rows, keys)
+        if merge_copies and light is not None:
+            light = light.withColumn("copies", F.expr("1L"))
         if heavy is None:
-            self.slices = self._keys
-            rows = light.repartition(*keys)
+            self.rows, self.slices = light, self._keys
         else:
-            heavy = _merged(heavy) if merge_copies else heavy
-            heavy = heavy.repartitionByRange(_shuffle_partitions(rows), *keys, *order)
+            if merge_copies:
+                heavy = heavy.groupBy(*heavy.columns).agg(F.expr("count(*) AS copies"))
+            # Hot keys are spread over all tasks. A lone sequence may be short, so Spark decides.
+            cuts = (_shuffle_partitions(rows), *keys, *order) if keys else order
+            heavy = heavy.repartitionByRange(*cuts)
             # The slices are read twice, and the cuts between them must be the same both times.
             heavy = checkpointed(heavy.withColumn(_SLICE, F.spark_partition_id()))
-            self.slices = [*self._keys, _SLICE]
-            rows = _one_task_per_slice(light, heavy, keys)
+            self.rows, self.slices = _one_task_per_slice(light, heavy, keys), [*self._keys, _SLICE]
         self._heavy = heavy
         self.window = Window.partitionBy(*self.slices).orderBy(*order)
-        # The rows are partitioned for the window already, so this merge needs no shuffle.
-        self.rows = _merged(rows) if merge_copies and light is not None else rows
 
     def fold_earlier(self, how: str, **values: Column) -> DataFrame:
         """Add, under each name, the sum, min or max of its value over the key's earlier rows.

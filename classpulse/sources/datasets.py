@@ -34,12 +34,13 @@ class Dataset:
         return spark.read.schema(ddl(self.columns)).parquet(self.path)
 
     def _spread(self, rows: DataFrame) -> DataFrame:
-        """Deal out raw JSON that comes in fewer splits than there are cores. Large inputs stay."""
+        """Deal out raw JSON whose few splits would leave most cores idle. Large inputs stay."""
         if _JSON_COLUMNS.isdisjoint(self.columns):
             return rows
         spark = rows.sparkSession
         cores = spark.sparkContext.defaultParallelism
-        return rows.repartition(cores) if self._scan(spark).rdd.getNumPartitions() < cores else rows
+        splits = self._scan(spark).rdd.getNumPartitions()
+        return rows.repartition(cores) if 2 * splits <= cores else rows
 
 
 def dataset(data_dir: str, name: str) -> Dataset:

@@ -1,6 +1,7 @@
 """The focus rules and the dashboard, on rows small enough to work out by hand."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from classpulse import FocusRules
 from classpulse.operators import dashboard, focus
@@ -128,6 +129,21 @@ def test_rules_can_be_changed(answers):
     assert focus.student_trends(answers, FocusRules(window_seconds=60)).count() == 4
 
 
+@pytest.mark.parametrize("streak", [1, 2, 4])
+@pytest.mark.parametrize("cut", [10, 30, 50])
+def test_trends_continue_from_an_earlier_call(spark, streak, cut):
+    rules = FocusRules(risk_streak=streak)
+    events = windows_with(spark, (0, 1), (1, 3), (0, 1), (0, 1), (1, 1), (0, 1), (1, 4))
+    whole = focus.student_trends(events, rules)
+    assert tuples(whole, "window_start", "low_streak", "is_at_risk") == [
+        (10 * place, length, length >= streak) for place, length in enumerate([1, 2, 3, 4, 0, 1, 2])
+    ]
+    later = F.col("window_start") >= at(cut)
+    windows = focus.student_windows(focus.window_tallies(events)).where(later)
+    continued = focus.with_student_trend(windows, rules, whole.where(whole.window_end == at(cut)))
+    assert tuples(continued) == tuples(whole.where(later))
+
+
 @pytest.mark.parametrize(
     ("second", "figures"),
     [(10, (2, 33, 0)), (60, (4, 323 / 6, 2)), (80, (4, 323 / 6, 2)), (81, (4, 323 / 6, 1))],
@@ -157,3 +173,5 @@ def test_one_section_is_looked_up_by_a_literal_prefix(insights):
     assert tuples(roster, "rank", "user_id") == [(1, "CSE_1_A_1"), (2, "CSE_1_A_2")]
     assert dashboard.section_rosters(insights, "CSE").count() == 3
     assert dashboard.section_rosters(insights, "C.E-1-A").count() == 0
+    assert dashboard.section_rosters(insights, "1-A").count() == 0
+    assert dashboard.section_rosters(insights, "1-A", anywhere=True).count() == 3

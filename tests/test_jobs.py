@@ -108,7 +108,9 @@ def test_dashboard_views_share_one_moment(spark, tmp_path, awkward_dir):
 
     refresh_dashboard(insights, departments, str(tmp_path))
     assert_same(snapshots.read("front_page"), expected(awkward_dir, "dashboard_refresh_job"))
-    assert_same(snapshots.read("section_rosters"), expected(awkward_dir, "section_roster"))
+    rosters = snapshots.read("section_rosters")
+    assert_same(rosters.drop("status_label"), expected(awkward_dir, "section_roster"))
+    assert ("LOW_FOCUS", "LOW FOCUS") in tuples(rosters, "status", "status_label")
 
 
 def test_intake_handles_each_request_once(spark, tmp_path, awkward):
