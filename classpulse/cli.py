@@ -8,26 +8,53 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from classpulse.jobs import backfill, chains, intake, upkeep
+from classpulse.operators.focus import deduplicated_department_windows
 from classpulse.operators.insights import scan
+from classpulse.operators.learning import silences
+from classpulse.operators.messages import (
+    conform_insights,
+    parse_activity_events,
+    parse_focus_events,
+)
 from classpulse.plans.catalog import QUERIES
 from classpulse.rules import FOCUS, LEARNING, FocusRules, LearningRules
 from classpulse.schemas import DATASETS
 from classpulse.session import build_session
 from classpulse.sources.datasets import Dataset
 from classpulse.sources.insight_table import InsightTable, read_insights
-from classpulse.sources.topics import topic_at
-from classpulse.streaming.focus import focus_job
-from classpulse.streaming.job import StreamJob, StreamSettings
+from classpulse.sources.topics import ParsedTopic, topic_at
+from classpulse.streaming import views
+from classpulse.streaming.alerts import alert_cooldown_job, alert_students_job
+from classpulse.streaming.focus import focus_job, student_trend_job
+from classpulse.streaming.job import StreamJob, StreamSettings, window_job
 from classpulse.streaming.learning import learning_job
 from classpulse.streaming.store import insight_store_job
-from classpulse.streaming.views import LiveViews
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
+# Each with the parser for the topic that it follows.
+_WATCHES = {
+    "risk-changes": (parse_focus_events, partial(student_trend_job, changes_only=True)),
+    "deduplicated-focus": (
+        parse_focus_events,
+        partial(window_job, operator=deduplicated_department_windows),
+    ),
+    "silences": (parse_activity_events, partial(window_job, operator=silences)),
+    "alert-cooldown": (conform_insights, alert_cooldown_job),
+    "alert-students": (conform_insights, alert_students_job),
+}
+_VIEWS = {
+    "newest": (lambda messages: messages, views.LiveViews),
+    "kpis": (conform_insights, views.LiveKpis),
+    "leaders": (parse_focus_events, views.DepartmentLeaders),
+    "recommendations": (parse_activity_events, views.LiveRecommendations),
+}
+
 
 def _moment(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
@@ -56,6 +83,8 @@ _OPTIONS = {
     "departments": {"help": "Parquet table of the listed departments"},
     "data": {"help": "folder with the standard inputs"},
     "name": {"help": "ready-made query", "choices": sorted(QUERIES), "metavar": "NAME"},
+    "job": {"choices": list(_WATCHES)},
+    "view": {"choices": list(_VIEWS), "default": "newest"},
     "save": {"help": "new Parquet folder for the rows, instead of showing them", "default": None},
     "checkpoint": {"help": "folder in which the job keeps its progress"},
     "mode": {
@@ -149,11 +178,20 @@ def _store(spark: SparkSession, args: argparse.Namespace) -> None:
     _run(insight_store_job(spark, source, args.table, args.quarantine, _settings(args)), args.mode)
 
 
-@_command("live-views", *_STREAM, "output")
+@_command("live-views", *_STREAM, "view", "output")
 def _live_views(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Keep the newest result per student, section and department, and the newest alerts."""
-    source = topic_at(args.source, args.batch_limit)
-    _run(LiveViews(spark, args.output).job(source, _settings(args)), args.mode)
+    """Keep the newest results, the headline figures, the leaders or recommendations current."""
+    parse, view = _VIEWS[args.view]
+    source = ParsedTopic(topic_at(args.source, args.batch_limit), parse)
+    _run(view(spark, args.output).job(source, _settings(args)), args.mode)
+
+
+@_command("watch", *_STREAM, "job", "output", "lateness-seconds", "wall-clock")
+def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append risk changes, silences, deduplicated focus or refined alerts to a table."""
+    parse, job = _WATCHES[args.job]
+    source = ParsedTopic(topic_at(args.source, args.batch_limit), parse)
+    _run(job(spark, source, args.output, _settings(args)), args.mode)
 
 
 @_command("intake", "requests", "sink", "quarantine")

@@ -25,6 +25,11 @@ _NUMBER = r"[\d-][\d.eE+-]*+"
 _NEXT_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++)*+)({_NUMBER})'
 _NEXT_VALUE = rf'\G((?:{_STRING}\s*+:|[^"\d-]++)*+)(?:({_STRING})|({_NUMBER}))'
 
+# A short, compact JSON object without nesting, escapes or exponents.
+_PLAIN_BYTES = 1000
+_PLAIN_VALUE = r'"[^"\\\x00-\x1f]*+"|-?(?:0|[1-9]\d*+)(?:\.\d++)?|true|false'
+_PLAIN_OBJECT = rf'\A\{{(?:"\w++":(?:{_PLAIN_VALUE})(?:,(?=")|(?=\}})))*+\}}\z'
+
 _NUMERIC = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
 _NON_ZERO_INTEGER = r"\A-?[1-9]\d*\z"
 _MAYBE_RESPELLED = r"\A(0|-?\d+\.\d+(E-?\d+)?)\z"
@@ -56,6 +61,13 @@ def with_all_members(messages: DataFrame) -> DataFrame:
     return _with_object(messages, "map<string,variant>")
 
 
+def plainly_valid(*required: str) -> Column:
+    """A cheap test that most valid objects with the required members pass, and nothing else."""
+    tests = [f"octet_length(value) < {_PLAIN_BYTES}", f"value RLIKE r'{_PLAIN_OBJECT}'"]
+    tests += [f"""contains(value, '"{name}":')""" for name in required]
+    return F.expr(f"({' AND '.join(tests)}) IS TRUE")
+
+
 def malformed_reason() -> Column:
     """Why a message has no members: empty, invalid_json or not_object. Null if it has them."""
     parsed = f"""from_json(concat('[', value, ',"{_MARK}"]'), 'array<string>', map({_STRICT}))"""

@@ -40,6 +40,16 @@ def labelled_union(frames: Mapping[str, DataFrame], column: str) -> DataFrame:
     return union(*(rows.select(F.lit(name).alias(column), "*") for name, rows in frames.items()))
 
 
+def shared(rows: DataFrame, unique_key: str) -> DataFrame:
+    """Rows that are computed once for all branches of a plan, even in a stream, which can't cache.
+
+    Spark reuses a shuffle that is the same in all branches. Packing the columns keeps it so,
+    whichever of them a branch needs.
+    """
+    packed = rows.selectExpr(unique_key, "array(struct(*)) AS packed")
+    return packed.repartition(unique_key).selectExpr("inline(packed)")
+
+
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on keys that may be null. Nulls match each other, and the left side's keys are kept."""
     renamed = {key: f"_right_{key}" for key in keys}

@@ -14,6 +14,7 @@ from classpulse.functions.members import (
     Member,
     json_type,
     malformed_reason,
+    plainly_valid,
     with_all_members,
     with_members,
     without_members,
@@ -58,6 +59,16 @@ def rejected(screened: DataFrame) -> DataFrame:
     return screened.where("reason IS NOT NULL").selectExpr(*schemas.REJECTED_MESSAGE)
 
 
+def malformed_answers(messages: DataFrame) -> DataFrame:
+    """The messages that give no answer, with their reason. Only doubtful ones are parsed."""
+    return rejected(screen(messages.where(~plainly_valid())))
+
+
+def malformed_activity(messages: DataFrame) -> DataFrame:
+    """The messages that give no action, with their reason. Only doubtful ones are parsed."""
+    return rejected(screen_activity(messages.where(~plainly_valid("user_id"))))
+
+
 def _events(messages: DataFrame, columns: schemas.Columns, usable: str = "true") -> DataFrame:
     names = [name for name in columns if name not in schemas.MESSAGE]
     coerced = (f"{Member(name).coerced(columns[name])} AS {name}" for name in names)

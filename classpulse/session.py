@@ -14,7 +14,11 @@ T = TypeVar("T")
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
 
+# Spark's default format for timestamps has no statistics, so time filters couldn't skip data.
+TIMESTAMP_FORMAT = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 _SETTINGS = {
+    **TIMESTAMP_FORMAT,
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Lets Spark drop the checkpoints of DataFrames that a long-running job no longer holds.

@@ -5,7 +5,7 @@ A job works with any of them, so the same code runs between brokers and between
 """
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from urllib.parse import urlsplit
 
@@ -119,6 +119,23 @@ class KafkaTopic:
 Topic = FolderTopic | KafkaTopic
 
 
+@dataclass(frozen=True)
+class ParsedTopic:
+    """A topic seen through a parser, so that a job on typed rows can follow raw messages."""
+
+    topic: Topic
+    parse: Callable[[DataFrame], DataFrame]
+
+    @property
+    def batch_limit(self) -> int | None:
+        """The topic's own limit."""
+        return self.topic.batch_limit
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """The typed rows of the usable messages."""
+        return self.parse(self.topic.stream(spark))
+
+
 def kafka_messages(records: DataFrame) -> DataFrame:
     """Kafka records as messages. seq is unique in the topic and rises within each partition."""
     return records.select(

@@ -84,7 +84,7 @@ def focus_job(
     # One aggregate, fine enough for all three levels, shuffles and stores each answer only once.
     tallies = focus.add_up(answers, "window", "user_id", *focus.SECTION_KEYS, "mentor_id")
     job.each_batch("results", tallies, publish)
-    job.append_to("quarantine", messages.rejected(messages.screen(raw)), quarantine)
+    job.append_to("quarantine", messages.malformed_answers(raw), quarantine)
     return job
 
 

@@ -22,9 +22,9 @@ from classpulse.session import cached, default_settings, is_local
 from classpulse.sources.datasets import Dataset
 from classpulse.sources.files import Folder
 from classpulse.sources.tables import Batch, Table
-from classpulse.sources.topics import Topic
+from classpulse.sources.topics import ParsedTopic, Topic
 
-Source = Dataset | Topic
+Source = Dataset | Topic | ParsedTopic
 Handler = Callable[[DataFrame, Batch], None]
 
 _FOREVER_SECONDS = 10_000 * 366 * DAY_SECONDS

@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 from classpulse import schemas
 from classpulse.operators import learning, messages
+from classpulse.operators.frames import shared
 from classpulse.operators.results import as_insights, encode
 from classpulse.rules import LEARNING, LearningRules
 from classpulse.sources.topics import Topic
@@ -21,9 +22,9 @@ def learning_job(
     """Raw activity in; learning summaries and low-engagement alerts out, as JSON."""
     job = StreamJob(spark, settings)
     raw = job.read(source)
-    events = job.watermarked(messages.parse_activity_events(raw))
+    events = job.watermarked(shared(messages.parse_activity_events(raw), "seq"))
     results = learning.learning_insights(events, rules)
     encoded = encode(as_insights(results), schemas.LEARNING_TYPES)
     job.each_batch("results", encoded, lambda rows, batch: sink.publish(rows, str(batch)))
-    job.append_to("quarantine", messages.rejected(messages.screen_activity(raw)), quarantine)
+    job.append_to("quarantine", messages.malformed_activity(raw), quarantine)
     return job

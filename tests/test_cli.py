@@ -5,10 +5,12 @@ import shlex
 import pytest
 
 from classpulse.cli import main
+from classpulse.operators import messages
+from classpulse.sources.datasets import load
 from classpulse.sources.insight_table import read_insights
 from classpulse.sources.tables import Snapshots, Table
 from classpulse.sources.topics import topic_at
-from classpulse.streaming.views import LiveViews
+from classpulse.streaming.views import LiveRecommendations, LiveViews
 from tests.compare import assert_same, expected
 from tests.rows import tuples
 
@@ -67,6 +69,43 @@ def test_backfilled_insights_are_selected_and_replayed(spark, tmp_path, run):
     assert topic_at(f"{tmp_path}/again.jsonl").read(spark).count() == found.count()
 
 
+@pytest.fixture(scope="module")
+def parsed_dir(spark, tiny_dir, tmp_path_factory):
+    """A data folder whose typed inputs are the parsed raw topics."""
+    folder = tmp_path_factory.mktemp("parsed")
+    for topic, parse, name in (
+        ("focus_messages", messages.parse_focus_events, "focus_events"),
+        ("activity_messages", messages.parse_activity_events, "activity_events"),
+        ("result_messages", messages.conform_insights, "insights"),
+    ):
+        parse(load(spark, tiny_dir, topic)).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    ("job", "topic", "query"),
+    [
+        ("risk-changes", "focus_messages", "stream_at_risk"),
+        ("alert-students", "result_messages", "stream_alert_students"),
+    ],
+)
+def test_a_watch_follows_a_raw_topic(spark, tmp_path, run, parsed_dir, job, topic, query):
+    run(
+        f"watch --job {job} --source {{data}}/{topic}.parquet",
+        "--output {out}/table --checkpoint {out}/checkpoint --mode finish",
+    )
+    assert_same(Table(spark, f"{tmp_path}/table").read(), expected(parsed_dir, query))
+
+
+def test_a_view_follows_a_raw_topic(spark, tmp_path, run, parsed_dir):
+    run(
+        "live-views --view recommendations --source {data}/activity_messages.parquet",
+        "--output {out}/view --checkpoint {out}/checkpoint --mode catch-up",
+    )
+    view = LiveRecommendations(spark, f"{tmp_path}/view")
+    assert_same(view.read(), expected(parsed_dir, "stream_recommendations"))
+
+
 def test_a_ready_made_query_is_saved(spark, tiny_dir, tmp_path, run):
     run("query --name leaderboard --data {data} --save {out}/leaders")
     assert_same(spark.read.parquet(f"{tmp_path}/leaders"), expected(tiny_dir, "leaderboard"))

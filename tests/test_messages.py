@@ -104,7 +104,8 @@ def test_validation_agrees_with_a_strict_parser(spark):
     values += ['{"a":"\n}', '{"a":"\\]}', '{}],"x":[{}']
     rng = random.Random(1)
     seeds = ['{"a":[1,-2.5e3,{"b":null}],"c":"x\\"y","d":true}', '[{"a":1},2]', '"text"', " 17 "]
-    for _ in range(5000):
+    seeds.append('{"a":-10.5,"c":"x y","user_id":true}')
+    for _ in range(8000):
         text = list(rng.choice(seeds))
         for _ in range(rng.randint(0, 2)):
             place = rng.randrange(len(text) + 1)
@@ -112,6 +113,10 @@ def test_validation_agrees_with_a_strict_parser(spark):
         values.append("".join(text))
     reasons = dict(tuples(messages.screen(raw(spark, values), ["a", "c"]), "value", "reason"))
     assert reasons == {value: reason_by_python(value) for value in values}
+    quarantined = dict(tuples(messages.malformed_answers(raw(spark, values)), "value", "reason"))
+    assert quarantined == {value: reason for value, reason in reasons.items() if reason}
+    anonymous = messages.rejected(messages.screen_activity(raw(spark, values)))
+    assert tuples(messages.malformed_activity(raw(spark, values))) == tuples(anonymous)
 
 
 def test_results_are_cast_or_rejected(spark):

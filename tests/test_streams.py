@@ -141,6 +141,16 @@ def test_learning_job(spark, tmp_path, feed, awkward, awkward_dir):
     assert_same(Table(spark, quarantine).read(), messages.rejected(screened))
 
 
+def test_the_learning_job_parses_its_input_once(spark, tmp_path, tiny_dir, capsys):
+    source, sink = dataset(tiny_dir, "activity_messages"), FolderTopic(str(tmp_path / "out"))
+    settings = StreamSettings(str(tmp_path / "checkpoint"), None, trigger_seconds=0)
+    with learning_job(spark, source, sink, str(tmp_path / "bad"), settings).live() as queries:
+        for query in queries.values():
+            query.processAllAvailable()
+        queries["results"].explain()
+    assert capsys.readouterr().out.count("columnNameOfCorruptRecord") == 1
+
+
 def test_store_job_keeps_or_quarantines_every_message_once(spark, tmp_path, feed, awkward):
     table, quarantine = str(tmp_path / "insights"), str(tmp_path / "quarantine")
     sent = awkward["result_messages"]
