@@ -21,6 +21,8 @@ _SETTINGS = {
     **TIMESTAMP_FORMAT,
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # One micro-batch can need more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Lets Spark drop the checkpoints of DataFrames that a long-running job no longer holds.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column makes building a plan several times slower.
