@@ -16,12 +16,13 @@ from classpulse.sources.insight_table import InsightTable
 from classpulse.sources.tables import Table
 
 
-def _folders(types: tuple[str, ...], first: date, last: date) -> str:
-    return f"result_type IN {types} AND date BETWEEN DATE '{first}' AND DATE '{last}'"
+def _dates(rows: DataFrame, column: str) -> list[date]:
+    return sorted(day for (day,) in rows.select(utc_day(column)).distinct().collect())
 
 
-def _dates(rows: DataFrame, column: str) -> tuple[date | None, date | None]:
-    return tuple(rows.agg(utc_day(f"min({column})"), utc_day(f"max({column})")).first())
+def _folders(types: tuple[str, ...], dates: list[date]) -> str:
+    listed = ", ".join(f"DATE '{day}'" for day in dates)
+    return f"result_type IN {types} AND date IN ({listed})"
 
 
 def backfill_focus(
@@ -31,22 +32,21 @@ def backfill_focus(
     last: date | None = None,
     rules: FocusRules = FOCUS,
 ) -> None:
-    """Replace the focus results created from `first` to `last` by those of an answer archive.
+    """Replace the focus results of the dates that an answer archive covers, or of some of them.
 
-    The dates default to those that the archive covers. Results of other dates and types stay.
-    Answers before `first` are still read, because trends and streaks reach back without limit.
+    Results of other dates and types stay, also where the archive has a gap. Answers before
+    `first` are still read, because trends and streaks reach back without limit.
     """
-    if first is None or last is None:
-        covered = _dates(focus.window_tallies(events, rules), "window.end")
-        if None in covered:
-            return
-        first, last = first or covered[0], last or covered[1]
-    end = datetime.combine(last + timedelta(days=1), time(), UTC)
-    results = as_insights(focus.focus_insights(events.where(F.col("ts") < end), rules))
-    table.replace(
-        results.where(utc_day("created_at").between(first, last)),
-        where=_folders(schemas.FOCUS_TYPES, first, last),
-    )
+    if last:
+        events = events.where(F.col("ts") < datetime.combine(last + timedelta(days=1), time(), UTC))
+    covered = _dates(focus.window_tallies(events, rules), "window.end")
+    dates = [day for day in covered if (first or day) <= day <= (last or day)]
+    if dates:
+        results = as_insights(focus.focus_insights(events, rules))
+        table.replace(
+            results.where(utc_day("created_at").between(dates[0], dates[-1])),
+            where=_folders(schemas.FOCUS_TYPES, dates),
+        )
 
 
 def backfill_learning(
@@ -75,9 +75,8 @@ def backfill_learning(
         watched.withColumn("type", F.lit(schemas.ENGAGEMENT_ALERT)),
     )
     with cached(decided):
-        first, last = _dates(decided, "window_end")
-        if first is not None:
-            touched = _folders(schemas.LEARNING_TYPES, first, last)
+        if dates := _dates(decided, "window_end"):
+            touched = _folders(schemas.LEARNING_TYPES, dates)
             key = ["type", "user_id", "window_start"]
             kept = table.read().where(touched).join(decided, key, "anti")
             table.replace(union(kept, results), where=touched)

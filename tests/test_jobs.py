@@ -51,6 +51,14 @@ def test_focus_backfill_replaces_only_its_own_dates_and_types(spark, table):
     ]
 
 
+def test_focus_backfill_keeps_the_results_of_a_gap_in_its_archive(spark, table):
+    table.append(frame(spark, "insights", [insight(1, DAY, "STUDENT", user_id="kept")]))
+    answers = [answer(day, day * DAY, "IT_1_A_1", 9, True) for day in (0, 2)]
+    backfill_focus(frame(spark, "focus_events", answers), table)
+    students = table.read().where("type = 'STUDENT'")
+    assert tuples(students, "user_id") == [("IT_1_A_1",), ("IT_1_A_1",), ("kept",)]
+
+
 def test_learning_backfill_repairs_an_incomplete_load(spark, tmp_path, awkward, awkward_dir, table):
     events, quarantine = awkward["activity_events"], str(tmp_path / "quarantine")
     wanted = expected(awkward_dir, "learning_job_backfill")
