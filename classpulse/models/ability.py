@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from classpulse.operators.frames import labelled_union, union
 from classpulse.operators.learning import quizzes
-from classpulse.session import checkpointed
+from classpulse.session import checkpointed, written
 
 # The helpers travel with their tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -140,7 +140,7 @@ def _newton_step(cells: DataFrame, moving: DataFrame, fixed: DataFrame, sign: in
     key, other_key = moving.columns[0], fixed.columns[0]
     chance = f"(0.5 + 0.5 * tanh({sign} * (rating - other) / 2))"
     slope = f"{sign} * sum(correct - quizzes * {chance}) - rating"
-    return checkpointed(
+    return written(
         cells.join(fixed.selectExpr(other_key, "rating AS other"), other_key)
         .join(moving.select(key, "rating"), key)
         .groupBy(key, "rating")

@@ -15,7 +15,7 @@ from classpulse.functions.times import seconds
 from classpulse.operators.frames import union
 from classpulse.operators.learning_reports import SESSION_GAP_SECONDS
 from classpulse.operators.sequences import Sequences
-from classpulse.session import checkpointed
+from classpulse.session import checkpointed, written
 
 _TOLERANCE = 1e-5
 
@@ -53,7 +53,7 @@ def _weights_by_joins(topics: DataFrame, links: DataFrame) -> DataFrame:
             weights.selectExpr("topic", "1D AS weight", "weight AS previous"),
         )
         sums = F.expr("sum(weight) AS weight"), F.expr("sum(previous) AS previous")
-        weights = checkpointed(parts.groupBy("topic").agg(*sums))
+        weights = written(parts.groupBy("topic").agg(*sums))
     return weights
 
 

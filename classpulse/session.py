@@ -79,6 +79,17 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Like `checkpointed`, but through Parquet, for the steps of a loop.
+
+    A checkpoint inherits its plan's estimated size. Joins multiply those estimates from step to
+    step, until Spark spends its time on numbers with millions of digits.
+    """
+    folder = scratch_folder(rows.sparkSession, "step")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that feed several writes on the executors until the block ends."""

@@ -1,11 +1,12 @@
 """Tables, snapshots, topics and the shared folder."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 
-from classpulse.session import default_settings, scratch_folder, shared_folder
+from classpulse.session import default_settings, scratch_folder, shared_folder, written
 from classpulse.sources.files import Folder
 from classpulse.sources.insight_table import InsightTable, read_insights
 from classpulse.sources.tables import Batch, KeyedTable, Snapshots, Table
@@ -154,6 +155,15 @@ def test_a_cluster_must_name_a_shared_folder():
     assert scratch_folder(named, "job").startswith("hdfs://cluster/shared/classpulse/job-")
 
 
+def test_size_estimates_do_not_grow_from_step_to_step(spark, capsys):
+    rows = spark.range(10)
+    for _ in range(4):
+        rows = written(rows.join(rows, "id"))
+    rows.explain("cost")
+    assert re.search(r"sizeInBytes=[\d.]+ (B|KiB)", capsys.readouterr().out)
+    assert rows.count() == 10
+
+
 def test_default_settings_yield_to_the_session_and_leave_no_trace(spark):
     chosen, unset = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
     before = spark.conf.get(chosen)
