@@ -10,6 +10,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from classpulse.sources.files import Folder
+
 T = TypeVar("T")
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
@@ -17,6 +19,9 @@ _SHARED_FOLDER = "spark.checkpoint.dir"
 # Spark's default format for timestamps has no statistics, so time filters couldn't skip data.
 TIMESTAMP_FORMAT = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+# Once a step is written, nothing reads its shuffle files again, so Spark may drop them at once.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _SETTINGS = {
     **TIMESTAMP_FORMAT,
     "spark.sql.session.timeZone": "UTC",
@@ -80,16 +85,50 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def written(rows: DataFrame) -> DataFrame:
-    """Like `checkpointed`, but through Parquet, for the steps of a loop.
+    """Like `checkpointed`, but through Parquet, which later steps can read column by column.
 
     A checkpoint inherits its plan's estimated size. Joins multiply those estimates from step to
     step, until Spark spends its time on numbers with millions of digits.
     """
-    folder = scratch_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder)
+    return _write(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+def _write(rows: DataFrame, folder: str) -> DataFrame:
+    with default_settings(rows.sparkSession, _FREE_SHUFFLES):
+        rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+class Workspace:
+    """Working tables in the shared folder that last only as long as the `with` block.
+
+    A result that must outlive the block goes through `written` instead.
+    """
+
+    def __init__(self, spark: SparkSession):
+        parent, _, self._name = scratch_folder(spark, "work").rpartition("/")
+        self._parent = Folder(spark, parent)
+        self._tables: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._parent.remove(self._name)
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows once and read them back, safe from the loss of executors."""
+        name = f"{self._name}/{uuid.uuid4().hex}"
+        table = _write(rows, f"{self._parent.path}/{name}")
+        self._tables[table] = name
+        return table
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Free tables that came from `write` before the block ends."""
+        for table in tables:
+            self._parent.remove(self._tables.pop(table))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that feed several writes on the executors until the block ends."""

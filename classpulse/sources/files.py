@@ -22,6 +22,10 @@ class Folder:
         """Whether there is anything at its path."""
         return self.has("")
 
+    def size(self) -> int:
+        """The bytes in all its files."""
+        return self._files.getContentSummary(self._at("")).getLength()
+
     def readable_path(self) -> str:
         """The path in a form that a stream accepts: a single file must be named by a pattern."""
         if not self._files.isFile(self._at("")):
