@@ -65,7 +65,8 @@ def common_subsequence_weight(item: np.ndarray, weights: np.ndarray, text: np.nd
     """The greatest total weight of words of the item that occur in the text in their order."""
     best = np.zeros(len(text) + 1)
     for word, weight in zip(item, weights):
-        best[1:] = np.maximum.accumulate(np.maximum(best[1:], (best[:-1] + weight) * (text == word)))
+        matched = (best[:-1] + weight) * (text == word)
+        best[1:] = np.maximum.accumulate(np.maximum(best[1:], matched))
     return float(best[-1])
 
 

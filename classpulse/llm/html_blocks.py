@@ -163,7 +163,7 @@ class _Page:
 
 def blocks_of(html: str) -> list[Block]:
     """The visible blocks in page order. Broken and cut-off markup is read as far as it goes."""
-    page, at = _Page(), int(html.startswith("﻿"))
+    page, at = _Page(), int(html.startswith("\ufeff"))
     while markup := _MARKUP.search(html, at):
         if markup.start() > at:
             page.text(html[at : markup.start()])

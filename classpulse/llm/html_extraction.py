@@ -9,7 +9,6 @@ say, and if the page marks its article, only that is read and its edges count as
 """
 
 from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa

@@ -53,8 +53,8 @@ def _forest(batch: pa.RecordBatch, pair_test: PairTest) -> pa.RecordBatch:
         pivots, ends = pivots[still_open] + 1, ends[still_open]
     roots = _first_rows(parts)
     moved = (given == np.arange(len(given))) & (roots != given)
-    groups = batch["group"].to_numpy()
-    return pa.record_batch({"group": groups[moved], "id": labels[moved], "to": labels[roots[moved]]})
+    groups = batch["group"].filter(moved)
+    return pa.record_batch({"group": groups, "id": labels[moved], "to": labels[roots[moved]]})
 
 
 def _link_tiles(rows: DataFrame, first: Column, payload: list[str], test: PairTest) -> DataFrame:

@@ -82,7 +82,7 @@ def _shingle_sets(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _minhash_samples(shingles: np.ndarray, starts: np.ndarray, count: int) -> np.ndarray:
-    """A row per set: its least element under each of `count` permutations, hashed with its place."""
+    """A row per set: its least element under each of `count` permutations, hashed apart."""
     seeds = mix(np.arange(1, count + 1, dtype=np.uint64) * ODD_CONSTANT)
     elements = shingles.astype(np.uint32)
     least = [np.minimum.reduceat(elements * odd, starts) for odd in seeds.astype(np.uint32) | 1]
@@ -240,7 +240,7 @@ def duplicate_groups(docs: DataFrame, rule: Similarity = Similarity()) -> DataFr
         roots = connected_components(links, workspace).toDF("id", "root")
 
         copied = distinct.where("copies > 1").select("digest", "id")
-        rows = look_up(prints.select("doc_id", "n_shingles", "digest"), copied, ["digest"], "doc_id")
+        rows = look_up(prints, copied, ["digest"], "doc_id")
         has_id = F.col("doc_id").isNotNull()
         rows = rows.withColumn("id", F.when(has_id, F.coalesce("id", "doc_id")))
         component = F.coalesce("root", "id")

@@ -87,7 +87,8 @@ def _described(mentions: DataFrame) -> DataFrame:
 
 
 def _pick(alphabet: Column, position: Column) -> Column:
-    return F.substr(alphabet, F.pmod(F.xxhash64("seed", position), F.length(alphabet)) + 1, F.lit(1))
+    choice = F.pmod(F.xxhash64("seed", position), F.length(alphabet))
+    return F.substr(alphabet, choice + 1, F.lit(1))
 
 
 def _scrambled(text: Column, alphabets: tuple[str, ...] = ALPHABETS) -> Column:
@@ -96,8 +97,9 @@ def _scrambled(text: Column, alphabets: tuple[str, ...] = ALPHABETS) -> Column:
 
     def replaced(character: Column, position: Column) -> Column:
         own = F.get(F.filter(F.lit(list(both_cases)), lambda line: line.contains(character)), 0)
-        other = F.when(character.rlike(r"\p{Ll}"), "aeiou").when(character.rlike(r"\p{Lu}"), "AEIOU")
-        return _pick(F.coalesce(own, other, character), position)
+        small = F.when(character.rlike(r"\p{Ll}"), "aeiou")
+        capital = F.when(character.rlike(r"\p{LC}"), "AEIOU")
+        return _pick(F.coalesce(own, small, capital, character), position)
 
     return F.array_join(F.transform(_characters(text), replaced), "")
 
@@ -182,8 +184,8 @@ def assign_surrogates(entities: DataFrame, key: str, workspace: Workspace) -> Da
     Apart from given names, which are swapped among themselves, none equals a real entity. Of
     entities that draw the same surrogate, the least gets it and the others draw again.
     """
-    is_given = F.col("kind") == "given_name"
-    assigned = entities.where(is_given).withColumn("surrogate", _given_name_swaps(key)[F.col("entity")])
+    is_given, swapped = F.col("kind") == "given_name", _given_name_swaps(key)[F.col("entity")]
+    assigned = entities.where(is_given).withColumn("surrogate", swapped)
     waiting = entities.where(~is_given)
     for draw in range(_MAX_DRAWS):
         taken = assigned.select("kind", "surrogate").union(entities.select(*_ENTITY))
@@ -225,7 +227,7 @@ def replace_personal_data(docs: DataFrame, key: str, kinds_column: str = "kinds"
     Texts of any length are searched whole. Repeated rows and null ids stay, equal texts come out
     equal, and no rows give no rows. Keep `key` secret, and the job's query plans with it.
     """
-    spark, text = docs.sparkSession, F.col("text")
+    spark, text, none = docs.sparkSession, F.col("text"), F.array().cast("array<string>")
     docs = docs.drop(kinds_column).withColumn("text", text.cast("string"))
     text_key = F.unhex(F.sha2(F.concat_ws(":", F.xxhash64("doc_id"), text), 256))
 
@@ -251,11 +253,11 @@ def replace_personal_data(docs: DataFrame, key: str, kinds_column: str = "kinds"
             .groupBy("text_key")
             .agg(F.sort_array(F.collect_list(replacement)).alias("new"))
         )
-        row = F.col("row").withField("text", _interleaved(F.col("gaps"), F.col("new.text")))
+        texts, kinds = (F.coalesce(f"new.{name}", none) for name in ("text", "kind"))
+        row = F.col("row").withField("text", _interleaved(F.col("gaps"), texts))
         changed = written(
-            affected.join(replacements.hint("merge"), "text_key")
-            .select(row.withField(f"`{kinds_column}`", F.col("new.kind")).alias("row"))
+            affected.join(replacements.hint("merge"), "text_key", "left")
+            .select(row.withField(f"`{kinds_column}`", kinds).alias("row"))
             .select("row.*")
         )
-    none = F.array().cast("array<string>")
     return docs.where(~_has_mention(text)).withColumn(kinds_column, none).union(changed)

@@ -174,7 +174,8 @@ def train(
             lists = pa.ListArray.from_arrays(offsets_of(sizes.sum(axis=1)), features)
             yield batch.drop_columns("text").append_column("features", lists)
 
-    table = texts.mapInArrow(featurise, "doc_id long, quality double, features array<int>").toArrow()
+    schema = "doc_id long, quality double, features array<int>"
+    table = texts.mapInArrow(featurise, schema).toArrow()
     order = np.argsort(table["doc_id"].to_numpy())
     rows = [features.values.to_numpy() for features in table["features"]]
     return fit([rows[i] for i in order], 2 * table["quality"].to_numpy()[order] - 1, cost)

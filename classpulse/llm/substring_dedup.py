@@ -159,7 +159,8 @@ def _cut(batch: pa.RecordBatch) -> pa.RecordBatch:
     removed = np.flatnonzero(_covered(len(words.starts), firsts, firsts + lengths))
     before = np.searchsorted(removed, words.offsets)
     next_starts = np.append(words.starts[1:], len(words.data))[removed]
-    starts, ends = words.starts[removed], np.minimum(next_starts, bounds[1:].repeat(np.diff(before)))
+    text_ends = bounds[1:].repeat(np.diff(before))
+    starts, ends = words.starts[removed], np.minimum(next_starts, text_ends)
     data = words.data[~_covered(len(words.data), starts, ends)]
     texts = binaries(data, bounds - offsets_of(ends - starts)[before]).view(pa.string())
     is_null = batch["text"].is_null().to_numpy(zero_copy_only=False)

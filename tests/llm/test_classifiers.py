@@ -61,7 +61,7 @@ def test_language_of_held_out_documents(spark, sample_dir, sample_docs):
 
 def ranked_grams(texts, size):
     words = [f" {word} " for text in texts for word in re.findall(r"[^\W\d_]+", text.lower())]
-    grams = (word[at : at + n] for word in words for n in (1, 2, 3) for at in range(len(word) - n + 1))
+    grams = (w[at : at + n] for w in words for n in (1, 2, 3) for at in range(len(w) - n + 1))
     counts = Counter(gram for gram in grams if gram != " ")
     return {gram: n for n, gram in enumerate(sorted(counts, key=lambda g: (-counts[g], g))[:size])}
 

@@ -22,10 +22,10 @@ LINKS = "<ul><li><a href=/a>Home</a><li><a href=/b>About us</a></ul>"
         (f"<div class='cookie-notice'>{LONG}</div><form>{LONG}</form><p>{LONG}", LONG),
         ("<header>Site</header><article><header><h1>A</h1></header><p>B</article>C", "A B"),
         (f"<article><p>A<div class=ad>Buy</div><p>B<h3>Related</h3>{LINKS}</article>", "A B"),
-        ("<main>a<b>b</b><br>c &amp;amp; &#233;&nbsp;\n d <a href=x>e</a></main>", "ab c &amp; é d e"),
+        ("<main>a<b>b</b><br>c &amp;amp; &#233;&nbsp;\n d <a href=x>e</a>", "ab c &amp; é d e"),
         ("<main><script>'</p>'</script><!-- <p>x --><p hidden>x</p>1 < 2<i title='>'>!", "1 < 2!"),
         ("<article><p>Cut off <a href='", "Cut off"),
-        (f"<article></div><![if x]>&#{'9' * 5000};", "�"),
+        (f"<article></div><![if x]>&#{'9' * 5000};", "\ufffd"),
         (LINKS, ""),
     ],
     ids=range(12),

@@ -30,7 +30,7 @@ def library_ids(name, texts):
 @pytest.fixture(scope="module")
 def hard_texts():
     draw = random.Random(1)
-    parts = [*"'''  \n\tstrevmldS1é!Σ\xa0", "the", "<|endoftext|>", "<|", "ing", "aa", "́"]
+    parts = [*"'''  \n\tstrevmldS1é!Σ\xa0", "the", "<|endoftext|>", "<|", "ing", "aa", "\u0301"]
     points = [*range(0x3400), *range(0x3400, 0xD800, 7), *range(0xE000, 0x20000, 3)]
     return [
         *(text or "" for text in ODD_TEXTS),
@@ -74,13 +74,13 @@ def test_queries_on_the_sample(spark, sample_dir, sample_docs):
     def digest(text):
         return hashlib.sha256(text.encode()).hexdigest()
 
-    texts, decoder = [doc["text"] for doc in sample_docs], library(WORDS)
+    texts, decode = [doc["text"] for doc in sample_docs], library(WORDS).decode
     assert set(queries.token_counts(spark, sample_dir).collect()) == {
         (doc["doc_id"], len(doc["text"].encode()), len(ids), len(ids) > 1024)
         for doc, ids in zip(sample_docs, library_ids(BYTES, texts))
     }
     assert set(queries.bpe_round_trip(spark, sample_dir).collect()) == {
-        (doc["doc_id"], len(ids), digest(" ".join(map(str, ids))), digest(decoder.decode(ids, False)))
+        (doc["doc_id"], len(ids), digest(" ".join(map(str, ids))), digest(decode(ids, False)))
         for doc, ids in zip(sample_docs, library_ids(WORDS, texts))
     }
 

@@ -11,9 +11,9 @@ ODD_TEXTS = [
     " \t\n\x0b\x0c\r ",
     "one",
     "It's  we'll 'Re they'd've ''s 'l 'r x'v  \n\n done ",
-    "ΟΔΟΣ İstanbul ǅ STRAẞE é Å ＡＢ",
-    "日本語のテキスト。👩‍👩‍👧 ٣٤ ½ 12345",
-    "a\x00b\x1c\x85c\xa0d e　f﻿",
+    "ΟΔΟΣ İstanbul ǅ STRAẞE e\u0301 \u212b ＡＢ",
+    "日本語のテキスト。👩\u200d👩\u200d👧 ٣٤ ½ 12345",
+    "a\x00b\x1c\x85c\xa0d\u2028e\u3000f\ufeff",
     "<|endoftext|>x <|endoftext|><|startoftext|> <|endof<|endoftext|> <|ENDOFTEXT|>  <|end",
 ]
 
