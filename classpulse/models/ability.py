@@ -1,195 +1,130 @@
 """Learners' ability and topics' difficulty, rated together with a Rasch model.
 
 A quiz is right with the chance 1 / (1 + exp(difficulty - ability)). The ratings minimise the
-negative log-likelihood plus half their sum of squares, which has exactly one minimum.
+negative log-likelihood plus half their sum of squares. That loss is 1-strongly convex, so no
+rating is further from the minimum than the gradient is long, which tells when to stop.
 
-Abilities always stay on the executors. If the topics are few enough to send to every task, each
-pass solves all learners exactly for the current difficulties, and L-BFGS moves the difficulties.
-Otherwise both sides take turns in Newton steps, made with joins.
+Learners and topics are the nodes of one graph, and Newton's method moves them all together. Its
+steps come from conjugate gradients, in which a product with the Hessian is one join and one
+aggregate. All vectors are tables; only a few sums per pass are collected.
 """
 
-import sys
-from collections import deque
-from collections.abc import Callable, Iterator
+import math
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from classpulse.operators.frames import labelled_union, union
+from classpulse.operators.frames import sums_per_key, union
 from classpulse.operators.learning import quizzes
-from classpulse.session import checkpointed, written
+from classpulse.session import Workspace, written
 
-# The helpers travel with their tasks, so executors don't need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+_TOLERANCE = 1.5e-3
 
-_TOLERANCE = 1e-4
-_REMEMBERED_STEPS = 20
 
+class _Point(NamedTuple):
+    """The loss around some ratings: each node's slope and curvature, and how nodes are coupled."""
 
-class _Fit(NamedTuple):
-    """The loss at some difficulties, with its slope and curvature along each of them."""
-
+    nodes: DataFrame
+    arcs: DataFrame
     loss: float
-    slope: np.ndarray
-    curvature: np.ndarray
-
-
-class _Learners:
-    """An Arrow batch of learners, each with the ability that is best for given difficulties."""
-
-    def __init__(self, batch: pa.RecordBatch, difficulties: np.ndarray):
-        cells = batch["cells"].flatten()
-        self.topic, self.quizzes, self.correct = (field.to_numpy() for field in cells.flatten())
-        self.learner = np.repeat(np.arange(len(batch)), batch["cells"].value_lengths())
-        self.ability = np.zeros(len(batch))
-        while True:
-            self.edge = self.ability[self.learner] - difficulties[self.topic]
-            chance = 0.5 + 0.5 * np.tanh(self.edge / 2)
-            self.surprise = self.correct - self.quizzes * chance
-            self.variance = self.quizzes * chance * (1 - chance)
-            self.curvature = np.bincount(self.learner, self.variance) + 1
-            step = (np.bincount(self.learner, self.surprise) - self.ability) / self.curvature
-            if np.all(np.abs(step) < _TOLERANCE**2):
-                break
-            # Shortened like this, a Newton step on a logistic loss never overshoots.
-            self.ability += np.sign(step) * np.log1p(np.abs(step))
-
-    def topic_sums(self) -> pa.RecordBatch:
-        """These learners' part of each topic's loss, slope and curvature."""
-        penalty = self.ability**2 / 2 / np.bincount(self.learner)
-        misfit = self.quizzes * np.logaddexp(0, self.edge) - self.correct * self.edge
-        terms = {
-            "loss": misfit + penalty[self.learner],
-            "slope": self.surprise,
-            "curvature": self.variance - self.variance**2 / self.curvature[self.learner],
-        }
-        topics, slot = np.unique(self.topic, return_inverse=True)
-        sums = {name: np.bincount(slot, values) for name, values in terms.items()}
-        return pa.record_batch({"number": topics, **sums})
-
-
-def _fit_at(learners: DataFrame, difficulties: np.ndarray) -> _Fit:
-    def topic_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_Learners(batch, difficulties).topic_sums() for batch in batches)
-
-    parts = learners.select("cells").mapInArrow(
-        topic_sums, "number bigint, loss double, slope double, curvature double"
-    )
-    sums = parts.groupBy("number").sum(*_Fit._fields).toArrow().sort_by("number")
-    loss, slope, curvature = (column.to_numpy() for column in sums.columns[1:])
-    return _Fit(loss.sum() + difficulties @ difficulties / 2, slope + difficulties, curvature + 1)
-
-
-def _minimise(fit_at: Callable[[np.ndarray], _Fit], topics: int, learners: int) -> np.ndarray:
-    """L-BFGS (Nocedal, 1980) with backtracking."""
-    difficulties = np.zeros(topics)
-    fit = fit_at(difficulties)
-    past: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_REMEMBERED_STEPS)
-    while True:
-        step, shares = -fit.slope, []
-        for moved, turned in reversed(past):
-            shares.append(moved @ step / (moved @ turned))
-            step = step - shares[-1] * turned
-        # Only the penalty resists a shift of all ratings, so that direction gets its own scale.
-        step = step / fit.curvature + step.sum() / (topics + learners)
-        for moved, turned in past:
-            step = step + (shares.pop() - turned @ step / (moved @ turned)) * moved
-        while np.abs(step).max() > _TOLERANCE:
-            trial = fit_at(difficulties + step)
-            if trial.loss < fit.loss or trial.slope @ step <= 0:
-                break
-            step = step / 2
-        else:
-            return difficulties + step
-        past.append((step, trial.slope - fit.slope))
-        difficulties, fit = difficulties + step, trial
-
-
-def _rate_with_shared_topics(cells: DataFrame, topics: DataFrame) -> tuple[DataFrame, DataFrame]:
-    names = topics.toArrow()
-    numbered = names.append_column("number", pa.array(np.arange(len(names))))
-    spark = cells.sparkSession
-    # A learner has at most one cell per topic, and the caller has checked the topics' size.
-    learners = checkpointed(
-        cells.join(F.broadcast(spark.createDataFrame(numbered).drop("quizzes")), "topic")
-        .groupBy("user_id")
-        .agg(
-            F.expr("sum(quizzes) AS quizzes"),
-            F.expr("collect_list(struct(number, quizzes, correct)) AS cells"),
-        )
+    steepness: float
+
+
+def _point_at(cells: DataFrame, rated: DataFrame, workspace: Workspace) -> _Point:
+    both_ways = """inline(array(
+        struct(learner AS node, topic AS other, surprise AS descent),
+        struct(topic AS node, learner AS other, -surprise AS descent)))"""
+    misfit = "quizzes * (greatest(edge, 0) + log1p(exp(-abs(edge)))) - correct * edge"
+    arcs = workspace.write(
+        cells.join(rated.toDF("learner", "ability"), "learner")
+        .join(rated.toDF("topic", "difficulty"), "topic")
+        .selectExpr("*", "ability - difficulty AS edge", "0.5 + 0.5 * tanh(edge / 2) AS chance")
+        .selectExpr("*", "correct - quizzes * chance AS surprise")
+        .selectExpr(both_ways, "quizzes * chance * (1 - chance) AS curvature", f"{misfit} AS loss")
     )
-    difficulties = _minimise(lambda at: _fit_at(learners, at), len(names), learners.count())
-
-    def rated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ability = pa.array(_Learners(batch, difficulties).ability)
-            yield batch.drop_columns("cells").append_column("rating", ability)
-
-    return (
-        learners.mapInArrow(rated, "user_id string, quizzes bigint, rating double"),
-        spark.createDataFrame(names.append_column("rating", pa.array(difficulties))),
+    # Both ends of a cell carry its loss, so the penalty is doubled too.
+    penalty = rated.selectExpr(
+        "*", "-rating AS descent", "1D AS curvature", "rating * rating AS loss"
     )
-
-
-def _newton_step(cells: DataFrame, moving: DataFrame, fixed: DataFrame, sign: int) -> DataFrame:
-    """One side's ratings after a step. `sign` is 1 if they raise the chance of a right answer."""
-    key, other_key = moving.columns[0], fixed.columns[0]
-    chance = f"(0.5 + 0.5 * tanh({sign} * (rating - other) / 2))"
-    slope = f"{sign} * sum(correct - quizzes * {chance}) - rating"
-    return written(
-        cells.join(fixed.selectExpr(other_key, "rating AS other"), other_key)
-        .join(moving.select(key, "rating"), key)
-        .groupBy(key, "rating")
-        .agg(
-            F.expr("sum(quizzes) AS quizzes"),
-            F.expr(f"({slope}) / (sum(quizzes * {chance} * (1 - {chance})) + 1) AS step"),
-        )
-        .selectExpr(key, "quizzes", "rating + sign(step) * log1p(abs(step)) AS rating", "step")
+    nodes, (loss, squares) = workspace.write_and_measure(
+        sums_per_key(union(penalty, arcs.drop("other")), "node"),
+        "sum(loss) / 2",
+        "sum(descent * descent)",
     )
+    return _Point(nodes, arcs, loss or 0, math.sqrt(squares or 0))
 
 
-def _rate_by_joins(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
-    learners = cells.selectExpr("user_id", "0D AS rating").distinct()
-    topics = cells.selectExpr("topic", "0D AS rating").distinct()
-    while True:
-        learners = _newton_step(cells, learners, topics, 1)
-        topics = _newton_step(cells, topics, learners, -1)
-        mean, step = union(learners, topics).selectExpr("avg(rating)", "max(abs(step))").first()
-        # Shifting all ratings changes no chance, and the penalty is least when their mean is 0.
-        centred = F.col("rating") - mean
-        learners, topics = (side.withColumn("rating", centred) for side in (learners, topics))
-        if step is None or step < _TOLERANCE:
-            return learners, topics
-
+def _newton_step(point: _Point, accuracy: float, workspace: Workspace) -> DataFrame:
+    """The nodes with a `step` that leaves a `descent` no longer than `accuracy` to second order.
 
-def ratings(events: DataFrame, shared_topic_bytes: int = 4 * 2**20) -> DataFrame:
-    """The `strength`, exp(rating), of every learner and topic with a quiz.
-
-    `shared_topic_bytes` is the greatest size at which the topics are sent to every task.
+    This form of the method needs one pass per iteration (Chronopoulos and Gear, 1989). Shifting
+    all ratings changes no chance and the penalty is least at a mean of 0, so steps keep that mean.
     """
-    cells = checkpointed(
-        quizzes(events)
-        .where("topic IS NOT NULL")
-        .drop("ts")
-        .distinct()
-        .groupBy("user_id", "topic")
-        .agg(F.expr("count(*) AS quizzes"), F.expr("count_if(is_correct) AS correct"))
-    )
-    topics = cells.groupBy("topic").agg(F.expr("sum(quizzes) AS quizzes"))
-    size = topics.selectExpr("sum(octet_length(topic) + 24)").first()[0]
-    if size and size <= shared_topic_bytes:
-        learners, topics = _rate_with_shared_topics(cells, topics)
-    else:
-        learners, topics = _rate_by_joins(cells)
-    shown = ("quizzes", "exp(rating) AS strength")
-    return labelled_union(
-        {
-            "learner": learners.selectExpr("user_id AS name", *shown),
-            "topic": topics.selectExpr("topic AS name", *shown),
-        },
-        "kind",
-    )
+    state = point.nodes.drop("loss").selectExpr("*", "0D AS step", "0D AS way", "0D AS bent_way")
+    spent: list[DataFrame] = []
+    last_gain, length = math.inf, 1.0
+    while True:
+        trial = state.selectExpr("node AS other", "descent / curvature AS trial")
+        pulls = point.arcs.join(trial, "other").selectExpr("node", "-curvature * trial AS bent")
+        state, (squares, gain, bend, shift) = workspace.write_and_measure(
+            sums_per_key(union(state.selectExpr("*", "descent AS bent"), pulls), "node"),
+            "sum(descent * descent)",
+            "sum(descent * descent / curvature)",
+            "sum(bent * descent / curvature) - pow(sum(descent / curvature), 2) / count(*)",
+            "avg(descent / curvature)",
+        )
+        workspace.drop(*spent)
+        spent, kept = [state], gain / last_gain
+        last_gain, length = gain, gain and gain / (bend - kept * gain / length)
+        way = F.expr("descent / curvature") - shift + kept * F.col("way")
+        bent_way = F.col("bent") - shift + kept * F.col("bent_way")
+        state = state.withColumns(
+            {
+                "way": way,
+                "bent_way": bent_way,
+                "step": F.col("step") + length * way,
+                "descent": F.col("descent") - length * bent_way,
+            }
+        ).drop("bent")
+        if squares <= accuracy**2:
+            return state
+
+
+def _minimise(cells: DataFrame, start: DataFrame, workspace: Workspace) -> DataFrame:
+    point = _point_at(cells, start, workspace)
+    first_steepness = point.steepness
+    while point.steepness > _TOLERANCE:
+        # Far from the minimum a rough step does as well as an exact one.
+        accuracy = min(0.3, point.steepness / first_steepness) * point.steepness
+        steps = _newton_step(point, max(accuracy, _TOLERANCE / 2), workspace)
+        before, share = point, 1.0
+        while point.loss >= before.loss and point.steepness > before.steepness / 2:
+            moved = (F.col("rating") + share * F.col("step")).alias("rating")
+            point, share = _point_at(cells, steps.select("node", moved), workspace), share / 2
+        workspace.drop(before.nodes, before.arcs)
+    return point.nodes
+
+
+def ratings(events: DataFrame) -> DataFrame:
+    """The `strength`, exp(rating), of every learner and topic with a quiz."""
+    with Workspace(events.sparkSession) as workspace:
+        cells = workspace.write(
+            quizzes(events)
+            .where("topic IS NOT NULL")
+            .drop("ts")
+            .distinct()
+            .groupBy(F.expr("'L' || user_id AS learner"), F.expr("'T' || topic AS topic"))
+            .agg(F.expr("count(*) AS quizzes"), F.expr("count_if(is_correct) AS correct"))
+        )
+        ends = cells.selectExpr("explode(array(learner, topic)) AS node", "quizzes")
+        nodes = workspace.write(sums_per_key(ends, "node"))
+        best = _minimise(cells, nodes.selectExpr("node", "0D AS rating"), workspace)
+        return written(
+            best.join(nodes, "node").selectExpr(
+                "IF(startswith(node, 'L'), 'learner', 'topic') AS kind",
+                "substring(node, 2) AS name",
+                "quizzes",
+                "exp(rating) AS strength",
+            )
+        )

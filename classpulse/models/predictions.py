@@ -49,9 +49,8 @@ def low_days(events: DataFrame, rules: FocusRules = FOCUS) -> Evaluated:
     )
     in_order = Window.partitionBy("user_id").orderBy("day")
     usual_events = F.lag("form_events").over(in_order)
-    rows = checkpointed(
-        _with_past_odds(days, "record", "user_id")
-        .select(
+    all_days = checkpointed(
+        _with_past_odds(days, "record", "user_id").select(
             "user_id",
             "day",
             F.expr(f"correct / events < {rules.low_accuracy}D AS is_low"),
@@ -59,9 +58,12 @@ def low_days(events: DataFrame, rules: FocusRules = FOCUS) -> Evaluated:
             log_odds(F.lag("form_correct").over(in_order), usual_events).alias("form"),
             F.log(usual_events).alias("volume"),
         )
-        .where("volume IS NOT NULL")
     )
+    rows = all_days.where("volume IS NOT NULL")
     model = fit_classifier(rows.where(F.col("day") < start), ["record", "form", "volume"], "is_low")
+    # A first day has no history to learn from, but it counts towards the share of low days.
+    low_share = all_days.where(F.col("day") < start).selectExpr("avg(int(is_low))").first()[0]
+    model = model if low_share is None else model._replace(base_rate=low_share)
     return evaluate(model, rows.where(F.col("day") >= start), "is_low", "user_id", "day")
 
 

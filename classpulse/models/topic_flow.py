@@ -1,23 +1,21 @@
 """PageRank over the moves that learners make from one topic to the next.
 
-Scores are the solution of weight = 1 + damping * inflow, scaled to sum to 1. The scaling takes
-care of topics that nobody leaves, and once no weight moves by more than the tolerance, every
-weight is within that share of its true value.
+Each step hands every topic's score on along its moves, and spreads what is left over all topics
+as a jump. Once no score moves by more than the tolerance times that jump, every score is within
+about that share of its true value.
 """
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classpulse.functions.times import seconds
-from classpulse.operators.frames import union
+from classpulse.operators.frames import sums_per_key, union
 from classpulse.operators.learning_reports import SESSION_GAP_SECONDS
 from classpulse.operators.sequences import Sequences
-from classpulse.session import checkpointed, written
+from classpulse.session import Workspace, written
 
-_TOLERANCE = 1e-5
+_TOLERANCE = 5e-5
+_STEPS_PER_WRITE = 6
 
 
 def _arrivals(events: DataFrame, gap_seconds: int) -> DataFrame:
@@ -33,56 +31,48 @@ def _arrivals(events: DataFrame, gap_seconds: int) -> DataFrame:
     )
 
 
-def _weights_in_memory(topics: DataFrame, links: DataFrame) -> DataFrame:
-    names, links = topics.select("topic").toArrow(), links.toArrow()
-    origin = pc.index_in(links["origin"], names["topic"]).to_numpy()
-    target = pc.index_in(links["topic"], names["topic"]).to_numpy()
-    pull = links["pull"].to_numpy()
-    previous, weights = np.zeros(len(names)), np.ones(len(names))
-    while np.any(weights - previous > _TOLERANCE):
-        previous, weights = weights, 1.0 + np.bincount(target, pull * weights[origin], len(names))
-    return topics.sparkSession.createDataFrame(names.append_column("weight", pa.array(weights)))
+def _scores(topics: DataFrame, links: DataFrame, damping: float, workspace: Workspace) -> DataFrame:
+    count, with_exits = topics.selectExpr("count(*)", "count_if(moves_out > 0)").first()
+    scores = topics.withColumn("score", F.lit(1 / max(count, 1)))
+    handed_on, spent = with_exits / max(count, 1), []
 
+    def inflow(given: DataFrame) -> DataFrame:
+        joined = links.join(given.selectExpr("topic AS origin", "score"), "origin")
+        return joined.selectExpr("topic", "pull * score AS score")
 
-def _weights_by_joins(topics: DataFrame, links: DataFrame) -> DataFrame:
-    weights = topics.selectExpr("topic", "1D AS weight", "0D AS previous")
-    while not weights.where(f"weight - previous > {_TOLERANCE}").isEmpty():
-        inflow = links.join(weights.selectExpr("topic AS origin", "weight"), "origin")
-        parts = union(
-            inflow.selectExpr("topic", "pull * weight AS weight"),
-            weights.selectExpr("topic", "1D AS weight", "weight AS previous"),
+    while count:
+        jump = (1 - damping * handed_on) / count
+        jumps = topics.select("topic", F.lit(jump).alias("score"))
+        for _ in range(_STEPS_PER_WRITE - 1):
+            scores = sums_per_key(jumps.union(inflow(scores)), "topic")
+        previous = scores.selectExpr("topic", "score AS previous")
+        scores, (moved, handed_on, total) = workspace.write_and_measure(
+            sums_per_key(union(topics, jumps, inflow(scores), previous), "topic"),
+            "max(abs(score - previous))",
+            "sum(IF(moves_out > 0, score, 0)) / sum(score)",
+            "sum(score)",
         )
-        sums = F.expr("sum(weight) AS weight"), F.expr("sum(previous) AS previous")
-        weights = written(parts.groupBy("topic").agg(*sums))
-    return weights
+        workspace.drop(*spent)
+        spent = [scores]
+        scores = scores.drop("previous").withColumn("score", F.col("score") / total)
+        if moved <= _TOLERANCE * jump:
+            break
+    return scores
 
 
 def topic_flow(
-    events: DataFrame,
-    damping: float = 0.85,
-    gap_seconds: int = SESSION_GAP_SECONDS,
-    small_graph_bytes: int = 32 * 2**20,
+    events: DataFrame, damping: float = 0.85, gap_seconds: int = SESSION_GAP_SECONDS
 ) -> DataFrame:
-    """Each topic's moves in and out, and the share of time that a wandering learner spends on it.
-
-    The events are reduced to a graph of topics on Spark. If that graph measures at most
-    `small_graph_bytes` it is solved in memory, and otherwise by repeated joins.
-    """
-    arrivals = checkpointed(_arrivals(events, gap_seconds))
-    moves = arrivals.where("origin IS NOT NULL")
-    ends = union(
-        arrivals.selectExpr("topic", "moves AS moves_in", "0L AS moves_out"),
-        moves.selectExpr("origin AS topic", "0L AS moves_in", "moves AS moves_out"),
-    )
-    sums = F.expr("sum(moves_in) AS moves_in"), F.expr("sum(moves_out) AS moves_out")
-    topics = ends.groupBy("topic").agg(*sums)
-    links = moves.join(topics.selectExpr("topic AS origin", "moves_out"), "origin").selectExpr(
-        "origin", "topic", f"{damping}D * moves / moves_out AS pull"
-    )
-    size = arrivals.selectExpr("sum(octet_length(concat_ws('', origin, topic)) + 16)").first()[0]
-    if (size or 0) <= small_graph_bytes:
-        weights = _weights_in_memory(topics, links)
-    else:
-        weights = _weights_by_joins(topics, checkpointed(links))
-    score = F.col("weight") / weights.agg(F.sum("weight")).scalar()
-    return topics.join(weights, "topic").select(*topics.columns, score.alias("score"))
+    """Each topic's moves in and out, and a wandering learner's share of time on it."""
+    with Workspace(events.sparkSession) as workspace:
+        arrivals = workspace.write(_arrivals(events, gap_seconds))
+        moves = arrivals.where("origin IS NOT NULL")
+        ends = union(
+            arrivals.selectExpr("topic", "moves AS moves_in", "0L AS moves_out"),
+            moves.selectExpr("origin AS topic", "0L AS moves_in", "moves AS moves_out"),
+        )
+        topics = workspace.write(sums_per_key(ends, "topic"))
+        links = moves.join(topics.selectExpr("topic AS origin", "moves_out"), "origin").selectExpr(
+            "origin", "topic", f"{damping}D * moves / moves_out AS pull"
+        )
+        return written(_scores(topics, workspace.write(links), damping, workspace))

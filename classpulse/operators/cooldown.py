@@ -2,8 +2,8 @@
 
 Whether an alert is sent depends on the last one that was, which no window function can express.
 Spark numbers and thins out each group's alerts, and a small numpy helper hops from one sent alert
-to the next. If a group is too large for one task, the days are walked in parallel: first from
-every alert with which a day could open, and then, once those are chained, from the right one.
+to the next. A group's days are walked in parallel: first from every alert with which a day could
+open, and then, once those are chained, from the right one.
 """
 
 import sys
@@ -96,9 +96,7 @@ def in_order(alerts: DataFrame) -> DataFrame:
     return Sequences(marked, list(GROUP), STORED_ORDER).numbered("place")
 
 
-def with_held_before(
-    alerts: DataFrame, last_sent: DataFrame, wait_seconds: int = 300, task_rows: int = 500_000
-) -> DataFrame:
+def with_held_before(alerts: DataFrame, last_sent: DataFrame, wait_seconds: int = 300) -> DataFrame:
     """Add `held_before`: null for a held alert, else the number held since the last sent one.
 
     An alert is sent if the wait is over, or if it is critical and the last sent one wasn't.
@@ -107,21 +105,16 @@ def with_held_before(
     if wait_seconds <= 0:
         raise ValueError("wait_seconds must be positive.")
     wait = wait_seconds * MICROS
-    by_day = not alerts.where(f"place > {task_rows}").isEmpty()
-    day = period_number("created_at", DAY_SECONDS) if by_day else F.expr("0L")
     # Of the alerts of one instant, only the first and the first critical one can be sent.
     candidates = (
-        alerts.withColumn("day", day)
+        alerts.withColumn("day", period_number("created_at", DAY_SECONDS))
         .groupBy(*GROUP, "day", "at", "critical")
         .agg(F.expr("min(place) AS place"))
     )
-    if by_day:
-        days = candidates.groupBy(*GROUP, "day")
-        openers = days.applyInArrow(lambda rows: _openers(wait, rows), ddl(_OPENER))
-        groups = openers.groupBy(*GROUP).cogroup(last_sent.groupBy(*GROUP))
-        seeds = groups.applyInArrow(lambda rows, earlier: _chain(wait, rows, earlier), ddl(_SEED))
-    else:
-        seeds = last_sent.withColumn("day", day)
+    days = candidates.groupBy(*GROUP, "day")
+    openers = days.applyInArrow(lambda rows: _openers(wait, rows), ddl(_OPENER))
+    groups = openers.groupBy(*GROUP).cogroup(last_sent.groupBy(*GROUP))
+    seeds = groups.applyInArrow(lambda rows, earlier: _chain(wait, rows, earlier), ddl(_SEED))
     sent = (
         union(candidates.selectExpr("*", "true AS undecided"), seeds)
         .groupBy(*GROUP, "day")

@@ -40,14 +40,14 @@ def labelled_union(frames: Mapping[str, DataFrame], column: str) -> DataFrame:
     return union(*(rows.select(F.lit(name).alias(column), "*") for name, rows in frames.items()))
 
 
-def shared(rows: DataFrame, unique_key: str) -> DataFrame:
+def shared(rows: DataFrame, spread_by: str) -> DataFrame:
     """Rows that are computed once for all branches of a plan, even in a stream, which can't cache.
 
     Spark reuses a shuffle that is the same in all branches. Packing the columns keeps it so,
     whichever of them a branch needs.
     """
-    packed = rows.selectExpr(unique_key, "array(struct(*)) AS packed")
-    return packed.repartition(unique_key).selectExpr("inline(packed)")
+    packed = rows.selectExpr(spread_by, "array(struct(*)) AS packed")
+    return packed.repartition(spread_by).selectExpr("inline(packed)")
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -57,6 +57,13 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) ->
     return left.join(right.withColumnsRenamed(renamed), F.expr(same), how).drop(*renamed.values())
 
 
+def sums_per_key(rows: DataFrame, *keys: str) -> DataFrame:
+    """One row per key, with the sum of every other column under that column's name."""
+    return rows.groupBy(*keys).agg(
+        *(F.expr(f"sum({name}) AS {name}") for name in rows.columns if name not in keys)
+    )
+
+
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Order, count: int) -> DataFrame:
     """Each key's first `count` rows, numbered in `rank`. Spark trims them before the shuffle."""
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))

@@ -59,6 +59,12 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """Into how many parts lasting state is split: the chosen shuffle partitions, else the cores."""
+    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(chosen or max(spark.sparkContext.defaultParallelism, 8))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without naming one."""
     context = spark.sparkContext
@@ -123,6 +129,11 @@ class Workspace:
         self._tables[table] = name
         return table
 
+    def write_and_measure(self, rows: DataFrame, *aggregates: str) -> tuple[DataFrame, tuple]:
+        """Like `write`, and also gives SQL aggregates of the rows, as the steps of a loop need."""
+        table = self.write(rows)
+        return table, tuple(table.selectExpr(*aggregates).collect()[0])
+
     def drop(self, *tables: DataFrame) -> None:
         """Free tables that came from `write` before the block ends."""
         for table in tables:

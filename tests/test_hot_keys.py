@@ -87,9 +87,8 @@ def test_smoothed_focus_follows_each_students_windows(spark, request, data):
 
 
 @pytest.mark.usefixtures("slicing")
-@pytest.mark.parametrize("task_rows", [10, 10_000])
 @pytest.mark.parametrize("wait", [300, 2 * DAY])
-def test_cooldown_carries_across_days_and_batches(spark, task_rows, wait):
+def test_cooldown_carries_across_days_and_batches(spark, wait):
     rng = random.Random(3)
     alerts = [
         insight(
@@ -106,7 +105,7 @@ def test_cooldown_carries_across_days_and_batches(spark, task_rows, wait):
     state, sent = empty_frame(spark, cooldown.LAST_SENT), []
     for batch in (in_time[:700], in_time[700:705], in_time[705:]):
         ordered = cooldown.in_order(frame(spark, "insights", batch))
-        decided = cooldown.with_held_before(ordered, state, wait, task_rows)
+        decided = cooldown.with_held_before(ordered, state, wait)
         sent += tuples(decided.where("held_before IS NOT NULL"), "insight_id", "held_before")
         state = spark.createDataFrame(cooldown.last_sent_after(decided, state).toArrow())
     assert sorted(sent) == sent_alerts(alerts, wait)

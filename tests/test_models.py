@@ -11,6 +11,7 @@ import pytest
 
 from classpulse.models.ability import ratings
 from classpulse.models.mastery import topic_mastery
+from classpulse.models.predictions import low_days
 from classpulse.models.segments import student_segments
 from classpulse.models.topic_flow import topic_flow
 from classpulse.plans.catalog import QUERIES
@@ -96,9 +97,9 @@ def test_topic_flow(spark, data_dir):
 
 
 @pytest.mark.usefixtures("slicing")
-def test_topic_flow_of_a_graph_too_large_for_memory(spark, awkward_dir):
+def test_topic_flow_with_hot_learners_and_another_damping(spark, awkward_dir):
     events = load(spark, awkward_dir, "activity_events")
-    result = topic_flow(events, damping=0.4, small_graph_bytes=0)
+    result = topic_flow(events, damping=0.4)
     check_topic_flow(result, read_input(awkward_dir, "activity_events"), 0.4)
 
 
@@ -123,9 +124,18 @@ def test_ratings(spark, data_dir):
     check_ratings(result, read_input(data_dir, "activity_events"))
 
 
-def test_ratings_with_too_many_topics_to_share(spark, awkward_dir):
-    result = ratings(load(spark, awkward_dir, "activity_events"), shared_topic_bytes=0)
-    check_ratings(result, read_input(awkward_dir, "activity_events"))
+@pytest.mark.parametrize("unrelated_topics", [0, 150_000])
+def test_ratings_of_learners_tied_to_a_topic_of_their_own(spark, unrelated_topics):
+    events = spark.range(200_000 + unrelated_topics).selectExpr(
+        "id AS seq",
+        "timestamp_seconds(id) AS ts",
+        "'quiz_result' AS event_type",
+        "string(IF(id < 200000, id % 2, id)) AS user_id",
+        "user_id AS topic",
+        "(id div 2 % 10 = 0) = (id % 2 = 1) AS is_correct",
+    )
+    strengths = tuples(ratings(events).where("name IN ('0', '1')"), "kind", "name", "strength")
+    assert [row[-1] for row in strengths] == pytest.approx([3, 1 / 3, 1 / 3, 3], rel=0.002)
 
 
 def test_ratings_of_flawless_hopeless_and_isolated_learners(spark):
@@ -157,6 +167,9 @@ def test_low_days(spark, data_dir, sample_dir):
     if data_dir == sample_dir:
         base_rate = np.mean([is_low for (_, day), is_low in low.items() if day < start])
         assert area_under_roc(rows, "is_low") >= 0.8
+        reported = low_days(load(spark, data_dir, "focus_events")).quality["baseline_squared_error"]
+        errors = [(row["is_low"] - base_rate) ** 2 for row in rows]
+        assert reported == pytest.approx(np.mean(errors))
         assert error_ratio(rows, "is_low", base_rate) <= 0.85
 
 
