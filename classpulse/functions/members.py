@@ -107,14 +107,17 @@ class Member:
 
     Every second parse stands in a branch of IF. Behind a mere AND, Spark would take one that
     occurs twice for a common subexpression and run it for all rows.
+
+    `number` also works on a field of any other struct of texts, given as SQL in `within`.
     """
 
     name: str
+    within: str = "members"
 
     @property
     def raw(self) -> str:
         """The member's text as Spark read it; null if it is absent or JSON null."""
-        return f"members.`{self.name}`"
+        return f"{self.within}.`{self.name}`"
 
     @property
     def present(self) -> str:

@@ -4,9 +4,10 @@ The `screen_*` functions keep every message and say in `reason` why it can't be
 job can quarantine it and go on.
 """
 
+import re
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classpulse import schemas
@@ -64,6 +65,12 @@ def malformed_answers(messages: DataFrame) -> DataFrame:
     return rejected(screen(messages.where(~plainly_valid())))
 
 
+def unwanted_answers(messages: DataFrame, unwanted: Column, reason: str) -> DataFrame:
+    """The `malformed_answers`, and with the given reason the other messages that are unwanted."""
+    doubtful = screen(messages.where(unwanted | ~plainly_valid()))
+    return rejected(doubtful.withColumn("reason", F.coalesce("reason", F.when(unwanted, reason))))
+
+
 def malformed_activity(messages: DataFrame) -> DataFrame:
     """The messages that give no action, with their reason. Only doubtful ones are parsed."""
     return rejected(screen_activity(messages.where(~plainly_valid("user_id"))))
@@ -100,7 +107,9 @@ def _cast(member: Member, data_type: str) -> str:
         return f"coalesce(from_json({member.raw}, '{data_type}'), {single})"
     if data_type.startswith("struct"):
         texts = f"from_json({member.raw}, '{data_type.replace('bigint', 'string')}')"
-        return f"try_cast({texts} AS {data_type})"
+        names = re.findall(r"(\w+):bigint", data_type)
+        counts = ", ".join(f"{Member(name, 'texts').number('bigint')} AS {name}" for name in names)
+        return f"transform(array({texts}), texts -> IF(texts IS NULL, NULL, struct({counts})))[0]"
     return member.number(data_type)
 
 

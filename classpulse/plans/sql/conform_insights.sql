@@ -22,9 +22,9 @@ SELECT seq AS insight_id, ts AS created_at, v ->> 'type' AS type, v ->> 'user_id
        coalesce((v ->> 'is_at_risk') IN ('true', 'yes', '1'), false) AS is_at_risk,
        coalesce(array_to_string(v ->> '$.reasons[*]', '|'), '') AS reasons,
        v ->> 'severity' AS severity, v ->> 'message' AS message,
-       try_cast(v ->> '$.distribution.high' AS BIGINT) AS high,
-       try_cast(v ->> '$.distribution.medium' AS BIGINT) AS medium,
-       try_cast(v ->> '$.distribution.low' AS BIGINT) AS low,
+       trunc(try_cast(v ->> '$.distribution.high' AS DOUBLE))::BIGINT AS high,
+       trunc(try_cast(v ->> '$.distribution.medium' AS DOUBLE))::BIGINT AS medium,
+       trunc(try_cast(v ->> '$.distribution.low' AS DOUBLE))::BIGINT AS low,
        v ->> 'section' AS section,
        trunc(try_cast(v ->> 'time_spent' AS DOUBLE))::BIGINT AS time_spent,
        trunc(try_cast(v ->> 'engagement_score' AS DOUBLE))::BIGINT AS engagement_score,

@@ -229,3 +229,9 @@ def test_encoded_results_parse_back_to_the_stored_values(spark, request, data):
         result = wanted[row["insight_id"]]
         assert json.loads(row["value"]) == result
         assert (row["type"], row["members"]) == (result["type"], ",".join(sorted(result)))
+
+
+def test_numeric_strings_in_a_distribution_become_numbers(spark):
+    values = ['{"distribution":{"high":3.0,"medium":"2.0","low":"1e1"}}', "{}"]
+    insights = messages.conform_insights(frame(spark, "result_messages", texts_as_messages(values)))
+    assert [row.distribution for row in insights.collect()] == [(3, 2, 10), None]
