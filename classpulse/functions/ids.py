@@ -22,6 +22,11 @@ def student_prefix() -> Column:
     )
 
 
+def classmates() -> Column:
+    """A text that the students of one section share, by which to store them together."""
+    return F.coalesce(student_prefix(), F.col("user_id"))
+
+
 def student_section() -> Column:
     """The id of the section that user_id names; null if it has no underscore."""
     return F.translate(student_prefix(), "_", "-")

@@ -47,6 +47,12 @@ class Folder:
         matches = self._files.globStatus(self._at(pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def subfolders(self, columns: list[str]) -> list[str]:
+        """The relative paths of the folders that a write partitioned by these columns made."""
+        matches = self._files.globStatus(self._at("/".join(f"{name}=*" for name in columns)))
+        paths = (match.getPath().toString().split("/") for match in matches or ())
+        return ["/".join(path[-len(columns) :]) for path in paths]
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._at(name))

@@ -8,23 +8,32 @@ write leaves no trace for readers, and a replayed micro-batch is recognised and
 import json
 import time
 import uuid
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classpulse.operators.frames import empty_frame, join_on, last_per_key, shaped
 from classpulse.schemas import Columns, ddl
-from classpulse.session import side_by_side
+from classpulse.session import default_settings, side_by_side, state_partitions
 from classpulse.sources.files import Folder
 
+# Partition folders, like "bucket=3". None stands for all.
+Parts = Collection[str] | None
+
 _WRITE = "write_id"
 _VERSIONS = "_versions"
 _ALL_ROWS = "true"
 
+# Opening a file costs more than filling a small one, so even few rows are worth many tasks.
+MANY_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+# A few hundred folders are listed sooner directly than by a Spark job.
+_DIRECT_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "512"}
+
 
 class Batch(NamedTuple):
     """Names one micro-batch of one streaming query, the same way after a restart."""
@@ -40,14 +49,17 @@ class Batch(NamedTuple):
 class _Version:
     """A table at one moment.
 
-    `writes` gives for each folder the SQL conditions of its rows that were since replaced, and
-    `batches` the last micro-batch of each streaming query.
+    For each write, `writes` gives the SQL conditions of its rows that were since replaced, and
+    `parts` those of its partition folders that still count. `batches` has the last micro-batch of
+    each streaming query.
     """
 
     columns: Columns | None
+    buckets: int
     number: int = 0
     replacements: int = 0
     writes: dict[str, list[str]] = field(default_factory=dict)
+    parts: dict[str, list[str]] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
 
     @property
@@ -62,16 +74,18 @@ class _Version:
     def includes(self, batch: Batch | None) -> bool:
         return batch is not None and self.batches.get(batch.query, -1) >= batch.number
 
-    def strike(self, condition: str, seen: "_Version") -> None:
-        """Take out the rows that meet a condition, but not those appended since `seen`."""
+    def strike(self, condition: str, parts: Parts, seen: "_Version") -> None:
+        """Take out rows that meet a condition, or whole parts, but none appended since `seen`."""
         if self.replacements != seen.replacements:
             raise RuntimeError("Another job replaced rows of this table in the meantime.")
         self.replacements += 1
         for write_id in seen.writes:
-            if condition == _ALL_ROWS:
-                del self.writes[write_id]
-            else:
+            if condition != _ALL_ROWS:
                 self.writes[write_id].append(condition)
+            elif parts is not None and (rest := sorted(set(self.parts[write_id]) - set(parts))):
+                self.parts[write_id] = rest
+            else:
+                del self.writes[write_id], self.parts[write_id]
 
 
 class Table:
@@ -99,6 +113,7 @@ class Table:
         self.columns = columns
         self.partition_by = list(partition_by)
         self._versions = Folder(spark, f"{self.path}/{_VERSIONS}")
+        self._new_buckets = state_partitions(spark)
         self._own_last_used: dict[str, float] = {}
 
     def exists(self) -> bool:
@@ -112,11 +127,15 @@ class Table:
     def create(self) -> None:
         """Record the columns of a new table, so that readers find it empty instead of missing."""
         if not self.exists():
-            self._try_commit(_Version(self.columns))
+            self._try_commit(self._current())
 
-    def read(self) -> DataFrame:
-        """The rows as they are now. Later changes don't affect the returned DataFrame."""
-        return self._rows(self._current())
+    def parts(self) -> Counter[str]:
+        """The table's partitions, each with the number of folders over which it is spread."""
+        return Counter(part for parts in self._current().parts.values() for part in parts)
+
+    def read(self, parts: Parts = None) -> DataFrame:
+        """The rows as they are now, which later changes don't affect. Only `parts` are listed."""
+        return self._rows(self._current(), parts)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows."""
@@ -126,15 +145,16 @@ class Table:
         """Put rows in the place of the stored ones that meet a SQL condition; by default, all."""
         self._change(self._current(), rows, where, batch)
 
-    def compact(self) -> None:
-        """Rewrite the table as a single folder, so that reads list and open fewer files."""
-        version = self._current()
-        self._change(version, self._rows(version), _ALL_ROWS, None)
+    def compact(self, parts: Parts = None) -> None:
+        """Rewrite each of the parts as one folder, so that reads list and open fewer files."""
+        if parts is None or parts:
+            version = self._current()
+            self._change(version, self._rows(version, parts), _ALL_ROWS, None, parts)
 
     def _current(self) -> _Version:
         newest = self._versions.last_match("*.json")
         if newest is None:
-            return _Version(self.columns)
+            return _Version(self.columns, self._new_buckets)
         return _Version(**json.loads(self._versions.read_text(newest)))
 
     def _try_commit(self, version: _Version) -> bool:
@@ -146,27 +166,39 @@ class Table:
             return False
         return True
 
-    def _scan(self, version: _Version) -> DataFrame:
+    def _scan(self, version: _Version, parts: Parts) -> DataFrame:
         if version.columns is None:
             raise FileNotFoundError(f"There is no table at {self.path}.")
         columns = {**version.columns, _WRITE: "string"}
-        if not version.writes:
+        folders = [
+            f"{self.path}/{_WRITE}={write_id}/{part}"
+            for write_id, own in version.parts.items()
+            for part in own
+            if parts is None or part in parts
+        ]
+        if not folders:
             return empty_frame(self.spark, columns)
         reader = self.spark.read.schema(ddl(columns)).option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/{_WRITE}={write_id}" for write_id in version.writes))
+        with default_settings(self.spark, _DIRECT_LISTING):
+            rows = reader.parquet(*folders)
         for condition in sorted(set().union(*version.writes.values())):
             struck = [write for write, replaced in version.writes.items() if condition in replaced]
             rows = rows.where(~F.col(_WRITE).isin(struck) | F.expr(f"({condition}) IS NOT TRUE"))
         return rows.selectExpr(*columns)
 
-    def _rows(self, version: _Version) -> DataFrame:
-        return self._scan(version).drop(_WRITE)
+    def _rows(self, version: _Version, parts: Parts) -> DataFrame:
+        return self._scan(version, parts).drop(_WRITE)
 
     def _save(self, rows: DataFrame, folder: str) -> None:
         rows.write.parquet(folder, partitionBy=self.partition_by)
 
     def _change(
-        self, seen: _Version, rows: DataFrame, replaces: str | None, batch: Batch | None
+        self,
+        seen: _Version,
+        rows: DataFrame,
+        replaces: str | None,
+        batch: Batch | None,
+        parts: Parts = None,
     ) -> None:
         if seen.includes(batch):
             return
@@ -174,14 +206,18 @@ class Table:
         write_id = f"{seen.number + 1:010}-{uuid.uuid4().hex[:8]}"
         folder = f"{_WRITE}={write_id}"
         self._save(shaped(rows, columns), f"{self.path}/{folder}")
+        saved = Folder(self.spark, f"{self.path}/{folder}")
+        new_parts = saved.subfolders(self.partition_by) if self.partition_by else [""]
         while True:
             version = self._current()
             before = version.paths
             if replaces:
-                version.strike(replaces, seen)
+                version.strike(replaces, parts, seen)
             if batch:
                 version.batches[batch.query] = batch.number
-            version.columns, version.writes[write_id] = columns, []
+            version.columns = columns
+            if new_parts:
+                version.writes[write_id], version.parts[write_id] = [], new_parts
             if self._try_commit(version):
                 break
         self._tidy(made=[folder, f"{_VERSIONS}/{version.file}"], used_until_now=before)
@@ -198,7 +234,10 @@ class KeyedTable(Table):
     """A table with one row per key and one writer, in which an upsert writes only changed rows.
 
     Among the rows of a key, the greatest by `newest_by` wins, and then the one written last.
-    The table compacts itself after `max_writes` upserts.
+
+    Rows lie in buckets by a hash of `locality`, an expression over the keys that defaults to the
+    first. A lookup lists and reads only the buckets that it needs, and a bucket is compacted on
+    its own after `max_writes` upserts. The first write fixes the number of buckets.
     """
 
     def __init__(
@@ -209,25 +248,38 @@ class KeyedTable(Table):
         keys: Sequence[str],
         newest_by: Sequence[str] = (),
         max_writes: int = 16,
+        locality: Column | None = None,
     ):
-        super().__init__(spark, path, columns)
+        super().__init__(spark, path, columns, ["bucket"])
         self.keys = list(keys)
         self.newest_by = list(newest_by)
         self.max_writes = max_writes
+        self._locality = F.col(self.keys[0]) if locality is None else locality
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The rows that agree with a row of `wanted` in those key columns that it has."""
-        return self._rows(self._current(), wanted)
+        version = self._current()
+        if not version.writes:
+            return self._rows(version, None)
+        touched = wanted.select(self._bucket(version)).distinct().collect()
+        return self._rows(version, {f"bucket={bucket}" for (bucket,) in touched}, wanted)
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Insert or update rows, of which there must be at most one per key."""
         self.append(rows, batch)
-        if len(self._current().writes) > self.max_writes:
-            self.compact()
+        self.compact({part for part, count in self.parts().items() if count > self.max_writes})
+
+    def _bucket(self, version: _Version) -> Column:
+        return F.pmod(F.xxhash64(self._locality), F.lit(version.buckets))
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        rows = rows.withColumn("bucket", self._bucket(self._current()))
+        with default_settings(self.spark, MANY_FOLDERS):
+            super()._save(rows.hint("rebalance", "bucket"), folder)
 
-    def _rows(self, version: _Version, wanted: DataFrame | None = None) -> DataFrame:
-        rows = self._scan(version)
-        if version.writes and wanted is not None:
+    def _rows(self, version: _Version, parts: Parts, wanted: DataFrame | None = None) -> DataFrame:
+        rows = self._scan(version, parts)
+        if wanted is not None:
             keys = [key for key in self.keys if key in wanted.columns]
             rows = join_on(rows, wanted.select(*keys).distinct(), keys, "semi")
         if len(version.writes) > 1:

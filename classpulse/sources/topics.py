@@ -19,6 +19,9 @@ from classpulse.sources.files import Folder
 
 _MAX_KAFKA_PARTITIONS = 100_000
 
+_STAMP = r'^\{"_seq":(-?\d+),"_ts":(-?\d+),?'
+_LINES_PER_FILE = 50_000
+
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -63,20 +66,35 @@ class FolderTopic:
 class JsonLinesTopic(FolderTopic):
     """Messages as plain JSON lines, for consumers outside Spark.
 
-    Only values are kept. On reading, ts is the time at which a message's file was written, and
-    seq is a hash that stays the same from one reading to the next.
+    A published object starts with two more members, _seq and _ts (microseconds since 1970), which
+    reading takes off again. Any other line gets the time at which its file was written, and a seq
+    that counts up from a hash of the file's name. To number its lines a task reads a file whole,
+    so other senders should keep their files to some tens of megabytes, as `publish` does.
     """
 
     def _load(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-        return reader.text(path).selectExpr(
-            "xxhash64(_metadata.file_name, value) AS seq",
-            "_metadata.file_modification_time AS ts",
-            "value",
+        def stamped(group: int) -> str:
+            return f"try_cast(regexp_extract(line, r'{_STAMP}', {group}) AS bigint)"
+
+        lines = reader.text(path, wholetext=True).selectExpr(
+            "shiftleft(shiftrightunsigned(xxhash64(_metadata.file_path), 26), 24) AS first_seq",
+            "_metadata.file_modification_time AS written_at",
+            r"posexplode(split(value, '\r?\n')) AS (number, line)",
+        )
+        return lines.where("line != ''").selectExpr(
+            f"coalesce({stamped(1)}, first_seq + number) AS seq",
+            f"coalesce(timestamp_micros({stamped(2)}), written_at) AS ts",
+            f"regexp_replace(line, r'{_STAMP}', '{{') AS value",
         )
 
     def _save(self, messages: DataFrame, path: str) -> None:
+        stamped = r"""concat('{"_seq":', seq, ',"_ts":', unix_micros(ts),
+                             IF(value RLIKE r'^\{\s*\}', '', ','), substring(value, 2))"""
+        line = f"coalesce(IF(startswith(value, '{{'), {stamped}, NULL), value)"
         # Valid JSON has line breaks only between tokens, where a space does as well.
-        messages.selectExpr(r"replace(replace(value, '\r', ' '), '\n', ' ')").write.text(path)
+        one_line = r"ltrim(replace(replace(value, '\r', ' '), '\n', ' '))"
+        lines = shaped(messages, MESSAGE).withColumn("value", F.expr(one_line)).selectExpr(line)
+        lines.write.option("maxRecordsPerFile", _LINES_PER_FILE).text(path)
 
 
 @dataclass(frozen=True)

@@ -1,12 +1,14 @@
 """Tables, snapshots, topics and the shared folder."""
 
 import re
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 
-from classpulse.session import default_settings, scratch_folder, shared_folder, written
+from classpulse.functions.ids import classmates
+from classpulse.session import Workspace, default_settings, scratch_folder, shared_folder, written
 from classpulse.sources.files import Folder
 from classpulse.sources.insight_table import InsightTable, read_insights
 from classpulse.sources.tables import Batch, KeyedTable, Snapshots, Table
@@ -170,3 +172,50 @@ def test_default_settings_yield_to_the_session_and_leave_no_trace(spark):
     with default_settings(spark, {chosen: "999", unset: "5"}):
         assert (spark.conf.get(chosen), spark.conf.get(unset)) == (before, "5")
     assert spark.conf.get(unset, None) is None
+
+
+def test_a_workspace_leaves_no_files(spark):
+    with Workspace(spark) as workspace:
+        folder = Folder(spark, workspace.write(spark.range(3)).inputFiles()[0].rsplit("/", 2)[0])
+        assert folder.exists()
+    assert not folder.exists()
+
+
+def test_one_sections_batch_reads_and_rewrites_only_its_bucket(spark, tmp_path):
+    path, columns = str(tmp_path), {"user_id": "string", "streak": "int"}
+    table = KeyedTable(spark, path, columns, ["user_id"], max_writes=2, locality=classmates())
+    students = spark.range(1_000_000).selectExpr("concat('IT_1_', id div 50, '_', id) AS user_id")
+    table.upsert(students)
+    section, before = students.where("user_id LIKE 'IT!_1!_7!_%' ESCAPE '!'"), table.read()
+    assert len(before.inputFiles()) >= len(table.parts()) > 1
+    touched = set(table.lookup(section).inputFiles())
+    assert len({path.split("/")[-2] for path in touched}) == 1
+    for streak in (1, 2):
+        table.upsert(section.selectExpr("user_id", f"{streak} AS streak"))
+    assert set(before.inputFiles()) - set(table.read().inputFiles()) == touched
+    assert tuples(table.read().groupBy("streak").count()) == [(None, 999_950), (2, 50)]
+
+
+def test_one_day_is_read_and_compacted_without_the_others(spark, tmp_path):
+    table = InsightTable(spark, str(tmp_path))
+    for number, day in enumerate([0, 0, *[1] * 17, 2, 2]):
+        rows = frame(spark, "insights", [insight(number, day * DAY, "STUDENT")])
+        table.append_batch(rows, Batch("store", number))
+    assert [count for _, count in sorted(table.parts().items())] == [2, 1, 2]
+    one_day = read_insights(spark, str(tmp_path), "STUDENT", date(2025, 1, 7), date(2025, 1, 7))
+    assert [path.split("/")[-2] for path in one_day.inputFiles()] == ["date=2025-01-07"]
+    assert tuples(table.read(), "insight_id") == [(number,) for number in range(21)]
+
+
+def test_json_lines_keep_order_and_time(spark, tmp_path):
+    topic = JsonLinesTopic(str(tmp_path / "topic"))
+    sent = texts_as_messages(["{}", "{ }", '{"a":1}', '{"a":1}', '{"_seq":9,"_ts":9}', '{"cut'])
+    topic.publish(frame(spark, "result_messages", sent))
+    assert tuples(topic.read(spark)) == [(m["seq"], m["seq"], m["value"]) for m in sent]
+
+
+def test_lines_of_other_senders_are_numbered_in_their_order(spark, tmp_path):
+    lines = ['{"correct":true}'] * 9 + ["ping", '{"correct":false}']
+    (tmp_path / "sent.jsonl").write_text("\r\n".join(lines) + "\n")
+    read = tuples(JsonLinesTopic(str(tmp_path)).read(spark), "seq", "value")
+    assert [value for _, value in read] == lines and len(dict(read)) == len(lines)
