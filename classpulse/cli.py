@@ -13,6 +13,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from classpulse.jobs import backfill, chains, intake, upkeep
+from classpulse.jobs.retention import Retention
+from classpulse.operators import lookups
 from classpulse.operators.focus import deduplicated_department_windows
 from classpulse.operators.insights import scan
 from classpulse.operators.learning import silences
@@ -30,7 +32,8 @@ from classpulse.sources.insight_table import InsightTable, read_insights
 from classpulse.sources.topics import ParsedTopic, topic_at
 from classpulse.streaming import views
 from classpulse.streaming.alerts import alert_cooldown_job, alert_students_job
-from classpulse.streaming.focus import focus_job, student_trend_job
+from classpulse.streaming.focus import cutover_job, focus_job, student_trend_job
+from classpulse.streaming.intake import intake_job
 from classpulse.streaming.job import StreamJob, StreamSettings, window_job
 from classpulse.streaming.learning import learning_job
 from classpulse.streaming.store import insight_store_job
@@ -83,6 +86,15 @@ _OPTIONS = {
     "departments": {"help": "Parquet table of the listed departments"},
     "data": {"help": "folder with the standard inputs"},
     "name": {"help": "ready-made query", "choices": sorted(QUERIES), "metavar": "NAME"},
+    "route": {"choices": list(lookups.ROUTES)},
+    "id": {"help": "the department, section, mentor or user to look up"},
+    "totals": {"help": "table for the daily totals of expired insights"},
+    "days": {"help": "whole days to keep before the newest", "type": int, "default": 7},
+    "date-by-window": {
+        "help": "date a result by the end of its window instead of its record time",
+        "action": "store_true",
+        "default": False,
+    },
     "job": {"choices": list(_WATCHES)},
     "view": {"choices": list(_VIEWS), "default": "newest"},
     "save": {"help": "new Parquet folder for the rows, instead of showing them", "default": None},
@@ -111,7 +123,8 @@ _OPTIONS = {
     "until": {"help": "ISO time, by default in UTC", "type": _moment, "default": None},
     "equal": {"metavar": "FIELD=VALUE", "nargs": "+", "type": _field_value, "default": ()},
 }
-_STREAM = ("source", "checkpoint", "mode", "batch-limit", "trigger-seconds")
+_RUNNING = ("checkpoint", "mode", "batch-limit", "trigger-seconds")
+_STREAM = ("source", *_RUNNING)
 _WINDOWED = (*_STREAM, "sink", "quarantine", "lateness-seconds", "wall-clock")
 _SELECTION = ("table", "equal", "since", "until")
 
@@ -145,6 +158,13 @@ def _run(job: StreamJob, mode: str) -> None:
             job.spark.streams.awaitAnyTermination()
 
 
+def _selected(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    equal = dict(args.equal)
+    dates = (moment and moment.astimezone(UTC).date() for moment in (args.since, args.until))
+    insights = read_insights(spark, args.table, equal.get("type"), *dates)
+    return scan(insights, equal, args.since, args.until)
+
+
 def _deliver(rows: DataFrame, folder: str | None) -> None:
     if folder:
         rows.write.parquet(folder)
@@ -171,11 +191,28 @@ def _learning(spark: SparkSession, args: argparse.Namespace) -> None:
     _run(learning_job(spark, source, args.sink, args.quarantine, _settings(args), rules), args.mode)
 
 
-@_command("store", *_STREAM, "table", "quarantine")
+@_command("store", *_STREAM, "table", "quarantine", "date-by-window")
 def _store(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append published results to the insight table."""
+    source, table, settings = topic_at(args.source, args.batch_limit), args.table, _settings(args)
+    job = insight_store_job(spark, source, table, args.quarantine, settings, args.date_by_window)
+    _run(job, args.mode)
+
+
+@_command("cutover", *_STREAM, "archive", "table", "quarantine", "lateness-seconds", "wall-clock")
+def _cutover(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the answer archive into the insight table, then continue from raw answers."""
+    archive, table = _read(spark, args.archive, "focus_events"), InsightTable(spark, args.table)
     source = topic_at(args.source, args.batch_limit)
-    _run(insight_store_job(spark, source, args.table, args.quarantine, _settings(args)), args.mode)
+    job, _ = cutover_job(archive, source, table, args.quarantine, _settings(args))
+    _run(job, args.mode)
+
+
+@_command("live-front-page", *_STREAM, "departments", "output")
+def _live_front_page(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep the dashboard's front page current from the published results."""
+    page = views.LiveFrontPage(spark, args.output, _read(spark, args.departments, "departments"))
+    _run(page.job(topic_at(args.source, args.batch_limit), _settings(args)), args.mode)
 
 
 @_command("live-views", *_STREAM, "view", "output")
@@ -201,6 +238,13 @@ def _intake(spark: SparkSession, args: argparse.Namespace) -> None:
     intake.publish_activity(requests, args.sink, args.quarantine)
 
 
+@_command("live-intake", *_RUNNING, "requests", "sink", "quarantine")
+def _live_intake(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Validate, stamp and publish posted activity as its files arrive."""
+    source = Dataset(args.requests, DATASETS["activity_requests"], args.batch_limit)
+    _run(intake_job(spark, source, args.sink, args.quarantine, _settings(args)), args.mode)
+
+
 @_command("backfill-focus", "archive", "table", "first", "last", "window-seconds")
 def _backfill_focus(spark: SparkSession, args: argparse.Namespace) -> None:
     """Recompute focus results from the answer archive."""
@@ -228,18 +272,32 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     upkeep.compact_insights(read_insights(spark, args.table), args.output)
 
 
+@_command("retain", "table", "output", "totals", "days")
+def _retain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy the recent and the still shown insights, and fold the rest into daily totals."""
+    if args.output.rstrip("/") == args.table.rstrip("/"):
+        raise ValueError("The kept insights need a table of their own.")
+    Retention(spark, args.output, args.totals).apply(read_insights(spark, args.table), args.days)
+
+
+@_command("lookup", "table", "route", "id")
+def _lookup(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print what the dashboard shows for one id, as one JSON object per line."""
+    found = lookups.look_up(read_insights(spark, args.table), args.route, args.id).orderBy("rank")
+    for (line,) in found.selectExpr("to_json(struct(*), map('timeZone', 'UTC'))").toLocalIterator():
+        print(line)
+
+
 @_command("scan", *_SELECTION, "save")
 def _scan(spark: SparkSession, args: argparse.Namespace) -> None:
     """Select insights by field values and time."""
-    insights = read_insights(spark, args.table)
-    _deliver(scan(insights, dict(args.equal), args.since, args.until), args.save)
+    _deliver(_selected(spark, args), args.save)
 
 
 @_command("replay", *_SELECTION, "sink")
 def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish selected insights again as JSON."""
-    insights = read_insights(spark, args.table)
-    upkeep.replay_insights(scan(insights, dict(args.equal), args.since, args.until), args.sink)
+    upkeep.replay_insights(_selected(spark, args), args.sink)
 
 
 @_command("focus-chain", "source", "output")

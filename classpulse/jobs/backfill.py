@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classpulse import schemas
-from classpulse.functions.times import utc_day
+from classpulse.functions.times import DAY_SECONDS, MICROS, utc_day
 from classpulse.operators import focus, learning
 from classpulse.operators.frames import union
 from classpulse.operators.results import as_insights
 from classpulse.rules import FOCUS, LEARNING, FocusRules, LearningRules
-from classpulse.session import cached
+from classpulse.session import Workspace, cached
 from classpulse.sources.insight_table import InsightTable
 from classpulse.sources.tables import Table
 
+_AT_MIDNIGHT = f"unix_micros(created_at) % {DAY_SECONDS * MICROS} = 0"
+
 
 def _dates(rows: DataFrame, column: str) -> list[date]:
     return sorted(day for (day,) in rows.select(utc_day(column)).distinct().collect())
@@ -25,6 +27,34 @@ def _folders(types: tuple[str, ...], dates: list[date]) -> str:
     return f"result_type IN {types} AND date IN ({listed})"
 
 
+def load_tallies(
+    tallies: DataFrame,
+    table: InsightTable,
+    first: date | None = None,
+    last: date | None = None,
+    rules: FocusRules = FOCUS,
+) -> None:
+    """Replace the focus results of the dates on which the windows of written tallies end.
+
+    A window that ends at midnight holds answers of the day before. So a date's first instant and
+    the rest of it are replaced separately, each only if the tallies have a window there.
+    """
+    ends = tallies.selectExpr("window.end AS created_at")
+    covered = ends.select(F.expr(_AT_MIDNIGHT), utc_day("created_at")).distinct().collect()
+    dates: dict[bool, list[date]] = {}
+    for at_midnight, day in sorted(covered):
+        if (first or day) <= day <= (last or day):
+            dates.setdefault(at_midnight, []).append(day)
+    if dates:
+        own = (
+            f"{_folders(schemas.FOCUS_TYPES, days)} AND ({_AT_MIDNIGHT}) = {at_midnight}"
+            for at_midnight, days in dates.items()
+        )
+        results = as_insights(focus.tallied_results(tallies, rules))
+        wanted = utc_day("created_at").isin([day for days in dates.values() for day in days])
+        table.replace(results.where(wanted), where=" OR ".join(own))
+
+
 def backfill_focus(
     events: DataFrame,
     table: InsightTable,
@@ -39,14 +69,9 @@ def backfill_focus(
     """
     if last:
         events = events.where(F.col("ts") < datetime.combine(last + timedelta(days=1), time(), UTC))
-    covered = _dates(focus.window_tallies(events, rules), "window.end")
-    dates = [day for day in covered if (first or day) <= day <= (last or day)]
-    if dates:
-        results = as_insights(focus.focus_insights(events, rules))
-        table.replace(
-            results.where(utc_day("created_at").between(dates[0], dates[-1])),
-            where=_folders(schemas.FOCUS_TYPES, dates),
-        )
+    with Workspace(events.sparkSession) as workspace:
+        tallies = workspace.write(focus.finest_tallies(events, rules))
+        load_tallies(tallies, table, first, last, rules)
 
 
 def backfill_learning(

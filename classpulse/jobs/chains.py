@@ -1,7 +1,8 @@
 """The two chains from raw input to what people see, each as one job over a complete input.
 
 All stages keep their topics, tables and checkpoints in one folder. Run again on the same folder,
-a chain continues where it was stopped and adds nothing twice.
+a chain continues where it was stopped and adds nothing twice. The focus chain closes all windows
+for good, so it fails if its input has grown since it finished.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -1,6 +1,7 @@
 """Turning posted activity into trusted events."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from classpulse.operators.messages import stamp_requests
 from classpulse.schemas import ACTIVITY_REQUEST
@@ -8,19 +9,34 @@ from classpulse.session import cached
 from classpulse.sources.tables import Table
 from classpulse.sources.topics import FolderTopic, Topic
 
+REJECTED_REQUEST = {**ACTIVITY_REQUEST, "outcome": "string"}
+
+
+def published_events(stamped: DataFrame) -> DataFrame:
+    """The valid ones of stamped requests, as messages that keep their order and receive time."""
+    valid = stamped.where("outcome = 'published'")
+    return valid.selectExpr("request_id AS seq", "received_at AS ts", "value")
+
+
+def rejected_requests(stamped: DataFrame) -> DataFrame:
+    """The other stamped requests, with their outcome."""
+    return stamped.where("outcome != 'published'").select(*REJECTED_REQUEST)
+
 
 def publish_activity(requests: DataFrame, sink: Topic, quarantine: str) -> None:
     """Publish valid requests as stamped events, and append the others to the quarantine table.
 
-    In a Parquet topic a message's seq is its request_id, so a second run skips the requests that
-    are already there. Other topics don't keep seq and receive them again.
+    In a folder topic a message's seq is its request_id, so a second run skips the requests that
+    are already there, and of Parquet reads only their range of ids. A broker gets them again.
     """
     spark = requests.sparkSession
-    rejects = Table(spark, quarantine, {**ACTIVITY_REQUEST, "outcome": "string"})
+    rejects = Table(spark, quarantine, REJECTED_REQUEST)
     handled = rejects.read().select("request_id")
     if isinstance(sink, FolderTopic):
         handled = handled.union(sink.read(spark).select("seq"))
+    if handled.inputFiles():
+        id_range = requests.selectExpr("min(request_id)", "max(request_id)").first()
+        handled = handled.where(F.col("request_id").between(*map(F.lit, id_range)))
     with cached(stamp_requests(requests.join(handled, "request_id", "anti"))) as stamped:
-        events = stamped.where("outcome = 'published'")
-        sink.publish(events.selectExpr("request_id AS seq", "received_at AS ts", "value"))
-        rejects.append(stamped.where("outcome != 'published'"))
+        sink.publish(published_events(stamped))
+        rejects.append(rejected_requests(stamped))

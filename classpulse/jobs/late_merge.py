@@ -1,12 +1,16 @@
 """Keeping stored student results right when answers arrive after their window has closed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classpulse import schemas
+from classpulse.functions import ids
 from classpulse.functions.times import MICROS, event_window
 from classpulse.operators import focus
 from classpulse.operators.audits import with_delay
+from classpulse.operators.frames import EPOCH
 from classpulse.rules import FOCUS, FocusRules
 from classpulse.session import checkpointed
 from classpulse.sources.tables import KeyedTable
@@ -24,12 +28,19 @@ def late_answers(
     return delays.where(f"delay >= {lateness_seconds * MICROS}").select("seq", "ts", "user_id")
 
 
+def _within(windows: DataFrame) -> Column:
+    """A condition on ts that spans all the windows and that a scan can skip data by."""
+    bounds = windows.selectExpr("unix_micros(min(window.start))", "unix_micros(max(window.end))")
+    start, end = (EPOCH + timedelta(microseconds=micros or 0) for micros in bounds.first())
+    return (F.col("ts") >= start) & (F.col("ts") < end)
+
+
 class StudentResults(KeyedTable):
     """A stored table of student results, with one row per student and window."""
 
     def __init__(self, spark: SparkSession, path: str, rules: FocusRules = FOCUS):
         columns = schemas.pick(schemas.STORED_INSIGHT, *_KEY, *_MEASURES)
-        super().__init__(spark, path, columns, _KEY)
+        super().__init__(spark, path, columns, _KEY, locality=ids.classmates())
         self.rules = rules
 
     def load(self, events: DataFrame) -> None:
@@ -45,8 +56,9 @@ class StudentResults(KeyedTable):
         """
         late = late.fillna(schemas.pick(schemas.FOCUS_DEFAULTS, "user_id"))
         stale = late.select("user_id", event_window(self.rules.window_seconds)).distinct()
-        totals = focus.add_up(focus.window_tallies(archive, self.rules), *stale.columns)
-        recounted = focus.scored_students(totals.join(stale, stale.columns, "semi"), self.rules)
+        answers = focus.window_tallies(archive.where(_within(stale)), self.rules)
+        totals = focus.add_up(answers.join(stale, stale.columns, "semi"), *stale.columns)
+        recounted = focus.scored_students(totals, self.rules)
 
         before = self.lookup(late).withColumnsRenamed({name: f"old_{name}" for name in _MEASURES})
         windows = before.join(recounted, _KEY, "full").withColumns(

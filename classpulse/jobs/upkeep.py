@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from classpulse.functions.scores import status_label
 from classpulse.operators import dashboard
 from classpulse.operators.frames import latest_time
-from classpulse.operators.insights import scan, without_redeliveries
+from classpulse.operators.insights import global_kpis, scan, without_redeliveries
 from classpulse.operators.results import encode
+from classpulse.session import Workspace
 from classpulse.sources.insight_table import InsightTable
 from classpulse.sources.tables import Snapshots
 from classpulse.sources.topics import Topic
@@ -20,16 +21,18 @@ def refresh_dashboard(
     """Publish all of the dashboard's views as one snapshot, by default as of the newest insight."""
     as_of = as_of or latest_time(insights, "created_at")
     known = scan(insights, until=as_of)
-    rosters = dashboard.section_rosters(known)
     snapshots = Snapshots(insights.sparkSession, output)
-    snapshots.publish(
-        {
-            "front_page": dashboard.front_page(insights, departments, as_of),
-            "section_heatmaps": dashboard.section_heatmap(known),
-            "section_rosters": rosters.withColumn("status_label", status_label()),
-            "mentor_alert_histories": dashboard.mentor_alert_history(known),
-        }
-    )
+    with Workspace(insights.sparkSession) as workspace:
+        current = workspace.write(dashboard.current_rows(known))
+        rosters = dashboard.section_rosters(current)
+        snapshots.publish(
+            {
+                "front_page": dashboard.front_page(global_kpis(known, as_of), current, departments),
+                "section_heatmaps": dashboard.section_heatmap(current),
+                "section_rosters": rosters.withColumn("status_label", status_label()),
+                "mentor_alert_histories": dashboard.mentor_alert_history(current),
+            }
+        )
     return snapshots
 
 

@@ -1,13 +1,16 @@
-"""Checks on the event archives: ids that contradict their class, and events that come late."""
+"""Checks on stored data: ids that contradict their class, late events and lost results."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from classpulse import schemas
+from classpulse.functions import ids, scores
 from classpulse.functions.times import MICROS, period_number
 from classpulse.operators.focus import SECTION_KEYS
 from classpulse.operators.sequences import Sequences
+from classpulse.rules import FOCUS, FocusRules
 
 LATENESS_CHOICES = (0, 5, 30, 300, 3600, 86400)
 
@@ -71,3 +74,44 @@ def lateness_losses(
         for wait in choices
     )
     return windows.selectExpr(f"array({losses}) AS losses").selectExpr("inline(losses)")
+
+
+def lost_results(insights: DataFrame, rules: FocusRules = FOCUS) -> DataFrame:
+    """The focus results that stored ones of the same window imply, but that were never stored.
+
+    A student's result or an alert implies the section's, and that the department's and perhaps an
+    alert. Each row names itself and what it implies, so one aggregate finds what is missing.
+    """
+    is_student, is_section, is_department, is_alert = (
+        F.col("type") == result_type for result_type in schemas.FOCUS_TYPES
+    )
+    named = F.regexp_extract_all("message", F.lit(r"(?s)\ASection (.*) focus index is "))
+    alerted = F.when(is_alert, F.coalesce("section", F.get(named, 0)))
+
+    def mention(result_type: str, entity: Column, is_stored: bool = False) -> Column:
+        fields = {"type": F.lit(result_type), "entity_id": entity, "is_stored": F.lit(is_stored)}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    section, department = F.col("section_id"), F.col("department")
+    mentions = F.array(
+        mention(schemas.SECTION, F.when(is_section, section), is_stored=True),
+        mention(schemas.DEPARTMENT, F.when(is_department, department), is_stored=True),
+        mention(schemas.MENTOR_ALERT, alerted, is_stored=True),
+        mention(schemas.SECTION, F.when(is_student, ids.student_section()).otherwise(alerted)),
+        mention(schemas.DEPARTMENT, F.when(is_section, department)),
+        mention(schemas.MENTOR_ALERT, F.when(is_section & scores.needs_alert(rules), section)),
+    )
+    length = rules.window_seconds
+    window_end = F.timestamp_seconds(period_number("created_at", length) * length)
+    return (
+        insights.select("insight_id", window_end.alias("window_end"), F.inline(mentions))
+        .where("entity_id IS NOT NULL")
+        .groupBy("type", "entity_id", "window_end")
+        .agg(
+            F.expr("count(*) AS witnesses"),
+            F.expr("min(insight_id) AS first_witness"),
+            F.expr("bool_or(is_stored) AS is_stored"),
+        )
+        .where("NOT is_stored")
+        .drop("is_stored")
+    )

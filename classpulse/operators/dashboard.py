@@ -1,11 +1,9 @@
 """The dashboard's views of the stored results, for all students, sections and mentors at once.
 
-To get the view of one department or mentor, filter the result on that column: Spark pushes the
-filter down to the scan. Every order ends in an id, so ties always fall the same way.
+`lookups` has the same views for a single id. Every order ends in an id, so ties always fall the
+same way.
 """
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,13 +11,19 @@ from classpulse import schemas
 from classpulse.functions import ids
 from classpulse.functions.scores import nearest_whole
 from classpulse.operators.frames import last_per_key, shaped, top, top_per_key, union
-from classpulse.operators.insights import global_kpis, newest, of_type, scan
+from classpulse.operators.insights import newest, newest_per_entity, of_type
 from classpulse.operators.sequences import Sequences
+from classpulse.session import checkpointed
+
+SECTIONS_SHOWN = 10
+MENTOR_ALERTS_SHOWN = 20
+USER_ORDER = ("created_at", "type", "insight_id")
 
 _FRONT_PAGE = {"panel": "string", "place": "bigint", "label": "string", "amount": "double"}
 
 
-def _newest_first(tie_breaker: str) -> list[Column]:
+def newest_first(tie_breaker: str) -> list[Column]:
+    """The order of feeds of results."""
     return [F.desc("created_at"), F.asc_nulls_last(tie_breaker), F.desc("insight_id")]
 
 
@@ -53,28 +57,28 @@ def latest_user_insights(insights: DataFrame) -> DataFrame:
     rows = insights.where("user_id IS NOT NULL").selectExpr(
         "user_id", "insight_id", "created_at", "type", *shown
     )
-    return last_per_key(rows, ["user_id"], ["created_at", "type", "insight_id"])
+    return last_per_key(rows, ["user_id"], USER_ORDER)
 
 
-def recent_section_insights(insights: DataFrame, count: int = 10) -> DataFrame:
+def recent_section_insights(insights: DataFrame, count: int = SECTIONS_SHOWN) -> DataFrame:
     """Each department's newest section results. A section can appear several times."""
     sections = of_type(insights, schemas.SECTION, "department")
     shown = ("insight_id", "created_at", "section_id", "mentor_id", "focus_index", "trend")
-    ranked = top_per_key(sections, ["department"], _newest_first("section_id"), count)
+    ranked = top_per_key(sections, ["department"], newest_first("section_id"), count)
     return ranked.selectExpr("department", "rank", *shown)
 
 
-def mentor_alert_history(insights: DataFrame, count: int = 20) -> DataFrame:
+def mentor_alert_history(insights: DataFrame, count: int = MENTOR_ALERTS_SHOWN) -> DataFrame:
     """Each mentor's newest alerts."""
     alerts = of_type(insights, schemas.MENTOR_ALERT, "mentor_id")
-    return top_per_key(alerts, ["mentor_id"], _newest_first("section"), count).selectExpr(
+    return top_per_key(alerts, ["mentor_id"], newest_first("section"), count).selectExpr(
         "mentor_id", "rank", "insight_id", "created_at", "section", "severity", "message"
     )
 
 
 def recent_alerts(insights: DataFrame, count: int = 10) -> DataFrame:
     """The newest mentor alerts of the whole college, with all their columns."""
-    return top(of_type(insights, schemas.MENTOR_ALERT), _newest_first("section"), count)
+    return top(of_type(insights, schemas.MENTOR_ALERT), newest_first("section"), count)
 
 
 def section_rosters(
@@ -93,7 +97,7 @@ def section_rosters(
         prefix = ids.section_prefix(section)
         wanted = user_id.contains(prefix) if anywhere else user_id.startswith(prefix)
     students = latest_students(insights.where(wanted)).withColumn("section_id", section)
-    ranked = Sequences(students, ["section_id"], best_first()).numbered("rank", "int")
+    ranked = Sequences(checkpointed(students), ["section_id"], best_first()).numbered("rank", "int")
     return ranked.selectExpr(
         "user_id", "section_id", "rank", "focus_score", "status", "accuracy", "is_at_risk", "trend"
     )
@@ -133,7 +137,8 @@ def section_heatmap(insights: DataFrame) -> DataFrame:
         "focus_percent", nearest_whole(F.col("focus_index") * 100)
     )
     shown = ("created_at", "mentor_id", "focus_percent", "trend", "reasons", "distribution")
-    ranked = Sequences(sections, ["department"], ["section_id"]).numbered("rank", "int")
+    in_order = Sequences(checkpointed(sections), ["department"], ["section_id"])
+    ranked = in_order.numbered("rank", "int")
     return ranked.selectExpr("section_id", "department", "rank", *shown)
 
 
@@ -164,17 +169,26 @@ def department_overview(departments: DataFrame, insights: DataFrame) -> DataFram
     )
 
 
-def front_page(insights: DataFrame, departments: DataFrame, as_of: datetime | None) -> DataFrame:
-    """The entries of the front page's four panels, as they stood at `as_of`."""
-    insights = scan(insights, until=as_of)
+def current_rows(insights: DataFrame) -> DataFrame:
+    """The few insights from which rosters, heatmaps, rankings and alert feeds can all be built."""
+    kinds = (schemas.STUDENT, schemas.SECTION, schemas.DEPARTMENT)
+    alerts = of_type(insights, schemas.MENTOR_ALERT)
+    return union(
+        newest_per_entity(insights.where(F.col("type").isin(*kinds))),
+        top_per_key(alerts, ["mentor_id"], newest_first("section"), MENTOR_ALERTS_SHOWN),
+    ).select(*schemas.INSIGHT)
+
+
+def front_page(kpis: DataFrame, insights: DataFrame, departments: DataFrame) -> DataFrame:
+    """The entries of the front page's four panels, from the figures and the newest results."""
+    kpis = checkpointed(kpis)
 
     def panel(name: str, rows: DataFrame, place: str, label: str, amount: str) -> DataFrame:
         entries = rows.selectExpr(f"'{name}'", place, label, amount).toDF(*_FRONT_PAGE)
         return shaped(entries, _FRONT_PAGE)
 
     figures = (
-        global_kpis(insights, as_of)
-        .withColumn("global_focus_index", nearest_whole(F.col("global_focus_index")))
+        kpis.withColumn("global_focus_index", nearest_whole(F.col("global_focus_index")))
         .selectExpr(
             """stack(3, 1, 'total_active', total_active,
                         2, 'global_focus_index', global_focus_index,
@@ -188,4 +202,4 @@ def front_page(insights: DataFrame, departments: DataFrame, as_of: datetime | No
         panel("departments", overview, "list_order", "department", "focus_index"),
         panel("leaders", leaderboard(insights), "rank", "user_id", "focus_score"),
         panel("alerts", recent_alerts(insights), "rank", "message", "NULL"),
-    ).withColumn("as_of", F.lit(as_of).cast("timestamp"))
+    ).withColumn("as_of", kpis.select("as_of").scalar())

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from classpulse import schemas
 from classpulse.functions import ids, scores
 from classpulse.functions.times import WINDOW_BOUNDS, event_order, event_window
-from classpulse.operators.frames import union
+from classpulse.operators.frames import shared, union
 from classpulse.operators.results import as_results, own_members
 from classpulse.rules import FOCUS, FocusRules
 
@@ -49,6 +49,11 @@ def add_up(tallies: DataFrame, *keys: Column | str) -> DataFrame:
     )
 
 
+def finest_tallies(events: DataFrame, rules: FocusRules = FOCUS) -> DataFrame:
+    """Tallies fine enough for students, sections and departments, so answers are read once."""
+    return add_up(window_tallies(events, rules), "window", "user_id", *SECTION_KEYS, "mentor_id")
+
+
 def scored_students(totals: DataFrame, rules: FocusRules = FOCUS) -> DataFrame:
     """Accuracy, focus score and status, from one tally per student and window."""
     return (
@@ -233,8 +238,13 @@ def focus_results(
     )
 
 
+def tallied_results(tallies: DataFrame, rules: FocusRules = FOCUS) -> DataFrame:
+    """From `finest_tallies` to all four types of focus result."""
+    students = with_student_trend(student_windows(tallies, rules), rules)
+    sections = with_section_trend(section_windows(tallies), rules)
+    return focus_results(students, sections, department_windows(tallies), rules)
+
+
 def focus_insights(events: DataFrame, rules: FocusRules = FOCUS) -> DataFrame:
-    """From answers to all four types of focus result."""
-    departments = department_windows(window_tallies(events, rules))
-    students, sections = student_trends(events, rules), section_trends(events, rules)
-    return focus_results(students, sections, departments, rules)
+    """From answers to all four types of focus result, in one pass over the answers."""
+    return tallied_results(shared(finest_tallies(events, rules), "window"), rules)

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from classpulse import schemas
@@ -54,6 +54,22 @@ def newest(insights: DataFrame, result_type: str, key: str, *columns: str) -> Da
     return last_per_key(rows, [key], STORED_ORDER)
 
 
+def entity_id() -> Column:
+    """Whom a result concerns: its section, department or alerted mentor, or else its user."""
+    return F.expr(
+        f"""CASE type WHEN '{schemas.SECTION}' THEN section_id
+                      WHEN '{schemas.DEPARTMENT}' THEN department
+                      WHEN '{schemas.MENTOR_ALERT}' THEN mentor_id
+                      ELSE user_id END"""
+    )
+
+
+def newest_per_entity(insights: DataFrame) -> DataFrame:
+    """The last stored row of every type and `entity_id`, in one pass."""
+    described = insights.withColumn("entity_id", entity_id())
+    return last_per_key(described, ["type", "entity_id"], STORED_ORDER).drop("entity_id")
+
+
 def last_per_period(insights: DataFrame, key: str, length: int) -> DataFrame:
     """Each key's last stored row in every `period` of `length` seconds."""
     periods = insights.withColumn("period", period_number("created_at", length))

@@ -4,8 +4,6 @@ All of it is built from aggregates that Spark combines before the shuffle, and e
 recommendations it runs unchanged on a watermarked stream.
 """
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -99,19 +97,18 @@ def low_engagement_alerts(events: DataFrame, rules: LearningRules = LEARNING) ->
     )
 
 
-def silences(events: DataFrame, length: int = 120, until: datetime | None = None) -> DataFrame:
+def silences(events: DataFrame, length: int = 120) -> DataFrame:
     """One row for every time that a learner does nothing for more than `length` seconds.
 
     A silence is the end of a session window, which on a stream the clock closes without the
-    learner's help. For a recording, pass its end as `until`: nothing is known from then on.
+    learner's help.
     """
-    alerts = (
+    return (
         events.where("user_id IS NOT NULL")
         .groupBy("user_id", F.session_window("ts", f"{length} seconds"))
         .agg(F.expr("max(ts) AS last_seen"))
         .select("user_id", "last_seen", (F.col("last_seen") + seconds(length)).alias("alert_at"))
     )
-    return alerts.where(F.col("alert_at") < until) if until else alerts
 
 
 def learning_insights(events: DataFrame, rules: LearningRules = LEARNING) -> DataFrame:
@@ -122,6 +119,13 @@ def learning_insights(events: DataFrame, rules: LearningRules = LEARNING) -> Dat
     )
 
 
+def with_advice(summaries: DataFrame, rules: LearningRules = LEARNING) -> DataFrame:
+    """Add the `code` and text of the recommendation. A null created_at stands for no summary."""
+    code = F.when(F.isnull("created_at"), "START").otherwise(scores.recommendation_code(rules))
+    coded = summaries.withColumn("code", code)
+    return coded.withColumn("recommendation", scores.recommendation_text())
+
+
 def recommendations(
     accounts: DataFrame, insights: DataFrame, rules: LearningRules = LEARNING
 ) -> DataFrame:
@@ -129,10 +133,4 @@ def recommendations(
     basis = newest(
         insights, schemas.SUMMARY, "user_id", "accuracy", "engagement_score", "weak_topic"
     )
-    code = F.when(F.isnull("created_at"), "START").otherwise(scores.recommendation_code(rules))
-    return (
-        accounts.select("user_id")
-        .join(basis, "user_id", "left")
-        .withColumn("code", code)
-        .withColumn("recommendation", scores.recommendation_text())
-    )
+    return with_advice(accounts.select("user_id").join(basis, "user_id", "left"), rules)

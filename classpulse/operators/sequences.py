@@ -44,11 +44,15 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     min_rows = max(1, int(spark.conf.get(MIN_HOT_ROWS, str(_DEFAULT_MIN_HOT_ROWS))))
     fraction = min(1.0, _SIGHTINGS / min_rows)
     seen = rows.select(*keys).sample(fraction, seed=0)
-    total = seen.count()
-    limit = max(min_rows * fraction, total / _shuffle_partitions(rows))
-    if total <= limit:
-        return None
-    hot = seen.groupBy(*keys).count().where(F.col("count") > limit).drop("count").toArrow()
+    partitions = _shuffle_partitions(rows)
+    # One pass gives the total, which comes first, and the largest keys.
+    counts = seen.groupingSets([keys, []], *keys).agg(
+        F.expr("grouping_id() AS _is_total"), F.expr("count(*) AS _rows")
+    )
+    largest = counts.orderBy(F.desc("_is_total"), F.desc("_rows")).limit(partitions + 1).toArrow()
+    sizes = largest["_rows"].to_numpy()
+    limit = max(min_rows * fraction, sizes[:1].sum() / partitions)
+    hot = largest.slice(1, (sizes[1:] > limit).sum()).select(list(keys))
     return F.broadcast(spark.createDataFrame(hot)) if hot.num_rows else None
 
 

@@ -1,4 +1,8 @@
-"""The columns in which both the streaming jobs and the backfills report their results."""
+"""The columns in which both the streaming and the batch jobs report their results."""
+
+from pyspark.sql import DataFrame
+
+from classpulse.operators.frames import union
 
 FOCUS_RESULT = (
     "type",
@@ -31,3 +35,20 @@ LEARNING_RESULT = (
     "weak_topic",
     "alert",
 )
+
+
+def request_outcomes(published: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Every request's outcome and event, from the published messages and the quarantine."""
+    events = published.selectExpr("*", "from_json(value, 'map<string,string>') AS event")
+    return union(
+        events.selectExpr(
+            "seq AS request_id",
+            "'published' AS outcome",
+            "ts",
+            "event['user_id'] AS user_id",
+            "event['timestamp'] AS stamped_at",
+            "size(event) AS members",
+            "value",
+        ),
+        rejected.selectExpr("request_id", "outcome"),
+    )

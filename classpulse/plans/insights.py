@@ -5,13 +5,25 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from classpulse import schemas
-from classpulse.operators import dashboard, insights, learning, outcomes, sketches
-from classpulse.operators.frames import latest_time
+from classpulse.operators import audits, dashboard, insights, learning, lookups, outcomes, sketches
+from classpulse.operators.frames import latest_time, union
 from classpulse.operators.results import flattened
 from classpulse.session import scratch_folder
 from classpulse.sources.datasets import load
 from classpulse.sources.tables import stored
 
+_EXAMPLE_LOOKUPS = (
+    ("department", "AERO"),
+    ("mentor", "mentor_ROBO_1_LAB"),
+    ("section", "AERO-2-A"),
+    ("user", "66d3a1c07e5b94f2ff000000"),
+    ("recommendation", "66d3a1c07e5b94f2ff000000"),
+    ("recommendation", "nobody"),
+)
+_LOOKUP_COLUMNS = """route lookup_id rank insight_id created_at type user_id section_id mentor_id
+    accuracy focus_score focus_index status trend is_at_risk section severity message
+    engagement_score weak_topic alert recommendation""".split()
+
 
 def _insights(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "insights")
@@ -139,3 +151,15 @@ def approx_active_students(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated active students by department and day, and in total, from stored sketches."""
     daily = sketches.student_sketches(_insights(spark, data_dir))
     return sketches.active_students(stored(daily, scratch_folder(spark, "student-sketches")))
+
+
+def insight_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answers to six reads for one id, which between them take every route."""
+    rows = _insights(spark, data_dir)
+    answers = (lookups.look_up(rows, route, lookup_id) for route, lookup_id in _EXAMPLE_LOOKUPS)
+    return union(*answers).select(*_LOOKUP_COLUMNS)
+
+
+def lost_result_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The results and mentor alerts that other stored results imply, but that never arrived."""
+    return audits.lost_results(_insights(spark, data_dir))

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from classpulse.jobs import backfill, chains, intake, late_merge, upkeep
-from classpulse.operators.frames import union
+from classpulse.jobs.retention import Retention
 from classpulse.operators.results import flattened
-from classpulse.plans.columns import FOCUS_RESULT, LEARNING_RESULT
+from classpulse.plans.columns import FOCUS_RESULT, LEARNING_RESULT, request_outcomes
 from classpulse.session import checkpointed, scratch_folder
 from classpulse.sources.datasets import dataset, load
 from classpulse.sources.insight_table import InsightTable
@@ -18,18 +18,7 @@ def activity_intake_job(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "activity-intake")
     topic, quarantine = FolderTopic(f"{folder}/activity"), f"{folder}/quarantine"
     intake.publish_activity(load(spark, data_dir, "activity_requests"), topic, quarantine)
-    published = topic.read(spark).selectExpr("*", "from_json(value, 'map<string,string>') AS event")
-    return union(
-        published.selectExpr(
-            "seq AS request_id",
-            "'published' AS outcome",
-            "event['user_id'] AS user_id",
-            "event['timestamp'] AS stamped_at",
-            "size(event) AS members",
-            "value",
-        ),
-        Table(spark, quarantine).read().selectExpr("request_id", "outcome"),
-    )
+    return request_outcomes(topic.read(spark), Table(spark, quarantine).read()).drop("ts")
 
 
 def dashboard_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +60,14 @@ def insight_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().selectExpr("insight_id", "type", "created_at", "copies")
 
 
+def insight_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold insights older than a week into daily totals; gives what was kept and what expired."""
+    folder = scratch_folder(spark, "retention")
+    retention = Retention(spark, f"{folder}/kept", f"{folder}/totals")
+    retention.apply(load(spark, data_dir, "insights"))
+    return retention.report()
+
+
 def focus_messages_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take raw answers through the focus and store jobs; gives the headline figures."""
     source = dataset(data_dir, "focus_messages")

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,16 +13,16 @@ from classpulse.operators.focus import (
     student_windows,
     window_tallies,
 )
-from classpulse.operators.frames import latest_time
+from classpulse.operators.frames import EPOCH, latest_time
 from classpulse.operators.learning import low_engagement_alerts, silences, summaries
 from classpulse.operators.results import decode, flattened
-from classpulse.plans.columns import FOCUS_RESULT, LEARNING_RESULT
+from classpulse.plans.columns import FOCUS_RESULT, LEARNING_RESULT, request_outcomes
 from classpulse.session import scratch_folder
 from classpulse.sources.datasets import Dataset, dataset, load
 from classpulse.sources.insight_table import InsightTable
 from classpulse.sources.tables import Table
-from classpulse.sources.topics import JsonLinesTopic
-from classpulse.streaming import alerts, focus, learning, replay, store, views
+from classpulse.sources.topics import FolderTopic, JsonLinesTopic
+from classpulse.streaming import alerts, focus, intake, learning, replay, store, views
 from classpulse.streaming.job import StreamJob, StreamSettings, run_until, window_job
 
 
@@ -51,8 +52,8 @@ def _windowed(
     return _appended(spark, window_job, source, operator=operator)
 
 
-def _maintained(spark: SparkSession, kind: type[views.View], source: Dataset) -> DataFrame:
-    folder = scratch_folder(spark, kind.__name__)
+def _maintained(spark: SparkSession, kind: Callable[..., views.View], source: Dataset) -> DataFrame:
+    folder = scratch_folder(spark, "view")
     view = kind(spark, f"{folder}/view")
     view.job(source, _patient(folder)).catch_up()
     return view.read()
@@ -76,6 +77,33 @@ def learning_job_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published(spark, learning.learning_job, source).selectExpr(*LEARNING_RESULT)
 
 
+def focus_cutover_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the answer archive and go on from the raw answers; gives the results of both."""
+    folder = scratch_folder(spark, "focus-cutover")
+    archive, source = load(spark, data_dir, "focus_events"), dataset(data_dir, "focus_messages")
+    table, quarantine = InsightTable(spark, f"{folder}/insights"), f"{folder}/quarantine"
+    job, cutover = focus.cutover_job(archive, source, table, quarantine, _patient(folder))
+    job.finish()
+    origin = F.when(F.col("window_start") < F.lit(cutover), "archive").otherwise("live")
+    shown = (origin.alias("origin"), *FOCUS_RESULT, "section", "created_at")
+    return flattened(table.read().select(*shown))
+
+
+def live_intake_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream posted activity through intake; gives every request's outcome and event."""
+    folder = scratch_folder(spark, "live-intake")
+    source = dataset(data_dir, "activity_requests")
+    topic, quarantine = FolderTopic(f"{folder}/activity"), f"{folder}/quarantine"
+    intake.intake_job(spark, source, topic, quarantine, _patient(folder)).catch_up()
+    return request_outcomes(topic.read(spark), Table(spark, quarantine).read())
+
+
+def live_front_page_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream raw results into the live views; gives the front page that is built from them."""
+    page = partial(views.LiveFrontPage, departments=load(spark, data_dir, "departments"))
+    return _maintained(spark, page, dataset(data_dir, "result_messages"))
+
+
 def live_clock_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both main jobs live until the wall clock alone has closed all windows of the past."""
     folder = scratch_folder(spark, "live-clock")
@@ -163,8 +191,8 @@ def stream_low_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_silent_learners(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every time that a learner falls silent for two minutes."""
     source = dataset(data_dir, "activity_events")
-    end = latest_time(source.read(spark), "ts")
-    return _windowed(spark, source, lambda events: silences(events, until=end))
+    recorded = F.col("alert_at") < (latest_time(source.read(spark), "ts") or EPOCH)
+    return _appended(spark, window_job, source, operator=silences, where=recorded)
 
 
 def stream_alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,7 +53,7 @@ def alert_cooldown_job(
 
     insights = job.watermarked(job.read(source), "created_at")
     alerts = of_type(insights, schemas.MENTOR_ALERT, "mentor_id")
-    job.each_batch("outbox", alerts.groupBy(*_ALERT).count().drop("count"), send)
+    job.each_batch("outbox", job.released(alerts.groupBy(*_ALERT).count().drop("count")), send)
     return job
 
 
@@ -67,7 +67,7 @@ def alert_students_job(
     """Append, for each mentor alert, the section's students who were at risk just before it."""
     job = StreamJob(spark, settings)
     matches = job.output_table(output, _MATCH)
-    released = alerts_and_risks(job.watermarked(job.read(source), "created_at"))
+    released = job.released(alerts_and_risks(job.watermarked(job.read(source), "created_at")))
     recent_risks = Table(spark, job.state_path("recent_risks"), dict(released.dtypes))
 
     def attach(rows: DataFrame, batch: Batch) -> None:

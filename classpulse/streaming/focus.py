@@ -5,17 +5,23 @@ taken per micro-batch by the same functions as for an archive, continuing from a
 each student's and section's last window.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from classpulse import schemas
+from classpulse.functions import ids
+from classpulse.jobs.backfill import load_tallies
 from classpulse.operators import focus, messages
-from classpulse.operators.frames import last_per_key
+from classpulse.operators.frames import last_per_key, latest_time
 from classpulse.operators.results import as_insights, encode
 from classpulse.rules import FOCUS, FocusRules
-from classpulse.session import cached, side_by_side
+from classpulse.session import Workspace, cached, side_by_side
+from classpulse.sources.insight_table import InsightTable
 from classpulse.sources.tables import Batch, KeyedTable
 from classpulse.sources.topics import Topic
-from classpulse.streaming.job import Source, StreamJob, StreamSettings
+from classpulse.streaming.job import Handler, Source, StreamJob, StreamSettings
 
 _STUDENT_TREND = schemas.pick(
     schemas.STORED_INSIGHT, "user_id", *schemas.WINDOW, *schemas.RESULT_SHAPES[schemas.STUDENT]
@@ -36,9 +42,12 @@ class _LastWindows(KeyedTable):
     finds the table as it was before, or has nothing left to write.
     """
 
-    def __init__(self, job: StreamJob, name: str, keys: tuple[str, ...], **measures: str):
+    def __init__(
+        self, job: StreamJob, name: str, keys: tuple[str, ...], locality: Column, **measures: str
+    ):
         columns = {**schemas.pick(schemas.FOCUS_EVENT, *keys), "window_start": "timestamp"}
-        super().__init__(job.spark, job.state_path(name), {**columns, **measures}, keys)
+        path = job.state_path(name)
+        super().__init__(job.spark, path, {**columns, **measures}, keys, locality=locality)
 
     def advance(self, windows: DataFrame, batch: Batch) -> None:
         rows = windows.selectExpr(*self.columns)
@@ -46,23 +55,18 @@ class _LastWindows(KeyedTable):
 
 
 def _last_student_windows(job: StreamJob) -> _LastWindows:
-    return _LastWindows(job, "students", ("user_id",), accuracy="double", low_streak="bigint")
+    measures = {"accuracy": "double", "low_streak": "bigint"}
+    return _LastWindows(job, "students", ("user_id",), ids.classmates(), **measures)
 
 
-def focus_job(
-    spark: SparkSession,
-    source: Source,
-    sink: Topic,
-    quarantine: str,
-    settings: StreamSettings,
-    rules: FocusRules = FOCUS,
-) -> StreamJob:
-    """Raw answers in; student, section and department results and mentor alerts out, as JSON."""
-    job = StreamJob(spark, settings)
+def _continuing(job: StreamJob, rules: FocusRules, emit: Handler | None) -> Handler:
+    """A handler that turns closed tallies into insights for `emit`, and remembers where it is."""
     last_students = _last_student_windows(job)
-    last_sections = _LastWindows(job, "sections", focus.SECTION_KEYS, focus_index="double")
+    last_sections = _LastWindows(
+        job, "sections", focus.SECTION_KEYS, ids.section_id(), focus_index="double"
+    )
 
-    def publish(tallies: DataFrame, batch: Batch) -> None:
+    def handle(tallies: DataFrame, batch: Batch) -> None:
         students = focus.student_windows(tallies, rules)
         students = focus.with_student_trend(students, rules, last_students.lookup(tallies))
         sections = focus.section_windows(tallies)
@@ -70,24 +74,76 @@ def focus_job(
         departments = focus.department_windows(tallies)
         with cached(students), cached(sections):
             # A broker can't tell that it has had a batch, but an advanced table proves it.
-            if not (last_students.includes(batch) or last_sections.includes(batch)):
+            if emit and not (last_students.includes(batch) or last_sections.includes(batch)):
                 results = focus.focus_results(students, sections, departments, rules)
-                sink.publish(encode(as_insights(results), schemas.FOCUS_TYPES), str(batch))
+                emit(as_insights(results), batch)
             side_by_side(
-                spark,
+                job.spark,
                 lambda: last_students.advance(students, batch),
                 lambda: last_sections.advance(sections, batch),
             )
 
+    return handle
+
+
+def _follow(job: StreamJob, answers: DataFrame, rules: FocusRules, emit: Handler) -> None:
+    tallies = focus.finest_tallies(job.watermarked(answers, "ts", rules.window_seconds), rules)
+    job.each_batch("results", job.released(tallies), _continuing(job, rules, emit))
+
+
+def focus_job(
+    spark: SparkSession,
+    source: Source,
+    sink: Topic,
+    quarantine: str,
+    settings: StreamSettings,
+    rules: FocusRules = FOCUS,
+) -> StreamJob:
+    """Raw answers in; student, section and department results and mentor alerts out, as JSON."""
+    job = StreamJob(spark, settings)
+
+    def publish(insights: DataFrame, batch: Batch) -> None:
+        sink.publish(encode(insights, schemas.FOCUS_TYPES), str(batch))
+
     raw = job.read(source)
-    answers = focus.window_tallies(job.watermarked(messages.parse_focus_events(raw)), rules)
-    # One aggregate, fine enough for all three levels, shuffles and stores each answer only once.
-    tallies = focus.add_up(answers, "window", "user_id", *focus.SECTION_KEYS, "mentor_id")
-    job.each_batch("results", tallies, publish)
+    _follow(job, messages.parse_focus_events(raw), rules, publish)
     job.append_to("quarantine", messages.malformed_answers(raw), quarantine)
     return job
 
 
+def cutover_job(
+    archive: DataFrame,
+    source: Source,
+    table: InsightTable,
+    quarantine: str,
+    settings: StreamSettings,
+    rules: FocusRules = FOCUS,
+) -> tuple[StreamJob, datetime | None]:
+    """Load an answer archive into the table, once. Gives the job that continues it, and from when.
+
+    The cutover is the end of the archive's last window, or None if it is empty. Trends and streaks
+    go on from each student's and section's last archived window. Raw answers from before the
+    cutover are quarantined, as the archive has the last word on their windows.
+    """
+    job = StreamJob(archive.sparkSession, settings)
+
+    def load_archive() -> str:
+        with Workspace(job.spark) as workspace:
+            tallies = workspace.write(focus.finest_tallies(archive, rules))
+            load_tallies(tallies, table, rules=rules)
+            _continuing(job, rules, None)(tallies, job.batch("archive", 0))
+            return str(latest_time(tallies, "window.end") or "")
+
+    noted = job.once("cutover", load_archive)
+    cutover = datetime.fromisoformat(noted) if noted else None
+    too_early = F.col("ts") < cutover if cutover else F.lit(False)
+    raw = job.read(source)
+    _follow(job, messages.parse_focus_events(raw.where(~too_early)), rules, table.append_batch)
+    set_aside = messages.unwanted_answers(raw, too_early, "before_cutover")
+    job.append_to("quarantine", set_aside, quarantine)
+    return job, cutover
+
+
 def student_trend_job(
     spark: SparkSession,
     source: Source,
@@ -111,6 +167,7 @@ def student_trend_job(
             table.append(focus.risk_changes(students, rules) if changes_only else students, batch)
             last_students.advance(students, batch)
 
-    answers = focus.window_tallies(job.watermarked(job.read(source)), rules)
-    job.each_batch("trends", focus.add_up(answers, "user_id", "window").drop("last_event"), append)
+    answers = job.watermarked(job.read(source), "ts", rules.window_seconds)
+    totals = focus.add_up(focus.window_tallies(answers, rules), "user_id", "window")
+    job.each_batch("trends", job.released(totals.drop("last_event")), append)
     return job

@@ -3,38 +3,51 @@
 Spark closes a window only when a later row arrives. So a job mixes clock ticks into its input:
 one per micro-batch from the wall clock, if asked for, and one at the end of time when its input
 is declared complete. Ticks move the watermark and are then thrown away.
+
+Spark's watermark starts in 1970 and drops whatever is older. So while rows wait in the state
+store, their times are shifted into the future by a whole number of windows.
 """
 
+import logging
+import math
 import time
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import DataType, StructType, TimestampType
 
 from classpulse.functions.times import DAY_SECONDS, MICROS
 from classpulse.operators.frames import empty_frame, union
 from classpulse.schemas import Columns
-from classpulse.session import cached, default_settings, is_local
+from classpulse.session import cached, default_settings, state_partitions
 from classpulse.sources.datasets import Dataset
 from classpulse.sources.files import Folder
 from classpulse.sources.tables import Batch, Table
 from classpulse.sources.topics import ParsedTopic, Topic
 
+log = logging.getLogger(__name__)
+
 Source = Dataset | Topic | ParsedTopic
 Handler = Callable[[DataFrame, Batch], None]
 
 _FOREVER_SECONDS = 10_000 * 366 * DAY_SECONDS
+_SINCE_YEAR_ONE_SECONDS = 1970 * 366 * DAY_SECONDS
 _END_OF_INPUT = "end-of-input"
+_FINISHED = "finished"
+_LATE_ROWS = {"query": "string", "batch": "bigint", "dropped": "bigint"}
 _POLL_SECONDS = 0.1
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 
 def _stream_defaults(spark: SparkSession) -> dict[str, str]:
-    settings = {
+    return {
+        "spark.sql.shuffle.partitions": str(state_partitions(spark)),
         # State lives on disk rather than in the heap, and each batch uploads only its changes.
         "spark.sql.streaming.stateStore.providerClass": (
             f"{_STREAMING}.state.RocksDBStateStoreProvider"
@@ -45,16 +58,16 @@ def _stream_defaults(spark: SparkSession) -> dict[str, str]:
         # Sessions are merged before the shuffle, so that one busy key doesn't flood a task.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     }
-    if is_local(spark):
-        # One machine needs no more state stores than cores, and its files have checksums already.
-        settings |= {
-            "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-            "spark.sql.streaming.checkpointFileManagerClass": (
-                f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-            ),
-        }
-    return settings
+
+
+def _shifted(value: Column, data_type: DataType, seconds: int) -> Column:
+    """A value with every timestamp in it moved by so many seconds."""
+    if isinstance(data_type, TimestampType):
+        return F.timestamp_micros(F.unix_micros(value) + seconds * MICROS)
+    if isinstance(data_type, StructType):
+        fields = [_shifted(value[f.name], f.dataType, seconds).alias(f.name) for f in data_type]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    return value
 
 
 @dataclass(frozen=True)
@@ -64,7 +77,7 @@ class StreamSettings:
     lateness_seconds: how long a window stays open after its end; later rows are dropped. None
         keeps all windows open until the end of the input, so that every row counts.
     wall_clock: let the time of day close windows too, even while no input arrives. A backlog is
-        then late unless it is read in one batch, so the source should have no batch limit.
+        then late unless it is read in one batch, so a source with a batch limit is refused.
     trigger_seconds: the pause between micro-batches of a job that runs live.
     """
 
@@ -83,11 +96,19 @@ class StreamJob:
         self._checkpoint = Folder(spark, settings.checkpoint)
         self._clock = Folder(spark, self.state_path("clock"))
         self._writers: dict[str, DataStreamWriter] = {}
+        self._queries: dict[str, StreamingQuery] = {}
+        self._late_rows = Table(spark, self.state_path("late_rows"), _LATE_ROWS)
+        self._reported: dict[str, int] = {}
         self._throttled = False
+        self._shift_seconds = 0
         # Batch numbers start again with a new checkpoint, so sinks must tell checkpoints apart.
-        if not self._checkpoint.has("job-id"):
-            self._checkpoint.write_text("job-id", uuid.uuid4().hex)
-        self._id = self._checkpoint.read_text("job-id")
+        self._id = self.once("job-id", lambda: uuid.uuid4().hex)
+
+    def once(self, name: str, work_out: Callable[[], str]) -> str:
+        """A text that the job's first run works out and its later runs remember."""
+        if not self._checkpoint.has(name):
+            self._checkpoint.write_text(name, work_out())
+        return self._checkpoint.read_text(name)
 
     def state_path(self, name: str) -> str:
         """A place in the checkpoint folder, for state that is kept beside Spark's own."""
@@ -96,10 +117,24 @@ class StreamJob:
     def read(self, source: Source) -> DataFrame:
         """The rows of a source as a stream."""
         self._throttled |= source.batch_limit is not None
+        if self._throttled and self.settings.wall_clock:
+            raise ValueError(
+                "A batch limit can't be combined with the wall clock, which would close the "
+                "windows of the input that is still waiting."
+            )
         return source.stream(self.spark)
 
-    def watermarked(self, rows: DataFrame, column: str = "ts") -> DataFrame:
-        """The rows under a watermark that follows both their own time and the job's clock."""
+    def batch(self, name: str, number: int) -> Batch:
+        """The lasting name of one of this job's writes."""
+        return Batch(f"{name}-{self._id}", number)
+
+    def watermarked(self, rows: DataFrame, column: str = "ts", *window_seconds: int) -> DataFrame:
+        """The rows under a watermark that follows both their own time and the job's clock.
+
+        Their time is shifted until they are `released`, by whole weeks and `window_seconds`.
+        """
+        period = math.lcm(7 * DAY_SECONDS, *window_seconds)
+        self._shift_seconds = -(-_SINCE_YEAR_ONE_SECONDS // period) * period
         self._clock.create()
         ticks = self.spark.readStream.text(self._clock.path)
         ticks = ticks.selectExpr("timestamp_micros(CAST(value AS bigint)) AS tick")
@@ -109,6 +144,7 @@ class StreamJob:
         lateness = self.settings.lateness_seconds
         return (
             union(rows, ticks.selectExpr("tick", f"tick AS {column}"))
+            .withColumn(column, _shifted(F.col(column), TimestampType(), self._shift_seconds))
             .withWatermark(column, f"{_FOREVER_SECONDS if lateness is None else lateness} seconds")
             # The second test never holds, but Spark moves no filter past a nondeterministic one.
             # Without it, this filter and later ones would drop the ticks before the watermark.
@@ -116,6 +152,30 @@ class StreamJob:
             .drop("tick")
         )
 
+    def released(self, closed: DataFrame) -> DataFrame:
+        """An aggregate of `watermarked` rows, with all its timestamps back at their true time."""
+        back = -self._shift_seconds
+        return closed.select(
+            *(_shifted(F.col(f.name), f.dataType, back).alias(f.name) for f in closed.schema)
+        )
+
+    def late_rows(self) -> DataFrame:
+        """How many rows each micro-batch `dropped` as late, if any.
+
+        Spark counts after adding up, so a batch's late rows of one key and window count as one.
+        """
+        return self._late_rows.read()
+
+    def _record_late_rows(self, name: str) -> None:
+        query = self._queries.get(name)
+        progress = query and query.lastProgress
+        if progress and progress.batchId > self._reported.get(name, -1):
+            if dropped := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
+                self._reported[name] = number = progress.batchId
+                log.warning("Batch %s of %s dropped %s rows as late.", number, name, dropped)
+                row = self.spark.range(1).select(*map(F.lit, (name, number, dropped)))
+                self._late_rows.append(row.toDF(*_LATE_ROWS), self.batch(name, number))
+
     def each_batch(self, name: str, rows: DataFrame, handle: Handler, cache: bool = True) -> None:
         """Add a query that hands its micro-batches to `handle`.
 
@@ -126,7 +186,13 @@ class StreamJob:
         columns = dict(rows.dtypes)
 
         def deliver(micro_batch: DataFrame, number: int) -> None:
-            batch = Batch(f"{name}-{self._id}", number)
+            if self._checkpoint.has(_FINISHED):
+                raise RuntimeError(
+                    f"The job at {self._checkpoint.path} has closed all windows for good and "
+                    "can't take new input. Start one with a new checkpoint."
+                )
+            self._record_late_rows(name)
+            batch = self.batch(name, number)
             unpacked = micro_batch.select("packed.*")
             # A stateful query's own session has adaptive execution, and with it the handling of
             # skewed joins, turned off. The union moves the rows into the job's session.
@@ -167,27 +233,37 @@ class StreamJob:
                 query.awaitTermination()
 
     def finish(self) -> None:
-        """Process the rest of the input and close all windows. Rows that come later are late."""
+        """Process the rest of the input and close all windows. Input after that is an error."""
         if self._throttled:
             # Otherwise the last tick would overtake the input that is still waiting its turn.
             self.catch_up()
         self.end_input()
         self.catch_up()
+        if self._shift_seconds and not self._checkpoint.has(_FINISHED):
+            self._checkpoint.write_text(_FINISHED, "")
 
     def end_input(self) -> None:
         """Move the clock to the end of time, so that the next micro-batches close all windows."""
         if not self._clock.has(_END_OF_INPUT):
             self._clock.write_text(_END_OF_INPUT, str(2 * _FOREVER_SECONDS * MICROS))
 
+    def has_reached(self, moment: datetime) -> bool:
+        """Whether the running queries have closed the windows up to a moment."""
+        shifted = moment + timedelta(seconds=self._shift_seconds)
+        return all(_has_reached(query, shifted) for query in self._queries.values())
+
     @contextmanager
     def _running(self, **trigger: str | bool) -> Iterator[dict[str, StreamingQuery]]:
-        queries = {}
+        queries = self._queries = {}
         try:
             with default_settings(self.spark, _stream_defaults(self.spark)):
                 for name, writer in self._writers.items():
                     writer = writer.option("checkpointLocation", self.state_path(name))
                     queries[name] = writer.trigger(**trigger).start()
             yield queries
+            for name, query in queries.items():
+                query.stop()
+                self._record_late_rows(name)
         finally:
             for query in queries.values():
                 query.stop()
@@ -199,10 +275,17 @@ def window_job(
     output: str,
     settings: StreamSettings,
     operator: Callable[[DataFrame], DataFrame],
+    window_seconds: int = DAY_SECONDS,
+    where: Column | str = "true",
 ) -> StreamJob:
-    """Run a windowed operator on typed events, appending closed windows to the table `output`."""
+    """Run a windowed operator on typed events, appending closed windows to the table `output`.
+
+    Name the `window_seconds` unless they divide a week. The operator sees shifted times, so a
+    condition on the date belongs in `where`, which filters its results.
+    """
     job = StreamJob(spark, settings)
-    job.append_to("windows", operator(job.watermarked(job.read(source))), output)
+    events = job.watermarked(job.read(source), "ts", window_seconds)
+    job.append_to("windows", job.released(operator(events)).where(where), output)
     return job
 
 
@@ -222,6 +305,7 @@ def _has_reached(query: StreamingQuery, moment: datetime) -> bool:
 def run_until(moment: datetime, *jobs: StreamJob) -> None:
     """Run jobs live, side by side, until all their windows that end by `moment` are closed."""
     with ExitStack() as running:
-        queries = [query for job in jobs for query in running.enter_context(job.live()).values()]
-        while queries := [query for query in queries if not _has_reached(query, moment)]:
+        for job in jobs:
+            running.enter_context(job.live())
+        while jobs := [job for job in jobs if not job.has_reached(moment)]:
             time.sleep(_POLL_SECONDS)

@@ -22,8 +22,9 @@ def learning_job(
     """Raw activity in; learning summaries and low-engagement alerts out, as JSON."""
     job = StreamJob(spark, settings)
     raw = job.read(source)
-    events = job.watermarked(shared(messages.parse_activity_events(raw), "seq"))
-    results = learning.learning_insights(events, rules)
+    events = shared(messages.parse_activity_events(raw), "seq")
+    events = job.watermarked(events, "ts", rules.summary_seconds, rules.alert_slide_seconds)
+    results = job.released(learning.learning_insights(events, rules))
     encoded = encode(as_insights(results), schemas.LEARNING_TYPES)
     job.each_batch("results", encoded, lambda rows, batch: sink.publish(rows, str(batch)))
     job.append_to("quarantine", messages.malformed_activity(raw), quarantine)

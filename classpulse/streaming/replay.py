@@ -50,7 +50,7 @@ def count_in_arrival_order(
     source = Dataset(f"{inbox.path}/arrived-*", {"ts": "timestamp", "user_id": "string"})
     settings = StreamSettings(f"{work}/checkpoint", lateness_seconds, trigger_seconds=0)
     count = partial(activity_counts, length=rules.summary_seconds)
-    job = window_job(spark, source, output, settings, count)
+    job = window_job(spark, source, output, settings, count, rules.summary_seconds)
     with job.live() as queries:
         for number, folder in enumerate(waiting):
             inbox.rename(folder, f"arrived-{number}")

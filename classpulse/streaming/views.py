@@ -55,13 +55,12 @@ class LiveViews(View):
         super().__init__(spark)
         self.feed_length = feed_length
         self.alerts = Table(spark, f"{path}/alerts", schemas.INSIGHT)
+        newest = partial(KeyedTable, spark, columns=schemas.INSIGHT, newest_by=STORED_ORDER)
+        students = newest(f"{path}/students", keys=["user_id"], locality=ids.classmates())
         self.latest = {
-            result_type: KeyedTable(spark, f"{path}/{name}", schemas.INSIGHT, [key], STORED_ORDER)
-            for result_type, name, key in (
-                (schemas.STUDENT, "students", "user_id"),
-                (schemas.SECTION, "sections", "section_id"),
-                (schemas.DEPARTMENT, "departments", "department"),
-            )
+            schemas.STUDENT: students,
+            schemas.SECTION: newest(f"{path}/sections", keys=["section_id"]),
+            schemas.DEPARTMENT: newest(f"{path}/departments", keys=["department"]),
         }
 
     def read(self) -> DataFrame:
@@ -71,7 +70,12 @@ class LiveViews(View):
         return union(*entries)
 
     def update(self, rows: DataFrame, batch: Batch) -> None:
-        insights = conform_insights(rows)
+        with cached(conform_insights(rows)) as insights:
+            if insights.count():
+                self.merge(insights, batch)
+
+    def merge(self, insights: DataFrame, batch: Batch) -> None:
+        """Like `update`, for results that are already parsed and cached."""
 
         def update_latest(result_type: str) -> None:
             view = self.latest[result_type]
@@ -82,10 +86,8 @@ class LiveViews(View):
             feed = dashboard.recent_alerts(union(self.alerts.read(), insights), self.feed_length)
             self.alerts.replace(feed, batch)
 
-        with cached(insights):
-            if insights.count():
-                updates = (partial(update_latest, result_type) for result_type in self.latest)
-                side_by_side(self.spark, update_feed, *updates)
+        updates = (partial(update_latest, result_type) for result_type in self.latest)
+        side_by_side(self.spark, update_feed, *updates)
 
 
 class LiveKpis(View):
@@ -123,19 +125,24 @@ class LiveKpis(View):
         return parts.selectExpr("max(as_of) AS as_of", *sums)
 
     def update(self, rows: DataFrame, batch: Batch) -> None:
-        rows = kpi_inputs(rows)
-        counted = union(
-            self._totals.read().drop("at_risk_count"),
-            rows.selectExpr(
-                "created_at AS as_of",
-                "1L AS rows_seen",
-                "department_index AS index_sum",
-                "IF(department_index IS NULL, 0L, 1L) AS index_count",
-            ),
+        reduced = (
+            kpi_inputs(rows)
+            .groupBy("student", F.expr("IF(is_at_risk, created_at, NULL) AS at_risk_at"))
+            .agg(
+                F.expr("max(created_at) AS as_of"),
+                F.expr("count(*) AS rows_seen"),
+                F.expr("sum(department_index) AS index_sum"),
+                F.expr("count(department_index) AS index_count"),
+            )
         )
+        with cached(reduced):
+            self._add(reduced, batch)
+
+    def _add(self, rows: DataFrame, batch: Batch) -> None:
+        counted = union(self._totals.read().drop("at_risk_count"), rows)
         recent_risk = (
-            rows.where("is_at_risk")
-            .selectExpr("created_at", "1L AS at_risk_count")
+            rows.where("at_risk_at IS NOT NULL")
+            .selectExpr("at_risk_at AS created_at", "rows_seen AS at_risk_count")
             .unionByName(self._recent_risk.read())
             .where(F.col("created_at") + seconds(self.lookback) >= latest_time(counted, "as_of"))
             .groupBy("created_at")
@@ -151,24 +158,54 @@ class LiveKpis(View):
             self._students.upsert(newcomers, batch)
 
 
+class LiveFrontPage(View):
+    """From raw results: the dashboard's front page, built from the live views and figures."""
+
+    def __init__(self, spark: SparkSession, path: str, departments: DataFrame):
+        super().__init__(spark)
+        self.views = LiveViews(spark, f"{path}/views")
+        self.kpis = LiveKpis(spark, f"{path}/kpis")
+        self._departments = departments
+        self._page = Table(spark, f"{path}/page")
+
+    def _build(self) -> DataFrame:
+        return dashboard.front_page(self.kpis.read(), self.views.read(), self._departments)
+
+    def read(self) -> DataFrame:
+        """The published page, or the blank one before any result has arrived."""
+        return self._page.read() if self._page.exists() else self._build()
+
+    def update(self, rows: DataFrame, batch: Batch) -> None:
+        with cached(conform_insights(rows)) as insights:
+            if insights.count() and not self._page.includes(batch):
+                side_by_side(
+                    self.spark,
+                    partial(self.views.merge, insights, batch),
+                    partial(self.kpis.update, insights, batch),
+                )
+                self._page.replace(self._build(), batch)
+
+
 def _merge_newest_window(
     stored: KeyedTable, totals: DataFrame, add_up: Callable[..., DataFrame], batch: Batch
 ) -> None:
     """Keep each user's tally of their newest window: add to it, or replace it by a newer one."""
-    arrived = last_per_key(totals, ["user_id"], ["window.start"])
+    arrived = last_per_key(totals, stored.keys, ["window.start"])
     if stored.exists():
-        both = add_up(union(arrived, stored.lookup(arrived)), "user_id", "window")
-        arrived = last_per_key(both, ["user_id"], ["window.start"])
+        both = add_up(union(arrived, stored.lookup(totals)), *stored.keys, "window")
+        arrived = last_per_key(both, stored.keys, ["window.start"])
     stored.upsert(arrived, batch)
 
 
 class DepartmentLeaders(View):
     """From typed answers: each department's students with the highest score in their last window.
 
-    All students' last windows are stored, because anyone can move up when a leader falls.
+    All students' last windows are stored, because anyone can move up when a leader falls. A batch
+    reads and ranks only the departments from which it has answers.
     """
 
     _TALLY = {
+        "department": "string",
         "user_id": "string",
         "window": _WINDOW,
         "events": "bigint",
@@ -187,7 +224,8 @@ class DepartmentLeaders(View):
         super().__init__(spark)
         self.count = count
         self.rules = rules
-        self._students = KeyedTable(spark, f"{path}/students", self._TALLY, ["user_id"])
+        keys = ["department", "user_id"]
+        self._students = KeyedTable(spark, f"{path}/students", self._TALLY, keys)
         self._leaders = Table(spark, f"{path}/leaders", self._LEADER)
 
     def read(self) -> DataFrame:
@@ -196,11 +234,14 @@ class DepartmentLeaders(View):
 
     def update(self, rows: DataFrame, batch: Batch) -> None:
         totals = focus.add_up(focus.window_tallies(rows, self.rules), "user_id", "window")
-        _merge_newest_window(self._students, totals, focus.add_up, batch)
-        students = focus.scored_students(self._students.read(), self.rules)
-        students = students.withColumn("department", ids.student_department())
-        leaders = top_per_key(students, ["department"], dashboard.best_first(), self.count)
-        self._leaders.replace(leaders, batch)
+        with cached(totals.withColumn("department", ids.student_department())) as totals:
+            _merge_newest_window(self._students, totals, focus.add_up, batch)
+            touched = totals.select("department").distinct()
+            students = focus.scored_students(self._students.lookup(touched), self.rules)
+            students = students.withColumn("department", ids.student_department())
+            leaders = top_per_key(students, ["department"], dashboard.best_first(), self.count)
+            others = self._leaders.read().join(touched, "department", "anti")
+            self._leaders.replace(union(others, leaders), batch)
 
 
 class LiveRecommendations(View):

@@ -1,16 +1,20 @@
 """The command line, from raw input to the dashboard."""
 
+import json
 import shlex
 
 import pytest
 
+from classpulse import FocusRules
 from classpulse.cli import main
-from classpulse.operators import messages
+from classpulse.operators import dashboard, focus, messages
+from classpulse.operators.results import as_insights, decode
+from classpulse.plans.columns import LEARNING_RESULT
 from classpulse.sources.datasets import load
 from classpulse.sources.insight_table import read_insights
 from classpulse.sources.tables import Snapshots, Table
 from classpulse.sources.topics import topic_at
-from classpulse.streaming.views import LiveRecommendations, LiveViews
+from classpulse.streaming.views import LiveFrontPage, LiveRecommendations, LiveViews
 from tests.compare import assert_same, expected
 from tests.rows import tuples
 
@@ -23,12 +27,13 @@ def run(spark, tiny_dir, tmp_path):
     return run_command
 
 
-def test_answers_reach_the_dashboard(spark, tmp_path, run):
+@pytest.mark.parametrize("topic", ["results", "results.jsonl"])
+def test_answers_reach_the_dashboard(spark, tiny_dir, tmp_path, run, capsys, topic):
     run(
-        "focus --source {data}/focus_messages.parquet --sink {out}/results --window-seconds 60",
+        "focus --source {data}/focus_messages.parquet --window-seconds 60 --sink {out}/" + topic,
         "--quarantine {out}/bad --checkpoint {out}/c1 --lateness-seconds unlimited --mode finish",
     )
-    stream = "--source {out}/results --mode catch-up"
+    stream = "--mode catch-up --source {out}/" + topic
     run("store", stream, "--table {out}/insights --quarantine {out}/bad --checkpoint {out}/c2")
     run("live-views", stream, "--output {out}/views --checkpoint {out}/c3")
     listed = "--departments {data}/departments.parquet"
@@ -40,17 +45,40 @@ def test_answers_reach_the_dashboard(spark, tmp_path, run):
     front_page = Snapshots(spark, f"{tmp_path}/d").read("front_page")
     assert tuples(front_page.where("label = 'total_active'"), "amount") == [(students,)]
 
+    answers = messages.parse_focus_events(load(spark, tiny_dir, "focus_messages"))
+    newest = dashboard.latest_students(as_insights(focus.focus_insights(answers, FocusRules(60))))
+    assert_same(dashboard.latest_students(insights), newest)
+    run("live-front-page", stream, listed, "--output {out}/page --checkpoint {out}/c4")
+    assert_same(LiveFrontPage(spark, f"{tmp_path}/page", None).read(), front_page)
 
-def test_posted_activity_reaches_the_learning_job(spark, tmp_path, run):
+    student = newest.where("user_id RLIKE '^[A-Z0-9_]+$'").first()
+    capsys.readouterr()
+    run("lookup --table {out}/insights --route user --id", student.user_id)
+    assert json.loads(capsys.readouterr().out)["insight_id"] == student.insight_id
+
+
+@pytest.mark.parametrize(
+    ("intake", "topic"),
+    [
+        ("intake", "{out}/activity"),
+        ("intake", "{out}/activity.jsonl"),
+        ("live-intake --mode catch-up --checkpoint {out}/intake", "{out}/activity.jsonl"),
+    ],
+)
+def test_posted_activity_reaches_the_learning_job(spark, tmp_path, run, intake, topic):
     posted = "--requests {data}/activity_requests.parquet"
-    run("intake", posted, "--sink {out}/activity --quarantine {out}/refused")
+    for _ in range(2):
+        run(intake, posted, "--quarantine {out}/refused --sink", topic)
     run(
-        "learning --source {out}/activity --sink {out}/results.jsonl --quarantine {out}/bad",
-        "--checkpoint {out}/checkpoint --mode finish",
+        "learning --sink {out}/results.jsonl --quarantine {out}/bad",
+        "--checkpoint {out}/checkpoint --mode finish --source",
+        topic,
     )
     run("learning-chain", posted, "--accounts {data}/accounts.parquet --output {out}/chain")
     published = topic_at(f"{tmp_path}/results.jsonl").read(spark)
-    assert published.count() == read_insights(spark, f"{tmp_path}/chain/insights").count() > 0
+    stored = read_insights(spark, f"{tmp_path}/chain/insights").select(*LEARNING_RESULT)
+    assert_same(decode(published).select(*LEARNING_RESULT), stored)
+    assert stored.count() > 0
     assert Table(spark, f"{tmp_path}/bad").read().count() == 0
 
 

@@ -8,6 +8,7 @@ from classpulse.jobs import chains
 from classpulse.jobs.backfill import backfill_focus, backfill_learning
 from classpulse.jobs.intake import publish_activity
 from classpulse.jobs.late_merge import StudentResults, late_answers
+from classpulse.jobs.retention import Retention
 from classpulse.jobs.routing import route_results, split_messages
 from classpulse.jobs.upkeep import compact_insights, refresh_dashboard
 from classpulse.operators import messages
@@ -59,6 +60,31 @@ def test_focus_backfill_keeps_the_results_of_a_gap_in_its_archive(spark, table):
     assert tuples(students, "user_id") == [("IT_1_A_1",), ("IT_1_A_1",), ("kept",)]
 
 
+@pytest.mark.parametrize("days", [(0, 1), (1, 0)])
+def test_daily_archives_keep_each_others_windows(spark, table, days):
+    for day in days:
+        answers = [answer(s, day * DAY + s, "IT_1_A_1", 9, True) for s in (1, 500, DAY - 3)]
+        backfill_focus(frame(spark, "focus_events", answers), table)
+    ends = tuples(table.read().where("type = 'STUDENT'"), "window_end")
+    assert ends == [(day * DAY + end,) for day in (0, 1) for end in (10, 510, DAY)]
+
+
+def test_retention_counts_every_row_once(spark, tmp_path, awkward_dir, monkeypatch):
+    def interrupt(*_):
+        raise OSError("interruption staged by the test")
+
+    insights = load(spark, awkward_dir, "insights")
+    retention = Retention(spark, str(tmp_path / "kept"), str(tmp_path / "totals"))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(retention.kept, "replace", interrupt)
+        retention.apply(insights)
+    retention.apply(insights)
+    retention.apply(retention.kept.read())
+    assert_same(retention.report(), expected(awkward_dir, "insight_retention_job"))
+    kept = retention.kept.read().select(*INSIGHT)
+    assert kept.exceptAll(insights).count() == 0 and kept.count() < insights.count()
+
+
 def test_learning_backfill_repairs_an_incomplete_load(spark, tmp_path, awkward, awkward_dir, table):
     events, quarantine = awkward["activity_events"], str(tmp_path / "quarantine")
     wanted = expected(awkward_dir, "learning_job_backfill")

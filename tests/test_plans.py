@@ -4,13 +4,18 @@ import re
 
 import pytest
 
-from classpulse.operators import dashboard
+from classpulse.jobs.backfill import backfill_focus
+from classpulse.jobs.upkeep import refresh_dashboard
+from classpulse.operators import dashboard, lookups
+from classpulse.operators.focus import focus_insights
 from classpulse.operators.insights import scan
 from classpulse.plans import focus, insights, learning
 from classpulse.plans.catalog import QUERIES
 from classpulse.session import default_settings
 from classpulse.sources.datasets import load
 from classpulse.sources.insight_table import InsightTable
+from classpulse.sources.tables import Batch
+from classpulse.streaming.views import LiveKpis
 from tests.rows import DAY, at
 
 _REPORT_MODULES = {module.__name__ for module in (focus, insights, learning)}
@@ -85,3 +90,30 @@ def test_a_scan_of_the_insight_table_skips_folders(spark, tmp_path, awkward_dir,
     text = plan(scan(table.read(), {"type": "STUDENT"}, since=at(DAY), until=at(2 * DAY)))
     folders = re.search(r"PartitionFilters: \[(.*?)\]", text)[1]
     assert all(part in folders for part in ("= STUDENT", ">= 2025-01-07", "<= 2025-01-08"))
+
+
+@pytest.mark.parametrize("route", lookups.ROUTES)
+def test_the_id_of_a_lookup_reaches_the_scan(spark, tiny_dir, plan, route):
+    text = plan(lookups.look_up(load(spark, tiny_dir, "insights"), route, "wanted"))
+    assert re.search(r"PushedFilters.*(EqualTo|StringStartsWith)\(\w+,wanted\)", text)
+
+
+def test_passes_over_the_input(spark, tiny_dir, tmp_path):
+    def passes(name, job):
+        rows, seen = load(spark, tiny_dir, name), spark.sparkContext.accumulator(0)
+
+        def counting(batches):
+            for batch in batches:
+                seen.add(batch.num_rows)
+                yield batch
+
+        job(rows.mapInArrow(counting, rows.schema))
+        return seen.value / rows.count()
+
+    table, kpis = InsightTable(spark, f"{tmp_path}/table"), LiveKpis(spark, f"{tmp_path}/kpis")
+    departments = load(spark, tiny_dir, "departments")
+    assert passes("focus_events", lambda rows: focus_insights(rows).toArrow()) == 1
+    assert passes("focus_events", lambda rows: backfill_focus(rows, table)) == 1
+    assert passes("insights", lambda rows: dashboard.section_rosters(rows).toArrow()) == 1
+    assert passes("insights", lambda rows: kpis.update(rows, Batch("view", 0))) == 1
+    assert passes("insights", lambda rows: refresh_dashboard(rows, departments, str(tmp_path))) <= 4

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from classpulse import FocusRules
 from classpulse.operators import focus, learning, messages
-from classpulse.operators.frames import latest_time
-from classpulse.operators.results import as_insights, decode, encode
+from classpulse.operators.frames import EPOCH, latest_time
+from classpulse.operators.results import as_insights, decode, encode, flattened
 from classpulse.plans.catalog import QUERIES
 from classpulse.schemas import STORED_INSIGHT
 from classpulse.sources.datasets import Dataset, dataset, load
@@ -23,7 +23,8 @@ from classpulse.sources.tables import Table
 from classpulse.sources.topics import FolderTopic, JsonLinesTopic
 from classpulse.streaming import views
 from classpulse.streaming.alerts import alert_cooldown_job, alert_students_job
-from classpulse.streaming.focus import focus_job, student_trend_job
+from classpulse.streaming.focus import cutover_job, focus_job, student_trend_job
+from classpulse.streaming.intake import intake_job
 from classpulse.streaming.job import StreamJob, StreamSettings, run_until, window_job
 from classpulse.streaming.learning import learning_job
 from classpulse.streaming.replay import count_in_arrival_order
@@ -181,7 +182,7 @@ def test_answers_delivered_again_after_a_restart_count_once(appended, awkward, a
 @pytest.mark.parametrize(("split", "lateness"), [(in_time, 5), (in_no_order, None)])
 def test_silent_learners(spark, appended, awkward, awkward_dir, split, lateness):
     end = latest_time(load(spark, awkward_dir, "activity_events"), "ts")
-    job = partial(window_job, operator=partial(learning.silences, until=end))
+    job = partial(window_job, operator=learning.silences, where=F.col("alert_at") < end)
     alerts = appended(job, "activity_events", split(awkward["activity_events"]), lateness)
     assert_same(alerts, expected(awkward_dir, "stream_silent_learners"))
 
@@ -333,8 +334,10 @@ def test_a_job_on_the_wall_clock_resumes_and_drops_what_came_too_late(spark, tmp
     settings = StreamSettings(str(tmp_path / "checkpoint"), wall_clock=True)
     for user in ("punctual", "late"):
         data_dir = write_inputs(tmp_path, activity_events=[action(1, 0, user)])
-        window_job(spark, dataset(data_dir, "activity_events"), output, settings, counts).catch_up()
+        job = window_job(spark, dataset(data_dir, "activity_events"), output, settings, counts)
+        job.catch_up()
     assert tuples(Table(spark, output).read()) == [("punctual", 0, 300, 1)]
+    assert tuples(job.late_rows(), "query", "dropped") == [("windows", 1)]
 
 
 def test_both_jobs_on_the_wall_clock_close_all_past_windows(spark, tiny_dir):
@@ -343,3 +346,78 @@ def test_both_jobs_on_the_wall_clock_close_all_past_windows(spark, tiny_dir):
         shown = ["type", "window_start", "user_id", "accuracy"]
         own = results.where(f"type {types} ('analytics', 'alert')").select(shown)
         assert_same(own, expected(tiny_dir, query).select(shown))
+
+
+def test_the_wall_clock_refuses_a_source_that_it_would_overtake(spark, tmp_path):
+    source, sink = FolderTopic(str(tmp_path / "in"), batch_limit=1), FolderTopic(str(tmp_path))
+    settings = StreamSettings(str(tmp_path / "checkpoint"), wall_clock=True)
+    with pytest.raises(ValueError, match="batch limit"):
+        focus_job(spark, source, sink, str(tmp_path / "quarantine"), settings)
+
+
+def test_rows_at_and_before_the_epoch_count(spark, tmp_path):
+    times = [EPOCH + timedelta(seconds=second) for second in (-(10**9), -18, -1, 0, 40)]
+    rows = [answer(seq, 0, "IT_1_A_1", 9, seq % 2 == 0, ts=ts) for seq, ts in enumerate(times)]
+    source = dataset(write_inputs(tmp_path, focus_events=rows), "focus_events")
+    output, settings = str(tmp_path / "output"), StreamSettings(str(tmp_path / "checkpoint"), None)
+    student_trend_job(spark, source, output, settings, FocusRules(17)).finish()
+    streamed = Table(spark, output).read()
+    in_one_go = focus.student_trends(source.read(spark), FocusRules(17))
+    assert_same(streamed, in_one_go.select(streamed.columns))
+
+
+def test_a_finished_job_refuses_new_input(spark, tmp_path):
+    def run_with_one_more_event():
+        data_dir = write_inputs(tmp_path, activity_events=[action(1, 0, "u1")])
+        source, settings = dataset(data_dir, "activity_events"), StreamSettings(f"{tmp_path}/c")
+        window_job(spark, source, f"{tmp_path}/output", settings, learning.summaries).finish()
+
+    run_with_one_more_event()
+    with pytest.raises(StreamingQueryException, match="can't take new input"):
+        run_with_one_more_event()
+
+
+def test_live_intake_equals_the_batch_job(spark, tmp_path, feed, awkward, awkward_dir):
+    sink, quarantine = JsonLinesTopic(str(tmp_path / "out")), str(tmp_path / "quarantine")
+    name = "activity_requests"
+    deliveries = in_no_order(awkward[name])
+    feed(lambda source, s: intake_job(spark, source, sink, quarantine, s), name, deliveries, 5)
+
+    stamped = messages.stamp_requests(load(spark, awkward_dir, name))
+    valid = stamped.where("value IS NOT NULL").select("request_id", "received_at", "value")
+    parse = messages.parse_activity_events
+    assert_same(parse(sink.read(spark)), parse(valid.toDF("seq", "ts", "value")))
+    assert_same(Table(spark, quarantine).read(), stamped.where("value IS NULL").drop("value"))
+    live = QUERIES["live_intake_job"](spark, awkward_dir)
+    assert_same(live.drop("ts"), QUERIES["activity_intake_job"](spark, awkward_dir))
+
+
+def test_the_cutover_survives_crashes_and_loads_its_archive_once(spark, tmp_path, feed):
+    def answers(seconds):
+        return [answer(s, s, f"IT_1_A_{s % 2}", 9, s % 7 == 0) for s in seconds]
+
+    archive, live = answers(range(0, 55, 3)), list(map(as_message, answers(range(56, 146, 3))))
+    archives = [frame(spark, "focus_events", rows) for rows in ([], archive)]
+    table, quarantine = InsightTable(spark, str(tmp_path / "table")), str(tmp_path / "quarantine")
+
+    def build(source, settings):
+        offered = archives.pop() if archives[1:] else archives[0]
+        return cutover_job(offered, source, table, quarantine, settings)[0]
+
+    feed(build, "focus_messages", [live[:10], live[10:20], live[20:]], 5)
+    both = write_inputs(tmp_path / "both", focus_events=archive, focus_messages=live)
+    wanted = expected(both, "focus_cutover_job").drop_columns("origin")
+    assert_same(flattened(table.read()).select(wanted.column_names), wanted)
+    set_aside = tuples(Table(spark, quarantine).read(), "seq", "reason")
+    assert set_aside == [(56, "before_cutover"), (59, "before_cutover")]
+
+
+def test_the_live_front_page_does_not_depend_on_batches(spark, tmp_path, awkward, awkward_dir):
+    departments, settings = load(spark, awkward_dir, "departments"), StreamSettings(f"{tmp_path}/c")
+    for delivery in in_no_order(awkward["result_messages"]):
+        source = dataset(write_inputs(tmp_path, result_messages=delivery), "result_messages")
+        page = views.LiveFrontPage(spark, str(tmp_path / "page"), departments)
+        job = page.job(source, settings)
+        job.catch_up()
+    page.update(source.read(spark), job.batch("view", 2))
+    assert_same(page.read(), expected(awkward_dir, "live_front_page_job"))
