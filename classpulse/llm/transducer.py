@@ -183,6 +183,7 @@ class CountingTransducer:
         self.states = [_AT_START]
         self._numbers = {_AT_START: START}
         self._table = IntegerMap()
+        self._walked: dict[int, int] = {}
 
     def _compile(self, key: int) -> int:
         state, emitted = self._compiler.transition(self.states[key >> _FIELD], key & _MASK)
@@ -205,8 +206,7 @@ class CountingTransducer:
 
     def walk(self, state: int, symbols: np.ndarray) -> tuple[int, int]:
         """Read symbols from one state. Gives the last state and the number of tokens emitted."""
-        taken: dict[int, int] = {}
-        emitted = 0
+        taken, emitted = self._walked, 0
         for symbol in symbols.tolist():
             key = state << _FIELD | symbol
             if key not in taken:
