@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from classpulse.llm.frames import look_up
 from classpulse.session import Workspace
 
+_EDGES_AT_ONCE = 1_000_000
+
 
 def _least_reachable(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     roots = np.arange(count)
@@ -22,30 +24,38 @@ def _least_reachable(count: int, left: np.ndarray, right: np.ndarray) -> np.ndar
     return roots
 
 
+def _stars(edges: list[np.ndarray]) -> pa.RecordBatch:
+    nodes, ends = np.unique(np.concatenate(edges, axis=1), return_inverse=True)
+    parents = nodes[_least_reachable(len(nodes), *ends.reshape(2, -1))]
+    below = nodes != parents
+    return pa.record_batch({"node": nodes[below], "parent": parents[below]})
+
+
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace a partition's edges by one edge from each node to the least that it reaches."""
-    edges = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
+    edges, held = [], 0
+    for batch in batches:
+        if held >= _EDGES_AT_ONCE:
+            yield _stars(edges)
+            edges, held = [], 0
+        edges.append(np.stack([column.to_numpy() for column in batch.columns]))
+        held += batch.num_rows
     if edges:
-        nodes, ends = np.unique(np.concatenate(edges, axis=1), return_inverse=True)
-        parents = nodes[_least_reachable(len(nodes), *ends.reshape(2, -1))]
-        below = nodes != parents
-        yield pa.record_batch({"node": nodes[below], "parent": parents[below]})
+        yield _stars(edges)
 
 
 def connected_components(edges: DataFrame, workspace: Workspace) -> DataFrame:
     """For edges given as two columns: each `node` that reaches a lesser one, and the least, `root`.
 
     Every round contracts each partition's edges to stars and then lets nodes skip to their
-    parent's parent, which shortens all paths at once. Edges are dealt out by their greater end,
-    so the many edges of a large component's root never meet in one task.
+    parent's parent, which shortens all paths at once. The first round takes the edges as they
+    lie. Later ones deal them out by their greater end, so a large component's root is no hot key.
     """
     ends = edges.columns
     edges = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
     spent: list[DataFrame] = []
     while True:
-        stars = workspace.write(
-            edges.repartition("node").mapInArrow(_contract, "node long, parent long")
-        )
+        stars = workspace.write(edges.mapInArrow(_contract, "node long, parent long"))
         workspace.drop(*spent)
         centres = stars.select(F.col("parent").alias("node"))
         is_centre = F.max(F.col("parent").isNull().cast("int"))
@@ -58,7 +68,10 @@ def connected_components(edges: DataFrame, workspace: Workspace) -> DataFrame:
         )
         if not unsettled.count():
             return stars.withColumnRenamed("parent", "root")
-        edges = look_up(stars, unsettled, ["parent"], "node").select(
-            "node", F.coalesce("above", "parent").alias("parent")
+        edges = (
+            look_up(stars, unsettled, ["parent"], "node")
+            .select("node", F.coalesce("above", "parent").alias("parent"))
+            .repartition("node")
+            .sortWithinPartitions("node")
         )
         spent = [stars, unsettled]

@@ -4,15 +4,29 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from classpulse.session import Workspace
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 # The most rows of a few numbers or short keys that are broadcast rather than shuffled.
 MAX_BROADCAST_ROWS = "spark.classpulse.llm.maxBroadcastRows"
 
 _SUM_BLOCK = 8192
+_DOCS_PER_FILE = 100_000
+
+
+class NarrowWorkspace(Workspace):
+    """For tables of a few numbers per document, where a file per task would be mostly overhead."""
+
+    def __init__(self, spark: SparkSession, n_docs: int):
+        super().__init__(spark)
+        self._files = n_docs // _DOCS_PER_FILE + 1
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        return super().write(rows.repartition(self._files))
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:

@@ -75,8 +75,8 @@ def spanning_links(
 ) -> DataFrame:
     """Edges (id, to) that connect exactly what `test` connects within each group.
 
-    `members` is a written table of group, id, centrality, load (the share of a block that the row
-    takes) and the `payload` columns that the test reads, the widest last.
+    `members` is read several times. It has group, id, centrality, load (the share of a block that
+    the row takes) and the `payload` columns that the test reads, the widest last.
     """
     group, member = F.col("group"), F.col("id")
     large = workspace.write(
@@ -101,7 +101,7 @@ def spanning_links(
     if not large.count():
         return links.select("id", "to")
 
-    labelled = workspace.write(
+    labelled = (
         placed.where("blocks > 1")
         .join(links, ["group", "id"], "left")
         .withColumn("label", F.coalesce("to", "id"))
@@ -123,4 +123,4 @@ def spanning_links(
         .withColumn("partner", F.explode(F.array_remove(F.sequence(F.lit(0), last_partner), own)))
         .withColumns({"low": F.least(own, "partner"), "high": F.greatest(own, "partner")})
     )
-    return links.union(_link_tiles(paired, is_stray, payload, test)).select("id", "to")
+    return workspace.write(links.union(_link_tiles(paired, is_stray, payload, test)).drop("group"))

@@ -30,8 +30,9 @@ from classpulse.llm.arrays import (
     window_hashes,
 )
 from classpulse.llm.components import connected_components
-from classpulse.llm.frames import broadcast_if_small, id_and_text, look_up
+from classpulse.llm.frames import NarrowWorkspace, broadcast_if_small, id_and_text, look_up
 from classpulse.llm.linking import PairTest, spanning_links
+from classpulse.operators.frames import last_per_key
 from classpulse.session import Workspace, written
 
 SKETCH_BITS = 512
@@ -180,7 +181,8 @@ def _candidate_clusters(sets: DataFrame, rule: Similarity, workspace: Workspace)
         .groupBy("id")
         .agg(F.collect_set("group").alias("groups"), F.sum("size").alias("centrality"))
     )
-    candidates = workspace.write(buckets.join(sets.drop("bands"), "id"))
+    sketched = buckets.join(sets.select("id", "version", "sketch"), "id")
+    candidates = workspace.write(last_per_key(sketched, ["id"], ["version"]))
     members = candidates.select(
         F.explode("groups").alias("group"),
         "id",
@@ -194,6 +196,28 @@ def _candidate_clusters(sets: DataFrame, rule: Similarity, workspace: Workspace)
     return workspace.write(clusters.union(roots).join(candidates.drop("groups"), "id"))
 
 
+def _cluster_members(docs: DataFrame, clustered: DataFrame, rule: Similarity) -> DataFrame:
+    load = F.greatest(F.octet_length("text") / rule.block_bytes, F.lit(1 / rule.block_rows))
+    return (
+        docs.withColumnRenamed("doc_id", "id")
+        .join(broadcast_if_small(clustered), ["id", "version"])
+        .dropDuplicates(["id", "version"])
+        .withColumn("load", F.least(load, F.lit(0.5)))
+    )
+
+
+def _with_representative(prints: DataFrame, workspace: Workspace) -> DataFrame:
+    """Add `id`, the least doc_id with the same set of shingles."""
+    copied = workspace.write(
+        prints.dropna(subset=["doc_id", "digest"])
+        .groupBy("digest")
+        .agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"))
+        .where("copies > 1")
+    )
+    representative = F.when(F.col("doc_id").isNotNull(), F.coalesce("id", "doc_id"))
+    return look_up(prints, copied, ["digest"], "doc_id").withColumn("id", representative)
+
+
 def duplicate_groups(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """Per row: doc_id, n_shingles, component_id (the least id that it reaches) and kept.
 
@@ -202,7 +226,7 @@ def duplicate_groups(docs: DataFrame, rule: Similarity = Similarity()) -> DataFr
     any length count whole, and a similarity right on the threshold links. Rows with a null id
     link with nothing and are kept, with a null component. Repeated rows each get the same result.
     Different texts under one id are grouped only with their exact copies, except for the one with
-    the least hash. No rows give no rows.
+    the greatest hash. No rows give no rows.
     """
     docs = id_and_text(docs).withColumn("version", F.xxhash64("text"))
 
@@ -214,44 +238,24 @@ def duplicate_groups(docs: DataFrame, rule: Similarity = Similarity()) -> DataFr
         "doc_id long, n_shingles long, digest binary, bands array<long>, sketch binary, "
         "version long"
     )
-    with Workspace(docs.sparkSession) as workspace:
-        prints = workspace.write(docs.mapInArrow(fingerprint, schema))
-        first = F.struct(F.col("doc_id").alias("id"), "version", "bands", "sketch")
-        distinct = workspace.write(
-            prints.dropna(subset=["doc_id", "digest"])
-            .groupBy("digest")
-            .agg(F.min(first).alias("first"), F.count("*").alias("copies"))
-            .select("digest", "copies", "first.*")
-        )
-        sets = workspace.write(
-            distinct.groupBy("id")
-            .agg(F.min(F.struct("version", "bands", "sketch")).alias("first"))
-            .select("id", "first.*")
-        )
-        clustered = broadcast_if_small(_candidate_clusters(sets, rule, workspace))
-        load = F.greatest(F.octet_length("text") / rule.block_bytes, F.lit(1 / rule.block_rows))
-        members = workspace.write(
-            docs.withColumnRenamed("doc_id", "id")
-            .join(clustered, ["id", "version"])
-            .dropDuplicates(["id", "version"])
-            .withColumn("load", F.least(load, F.lit(0.5)))
-        )
-        links = spanning_links(members, ["sketch", "text"], _full_set_test(rule), workspace)
-        roots = connected_components(links, workspace).toDF("id", "root")
-
-        copied = distinct.where("copies > 1").select("digest", "id")
-        rows = look_up(prints, copied, ["digest"], "doc_id")
-        has_id = F.col("doc_id").isNotNull()
-        rows = rows.withColumn("id", F.when(has_id, F.coalesce("id", "doc_id")))
-        component = F.coalesce("root", "id")
-        return written(
-            look_up(rows, roots, ["id"], "doc_id").select(
-                "doc_id",
-                "n_shingles",
-                component.alias("component_id"),
-                component.eqNullSafe(F.col("doc_id")).alias("kept"),
+    spark, component = docs.sparkSession, F.coalesce("root", "id")
+    with Workspace(spark) as wide:
+        prints = wide.write(docs.mapInArrow(fingerprint, schema))
+        with NarrowWorkspace(spark, prints.count()) as narrow:
+            rows = _with_representative(prints, narrow)
+            sets = rows.where("id = doc_id AND n_shingles > 0")
+            clustered = _candidate_clusters(sets, rule, narrow)
+            members = wide.write(_cluster_members(docs, clustered, rule))
+            links = spanning_links(members, ["sketch", "text"], _full_set_test(rule), narrow)
+            roots = connected_components(links, narrow).toDF("id", "root")
+            return written(
+                look_up(rows, roots, ["id"], "doc_id").select(
+                    "doc_id",
+                    "n_shingles",
+                    component.alias("component_id"),
+                    component.eqNullSafe(F.col("doc_id")).alias("kept"),
+                )
             )
-        )
 
 
 def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
