@@ -72,6 +72,6 @@ def connected_components(edges: DataFrame, workspace: Workspace) -> DataFrame:
             look_up(stars, unsettled, ["parent"], "node")
             .select("node", F.coalesce("above", "parent").alias("parent"))
             .repartition("node")
-            .sortWithinPartitions("node")
+            .sortWithinPartitions("node", "parent")
         )
         spent = [stars, unsettled]

@@ -87,7 +87,6 @@ def _unpacked(rows: pa.RecordBatch) -> list[np.ndarray]:
 
 def _deal(batch: pa.RecordBatch, k: int, bucket_bits: int, hash_bits: int):
     """Pack a slice's windows by bucket. Its own repeats ride along under a negative bucket."""
-    batch = batch.sort_by("doc_id")
     words = Words.of(batch["text"])
     hashes, offsets = window_hashes(words.hashes(), words.offsets, k)
     rows = owners(offsets)
@@ -141,8 +140,10 @@ def repeated_edges(docs: DataFrame, k: int, hash_bits: int = 64) -> DataFrame:
         for repeats in _gather(batches):
             yield pa.record_batch(repeats, names=_REPEAT)
 
+    # Sorted, a task that is run again cuts the same slices, and so sends the same rows.
     return (
-        docs.mapInArrow(deal, _PACKED)
+        docs.sortWithinPartitions("doc_id", "text")
+        .mapInArrow(deal, _PACKED)
         .repartitionById(partitions, "bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(gather, ", ".join(f"{name} long" for name in _REPEAT))
