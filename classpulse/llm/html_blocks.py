@@ -5,6 +5,7 @@ from collections import Counter
 from dataclasses import dataclass
 from functools import partial
 from html import unescape
+from itertools import count
 from typing import NamedTuple
 
 # The elements of HTML by their part in a page.
@@ -49,13 +50,14 @@ _shorten_references = partial(re.compile(r"&#0*(\d{1,8})\d*").sub, r"&#\1")
 class Place(NamedTuple):
     """What the open elements say about the text inside them.
 
+    `furniture` has the marks of menus, adverts and the like that it lies within.
     `article` is 3 inside an article element, 2 inside main, 1 inside an element that is named
     like one of them, and otherwise 0.
     """
 
     tag: str = ""
     unseen: bool = False
-    furniture: bool = False
+    furniture: frozenset[str] = frozenset()
     link: bool = False
     heading: str = ""
     article: int = 0
@@ -63,11 +65,15 @@ class Place(NamedTuple):
 
 @dataclass(frozen=True)
 class Block:
-    """A run of text between two block boundaries, with white space collapsed."""
+    """A run of text between two block boundaries, with white space collapsed.
+
+    Blocks with the same `parent` number stand side by side in one element; 0 is the page itself.
+    """
 
     text: str
     link_density: float
     place: Place
+    parent: int
 
 
 def _place_inside(outer: Place, tag: str, markup: str) -> Place:
@@ -85,7 +91,8 @@ def _place_inside(outer: Place, tag: str, markup: str) -> Place:
     if outer.article == 3 or named_article:
         marks.discard("header")
     # Some pages wrap everything in a form, or in an element named after a part of their layout.
-    furniture = tag != "main" and (outer.furniture or bool(marks))
+    around = outer.furniture - {"form"} if tag == "article" else outer.furniture
+    furniture = frozenset() if tag == "main" else around | marks
     hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
     return Place(
         tag,
@@ -104,10 +111,11 @@ class _Page:
         self.blocks: list[Block] = []
         self._open = [Place()]
         self._open_blocks = [0]
+        self._numbers, self._next_number = [0, 0], count(1)
         self._open_tags: Counter[str] = Counter()
         self._parts: list[str] = []
         self._link_chars = 0
-        self._place = Place()
+        self._place, self._parent = Place(), 0
         self._places: dict[tuple, Place] = {}
 
     def text(self, raw: str) -> None:
@@ -117,7 +125,7 @@ class _Page:
         if self._parts and place.furniture != self._place.furniture:
             self.end_block()
         if not self._parts:
-            self._place = place
+            self._place, self._parent = place, self._numbers[-2]
         text = unescape(_shorten_references(raw)) if "&" in raw else raw
         self._parts.append(text)
         if place.link:
@@ -125,7 +133,7 @@ class _Page:
 
     def end_block(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
-            self.blocks.append(Block(text, self._link_chars / len(text), self._place))
+            self.blocks.append(Block(text, self._link_chars / len(text), self._place, self._parent))
         self._parts, self._link_chars = [], 0
 
     def start(self, tag: str, markup: str) -> None:
@@ -145,6 +153,7 @@ class _Page:
             self._places[key] = _place_inside(*key)
         if tag in _BLOCKS:
             self._open_blocks.append(len(self._open))
+            self._numbers.append(0 if tag in ("html", "body") else next(self._next_number))
         self._open.append(self._places[key])
         self._open_tags[tag] += 1
 
@@ -158,6 +167,7 @@ class _Page:
             self._open_tags[closed] -= 1
             if closed in _BLOCKS:
                 self._open_blocks.pop()
+                self._numbers.pop()
                 self.end_block()
 
 

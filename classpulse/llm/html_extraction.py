@@ -67,38 +67,44 @@ def first_pass(block: Block, rules: BlockRules, in_article: bool) -> str:
     return SHORT if block.text.endswith((".", "!", "?", "。")) else BAD
 
 
-def _nearest(labels: list[str], undecided: tuple[str, ...], edge: str) -> list[tuple[str, str]]:
-    """For each block, the label of the nearest block before and after it that isn't undecided."""
+def _nearest(labels: list[str], undecided: tuple[str, ...]) -> list[tuple[int, int]]:
+    """For each block, the nearest one before and after it that isn't undecided; -1 for none."""
 
-    def sweep(ordered: list[str]) -> list[str]:
-        seen = [edge]
-        for label in ordered:
-            seen.append(seen[-1] if label in undecided else label)
+    def sweep(order: range) -> list[int]:
+        seen = [-1]
+        for at in order:
+            seen.append(seen[-1] if labels[at] in undecided else at)
         return seen[:-1]
 
-    return list(zip(sweep(labels), reversed(sweep(labels[::-1]))))
+    forwards = range(len(labels))
+    return list(zip(sweep(forwards), reversed(sweep(forwards[::-1]))))
 
 
 def second_pass(blocks: list[Block], labels: list[str], in_article: bool) -> list[bool]:
     """Whether each block is kept, once the undecided ones have inherited from their neighbours.
 
     Between a good and a bad neighbour, a heading goes with what follows it. Any other short block
-    there stays only in an article, or if a near-good block shields it from the bad side.
+    there stays in an article, if it shares an element with only the good one, or if a near-good
+    block shields it from the bad one.
     """
-    edge = GOOD if in_article else BAD
-    decided = _nearest(labels, (SHORT, NEAR_GOOD), edge)
-    closest = _nearest(labels, (SHORT,), edge)
-
-    def is_kept(block: Block, label: str, around: tuple[str, str], near: tuple[str, str]) -> bool:
-        if label in (GOOD, BAD):
-            return label == GOOD
-        if label == NEAR_GOOD:
+    decided, closest = _nearest(labels, (SHORT, NEAR_GOOD)), _nearest(labels, (SHORT,))
+    labels = [*labels, GOOD if in_article else BAD]
+    parents = [*(block.parent for block in blocks), 0]
+
+    def is_kept(at: int) -> bool:
+        if labels[at] in (GOOD, BAD):
+            return labels[at] == GOOD
+        around, near = ([labels[other] for other in pairs[at]] for pairs in (decided, closest))
+        if labels[at] == NEAR_GOOD:
             return in_article or GOOD in around
-        if block.place.heading:
+        if blocks[at].place.heading:
             return near[1] != BAD and (in_article or GOOD in around)
-        return near != (BAD, BAD) if in_article else GOOD in around and BAD not in near
+        if in_article:
+            return near != [BAD, BAD]
+        siblings = [labels[other] for other in decided[at] if parents[other] == parents[at] != 0]
+        return siblings == [GOOD] or GOOD in around and BAD not in near
 
-    return list(map(is_kept, blocks, labels, decided, closest))
+    return list(map(is_kept, range(len(blocks))))
 
 
 def _article_level(blocks: list[Block]) -> int:

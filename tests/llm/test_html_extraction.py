@@ -27,8 +27,10 @@ LINKS = "<ul><li><a href=/a>Home</a><li><a href=/b>About us</a></ul>"
         ("<article><p>Cut off <a href='", "Cut off"),
         (f"<article></div><![if x]>&#{'9' * 5000};", "\ufffd"),
         (LINKS, ""),
+        (f"<p>Hi.<div><p>First.<p>{LONG}<p>Last.</div><p>Bye.{LINKS}", f"First. {LONG} Last."),
+        (f"<form>{LINKS}<article><p>A<form>Search</form></article></form>", "A"),
     ],
-    ids=range(12),
+    ids=range(14),
 )
 def test_rules(page, expected):
     assert main_text(page) == expected
