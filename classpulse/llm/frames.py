@@ -1,9 +1,5 @@
 """DataFrame helpers that the text operators share."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +10,6 @@ WORD = r"[^\x20\x09-\x0D]+"
 # The most rows of a few numbers or short keys that are broadcast rather than shuffled.
 MAX_BROADCAST_ROWS = "spark.classpulse.llm.maxBroadcastRows"
 
-_SUM_BLOCK = 8192
 _DOCS_PER_FILE = 100_000
 
 
@@ -63,36 +58,3 @@ def look_up(
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
     copies = salted.select(*keys, "salt").distinct().join(table, keys)
     return salted.join(copies, [*keys, "salt"], "left").drop("salt")
-
-
-def summed(rows: DataFrame, add_batches, shape: tuple[int, ...]) -> np.ndarray:
-    """An array of fixed shape, to which `add_batches(total, batches)` adds each partition's part.
-
-    The parts are added up in blocks through a shuffle, so only the total is collected.
-    """
-    size = int(np.prod(shape))
-    schema = "start long, numbers binary"
-
-    def block(start: int, numbers: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({"start": [start], "numbers": [numbers.tobytes()]})
-
-    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size)
-        add_batches(total.reshape(shape), batches)
-        for start in range(0, size, _SUM_BLOCK):
-            if (numbers := total[start : start + _SUM_BLOCK]).any():
-                yield block(start, numbers)
-
-    def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for start, numbers in zip(batch["start"].to_pylist(), batch["numbers"]):
-                sums[start] = sums.get(start, 0) + np.frombuffer(numbers.as_buffer())
-        for start, numbers in sums.items():
-            yield block(start, numbers)
-
-    result = np.zeros(size)
-    blocks = rows.mapInArrow(parts, schema).repartition("start").mapInArrow(totals, schema)
-    for start, numbers in blocks.collect():
-        result[start : start + _SUM_BLOCK] = np.frombuffer(numbers)
-    return result.reshape(shape)
