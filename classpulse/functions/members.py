@@ -126,6 +126,10 @@ class Member:
         in_doubt = f"{self.raw} IS NULL AND contains(value, 'null')"
         return f"IF({in_doubt}, {listed}, {self.raw} IS NOT NULL)"
 
+    def _number_like(self, pattern: str) -> str:
+        """Whether its text matches a pattern of numbers. A comparison rules out words first."""
+        return f"{self.raw} < ':' AND {self.raw} RLIKE r'{pattern}'"
+
     def _unquoted(self, condition: str) -> str:
         """Whether its text meets a condition, and it isn't a string."""
         variant = f"from_json(value, '`{self.name}` variant').`{self.name}`"
@@ -152,7 +156,7 @@ class Member:
         """Like `raw`, but a number is spelled exactly as its sender wrote it."""
         quoted = f"""regexp_replace(value, r'{_NEXT_NUMBER}', '$1"$2"')"""
         exact = f"from_json({quoted}, {_TEXTS})['{self.name}']"
-        return f"IF({self.raw} RLIKE r'{_MAYBE_RESPELLED}', {exact}, {self.raw})"
+        return f"IF({self._number_like(_MAYBE_RESPELLED)}, {exact}, {self.raw})"
 
     def number(self, data_type: str) -> str:
         """A number or numeric string as the given type, truncated if need be; else null."""
@@ -173,7 +177,7 @@ class Member:
         if data_type == "string":
             value = f"IF({self.is_nested}, '', coalesce({self.written}, 'null'))"
         elif data_type == "boolean":
-            integer = self._unquoted(f"{self.raw} RLIKE r'{_NON_ZERO_INTEGER}'")
+            integer = self._unquoted(self._number_like(_NON_ZERO_INTEGER))
             value = f"({self.raw} <=> 'true' OR {integer})"
         else:
             flag = f"IF({self.is_boolean} AND {self.raw} = 'true', 1, 0)"
