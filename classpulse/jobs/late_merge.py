@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classpulse import schemas
@@ -28,11 +28,14 @@ def late_answers(
     return delays.where(f"delay >= {lateness_seconds * MICROS}").select("seq", "ts", "user_id")
 
 
-def _within(windows: DataFrame) -> Column:
-    """A condition on ts that spans all the windows and that a scan can skip data by."""
-    bounds = windows.selectExpr("unix_micros(min(window.start))", "unix_micros(max(window.end))")
+def recount(late: DataFrame, archive: DataFrame, rules: FocusRules = FOCUS) -> DataFrame:
+    """The student windows of late answers, from only that span of the archive."""
+    stale = late.select("user_id", event_window(rules.window_seconds)).distinct()
+    bounds = stale.selectExpr("unix_micros(min(window.start))", "unix_micros(max(window.end))")
     start, end = (EPOCH + timedelta(microseconds=micros or 0) for micros in bounds.first())
-    return (F.col("ts") >= start) & (F.col("ts") < end)
+    in_span = archive.where((F.col("ts") >= start) & (F.col("ts") < end))
+    answers = focus.window_tallies(in_span, rules).join(stale, stale.columns, "semi")
+    return focus.scored_students(focus.add_up(answers, *stale.columns), rules)
 
 
 class StudentResults(KeyedTable):
@@ -55,10 +58,7 @@ class StudentResults(KeyedTable):
         with an `action` and their former values in old_* columns.
         """
         late = late.fillna(schemas.pick(schemas.FOCUS_DEFAULTS, "user_id"))
-        stale = late.select("user_id", event_window(self.rules.window_seconds)).distinct()
-        answers = focus.window_tallies(archive.where(_within(stale)), self.rules)
-        totals = focus.add_up(answers.join(stale, stale.columns, "semi"), *stale.columns)
-        recounted = focus.scored_students(totals, self.rules)
+        recounted = recount(late, archive, self.rules)
 
         before = self.lookup(late).withColumnsRenamed({name: f"old_{name}" for name in _MEASURES})
         windows = before.join(recounted, _KEY, "full").withColumns(

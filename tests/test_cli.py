@@ -7,6 +7,7 @@ import pytest
 
 from classpulse import FocusRules
 from classpulse.cli import main
+from classpulse.jobs.retention import Retention
 from classpulse.operators import dashboard, focus, messages
 from classpulse.operators.results import as_insights, decode
 from classpulse.plans.columns import LEARNING_RESULT
@@ -125,6 +126,27 @@ def test_a_watch_follows_a_raw_topic(spark, tmp_path, run, parsed_dir, job, topi
     assert_same(Table(spark, f"{tmp_path}/table").read(), expected(parsed_dir, query))
 
 
+def test_equal_json_lines_are_different_answers(spark, tmp_path, run):
+    (tmp_path / "in.jsonl").mkdir()
+    (tmp_path / "in.jsonl" / "sent").write_text('{"correct":true}\n' * 9 + '{"correct":false}\n')
+    run(
+        "watch --job deduplicated-focus --source {out}/in.jsonl",
+        "--output {out}/table --checkpoint {out}/checkpoint --mode finish",
+    )
+    assert tuples(Table(spark, f"{tmp_path}/table").read(), "events", "focus_index") == [(10, 90)]
+
+
+def test_a_table_from_a_cutover_is_trimmed_without_losing_count(spark, tiny_dir, tmp_path, run):
+    run(
+        "cutover --archive {data}/focus_events.parquet --source {data}/focus_messages.parquet",
+        "--table {out}/all --quarantine {out}/bad --checkpoint {out}/checkpoint --mode finish",
+    )
+    run("retain --table {out}/all --output {out}/kept --totals {out}/totals")
+    report = Retention(spark, f"{tmp_path}/kept", f"{tmp_path}/totals").report()
+    kept, expired = report.selectExpr("sum(kept)", "sum(expired)").first()
+    assert kept + expired == len(expected(tiny_dir, "focus_cutover_job")) and expired > 0
+
+
 def test_a_view_follows_a_raw_topic(spark, tmp_path, run, parsed_dir):
     run(
         "live-views --view recommendations --source {data}/activity_messages.parquet",

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from classpulse.jobs.backfill import backfill_focus
+from classpulse.jobs.late_merge import recount
 from classpulse.jobs.upkeep import refresh_dashboard
 from classpulse.operators import dashboard, lookups
 from classpulse.operators.focus import focus_insights
@@ -117,3 +118,9 @@ def test_passes_over_the_input(spark, tiny_dir, tmp_path):
     assert passes("insights", lambda rows: dashboard.section_rosters(rows).toArrow()) == 1
     assert passes("insights", lambda rows: kpis.update(rows, Batch("view", 0))) == 1
     assert passes("insights", lambda rows: refresh_dashboard(rows, departments, str(tmp_path))) <= 4
+
+
+def test_a_late_merge_reads_only_its_span_of_the_archive(spark, tiny_dir, plan):
+    archive = load(spark, tiny_dir, "focus_events")
+    text = plan(recount(archive.where("correct"), archive))
+    assert re.search(r"PushedFilters.*GreaterThanOrEqual\(ts,.*LessThan\(ts,", text)
