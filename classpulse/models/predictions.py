@@ -17,7 +17,7 @@ from classpulse.models.holdout import (
     log_odds,
 )
 from classpulse.operators.focus import SECTION_KEYS
-from classpulse.operators.frames import join_on
+from classpulse.operators.frames import join_on, salted_join
 from classpulse.operators.learning import quizzes
 from classpulse.operators.smoothing import with_moving_average
 from classpulse.rules import FOCUS, FocusRules
@@ -81,7 +81,8 @@ def quiz_outcomes(events: DataFrame) -> Evaluated:
 
     rows = _with_past_odds(cells, "pair_record", "user_id", "topic")
     rows = rows.join(record("learner_record", "user_id"), ["user_id", "day"])
-    rows = checkpointed(join_on(rows, record("topic_record", "topic"), ["topic", "day"], "inner"))
+    topics = record("topic_record", "topic")
+    rows = checkpointed(salted_join(rows, topics, ["topic", "day"], "user_id"))
     train = rows.where(F.col("day") < start).selectExpr(
         "*", "stack(2, true, correct, false, events - correct) AS (is_correct, weight)"
     )

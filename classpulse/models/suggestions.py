@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from classpulse.functions.times import utc_day
 from classpulse.models.holdout import Evaluated, holdout_start
-from classpulse.operators.frames import join_on, top_per_key, union
+from classpulse.operators.frames import salted_join, top_per_key, union
 from classpulse.operators.sequences import Sequences
 from classpulse.session import checkpointed
 
@@ -33,7 +33,7 @@ def _candidates(history: DataFrame, count: int, favourites: int) -> DataFrame:
         "user_id", "favourite", "peers", f"explode(sequence(1, known + {count})) AS place"
     )
     return (
-        join_on(places, rankings, ["favourite", "place"], "inner")
+        salted_join(places, rankings, ["favourite", "place"], "user_id")
         .groupBy("user_id", "topic")
         .agg(
             F.expr("max(count / peers) AS affinity"),

@@ -57,6 +57,15 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) ->
     return left.join(right.withColumnsRenamed(renamed), F.expr(same), how).drop(*renamed.values())
 
 
+def salted_join(
+    many: DataFrame, few: DataFrame, keys: Sequence[str], spread_by: str, salts: int = 32
+) -> DataFrame:
+    """An inner `join_on` that spreads each key over tasks, by copying the far smaller side."""
+    salted = many.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    copies = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return join_on(salted, copies, [*keys, "_salt"], "inner").drop("_salt")
+
+
 def sums_per_key(rows: DataFrame, *keys: str) -> DataFrame:
     """One row per key, with the sum of every other column under that column's name."""
     return rows.groupBy(*keys).agg(

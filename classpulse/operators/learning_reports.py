@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from classpulse.functions import scores
 from classpulse.functions.times import DAY_SECONDS, MICROS, period_number, seconds, utc_week
-from classpulse.operators.frames import top_per_key
+from classpulse.operators.frames import salted_join, top_per_key
 from classpulse.operators.learning import COUNTS, activity_tallies, count_sums, quizzes
 from classpulse.operators.sequences import Sequences
 from classpulse.rules import LEARNING, LearningRules
@@ -26,9 +26,9 @@ def weakest_topics(events: DataFrame, count: int = 3, min_quizzes: int = 3) -> D
     )
     weak = per_learner.where(f"quizzes >= {min_quizzes} AND correct * 2 < quizzes")
     worst_first = [F.expr("correct / quizzes"), F.desc("quizzes"), "topic"]
+    worst = top_per_key(weak, ["user_id"], worst_first, count)
     return (
-        top_per_key(weak, ["user_id"], worst_first, count)
-        .join(everyone, "topic")
+        salted_join(worst, everyone, ["topic"], "user_id")
         .withColumn("accuracy", scores.quiz_accuracy())
         .selectExpr("user_id", "rank", "topic", "quizzes", "accuracy", "topic_accuracy")
     )
