@@ -2,13 +2,14 @@
 
 What is normal differs: German words are long, and a programming forum is full of symbols. So each
 signal's limits come from its quartiles within the document's language and source. They are read
-from Greenwald-Khanna sketches, which every task builds for its own rows and Spark merges, so a
-source that holds much of the corpus costs one small sketch per task.
+from DDSketches (Masson, Rim and Lee, 2019): counts of values in buckets of equal relative width.
+Sketches merge by adding counts, those of tasks into a source's, and those into a language's and
+the corpus's. So no group meets in one task, and limits don't depend on how rows are partitioned.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from classpulse.llm.frames import WORD, look_up, words_of
@@ -116,31 +117,51 @@ def _group(scope: str) -> Column:
     return F.unhex(F.md5(F.to_json(F.struct(F.lit(scope), *_SCOPES[scope]))))
 
 
-def adaptive_limits(counts: DataFrame, fence: float, min_docs: int, accuracy: int) -> DataFrame:
+def quantile_sketches(counts: DataFrame, error: float) -> DataFrame:
+    """Per `group` and `signal`, the number `n` of values within that error of each `value`."""
+    growth = (1 + error) / (1 - error)
+    buckets = [
+        F.struct(F.lit(name).alias("signal"), F.ceil(F.log(growth, _value(signal))).alias("bucket"))
+        for name, signal in SIGNALS.items()
+    ]
+    of_sources = (
+        counts.select(*_SCOPES["of_source"], F.inline(F.array(*buckets)))
+        .groupBy(*_SCOPES["of_source"], "signal", "bucket")
+        .count()
+    )
+    # Zero has no logarithm, so its bucket is null.
+    middle = F.zeroifnull(2 * F.pow(F.lit(growth), "bucket") / (growth + 1))
+    return (
+        of_sources.withColumn("group", F.explode(F.array(*map(_group, _SCOPES))))
+        .groupBy("group", "signal", "bucket")
+        .agg(F.sum("count").alias("n"))
+        .select("group", "signal", middle.alias("value"), "n")
+    )
+
+
+def adaptive_limits(sketches: DataFrame, fence: float, min_docs: int) -> DataFrame:
     """Per `group` of at least `min_docs` rows, the `limits` of every signal.
 
     A limit lies `fence` spreads beyond its quartile (Tukey's fence). Unlike a fixed percentile,
     that rejects nothing in a group without outliers.
     """
-    quartiles = [
-        F.percentile_approx(_value(signal), [0.25, 0.75], accuracy).alias(name)
-        for name, signal in SIGNALS.items()
-    ]
-    sketched = (
-        counts.withColumn("group", F.explode(F.array(*map(_group, _SCOPES))))
-        .groupBy("group")
-        .agg(F.count("*").alias("n_docs"), *quartiles)
-        .where(F.col("n_docs") >= min_docs)
-    )
+    sketch = Window.partitionBy("group", "signal")
+    ranked = sketches.withColumns(
+        {"rank": F.sum("n").over(sketch.orderBy("value")), "total": F.sum("n").over(sketch)}
+    ).where(F.col("total") >= min_docs)
+
+    def quantile(name: str, share: float) -> Column:
+        reached = (F.col("signal") == name) & (F.col("rank") >= share * F.col("total"))
+        return F.min(F.when(reached, F.col("value")))
 
     def limits(name: str, signal: Signal) -> Column:
-        lower, upper = F.col(name)[0], F.col(name)[1]
+        lower, upper = quantile(name, 0.25), quantile(name, 0.75)
         reach = fence * F.greatest(upper - lower, F.lit(signal.min_spread))
         low = lower - reach if signal.can_be_too_low else F.lit(0.0)
         return F.struct(low.alias("low"), (upper + reach).alias("high")).alias(name)
 
     each = [limits(name, signal) for name, signal in SIGNALS.items()]
-    return sketched.select("group", F.struct(*each).alias("limits"))
+    return ranked.groupBy("group").agg(F.struct(*each).alias("limits"))
 
 
 def apply_rules(
@@ -149,7 +170,7 @@ def apply_rules(
     max_repeat_percent: int = 50,
     fence: float = 3.0,
     min_docs: int = 30,
-    accuracy: int = 2000,
+    error: float = 0.005,
 ) -> DataFrame:
     """Per row of doc_id, text, lang and source: its counts, base_failed, reasons and kept.
 
@@ -157,7 +178,7 @@ def apply_rules(
     are kept unless a signal lies beyond them; `reasons` names those signals, and a value on a
     limit passes. A source with fewer than `min_docs` of them uses its language's limits, a small
     language those of the corpus, and so small a corpus has none. Quartiles are off by at most
-    1 / `accuracy` in rank.
+    the share `error` of their value.
 
     A null text has no words, and texts of any length count whole. Null languages and sources are
     groups of their own. Repeated rows and null ids stay, and count; no rows give no rows.
@@ -165,7 +186,8 @@ def apply_rules(
     too_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     base_failed = (F.col("n_words") < min_words) | too_repetitive
     counts = written(text_counts(docs).withColumn("base_failed", base_failed))
-    limits = written(adaptive_limits(counts.where("not base_failed"), fence, min_docs, accuracy))
+    sketches = quantile_sketches(counts.where("not base_failed"), error)
+    limits = written(adaptive_limits(sketches, fence, min_docs))
 
     sources = counts.select(*_SCOPES["of_source"]).distinct()
     for scope in _SCOPES:

@@ -3,8 +3,10 @@
 import random
 from collections import Counter
 
+import pytest
+
 from classpulse.llm import queries
-from classpulse.llm.quality_rules import apply_rules
+from classpulse.llm.quality_rules import apply_rules, quantile_sketches, text_counts
 from tests.llm.texts import ODD_TEXTS, prose, words_in
 
 SCHEMA = "doc_id long, text string, lang string, source string, words int, kept int, group int"
@@ -59,3 +61,13 @@ def test_limits_adapt_to_the_source_and_small_groups_borrow_them(spark, at_scale
 
 def test_no_rows(spark):
     assert judged(spark, []) == []
+
+
+def test_merged_sketches_hold_every_value_within_their_error(spark, sample_dir, sample_docs):
+    counts = text_counts(spark.read.parquet(f"{sample_dir}/documents.parquet").repartition(5))
+    groups = {}
+    for row in quantile_sketches(counts, 0.01).where("signal = 'word_length'").collect():
+        groups.setdefault(bytes(row.group), []).extend([row.value] * row.n)
+    split = [words_in(doc["text"]) for doc in sample_docs]
+    exact = sorted(sum(map(len, words)) / len(words) for words in split)
+    assert sorted(max(groups.values(), key=len)) == pytest.approx(exact, rel=0.0101)
