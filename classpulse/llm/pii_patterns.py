@@ -19,7 +19,7 @@ _ALNUM = r"\p{LC}0-9"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX = "[0-9A-Fa-f]"
 _SECRET_NAME = r"(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)"
-_NATIONAL_PHONE = r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+_NATIONAL_PHONE = r"(?:\(\d{3}\)\s?|\d{3}[ .-])\d{3}[ .-]\d{4}"
 
 STARTS_WORD, ENDS_WORD = rf"(?<![{_ALNUM}])", rf"(?![{_ALNUM}])"
 
