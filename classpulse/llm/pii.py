@@ -1,8 +1,8 @@
 """Replaces personal data by surrogates that read like the real thing. Built-in functions only.
 
 A surrogate has the type and format of its original: a card number passes the Luhn check, a phone
-number keeps its country and grouping, and a name its script and gender. It is drawn from a keyed
-hash, so without the key it says nothing about the original.
+number keeps its country and grouping, an address its kind of street, and a name its script and
+gender. It is drawn from a keyed hash, so without the key it says nothing about the original.
 
 One entity has one surrogate in the whole corpus, however it is written, so references stay
 intact. Draws that collide with each other or with a real entity are drawn again, so different
@@ -51,10 +51,11 @@ def _has_mention(text: Column) -> Column:
 
 
 def _mention_pattern(text: Column) -> Column:
-    """The pattern for one text: all kinds, and each word of its full names wherever it stands."""
+    """The pattern for one text: all kinds, and each word of its full names, in capitals too."""
     full_names = F.array_join(F.regexp_extract_all(text, F.lit(patterns.FULL_NAME), 0), " ")
     untitled = F.regexp_replace(full_names, patterns.STARTS_WORD + patterns.TITLE, "")
     names = F.array_distinct(F.regexp_extract_all(untitled, F.lit(patterns.NAME_WORD), 0))
+    names = F.array_union(names, F.transform(names, lambda name: F.upper(name)))
     choices = F.concat_ws("|", F.lit(_ANY_KIND), F.sort_array(names, asc=False))
     return F.concat(F.lit(f"{patterns.STARTS_WORD}(?:"), choices, F.lit(f"){patterns.ENDS_WORD}"))
 
@@ -67,7 +68,7 @@ def _described(mentions: DataFrame) -> DataFrame:
         F.when(mention.rlike(f"^(?:{kind.lead})(?:{kind.value})$"), name)
         for name, kind in KINDS.items()
     ]
-    name_part = F.when(mention.isin(given_names), "given_name").otherwise("surname")
+    name_part = F.when(F.initcap(mention).isin(given_names), "given_name").otherwise("surname")
     leads = {
         name: F.regexp_extract(mention, f"^({kind.lead})(?:{kind.value})$", 1)
         for name, kind in KINDS.items()
@@ -75,7 +76,8 @@ def _described(mentions: DataFrame) -> DataFrame:
     }
     entity = (
         F.when(F.col("kind").isin(_FORMATTED), F.upper(F.regexp_replace(value, r"\P{Alnum}", "")))
-        .when(F.col("kind") == "email", F.lower(value))
+        .when(F.col("kind").isin("email", "surname"), F.lower(value))
+        .when(F.col("kind") == "given_name", F.initcap(value))
         .otherwise(value)
     )
     return (
@@ -131,6 +133,12 @@ def _ipv4(address: Column, keep_widths: bool) -> Column:
     return F.array_join(F.transform(F.split(address, r"\."), octet), ".")
 
 
+def _street_address(address: Column, noise: Column) -> Column:
+    word = F.lit(patterns.STREET_WORD)
+    numbered = F.regexp_replace(noise, r"(?<!\d)0", "1")
+    return F.overlay(numbered, F.regexp_substr(address, word), F.regexp_instr(address, word))
+
+
 def _drawn(entities: DataFrame, key: str, draw: int) -> DataFrame:
     """The entities with the surrogate that each is offered in this draw."""
     entity, body, noise = F.col("entity"), F.col("body"), F.col("noise")
@@ -153,6 +161,7 @@ def _drawn(entities: DataFrame, key: str, draw: int) -> DataFrame:
             "iban": _iban(F.substring(entity, 1, 2), F.substr(noise, F.lit(5))),
             "ipv4": _ipv4(entity, keep_widths=not extra),
             "phone": F.concat(area, rest),
+            "street_address": _street_address(entity, noise),
         },
         F.concat(noise, "ending"),
     )
@@ -206,14 +215,23 @@ def assign_surrogates(entities: DataFrame, key: str, workspace: Workspace) -> Da
     raise ValueError("There are more entities of one kind than there are surrogates for them.")
 
 
+def _cased_like(model: Column, text: Column) -> Column:
+    def cased(old: Column, new: Column) -> Column:
+        return F.when(old != F.lower(old), F.upper(new)).otherwise(new)
+
+    return F.array_join(F.zip_with(_characters(model), _characters(text), cased), "")
+
+
 def _worded_like_the_mention() -> Column:
-    value, surrogate = F.col("value"), F.col("surrogate")
-    is_formatted = F.col("kind").isin(_FORMATTED)
+    kind, value, surrogate = F.col("kind"), F.col("value"), F.col("surrogate")
+    is_formatted = kind.isin(_FORMATTED)
+    in_capitals = kind.isin("email", "given_name", "surname") & (value == F.upper(value))
     grouped = _interleaved(F.split(value, r"\p{Alnum}", -1), _characters(surrogate))
     worded = (
         F.when(is_formatted & value.rlike("[a-z]"), F.lower(grouped))
         .when(is_formatted, grouped)
-        .when((F.col("kind") == "email") & (value == F.upper(value)), F.upper(surrogate))
+        .when(in_capitals, F.upper(surrogate))
+        .when(kind == "surname", _cased_like(value, surrogate))
         .otherwise(surrogate)
     )
     return F.concat("lead", worded)

@@ -22,6 +22,18 @@ _SECRET_NAME = r"(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?
 _NATIONAL_PHONE = r"(?:\(\d{3}\)\s?|\d{3}[ .-])\d{3}[ .-]\d{4}"
 
 STARTS_WORD, ENDS_WORD = rf"(?<![{_ALNUM}])", rf"(?![{_ALNUM}])"
+NAME_WORD = r"(?:O'|Mc|Mac)?\p{Lu}\p{Ll}{1,30}+(?:-\p{Lu}\p{Ll}{1,30}+)?"
+
+# The words that make a name a street's in English, French, German and Spanish.
+_STREET = "(?:Avenue|Ave|Boulevard|Blvd|Drive|Lane|Road|Rd|Street|St)"
+_RUE = "(?:[Aa]venue|[Bb]oulevard|[Cc]hemin|[Rr]ue)(?: de la| des?| du)?"
+_STRASSE = "allee|gasse|straße|strasse"
+_CALLE = "(?:[Aa]venida|[Cc]alle|[Pp]aseo)(?: de la| del?)?"
+_STREET_NAME = rf"{NAME_WORD}(?: {NAME_WORD}){{0,2}}"
+STREET_WORD = rf" {_STREET}$|(?:{_STRASSE}) |{STARTS_WORD}(?:{_RUE}|{_CALLE}) "
+
+# How the keys of widely used services start.
+_KEY_PREFIX = "AIza|AKIA|ASIA|gh[opsu]_|github_pat_|glpat-|sk-|sk_live_|xox[abp]-"
 
 # Where several kinds match at one place, the first wins.
 KINDS = {
@@ -33,7 +45,8 @@ KINDS = {
         rf"""(?=[^\s"'\p{{Alnum}}]*+(?:[\s"']|$|{_SECRET_NAME} ?[=:]))""",
         lead=rf"""{_SECRET_NAME}["']? ?(?:= ?["']?|: ?["']|: ?(?=[^\s\d]{{0,64}}+\d))""",
     ),
-    "access_key": Kind(r"[A-Za-z0-9_-]{15,}[A-Za-z0-9]", lead="AKIA|ASIA|gh[opsu]_|sk-|xox[abp]-"),
+    "access_key": Kind(r"[A-Za-z0-9_-]{15,}[A-Za-z0-9]", lead=_KEY_PREFIX),
+    "web_token": Kind(r"[\w-]{8,512}+\.eyJ[\w-]{8,}+\.[\w-]{15,}[A-Za-z0-9]", lead="eyJ"),
     "iban": Kind(r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4})(?: ?\d{4}){2,6}(?: ?\d{1,3})?", formatted=True),
     "card": Kind(r"\d{4}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}", formatted=True),
     "social_security": Kind(r"\d{3}-\d{2}-\d{4}", formatted=True),
@@ -49,6 +62,10 @@ KINDS = {
         lead=r"(?:\+(?:[17]|\d{3}(?=[ .-])|\d\d)[ .-]?)?",
         formatted=True,
     ),
+    "street_address": Kind(
+        rf"\d{{1,5}}+[A-Za-z]?(?: {_STREET_NAME} {_STREET}|,? {_RUE} {_STREET_NAME})"
+        rf"|(?:{NAME_WORD}(?<={_STRASSE})|{_CALLE} {_STREET_NAME},?) \d{{1,3}}[a-z]?"
+    ),
 }
 
 # Common given names by script and gender.
@@ -69,7 +86,6 @@ GIVEN_NAMES = {
 TITLE = r"(?:(?:Mr|Mrs|Ms|Dr|Prof|Mme|Sr|Sra)\.?|Miss|Herr|Frau|Monsieur|Madame|Señor|Señora) "
 GENDERED_ENDING = "(?<=..)(?:ova|ov|eva|ev|ska|ski|ова|ов|ева|ев|ина|ин|ская|ский|ος|ου|ης)$"
 
-NAME_WORD = r"(?:O'|Mc|Mac)?\p{Lu}\p{Ll}{1,30}+(?:-\p{Lu}\p{Ll}{1,30}+)?"
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
 FULL_NAME = (
     rf"(?=\p{{Lu}}){STARTS_WORD}(?:{TITLE}|(?:{_GIVEN}) )(?:(?:{_GIVEN}) ){{0,2}}"
@@ -78,7 +94,7 @@ FULL_NAME = (
 
 # Every mention of a kind holds one of these. Looking for them first spares most prose the rest.
 CUE_CHARACTERS = r"[0-9@=:_-]"
-CUE_WORDS = ("AKIA", "ASIA")
+CUE_WORDS = ("AIza", "AKIA", "ASIA", "eyJ")
 
 # A character is replaced by one from its own line: digits, then vowels and consonants by script.
 ALPHABETS = (
