@@ -32,6 +32,9 @@ _FURNITURE_NAMES = frozenset(
 _ARTICLE_NAMES = frozenset("article content entry main post story".split())
 _LAYOUT_NAMES = frozenset("category has no tag with without".split())
 
+# Marks that are also found on elements around a whole page, like class="sidebar-left".
+_WRAPPER_MARKS = frozenset("footer form header menu nav navbar side sidebar widget".split())
+
 _MARKUP = re.compile(
     r"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
            | (/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)(?:>|\Z)
@@ -52,7 +55,8 @@ class Place(NamedTuple):
 
     `furniture` has the marks of menus, adverts and the like that it lies within.
     `article` is 3 inside an article element, 2 inside main, 1 inside an element that is named
-    like one of them, and otherwise 0.
+    like one of them, and otherwise 0. `wrapper` is the start tag of the outermost marked element,
+    if its marks might only describe the layout of the page.
     """
 
     tag: str = ""
@@ -61,6 +65,7 @@ class Place(NamedTuple):
     link: bool = False
     heading: str = ""
     article: int = 0
+    wrapper: str = ""
 
 
 @dataclass(frozen=True)
@@ -76,7 +81,7 @@ class Block:
     parent: int
 
 
-def _place_inside(outer: Place, tag: str, markup: str) -> Place:
+def _place_inside(outer: Place, tag: str, markup: str, unmarked: str) -> Place:
     attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(markup)}
     names: set[str] = set()
     if attributes and tag not in ("html", "body") and tag not in _HEADINGS:
@@ -90,6 +95,10 @@ def _place_inside(outer: Place, tag: str, markup: str) -> Place:
     marks = (names & _FURNITURE_NAMES) | ({tag} & _FURNITURE)
     if outer.article == 3 or named_article:
         marks.discard("header")
+    if tag + markup == unmarked:
+        marks.clear()
+    may_wrap = marks and marks <= _WRAPPER_MARKS and tag in ("article", "div", "form", "section")
+    wrapper = outer.wrapper if outer.furniture else tag + markup if may_wrap else ""
     # Some pages wrap everything in a form, or in an element named after a part of their layout.
     around = outer.furniture - {"form"} if tag == "article" else outer.furniture
     furniture = frozenset() if tag == "main" else around | marks
@@ -101,14 +110,16 @@ def _place_inside(outer: Place, tag: str, markup: str) -> Place:
         outer.link or tag == "a" and "href" in attributes,
         tag if tag in _HEADINGS else outer.heading,
         article,
+        wrapper if furniture else "",
     )
 
 
 class _Page:
     """The open elements and finished blocks of a page that is being read."""
 
-    def __init__(self):
+    def __init__(self, unmarked: str):
         self.blocks: list[Block] = []
+        self._unmarked = unmarked
         self._open = [Place()]
         self._open_blocks = [0]
         self._numbers, self._next_number = [0, 0], count(1)
@@ -150,7 +161,7 @@ class _Page:
             return
         key = (self._open[-1], tag, markup)
         if key not in self._places:
-            self._places[key] = _place_inside(*key)
+            self._places[key] = _place_inside(*key, self._unmarked)
         if tag in _BLOCKS:
             self._open_blocks.append(len(self._open))
             self._numbers.append(0 if tag in ("html", "body") else next(self._next_number))
@@ -171,9 +182,12 @@ class _Page:
                 self.end_block()
 
 
-def blocks_of(html: str) -> list[Block]:
-    """The visible blocks in page order. Broken and cut-off markup is read as far as it goes."""
-    page, at = _Page(), int(html.startswith("\ufeff"))
+def blocks_of(html: str, unmarked: str = "") -> list[Block]:
+    """The visible blocks in page order. Broken and cut-off markup is read as far as it goes.
+
+    The start tag `unmarked`, as `Place.wrapper` gives it, doesn't count as furniture.
+    """
+    page, at = _Page(unmarked), int(html.startswith("\ufeff"))
     while markup := _MARKUP.search(html, at):
         if markup.start() > at:
             page.text(html[at : markup.start()])

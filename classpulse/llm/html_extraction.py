@@ -121,9 +121,28 @@ def _article_level(blocks: list[Block]) -> int:
     return 0
 
 
+def _page_wrapper(blocks: list[Block], rules: BlockRules) -> str:
+    """The element that looks like furniture but wraps the page; empty if there is none.
+
+    It holds prose and either the title or the article, and only furniture has prose beside it.
+    """
+    prose = [
+        block.place
+        for block in blocks
+        if len(block.text) >= rules.short_length and block.link_density <= rules.max_link_density
+    ]
+    central = [b.place for b in blocks if b.place.heading == "h1" or b.place.article == 3]
+    if any(not place.furniture for place in prose + [p for p in central if p.article]):
+        return ""
+    wrappers = {place.wrapper for place in central} - {""}
+    return next((place.wrapper for place in prose if place.wrapper in wrappers), "")
+
+
 def main_text(html: str, rules: BlockRules = BlockRules(), separator: str = " ") -> str:
     """The kept blocks of one page, in page order."""
     blocks = blocks_of(html)
+    if wrapper := _page_wrapper(blocks, rules):
+        blocks = blocks_of(html, unmarked=wrapper)
     level = _article_level(blocks)
     if level:
         blocks = [b for b in blocks if b.place.article >= level and not b.place.furniture]

@@ -36,6 +36,24 @@ def test_rules(page, expected):
     assert main_text(page) == expected
 
 
+@pytest.mark.parametrize(
+    "wrapper", ["<div class=sidebar-left>", "<div id=content-sidebar-wrap>", "<form id=page>"]
+)
+@pytest.mark.parametrize("body", ["<article>{}</article>", "<div>{}</div>"])
+def test_a_wrapper_that_is_named_like_furniture_keeps_its_article(wrapper, body):
+    beside = f"<div class=sidebar><p>{LONG}</div><form><p>{LONG}</form>"
+    page = wrapper + LINKS + body.format(f"<h1>Title</h1><p>{LONG}</p>") + beside
+    assert main_text(page) == f"Title {LONG}"
+
+
+def test_real_furniture_is_no_wrapper():
+    sidebar = f"<div class=sidebar><article><h1>More</h1><p>{LONG}</article></div>"
+    assert main_text(f"<article><h1>Brief</h1></article>{sidebar}") == "Brief"
+    assert main_text(f"<p>{LONG}</p>{sidebar}") == LONG
+    assert main_text(f"{LINKS}<div class=sidebar><p>{LONG}</div>") == ""
+    assert main_text(f"<div id=comments><article><p>{LONG}</article></div>") == ""
+
+
 @pytest.mark.parametrize("unit", ["<div>", "<", "<a ", "<!--", "<b></p>", "<p x=\"", "<script>"])
 def test_broken_markup_takes_linear_time(unit):
     assert main_text(f"<p>{LONG}</p>" + unit * 100_000) == LONG
