@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from classpulse.llm.arrays import Words, mix, offsets_of, slices, window_hashes
 from classpulse.llm.frames import id_and_text
+from classpulse.session import Workspace
 
 # Word n-grams are hashed into the lower half of the features, and shape n-grams into the upper.
 _HALF_BITS = 18
@@ -143,14 +144,31 @@ def fit(rows: list[np.ndarray], signs: np.ndarray, cost: float = 1.0) -> Quality
     return QualityModel(weights * ratios, bias)
 
 
+def _within_budget(sample: DataFrame, max_features: int) -> DataFrame:
+    """The sample's first rows by a hash of their id, until they hold so many features together."""
+    turn = F.xxhash64("doc_id")
+    for last, size in sorted(sample.select(turn, F.size("features")).collect()):
+        max_features -= size
+        if max_features <= 0:
+            return sample.where(turn <= last)
+    return sample
+
+
 def train(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 6000, cost: float = 1.0
+    docs: DataFrame,
+    labels: DataFrame,
+    max_rows: int = 6000,
+    cost: float = 1.0,
+    max_features: int = 20_000_000,
 ) -> QualityModel:
     """Fit on the documents that `labels` (doc_id, quality) marks 1 for good or 0 for poor.
 
-    At most `max_rows` of them are used, chosen by a hash of their id. Null and other labels, null
-    ids and ids with contradicting labels are left out; of rows that share an id, the one with the
-    least text counts. Without labels every score is 0.5, and with one class all texts get it.
+    At most `max_rows` of them are used, chosen by a hash of their id. Texts count whole, so where
+    they are long the sample ends sooner, once it holds `max_features` n-grams of four bytes each.
+
+    Null and other labels, null ids and ids with contradicting labels are left out; of rows that
+    share an id, the one with the least text counts. Without labels every score is 0.5, and with
+    one class all texts get it.
     """
     docs = id_and_text(docs)
     sample = (
@@ -175,7 +193,9 @@ def train(
             yield batch.drop_columns("text").append_column("features", lists)
 
     schema = "doc_id long, quality double, features array<int>"
-    table = texts.mapInArrow(featurise, schema).toArrow()
+    with Workspace(docs.sparkSession) as workspace:
+        featurised = workspace.write(texts.mapInArrow(featurise, schema))
+        table = _within_budget(featurised, max_features).toArrow()
     order = np.argsort(table["doc_id"].to_numpy())
     rows = [features.values.to_numpy() for features in table["features"]]
     return fit([rows[i] for i in order], 2 * table["quality"].to_numpy()[order] - 1, cost)

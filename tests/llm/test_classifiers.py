@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from classpulse.llm import language_id, quality_classifier, queries
@@ -93,3 +94,15 @@ def test_language_of_odd_rows(spark):
     assert language_id.identify(documents(spark, []), profiles).count() == 0
     none = language_id.learn_profiles(spark.createDataFrame([], "lang string, text string"))
     assert language_id.identify(documents(spark, [(1, "text")]), none).collect() == [(1, "und", 0)]
+
+
+def test_long_texts_end_the_training_sample_sooner(spark):
+    docs = spark.range(40).selectExpr(
+        "id AS doc_id", "IF(id % 2 = 0, 'one two three', 'six ten twelve') AS text"
+    )
+    labels = spark.range(40).selectExpr("id AS doc_id", "id % 2 AS quality")
+    per_text = len(quality_classifier.ngram_indicators(pa.array(["one two three"]))[0])
+    by_rows = quality_classifier.train(docs, labels, max_rows=15)
+    by_features = quality_classifier.train(docs, labels, max_features=15 * per_text)
+    assert by_rows.weights.any() and np.array_equal(by_rows.weights, by_features.weights)
+    assert not np.array_equal(by_rows.weights, quality_classifier.train(docs, labels).weights)
