@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from classpulse.operators.frames import Order, join_on, union
-from classpulse.session import checkpointed
+from classpulse.session import checkpointed, shuffle_partitions
 
 # A session setting: keys with fewer rows than this are never worth slicing.
 MIN_HOT_ROWS = "spark.classpulse.minHotKeyRows"
@@ -30,10 +30,6 @@ _FOLDS = {
 }
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys that would overfill a shuffle partition, at most one per partition; None if none.
 
@@ -44,7 +40,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     min_rows = max(1, int(spark.conf.get(MIN_HOT_ROWS, str(_DEFAULT_MIN_HOT_ROWS))))
     fraction = min(1.0, _SIGHTINGS / min_rows)
     seen = rows.select(*keys).sample(fraction, seed=0)
-    partitions = _shuffle_partitions(rows)
+    partitions = shuffle_partitions(spark)
     # One pass gives the total, which comes first, and the largest keys.
     counts = seen.groupingSets([keys, []], *keys).agg(
         F.expr("grouping_id() AS _is_total"), F.expr("count(*) AS _rows")
@@ -70,7 +66,7 @@ def _one_task_per_slice(
     light: DataFrame | None, heavy: DataFrame, keys: Sequence[str]
 ) -> DataFrame:
     """Send slice n to task n, as hashing would pile up some. Ordinary keys join any one slice."""
-    tasks = _shuffle_partitions(heavy)
+    tasks = shuffle_partitions(heavy.sparkSession)
     if light is not None:
         heavy = union(light.withColumn(_SLICE, F.pmod(F.hash(*keys), F.lit(tasks))), heavy)
     return heavy.repartitionById(tasks, _SLICE)
@@ -100,7 +96,7 @@ class Sequences:
             if merge_copies:
                 heavy = heavy.groupBy(*heavy.columns).agg(F.expr("count(*) AS copies"))
             # Hot keys are spread over all tasks. A lone sequence may be short, so Spark decides.
-            cuts = (_shuffle_partitions(rows), *keys, *order) if keys else order
+            cuts = (shuffle_partitions(rows.sparkSession), *keys, *order) if keys else order
             heavy = heavy.repartitionByRange(*cuts)
             # The slices are read twice, and the cuts between them must be the same both times.
             heavy = checkpointed(heavy.withColumn(_SLICE, F.spark_partition_id()))

@@ -8,7 +8,8 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from classpulse.sources.files import Folder
 
@@ -59,6 +60,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Over how many tasks a shuffle spreads its rows."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def state_partitions(spark: SparkSession) -> int:
     """Into how many parts lasting state is split: the chosen shuffle partitions, else the cores."""
     chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
@@ -130,9 +136,14 @@ class Workspace:
         return table
 
     def write_and_measure(self, rows: DataFrame, *aggregates: str) -> tuple[DataFrame, tuple]:
-        """Like `write`, and also gives SQL aggregates of the rows, as the steps of a loop need."""
-        table = self.write(rows)
-        return table, tuple(table.selectExpr(*aggregates).collect()[0])
+        """Like `write`, and also gives SQL aggregates of the rows, as the steps of a loop need.
+
+        The writing tasks compute them, and Spark counts each of those once even if it is retried.
+        """
+        measured = Observation()
+        named = (F.expr(sql).alias(f"measure_{n}") for n, sql in enumerate(aggregates))
+        table = self.write(rows.observe(measured, *named))
+        return table, tuple(measured.get.values())
 
     def drop(self, *tables: DataFrame) -> None:
         """Free tables that came from `write` before the block ends."""
