@@ -6,7 +6,8 @@ rating is further from the minimum than the gradient is long, which tells when t
 
 Learners and topics are the nodes of one graph, and Newton's method moves them all together. Its
 steps come from conjugate gradients, in which a product with the Hessian is one join and one
-aggregate. All vectors are tables; only a few sums per pass are collected.
+aggregate. All vectors are tables; only a few sums per pass are collected. The cells of a node that
+would overfill a task, like a topic that everyone takes, are joined in shards.
 """
 
 import math
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from classpulse.operators.frames import sums_per_key, union
 from classpulse.operators.learning import quizzes
-from classpulse.session import Workspace, written
+from classpulse.session import Workspace, shuffle_partitions, written
 
 _TOLERANCE = 1.5e-3
 
@@ -31,14 +32,37 @@ class _Point(NamedTuple):
     steepness: float
 
 
+def sharded(cells: DataFrame, workspace: Workspace) -> tuple[DataFrame, DataFrame]:
+    """The nodes with their number of `shards`, and the cells with a shard of either end."""
+    ends = cells.selectExpr("explode(array(learner, topic)) AS node", "quizzes", "1L AS cells")
+    per_task = cells.count() // shuffle_partitions(cells.sparkSession) + 1
+    nodes = workspace.write(
+        sums_per_key(ends, "node").withColumn("shards", F.ceil(F.col("cells") / per_task))
+    )
+    # A cell has two ends, so fewer than two nodes per shuffle partition have several shards.
+    hot = nodes.where("shards > 1").select("node", "shards")
+    for end, other in (("learner", "topic"), ("topic", "learner")):
+        shard = F.expr(f"pmod(xxhash64({other}), coalesce(shards, 1))")
+        cells = cells.join(F.broadcast(hot.toDF(end, "shards")), end, "left")
+        cells = cells.withColumn(f"{end}_shard", shard).drop("shards")
+    return nodes, workspace.write(cells)
+
+
+def _with_value(rows: DataFrame, end: str, nodes: DataFrame, value: str) -> DataFrame:
+    """Add a value of the node that each row names in `end`, copied once for each of its shards."""
+    shard = f"explode(sequence(0L, shards - 1)) AS {end}_shard"
+    return rows.join(nodes.selectExpr(f"node AS {end}", shard, value), [end, f"{end}_shard"])
+
+
 def _point_at(cells: DataFrame, rated: DataFrame, workspace: Workspace) -> _Point:
     both_ways = """inline(array(
-        struct(learner AS node, topic AS other, surprise AS descent),
-        struct(topic AS node, learner AS other, -surprise AS descent)))"""
+        struct(learner AS node, topic AS other, topic_shard AS other_shard, surprise AS descent),
+        struct(topic AS node, learner AS other, learner_shard AS other_shard, -surprise AS descent)
+    ))"""
     misfit = "quizzes * (greatest(edge, 0) + log1p(exp(-abs(edge)))) - correct * edge"
+    cells = _with_value(cells, "learner", rated, "rating AS ability")
     arcs = workspace.write(
-        cells.join(rated.toDF("learner", "ability"), "learner")
-        .join(rated.toDF("topic", "difficulty"), "topic")
+        _with_value(cells, "topic", rated, "rating AS difficulty")
         .selectExpr("*", "ability - difficulty AS edge", "0.5 + 0.5 * tanh(edge / 2) AS chance")
         .selectExpr("*", "correct - quizzes * chance AS surprise")
         .selectExpr(both_ways, "quizzes * chance * (1 - chance) AS curvature", f"{misfit} AS loss")
@@ -48,7 +72,7 @@ def _point_at(cells: DataFrame, rated: DataFrame, workspace: Workspace) -> _Poin
         "*", "-rating AS descent", "1D AS curvature", "rating * rating AS loss"
     )
     nodes, (loss, squares) = workspace.write_and_measure(
-        sums_per_key(union(penalty, arcs.drop("other")), "node"),
+        sums_per_key(union(penalty, arcs.drop("other", "other_shard")), "node"),
         "sum(loss) / 2",
         "sum(descent * descent)",
     )
@@ -65,8 +89,8 @@ def _newton_step(point: _Point, accuracy: float, workspace: Workspace) -> DataFr
     spent: list[DataFrame] = []
     last_gain, length = math.inf, 1.0
     while True:
-        trial = state.selectExpr("node AS other", "descent / curvature AS trial")
-        pulls = point.arcs.join(trial, "other").selectExpr("node", "-curvature * trial AS bent")
+        tried = _with_value(point.arcs, "other", state, "descent / curvature AS trial")
+        pulls = tried.selectExpr("node", "-curvature * trial AS bent")
         state, (squares, gain, bend, shift) = workspace.write_and_measure(
             sums_per_key(union(state.selectExpr("*", "descent AS bent"), pulls), "node"),
             "sum(descent * descent)",
@@ -101,7 +125,8 @@ def _minimise(cells: DataFrame, start: DataFrame, workspace: Workspace) -> DataF
         before, share = point, 1.0
         while point.loss >= before.loss and point.steepness > before.steepness / 2:
             moved = (F.col("rating") + share * F.col("step")).alias("rating")
-            point, share = _point_at(cells, steps.select("node", moved), workspace), share / 2
+            point = _point_at(cells, steps.select("node", "shards", moved), workspace)
+            share /= 2
         workspace.drop(before.nodes, before.arcs)
     return point.nodes
 
@@ -117,9 +142,8 @@ def ratings(events: DataFrame) -> DataFrame:
             .groupBy(F.expr("'L' || user_id AS learner"), F.expr("'T' || topic AS topic"))
             .agg(F.expr("count(*) AS quizzes"), F.expr("count_if(is_correct) AS correct"))
         )
-        ends = cells.selectExpr("explode(array(learner, topic)) AS node", "quizzes")
-        nodes = workspace.write(sums_per_key(ends, "node"))
-        best = _minimise(cells, nodes.selectExpr("node", "0D AS rating"), workspace)
+        nodes, cells = sharded(cells, workspace)
+        best = _minimise(cells, nodes.selectExpr("node", "shards", "0D AS rating"), workspace)
         return written(
             best.join(nodes, "node").selectExpr(
                 "IF(startswith(node, 'L'), 'learner', 'topic') AS kind",

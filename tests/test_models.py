@@ -9,12 +9,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from classpulse.models.ability import ratings
+from classpulse.models.ability import ratings, sharded
 from classpulse.models.mastery import topic_mastery
 from classpulse.models.predictions import low_days
 from classpulse.models.segments import student_segments
 from classpulse.models.topic_flow import topic_flow
 from classpulse.plans.catalog import QUERIES
+from classpulse.session import Workspace
 from classpulse.sources.datasets import load
 from tests.by_hand import grouped, in_event_order
 from tests.rows import action, answer, dicts, frame, read_input, tuples, write_inputs
@@ -138,6 +139,17 @@ def test_ratings_of_learners_tied_to_a_topic_of_their_own(spark, unrelated_topic
     assert [row[-1] for row in strengths] == pytest.approx([3, 1 / 3, 1 / 3, 3], rel=0.002)
 
 
+def test_a_topic_that_everyone_takes_is_joined_in_shards(spark):
+    cells = spark.range(12_000).selectExpr(
+        "'L' || id AS learner", "'T' || IF(id < 9000, 0, id) AS topic", "1L AS quizzes"
+    )
+    with Workspace(spark) as workspace:
+        nodes, spread = sharded(cells, workspace)
+        assert tuples(nodes.where("shards > 1"), "node", "shards") == [("T0", 3)]
+        sizes = [row["count"] for row in spread.groupBy("topic", "topic_shard").count().collect()]
+    assert sum(sizes) == 12_000 and max(sizes) < 3300
+
+
 def test_ratings_of_flawless_hopeless_and_isolated_learners(spark):
     answers = [("ace", "easy", True)] * 3000
     answers += [("lost", "easy", False), ("lost", "hard", False)] * 50
