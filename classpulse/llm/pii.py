@@ -2,7 +2,7 @@
 
 A surrogate has the type and format of its original: a card number passes the Luhn check, a phone
 number keeps its country and grouping, an address its kind of street, and a name its script and
-gender. It is drawn from a keyed hash, so without the key it says nothing about the original.
+gender. It is drawn from a keyed hash, so without the key it gives away only that outline.
 
 One entity has one surrogate in the whole corpus, however it is written, so references stay
 intact. Draws that collide with each other or with a real entity are drawn again, so different
@@ -99,7 +99,7 @@ def _scrambled(text: Column, alphabets: tuple[str, ...] = ALPHABETS) -> Column:
 
     def replaced(character: Column, position: Column) -> Column:
         own = F.get(F.filter(F.lit(list(both_cases)), lambda line: line.contains(character)), 0)
-        small = F.when(character.rlike(r"\p{Ll}"), "aeiou")
+        small = F.when(character.rlike(r"[\p{Ll}\p{Lo}]"), "aeiou")
         capital = F.when(character.rlike(r"\p{LC}"), "AEIOU")
         return _pick(F.coalesce(own, small, capital, character), position)
 
@@ -166,14 +166,16 @@ def _drawn(entities: DataFrame, key: str, draw: int) -> DataFrame:
         F.concat(noise, "ending"),
     )
     is_hex = F.col("kind").isin("hex_address", "secret") & body.rlike(r"^\p{XDigit}+$")
+    scrambled = (
+        F.when(is_hex, _scrambled(body, (ALPHABETS[0], "abcdef")))
+        .when(F.col("kind") == "private_key", _scrambled(body, (patterns.BASE64,)))
+        .otherwise(_scrambled(body))
+    )
     return (
         entities.withColumn("ending", ending)
         .withColumn("seed", F.sha2(F.concat(F.lit(outer), F.sha2(message, 256)), 256))
         .withColumn("body", F.concat(stem, F.repeat(F.right(stem, F.lit(1)), extra)))
-        .withColumn(
-            "noise",
-            F.when(is_hex, _scrambled(body, (ALPHABETS[0], "abcdef"))).otherwise(_scrambled(body)),
-        )
+        .withColumn("noise", scrambled)
         .select(*_ENTITY, surrogate.alias("surrogate"))
     )
 

@@ -1,5 +1,6 @@
 """What counts as personal data: patterns in Java's syntax, given names and alphabets."""
 
+import string
 from dataclasses import dataclass
 
 
@@ -47,6 +48,9 @@ KINDS = {
     ),
     "access_key": Kind(r"[A-Za-z0-9_-]{15,}[A-Za-z0-9]", lead=_KEY_PREFIX),
     "web_token": Kind(r"[\w-]{8,512}+\.eyJ[\w-]{8,}+\.[\w-]{15,}[A-Za-z0-9]", lead="eyJ"),
+    "private_key": Kind(
+        r"[A-Za-z0-9+/\r\n]{40,}[A-Za-z0-9]", lead=r"BEGIN (?:[A-Z]{2,9} )?PRIVATE KEY-----\r?\n"
+    ),
     "iban": Kind(r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4})(?: ?\d{4}){2,6}(?: ?\d{1,3})?", formatted=True),
     "card": Kind(r"\d{4}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}", formatted=True),
     "social_security": Kind(r"\d{3}-\d{2}-\d{4}", formatted=True),
@@ -86,10 +90,19 @@ GIVEN_NAMES = {
 TITLE = r"(?:(?:Mr|Mrs|Ms|Dr|Prof|Mme|Sr|Sra)\.?|Miss|Herr|Frau|Monsieur|Madame|Señor|Señora) "
 GENDERED_ENDING = "(?<=..)(?:ova|ov|eva|ev|ska|ski|ова|ов|ева|ев|ина|ин|ская|ский|ος|ου|ης)$"
 
+# The phrases with which people introduce themselves, and the particles that lead a surname.
+_INTRODUCTION = (
+    "(?:[Mm]y name is|[Ff]ull name:|[Jj]e m'appelle|[Ii]ch heiße|[Mm]ein Name ist|[Mm]e llamo"
+    "|[Mm]i nombre es|[Мм]еня зовут) "
+)
+_PARTICLE = "(?:da|de|de la|del|di|van|van de[nr]?|von) "
+
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
+_INITIALS, _NAME = r"(?:\p{Lu}\. ){0,2}", f"(?!{TITLE}){NAME_WORD}"
 FULL_NAME = (
-    rf"(?=\p{{Lu}}){STARTS_WORD}(?:{TITLE}|(?:{_GIVEN}) )(?:(?:{_GIVEN}) ){{0,2}}"
-    rf"(?:\p{{Lu}}\. )?(?:(?<={TITLE}){NAME_WORD} )?{NAME_WORD}{ENDS_WORD}"
+    rf"(?=\p{{Lu}}){STARTS_WORD}(?:(?:{TITLE}){{1,3}}|(?:{_GIVEN}) |(?<={_INTRODUCTION}))"
+    rf"(?:(?:{_GIVEN}) ){{0,2}}{_INITIALS}(?:{_NAME} {_INITIALS})?(?:{_PARTICLE})?"
+    rf"{_NAME}{ENDS_WORD}"
 )
 
 # Every mention of a kind holds one of these. Looking for them first spares most prose the rest.
@@ -108,3 +121,6 @@ ALPHABETS = (
     "άέήίόύώ",
     "βγδζθκλμνξπρςστφχψ",
 )
+
+# A private key can be rebuilt from a share of its bits, so its characters keep no trait at all.
+BASE64 = string.ascii_letters + string.digits + "+/"
