@@ -6,8 +6,10 @@ pass those inherit from their nearest decided neighbours, since good and bad blo
 
 Markup counts where a page has it: menus, adverts, comments and the like are bad whatever they
 say, and if the page marks its article, only that is read and its edges count as good neighbours.
+Where it has none, notices, advert labels and the headings of comments are told by their wording.
 """
 
+import re
 from collections import Counter
 from dataclasses import dataclass
 
@@ -32,6 +34,20 @@ STOP_WORDS = frozenset(
     al como con del el fue las lo los más no para pero por su sus una y""".split()
 )
 
+# The usual wording of site notices, of the labels on adverts and of the headings over comments.
+_NOTICE = re.compile(
+    r"(?:we|(?:this|our) (?:web)?site) uses? cookies|(?:subscribe to|sign up for) our newsletter"
+    r"|please enable javascript|(?:nous utilisons|ce site utilise) des cookies"
+    r"|(?:wir verwenden|diese website verwendet) cookies|(?:utilizamos|este sitio utiliza) cookies",
+    re.IGNORECASE,
+)
+_ADVERT_LABEL = re.compile(r"\W?\s?(?:advertisement|sponsored(?: content)?)\s?\W?", re.IGNORECASE)
+_COMMENTS_HEADING = re.compile(
+    r"(?:(?:\d+ )?(?:readers?'? |user )?(?:comments|commentaires|kommentare|comentarios)"
+    r"|\d+ (?:comment|reply|replies|responses?)|leave a (?:comment|reply))(?: \(\d+\))?:?",
+    re.IGNORECASE,
+)
+
 
 @dataclass(frozen=True)
 class BlockRules:
@@ -56,7 +72,9 @@ def first_pass(block: Block, rules: BlockRules, in_article: bool) -> str:
         return BAD
     if not in_article and "©" in block.text and length < rules.long_length:
         return BAD
-    if length < rules.short_length:
+    if _ADVERT_LABEL.fullmatch(block.text):
+        return BAD
+    if length < rules.short_length or _NOTICE.match(block.text):
         return NEAR_GOOD if is_title else SHORT
     words = block.text.lower().replace(",", " ").replace(".", " ").split()
     stop_density = sum(map(rules.stop_words.__contains__, words)) / max(len(words), 1)
@@ -107,6 +125,25 @@ def second_pass(blocks: list[Block], labels: list[str], in_article: bool) -> lis
     return list(map(is_kept, range(len(blocks))))
 
 
+def _start_of_comments(blocks: list[Block], labels: list[str]) -> int | None:
+    """The heading with which reader comments begin, if there is one.
+
+    It follows prose, and no prose comes after it under another heading of its rank or higher.
+    """
+    start, rank, has_prose, section_ended = None, "", False, False
+    for at, (block, label) in enumerate(zip(blocks, labels)):
+        heading = block.place.heading if label != BAD else ""
+        if heading and has_prose and _COMMENTS_HEADING.fullmatch(block.text):
+            start, rank, section_ended = start or at, heading, False
+        elif heading:
+            section_ended = section_ended or heading <= rank
+        elif label in (GOOD, NEAR_GOOD):
+            has_prose = True
+            if section_ended:
+                start = None
+    return start
+
+
 def _article_level(blocks: list[Block]) -> int:
     """The strongest mark of an article that covers a third of the page's prose; 0 for none."""
     prose: Counter[int] = Counter()
@@ -147,6 +184,8 @@ def main_text(html: str, rules: BlockRules = BlockRules(), separator: str = " ")
     if level:
         blocks = [b for b in blocks if b.place.article >= level and not b.place.furniture]
     labels = [first_pass(block, rules, level > 0) for block in blocks]
+    end = _start_of_comments(blocks, labels)
+    blocks, labels = blocks[:end], labels[:end]
     if not level and GOOD not in labels and NEAR_GOOD in labels:
         # On a page of brief paragraphs, the longest stands in for running prose.
         near_good = [i for i, label in enumerate(labels) if label == NEAR_GOOD]

@@ -54,6 +54,28 @@ def test_real_furniture_is_no_wrapper():
     assert main_text(f"<div id=comments><article><p>{LONG}</article></div>") == ""
 
 
+@pytest.mark.parametrize("heading", ["Comments", "3 Replies", "Reader comments (12)", "Kommentare"])
+@pytest.mark.parametrize("body", ["<article>{}</article>", "<div>{}</div>"])
+def test_comments_that_only_a_heading_marks_are_cut(heading, body):
+    comments = f"<h2>{heading}</h2><div><h4>Jo</h4><p>{LONG}</div><h2>Leave a reply</h2><p>{LONG}"
+    page = LINKS + body.format(f"<h1>Title</h1><p>{LONG}<p>The end.{comments}") + LINKS
+    assert main_text(page) == f"Title {LONG} The end."
+
+
+def test_an_article_may_speak_of_comments():
+    section = f"<p>{LONG}<h2>Comments</h2><p>{LONG}<h2>Strings</h2><p>{LONG}"
+    assert main_text(section) == f"{LONG} Comments {LONG} Strings {LONG}"
+    assert main_text(f"<h1>Title</h1><h4>3 comments</h4><p>{LONG}").endswith(LONG)
+    assert main_text(f"<p>{LONG}<aside><h2>Comments</h2></aside><p>{LONG}") == f"{LONG} {LONG}"
+
+
+def test_notices_and_advert_labels_need_no_marks():
+    notice = f"We use cookies on this site. {LONG}"
+    assert main_text(f"<div>{notice}</div>{LINKS}<p>{LONG}</p><div>{notice}</div>") == LONG
+    assert main_text(f"<p>{LONG}<p>{notice}<p>{LONG}") == f"{LONG} {notice} {LONG}"
+    assert main_text(f"<article><p>{LONG}<p>Advertisement<p>Short.</article>") == f"{LONG} Short."
+
+
 @pytest.mark.parametrize("unit", ["<div>", "<", "<a ", "<!--", "<b></p>", "<p x=\"", "<script>"])
 def test_broken_markup_takes_linear_time(unit):
     assert main_text(f"<p>{LONG}</p>" + unit * 100_000) == LONG
