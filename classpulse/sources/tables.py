@@ -10,6 +10,7 @@ import time
 import uuid
 from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import NamedTuple
@@ -35,6 +36,10 @@ MANY_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 _DIRECT_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "512"}
 
 
+class Conflict(RuntimeError):
+    """Two jobs replaced rows of one table at the same time, and this one changed nothing."""
+
+
 class Batch(NamedTuple):
     """Names one micro-batch of one streaming query, the same way after a restart."""
 
@@ -50,8 +55,8 @@ class _Version:
     """A table at one moment.
 
     For each write, `writes` gives the SQL conditions of its rows that were since replaced, and
-    `parts` those of its partition folders that still count. `batches` has the last micro-batch of
-    each streaming query.
+    `parts` those of its partition folders that still count. `rewrites` says how often its rows
+    were rewritten. `batches` has the last micro-batch of each streaming query.
     """
 
     columns: Columns | None
@@ -60,6 +65,7 @@ class _Version:
     replacements: int = 0
     writes: dict[str, list[str]] = field(default_factory=dict)
     parts: dict[str, list[str]] = field(default_factory=dict)
+    rewrites: dict[str, int] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
 
     @property
@@ -77,7 +83,7 @@ class _Version:
     def strike(self, condition: str, parts: Parts, seen: "_Version") -> None:
         """Take out rows that meet a condition, or whole parts, but none appended since `seen`."""
         if self.replacements != seen.replacements:
-            raise RuntimeError("Another job replaced rows of this table in the meantime.")
+            raise Conflict("Another job replaced rows of this table in the meantime.")
         self.replacements += 1
         for write_id in seen.writes:
             if condition != _ALL_ROWS:
@@ -85,7 +91,11 @@ class _Version:
             elif parts is not None and (rest := sorted(set(self.parts[write_id]) - set(parts))):
                 self.parts[write_id] = rest
             else:
-                del self.writes[write_id], self.parts[write_id]
+                self.forget(write_id)
+
+    def forget(self, write_id: str) -> None:
+        del self.writes[write_id], self.parts[write_id]
+        self.rewrites.pop(write_id, None)
 
 
 class Table:
@@ -218,6 +228,8 @@ class Table:
             version.columns = columns
             if new_parts:
                 version.writes[write_id], version.parts[write_id] = [], new_parts
+                if replaces:
+                    version.rewrites[write_id] = 1 + max(seen.rewrites.values(), default=0)
             if self._try_commit(version):
                 break
         self._tidy(made=[folder, f"{_VERSIONS}/{version.file}"], used_until_now=before)
@@ -230,6 +242,34 @@ class Table:
             del own[path]
 
 
+class GrowingTable(Table):
+    """A table to which a stream appends for good, without piling up folders.
+
+    `max_writes` folders that were rewritten equally often become one. So both the number of
+    folders and the rewrites of a row grow with the logarithm of the number of appends.
+    """
+
+    max_writes = 32
+
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Add rows. If another job compacts the table meanwhile, merging is left to that one."""
+        super().append(rows, batch)
+        with suppress(Conflict):
+            while crowd := self._crowd():
+                self._change(crowd, self._rows(crowd, None), _ALL_ROWS, None)
+
+    def _crowd(self) -> _Version | None:
+        """The table narrowed to the folders that are due to be merged, if any are."""
+        version = self._current()
+        rewrites = {write_id: version.rewrites.get(write_id, 0) for write_id in version.writes}
+        for commonest, folders in Counter(rewrites.values()).most_common(1):
+            if folders >= self.max_writes:
+                for write_id in (other for other in rewrites if rewrites[other] != commonest):
+                    version.forget(write_id)
+                return version
+        return None
+
+
 class KeyedTable(Table):
     """A table with one row per key and one writer, in which an upsert writes only changed rows.
 

@@ -28,7 +28,7 @@ from classpulse.schemas import Columns
 from classpulse.session import cached, default_settings, state_partitions
 from classpulse.sources.datasets import Dataset
 from classpulse.sources.files import Folder
-from classpulse.sources.tables import Batch, Table
+from classpulse.sources.tables import Batch, GrowingTable, Table
 from classpulse.sources.topics import ParsedTopic, Topic
 
 log = logging.getLogger(__name__)
@@ -97,7 +97,7 @@ class StreamJob:
         self._clock = Folder(spark, self.state_path("clock"))
         self._writers: dict[str, DataStreamWriter] = {}
         self._queries: dict[str, StreamingQuery] = {}
-        self._late_rows = Table(spark, self.state_path("late_rows"), _LATE_ROWS)
+        self._late_rows = GrowingTable(spark, self.state_path("late_rows"), _LATE_ROWS)
         self._reported: dict[str, int] = {}
         self._throttled = False
         self._shift_seconds = 0
@@ -211,7 +211,7 @@ class StreamJob:
 
     def output_table(self, path: str, columns: Columns) -> Table:
         """A table to write to, which readers find empty until the first rows arrive."""
-        table = Table(self.spark, path, columns)
+        table = GrowingTable(self.spark, path, columns)
         table.create()
         return table
 

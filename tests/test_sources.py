@@ -11,7 +11,7 @@ from classpulse.functions.ids import classmates
 from classpulse.session import Workspace, default_settings, scratch_folder, shared_folder, written
 from classpulse.sources.files import Folder
 from classpulse.sources.insight_table import InsightTable, read_insights
-from classpulse.sources.tables import Batch, KeyedTable, Snapshots, Table
+from classpulse.sources.tables import Batch, GrowingTable, KeyedTable, Snapshots, Table
 from classpulse.sources.topics import (
     FolderTopic,
     JsonLinesTopic,
@@ -57,6 +57,33 @@ def test_a_replacement_yields_to_other_writers(spark, tmp_path):
     assert tuples(table.read()) == [(10,)]
 
 
+def test_a_growing_table_merges_only_folders_of_like_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(GrowingTable, "max_writes", 3)
+    files = {}
+    for number in [*range(9), 8, *range(9, 14)]:
+        table = GrowingTable(spark, str(tmp_path))
+        table.append(spark.range(number, number + 1, numPartitions=1), Batch("stream", number))
+        files[number] = set(table.read().inputFiles())
+    folders = [len({path.split("/")[-2] for path in paths}) for paths in files.values()]
+    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3, 2, 3, 4]
+    assert files[8] <= files[13]
+    assert tuples(Table(spark, str(tmp_path)).read()) == [(number,) for number in range(14)]
+
+
+def test_a_stream_goes_on_when_a_compaction_overtakes_its_merge(spark, tmp_path):
+    class Overtaken(GrowingTable):
+        max_writes = 2
+
+        def _rows(self, version, parts):
+            table.compact()
+            return super()._rows(version, parts)
+
+    table = Table(spark, str(tmp_path))
+    for number in range(2):
+        Overtaken(spark, str(tmp_path)).append(spark.range(number, number + 1))
+    assert tuples(table.read()) == [(0,), (1,)]
+
+
 def test_a_missing_table_is_an_error_unless_its_columns_are_given(spark, tmp_path):
     assert Table(spark, str(tmp_path), {"id": "int"}).read().collect() == []
     with pytest.raises(FileNotFoundError):
@@ -207,6 +234,24 @@ def test_one_day_is_read_and_compacted_without_the_others(spark, tmp_path):
     assert tuples(table.read(), "insight_id") == [(number,) for number in range(21)]
 
 
+def test_storing_goes_on_when_a_backfill_overtakes_its_compaction(spark, tmp_path, monkeypatch):
+    def result(number, day):
+        return frame(spark, "insights", [insight(number, day * DAY, "STUDENT")])
+
+    class Overtaken(InsightTable):
+        def _rows(self, version, parts):
+            table.replace(result(9, 0), where="insight_id = 0")
+            return super()._rows(version, parts)
+
+    monkeypatch.setattr("classpulse.sources.insight_table._MAX_FOLDERS", 1)
+    table = InsightTable(spark, str(tmp_path))
+    for number, day in enumerate([0, 0, 1]):
+        Overtaken(spark, str(tmp_path)).append_batch(result(number, day), Batch("store", number))
+    table.append_batch(result(3, 1), Batch("store", 3))
+    assert [count for _, count in sorted(table.parts().items())] == [1, 2]
+    assert tuples(table.read(), "insight_id") == [(1,), (2,), (3,), (9,)]
+
+
 def test_json_lines_keep_order_and_time(spark, tmp_path):
     topic = JsonLinesTopic(str(tmp_path / "topic"))
     sent = texts_as_messages(["{}", "{ }", '{"a":1}', '{"a":1}', '{"_seq":9,"_ts":9}', '{"cut'])
