@@ -72,8 +72,6 @@ def first_pass(block: Block, rules: BlockRules, in_article: bool) -> str:
         return BAD
     if not in_article and "©" in block.text and length < rules.long_length:
         return BAD
-    if _ADVERT_LABEL.fullmatch(block.text):
-        return BAD
     if length < rules.short_length or _NOTICE.match(block.text):
         return NEAR_GOOD if is_title else SHORT
     words = block.text.lower().replace(",", " ").replace(".", " ").split()
@@ -180,6 +178,7 @@ def main_text(html: str, rules: BlockRules = BlockRules(), separator: str = " ")
     blocks = blocks_of(html)
     if wrapper := _page_wrapper(blocks, rules):
         blocks = blocks_of(html, unmarked=wrapper)
+    blocks = [b for b in blocks if b.place.heading == "h1" or not _ADVERT_LABEL.fullmatch(b.text)]
     level = _article_level(blocks)
     if level:
         blocks = [b for b in blocks if b.place.article >= level and not b.place.furniture]

@@ -74,6 +74,7 @@ def test_notices_and_advert_labels_need_no_marks():
     assert main_text(f"<div>{notice}</div>{LINKS}<p>{LONG}</p><div>{notice}</div>") == LONG
     assert main_text(f"<p>{LONG}<p>{notice}<p>{LONG}") == f"{LONG} {notice} {LONG}"
     assert main_text(f"<article><p>{LONG}<p>Advertisement<p>Short.</article>") == f"{LONG} Short."
+    assert main_text("<article><h1>Sponsored</h1><h2>A</h2><p>Sponsored<p>B") == "Sponsored A B"
 
 
 @pytest.mark.parametrize("unit", ["<div>", "<", "<a ", "<!--", "<b></p>", "<p x=\"", "<script>"])
