@@ -19,7 +19,7 @@ from classpulse.schemas import STORED_INSIGHT
 from classpulse.sources.datasets import Dataset, dataset, load
 from classpulse.sources.files import Folder
 from classpulse.sources.insight_table import InsightTable
-from classpulse.sources.tables import Table
+from classpulse.sources.tables import GrowingTable, Table
 from classpulse.sources.topics import FolderTopic, JsonLinesTopic
 from classpulse.streaming import views
 from classpulse.streaming.alerts import alert_cooldown_job, alert_students_job
@@ -60,8 +60,9 @@ def feed(tmp_path, monkeypatch):
     """Run a job on three deliveries, building it anew from its checkpoint for every run.
 
     During the second delivery the job crashes after each write that it completes, until it has
-    none left to make.
+    none left to make. Its tables merge as soon as they have two folders.
     """
+    monkeypatch.setattr(GrowingTable, "max_writes", 2)
     rename = Folder.rename
 
     def rename_and_crash(folder, name, new_name):
