@@ -116,13 +116,15 @@ def deduplicated_department_windows(events: DataFrame, rules: FocusRules = FOCUS
     """Department windows in which the answers that share a seq count once.
 
     Copies share a window too, so a stream remembers an answer exactly as long as its window is
-    open. They are merged by an aggregate, which unlike dropDuplicates works before the shuffle.
+    open. Answers are looked up in the state store one by one. An aggregate by seq would first
+    gather a task's whole share of the micro-batch in memory.
     """
-    return department_windows(
-        window_tallies(events, rules)
-        .groupBy("window", "seq", "department")
-        .agg(F.expr("max(events) AS events"), F.expr("max(correct) AS correct"))
+    # Timed by its window's last instant, an answer is neither late nor forgotten before that.
+    answers = window_tallies(events, rules).select(
+        F.window_time("window").alias("ts"), "seq", "department", "events", "correct"
     )
+    distinct = answers.dropDuplicates(["ts", "seq", "department"])
+    return department_windows(distinct.select("*", event_window(rules.window_seconds)))
 
 
 def _resumed(

@@ -1,6 +1,7 @@
 """Streaming jobs across batch boundaries, stops, crashes and late rows."""
 
 import json
+import re
 import time
 from datetime import UTC, datetime, timedelta
 from functools import partial
@@ -180,6 +181,31 @@ def test_answers_delivered_again_after_a_restart_count_once(appended, awkward, a
     assert_same(windows.drop("window_end"), expected(awkward_dir, "stream_deduplicated_focus"))
 
 
+def test_no_task_holds_a_batch_of_answers_to_find_their_copies(spark, tmp_path, capsys):
+    answers = [answer(seq, seq / 10, "IT_1_A_1", 9, seq < 29) for seq in range(50)]
+    source = dataset(write_inputs(tmp_path, focus_events=answers * 2), "focus_events")
+    output, settings = f"{tmp_path}/out", StreamSettings(f"{tmp_path}/c", None, trigger_seconds=0)
+    job = window_job(spark, source, output, settings, focus.deduplicated_department_windows)
+    with job.live() as queries:
+        queries["windows"].processAllAvailable()
+        queries["windows"].explain()
+    held_in_memory = re.findall(r"(?:Aggregate\(keys?=|Sort )\[.*?\]", capsys.readouterr().out)
+    assert held_in_memory
+    assert [keys for keys in held_in_memory if "seq#" in keys] == []
+    job.finish()
+    assert tuples(Table(spark, output).read()) == [("IT", 0, 10, 50, 57)]
+
+
+def test_an_answer_counts_once_for_as_long_as_its_window_is_open(appended):
+    first, straggler, too_late, second, third = (
+        answer(seq, moment, "IT_1_A_1", 9, seq == 0) for seq, moment in enumerate([1, 2, 3, 14, 30])
+    )
+    deliveries = [[first, second], [first, straggler, third], [first, too_late, third]]
+    job = partial(window_job, operator=focus.deduplicated_department_windows)
+    windows = appended(job, "focus_events", deliveries, 5)
+    assert tuples(windows) == [("IT", 0, 10, 2, 50), ("IT", 10, 20, 1, 0), ("IT", 30, 40, 1, 0)]
+
+
 @pytest.mark.parametrize(("split", "lateness"), [(in_time, 5), (in_no_order, None)])
 def test_silent_learners(spark, appended, awkward, awkward_dir, split, lateness):
     end = latest_time(load(spark, awkward_dir, "activity_events"), "ts")
